@@ -1,0 +1 @@
+"""A retail data warehouse for many tenants, built on Spark."""

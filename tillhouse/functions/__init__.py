@@ -1,0 +1 @@
+"""Rules for single cells. Each takes a column or its name and returns a native Spark expression."""

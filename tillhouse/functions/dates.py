@@ -11,6 +11,7 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillhouse.functions.cells import Cell
 from tillhouse.functions.text import SPACE
 
 # The forms in which tenants write dates, in order of preference.
@@ -47,17 +48,17 @@ _FIELD_PATTERNS = {
 _FIELD_OR_SEPARATOR = re.compile(r"Y+|M+|D+| h:m(?::s)?|.")
 
 
-def parse_time(cell: Column, forms: Sequence[str] = DATE_FORMS, years: range | None = PLAUSIBLE_YEARS) -> Column:
+def parse_time(cell: Cell, forms: Sequence[str] = DATE_FORMS, years: range | None = PLAUSIBLE_YEARS) -> Column:
     """Read the cell in the first of ``forms`` that gives a real time within ``years``; otherwise null."""
     return _as_iso_text(cell, forms, years).try_cast("timestamp_ntz")
 
 
-def parse_date(cell: Column, forms: Sequence[str] = DATE_FORMS, years: range | None = PLAUSIBLE_YEARS) -> Column:
+def parse_date(cell: Cell, forms: Sequence[str] = DATE_FORMS, years: range | None = PLAUSIBLE_YEARS) -> Column:
     """Like :func:`parse_time`, keeping only the day."""
     return _as_iso_text(cell, forms, years).try_cast("date")
 
 
-def _as_iso_text(cell: Column, forms: Sequence[str], years: range | None) -> Column:
+def _as_iso_text(cell: Cell, forms: Sequence[str], years: range | None) -> Column:
     """Reorder the cell's fields to year-month-day in a single regular expression pass.
 
     Every form is one alternative with its own groups, and groups that took no part in the match are empty.
@@ -66,20 +67,20 @@ def _as_iso_text(cell: Column, forms: Sequence[str], years: range | None) -> Col
     """
     year = _year_pattern(years)
     patterns = {"Y": year, "YYYY": year, **_FIELD_PATTERNS}
-    references = dict.fromkeys("YMD ", "")
+    groups_of = dict.fromkeys("YMD ", "")
     alternatives, group = [], 0
     for form in forms:
         alternative = ""
         for token in _FIELD_OR_SEPARATOR.findall(form):
             if token in patterns:
                 group += 1
-                references[token[0]] += f"${group}"
+                groups_of[token[0]] += f"${group}"
                 alternative += f"({patterns[token]})"
             else:
                 alternative += re.escape(token)
         alternatives.append(alternative)
     whole_cell = rf"(?s)\A(?:{SPACE}*+(?:{'|'.join(alternatives)}){SPACE}*+\z|.+)"
-    return F.regexp_replace(cell, whole_cell, "{}-{}-{}{}".format(*references.values()))
+    return F.regexp_replace(cell, whole_cell, "{}-{}-{}{}".format(*groups_of.values()))
 
 
 def _year_pattern(years: range | None) -> str:
@@ -93,43 +94,38 @@ def _year_pattern(years: range | None) -> str:
 def from_day_count(cell: Column, years: range = PLAUSIBLE_YEARS) -> Column:
     """The time that a spreadsheet stores as a number of days, to the second; null outside ``years``."""
     start, end = ((date(year, 1, 1) - _SPREADSHEET_EPOCH).days * _SECONDS_PER_DAY for year in (years.start, years.stop))
-    seconds = F.round(cell.try_cast("double") * _SECONDS_PER_DAY)
-    elapsed = seconds.cast("bigint").cast("interval second")
-    return F.when((seconds >= start) & (seconds < end), midnight(_SPREADSHEET_EPOCH) + elapsed)
+    seconds = F.rint(cell.try_cast("double") * _SECONDS_PER_DAY)
+    epoch = F.expr(f"TIMESTAMP_NTZ '{_SPREADSHEET_EPOCH}'")
+    return F.when(seconds.between(start, end - 1), epoch + seconds.cast("bigint").cast("interval second"))
 
 
-def midnight(day: date) -> Column:
-    """The wall-clock time at which ``day`` starts."""
-    return F.lit(day.isoformat()).cast("timestamp_ntz")
-
-
-def as_utc(time: Column) -> Column:
+def as_utc(time: Cell) -> Column:
     """The instant at which UTC clocks show the wall-clock ``time``."""
     return F.timestamp_seconds(F.unix_timestamp(time))
 
 
-def utc_wall_clock(instant: Column) -> Column:
+def utc_wall_clock(instant: Cell) -> Column:
     """The inverse of :func:`as_utc`."""
-    return midnight(date(1970, 1, 1)) + F.unix_seconds(instant).cast("interval second")
+    return F.expr("TIMESTAMP_NTZ '1970-01-01'") + F.unix_seconds(instant).cast("interval second")
 
 
-def date_key(day: Column) -> Column:
+def date_key(day: Cell) -> Column:
     """The day as the integer YYYYMMDD."""
     return month_key(day) * 100 + F.dayofmonth(day)
 
 
-def month_key(day: Column) -> Column:
+def month_key(day: Cell) -> Column:
     """The day's month as the integer YYYYMM."""
     return F.year(day) * 100 + F.month(day)
 
 
-def age_in_years(birth_date: Column, on: Column) -> Column:
+def age_in_years(birth_date: Cell, on: Cell) -> Column:
     """Completed years on a day; 0 if unknown or outside 0 to 120. A 29 February birthday passes on 1 March."""
     years = F.floor((date_key(on) - date_key(birth_date)) / 10000).cast("int")
     return F.when(years.between(0, 120), years).otherwise(0)
 
 
-def tenure_in_days(start: Column, end: Column, on: Column) -> Column:
+def tenure_in_days(start: Cell, end: Cell, on: Cell) -> Column:
     """Days from ``start`` to ``end``, or to ``on`` while there is no end; 0 if unknown or outside 0 to 36,500."""
     days = F.datediff(F.coalesce(end, on), start)
     return F.when(days.between(0, 36500), days).otherwise(0)

@@ -1,95 +1,61 @@
-"""Numbers from untrusted text, and exactly rounded quotients."""
+"""Numbers from untrusted text."""
 
 from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillhouse.functions.cells import Cell, choose, matches
 from tillhouse.functions.text import SPACE
 
-MONEY = "decimal(18,2)"
-AMOUNT = "decimal(38,2)"
+Number = Decimal | int
 
 # Twelve digits before the point: anything from 10^12 on does not fit and so counts as unreadable.
 _EXACT = "decimal(38,26)"
 _PLAIN_INTEGER = r"\A-?[0-9]{1,12}+\z"
 _SCIENTIFIC = r"(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)[eE][+-]?[0-9]++"
-# Decimals beyond the 26th are matched outside the group, so that the cast cannot round 0.999... up to 1.
+# Decimals beyond the 26th are matched outside the group, so that the cast cannot turn 0.999... into 1.
 _POSITIONAL = r"[0-9]++(?:\.[0-9]{0,26}+)?|\.[0-9]{1,26}+"
 _NUMBER = rf"\A{SPACE}*+([+-]?(?:{_SCIENTIFIC}|{_POSITIONAL}))[0-9]*+{SPACE}*+\z"
 
 
-def parse_decimal(cell: Column) -> Column:
+def parse_decimal(cell: Cell) -> Column:
     """The cell's value if it is a decimal number below 10^12 in magnitude, else null."""
-    number = F.regexp_extract(cell, _NUMBER, 1)
-    # Rescaling a cell such as 1e-999999999 as a decimal would take minutes; as a double it is plainly zero.
-    vanishing = F.abs(number.try_cast("double")) < 1e-26
-    return F.when(vanishing, F.lit("0")).otherwise(number).try_cast(_EXACT)
+    number = F.get(F.regexp_extract_all(cell, F.lit(_NUMBER), 1), 0)
+    # Rescaling a cell such as 1e-999999999 as a decimal would take minutes; as a float it is plainly zero.
+    vanishing = F.equal_null(F.call_function("float", number), F.lit(0))
+    return choose(vanishing, F.lit("0"), number).try_cast(_EXACT)
 
 
-def is_number(cell: Column) -> Column:
+def is_number(cell: Cell) -> Column:
     """Whether the cell is a readable number; never null."""
-    return parse_decimal(cell).isNotNull()
+    return choose(matches(cell, _PLAIN_INTEGER), F.lit(True), F.isnotnull(parse_decimal(cell)))
 
 
-def parse_flag(cell: Column) -> Column:
+def parse_flag(cell: Cell) -> Column:
     """Whether the cell is a readable number other than zero; never null."""
-    return cell.rlike(r"\A[^1-9eE]*+[1-9]") & is_number(cell)
+    return choose(matches(cell, r"\A[^1-9eE]*+[1-9]"), is_number(cell), F.lit(False))
 
 
-def parse_whole(cell: Column, default: int = 0, *, minimum: int | None = None, maximum: int | None = None) -> Column:
+def parse_whole(cell: Cell, default: int = 0, *, minimum: int | None = None, maximum: int | None = None) -> Column:
     """The cell's value cut toward zero, or ``default`` if it is unreadable, kept within the bounds."""
-    return _bounded(_read_as(cell, "bigint"), default, minimum, maximum).cast("bigint")
+    plain, general = (F.call_function("bigint", value) for value in (cell, parse_decimal(cell)))
+    return _bounded(choose(matches(cell, _PLAIN_INTEGER), plain, general), default, minimum, maximum)
 
 
 def parse_money(
-    cell: Column,
-    default: Decimal | int = 0,
-    *,
-    minimum: Decimal | int | None = None,
-    maximum: Decimal | int | None = None,
+    cell: Cell, default: Number = 0, *, minimum: Number | None = None, maximum: Number | None = None
 ) -> Column:
     """The cell's value rounded half away from zero to cents, or ``default``, kept within the bounds."""
-    return _bounded(_read_as(cell, MONEY), default, minimum, maximum).cast(MONEY)
+    plain, general = (value.cast("decimal(18,2)") for value in (F.call_function("bigint", cell), parse_decimal(cell)))
+    value = choose(matches(cell, _PLAIN_INTEGER), plain, general)
+    return _bounded(value, default, minimum, maximum).cast("decimal(18,2)")
 
 
-def _read_as(cell: Column, data_type: str) -> Column:
-    plain = cell.cast("bigint").cast(data_type)
-    return F.when(cell.rlike(_PLAIN_INTEGER), plain).otherwise(parse_decimal(cell).cast(data_type))
-
-
-def _bounded(
-    value: Column, default: Decimal | int, minimum: Decimal | int | None, maximum: Decimal | int | None
-) -> Column:
+def _bounded(value: Column, default: Number, minimum: Number | None, maximum: Number | None) -> Column:
     value = F.coalesce(value, F.lit(default))
     if minimum is not None:
         value = F.greatest(value, F.lit(minimum))
     if maximum is not None:
         value = F.least(value, F.lit(maximum))
     return value
-
-
-def amount_of(quantity: Column, price: Column) -> Column:
-    """Quantity times price, in a type that holds the product of any two readable numbers."""
-    return (quantity.cast("decimal(19,0)") * price).cast(AMOUNT)
-
-
-def ratio(numerator: Column, denominator: Column, scale: int) -> Column:
-    """The exact quotient rounded half away from zero to at most four decimals; 0 unless the denominator is positive.
-
-    Spark rounds a quotient of wide decimals to six places, and rounding that again can be one unit off.
-    Taking the remainder away first makes the division end after ``scale + 1`` places.
-    """
-    top, bottom = numerator.cast("decimal(32,2)"), denominator.cast("decimal(32,2)")
-    step = bottom * F.lit(Decimal(1).scaleb(-scale - 1))
-    return F.when(bottom > 0, (top - top % step) / bottom).otherwise(0).cast(f"decimal(38,{scale})")
-
-
-def percentage(part: Column, whole: Column) -> Column:
-    """100 times ``part`` over ``whole`` to four decimals; 0 unless ``whole`` is positive."""
-    return ratio(part.cast("decimal(30,2)") * 100, whole, 4)
-
-
-def ratio_half_even(numerator: Column, denominator: Column, scale: int) -> Column:
-    """The quotient of two values below 10^15, rounded half to even; null if the denominator is zero."""
-    return F.bround(F.try_divide(numerator.cast("decimal(17,2)"), denominator.cast("decimal(17,2)")), scale)

@@ -3,53 +3,49 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillhouse.functions.cells import Cell, choose, first_match, matches
+
 SPACE = r"\p{IsWhite_Space}"
 
 # What spreadsheets and export scripts write in place of a missing value.
 PLACEHOLDERS = ("NAN", "NONE", "NULL", "NA", "N/A", "#N/A")
 
-_PLACEHOLDER = rf"(?:{'|'.join(PLACEHOLDERS)})\z"
+_PLACEHOLDER = rf"(?i:{'|'.join(PLACEHOLDERS)})\z"
 _OUTER_SPACE = rf"\A{SPACE}++|(?<!{SPACE}){SPACE}++\z"
+# Ranges without white space or control characters that cover ASCII and the accented Latin letters.
 _WORD = r"[!-~¡-ᙿḀ-ỿ]++"
-_TIDY = rf"\A(?!(?i){_PLACEHOLDER}){_WORD}(?: {_WORD})*+\z"
+_UNTIDY = rf"\A(?:(?!{_WORD}(?: {_WORD})*+\z)|{_PLACEHOLDER})"
+# Cleaned text holds no control characters, so this cannot occur in it.
+_WORD_BREAK = "\x01 "
 
 
-def trim_space(cell: Column) -> Column:
+def trim_space(cell: Cell) -> Column:
     """Remove outer Unicode white space, no-break spaces included."""
     return F.regexp_replace(cell, _OUTER_SPACE, "")
 
 
-def clean_text(cell: Column, *, upper: bool = True, default: str | None = None) -> Column:
+def clean_text(cell: Cell, *, upper: bool = True, default: str | None = None) -> Column:
     """Trim, drop control characters, upper-case and collapse white space; placeholders give ``default``.
 
     Nearly all cells are plain words with single spaces. One anchored match recognises those, so that only
     the dirty few pay for the replacements.
     """
-    fold = F.upper if upper else (lambda text: text)
     scrubbed = F.regexp_replace(F.regexp_replace(cell, rf"{_OUTER_SPACE}|\p{{Cc}}", ""), f"{SPACE}+", " ")
-    meaningful = F.regexp_substr(scrubbed, F.lit(rf"(?s)\A(?!(?i){_PLACEHOLDER}).+"))
-    cleaned = fold(F.when(cell.isNull() | cell.rlike(_TIDY), cell).otherwise(meaningful))
+    cleaned = choose(matches(cell, _UNTIDY), first_match(scrubbed, rf"(?s)\A(?!{_PLACEHOLDER}).+"), cell)
+    if upper:
+        cleaned = F.upper(cleaned)
     return cleaned if default is None else F.coalesce(cleaned, F.lit(default))
 
 
-def null_if_placeholder(cell: Column, *others: str, default: str | None = None) -> Column:
+def null_if_placeholder(cell: Cell, *others: str, default: str | None = None) -> Column:
     """Give ``default`` for blank cells, placeholders and the exact values ``others``; keep all else unchanged."""
-    missing = cell.isNull() | F.upper(trim_space(cell)).isin("", *PLACEHOLDERS) | cell.isin(*others)
-    return F.when(missing, F.lit(default)).otherwise(cell)
-
-
-def title_case(cleaned: Column) -> Column:
-    """Lower every letter that directly follows a letter: ``PET-CARE`` gives ``Pet-Care``."""
-    return _lower_tails(cleaned, boundary=r"(?<!\p{L})|(?!\p{L})")
-
-
-def capitalize_words(cleaned: Column) -> Column:
-    """Lower all but the first character of each space-separated word: ``AN-NHI LE`` gives ``An-nhi Le``."""
-    return _lower_tails(cleaned, boundary="(?<= )")
+    missing = F.isnull(cell) | matches(trim_space(cell), rf"\A(?:\z|{_PLACEHOLDER})")
+    if others:
+        missing |= F.array_contains(F.lit(list(others)), F.coalesce(cell))
+    return choose(missing, F.lit(default), cell)
 
 
-def _lower_tails(text: Column, boundary: str) -> Column:
-    pieces = F.transform(
-        F.split(text, boundary), lambda piece: F.concat(F.left(piece, F.lit(1)), F.lower(F.substr(piece, F.lit(2))))
-    )
-    return F.array_join(pieces, "")
+def title_case(cleaned: Cell) -> Column:
+    """Lower every letter of cleaned text that directly follows a letter: ``PET-CARE`` gives ``Pet-Care``."""
+    broken_up = F.regexp_replace(cleaned, r"(?<=[^\p{L} ])(?=\p{L})", _WORD_BREAK)
+    return F.replace(F.initcap(broken_up), F.lit(_WORD_BREAK))
