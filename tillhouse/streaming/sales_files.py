@@ -1,0 +1,24 @@
+"""Sales files, ingested as they land."""
+
+from pyspark.sql import DataFrame
+
+from tillhouse.jobs.files import extract_files
+from tillhouse.operators.rows import summarize
+from tillhouse.plans import Tables
+from tillhouse.sources.specs import SALES
+from tillhouse.streaming.increments import consume
+from tillhouse.warehouse.tables import Warehouse
+
+
+def stream_sales_files(warehouse: Warehouse, deliveries: DataFrame, every: str | None = None) -> None:
+    """Add each new sales file's records to ``sales_records`` once, and its fate to ``file_log``."""
+    consume(warehouse, "sales_files", deliveries, lambda files, _: extract_files(warehouse, files, [SALES]), every)
+
+
+def ingested_files(tables: Tables) -> DataFrame:
+    """Each sales file's status, with the records, quantity and latest sale that the stored table holds for it."""
+    held = summarize(
+        tables["sales_records"], ["file_path"], records="COUNT(*)", quantity="SUM(quantity)", last_sold_at="MAX(sold_at)"
+    )
+    files = tables["file_log"].where(f"source = '{SALES.name}'").select("file_path", "tenant_id", "status")
+    return files.join(held, "file_path", "left").fillna(0)
