@@ -1,0 +1,40 @@
+"""The tables and warehouses that queries start from."""
+
+from collections.abc import Callable, Iterable
+from datetime import date
+
+from pyspark.sql import SparkSession
+
+from tillhouse.jobs.dimensions import load_dimension
+from tillhouse.jobs.staging import stage_feed
+from tillhouse.plans.derived import DerivedTables
+from tillhouse.plans.dimensions import Dimension
+from tillhouse.plans.staging import stage
+from tillhouse.session import side_by_side
+from tillhouse.sources.feeds import InputFolder
+from tillhouse.sources.specs import Source
+from tillhouse.warehouse.tables import Warehouse
+
+# The business day that queries take for today unless they are given another.
+AS_OF = date(2025, 7, 1)
+
+
+def derived(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DerivedTables:
+    """All tables as lazy plans over the feeds."""
+    return DerivedTables(InputFolder(spark, data_dir), as_of)
+
+
+def warehouse_with(
+    spark: SparkSession, data_dir: str, *, staged: Iterable[Source] = (), dimensions: Iterable[Dimension] = ()
+) -> Warehouse:
+    """A temporary warehouse in which all batches of some sources are staged and some dimensions are fully loaded."""
+    inputs, warehouse = InputFolder(spark, data_dir), Warehouse.temporary(spark)
+
+    def staging(source: Source) -> Callable:
+        return lambda: stage_feed(warehouse, source, inputs.feed(source))
+
+    def loading(dimension: Dimension) -> Callable:
+        return lambda: load_dimension(warehouse, dimension, stage(inputs.feed(dimension.source), dimension.source))
+
+    side_by_side(spark, [*map(staging, staged), *map(loading, dimensions)])
+    return warehouse
