@@ -1,7 +1,7 @@
 """What all cell rules share."""
 
 import json
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,6 +14,15 @@ def choose(condition: Cell, then: Cell, otherwise: Cell) -> Column:
     return F.call_function("if", condition, then, otherwise)
 
 
+def slow_path(value: Cell, rule: Callable[[Column], Column]) -> Column:
+    """``rule(value)`` for the few cells that need it: ``value`` is evaluated once, and no code is generated for either.
+
+    Generated inline for a dozen columns, the slow paths make a method of over 8,000 bytes. The JVM never compiles
+    such a method, which slows down every row.
+    """
+    return F.get(F.transform(F.array(value), rule), 0)
+
+
 def matches(cell: Cell, pattern: str) -> Column:
     """Whether the regular expression is found in the cell; null for a null cell."""
     return F.rlike(cell, F.lit(pattern))

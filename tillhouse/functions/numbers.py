@@ -5,7 +5,7 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillhouse.functions.cells import Cell, choose, matches
+from tillhouse.functions.cells import Cell, choose, matches, slow_path
 from tillhouse.functions.text import SPACE
 
 Number = Decimal | int
@@ -21,7 +21,10 @@ _NUMBER = rf"\A{SPACE}*+([+-]?(?:{_SCIENTIFIC}|{_POSITIONAL}))[0-9]*+{SPACE}*+\z
 
 def parse_decimal(cell: Cell) -> Column:
     """The cell's value if it is a decimal number below 10^12 in magnitude, else null."""
-    number = F.get(F.regexp_extract_all(cell, F.lit(_NUMBER), 1), 0)
+    return slow_path(F.get(F.regexp_extract_all(cell, F.lit(_NUMBER), 1), 0), _exact_value)
+
+
+def _exact_value(number: Column) -> Column:
     # Rescaling a cell such as 1e-999999999 as a decimal would take minutes; as a float it is plainly zero.
     vanishing = F.equal_null(F.call_function("float", number), F.lit(0))
     return choose(vanishing, F.lit("0"), number).try_cast(_EXACT)

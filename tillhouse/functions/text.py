@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillhouse.functions.cells import Cell, choose, first_match, matches
+from tillhouse.functions.cells import Cell, choose, matches, slow_path
 
 SPACE = r"\p{IsWhite_Space}"
 
@@ -31,7 +31,8 @@ def clean_text(cell: Cell, *, upper: bool = True, default: str | None = None) ->
     the dirty few pay for the replacements.
     """
     scrubbed = F.regexp_replace(F.regexp_replace(cell, rf"{_OUTER_SPACE}|\p{{Cc}}", ""), f"{SPACE}+", " ")
-    cleaned = choose(matches(cell, _UNTIDY), first_match(scrubbed, rf"(?s)\A(?!{_PLACEHOLDER}).+"), cell)
+    meaningful = slow_path(scrubbed, lambda text: F.when(matches(text, rf"\A(?!\z|{_PLACEHOLDER})"), text))
+    cleaned = choose(matches(cell, _UNTIDY), meaningful, cell)
     if upper:
         cleaned = F.upper(cleaned)
     return cleaned if default is None else F.coalesce(cleaned, F.lit(default))

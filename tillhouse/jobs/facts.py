@@ -1,6 +1,6 @@
 """Loading, backfilling and repairing the stored fact tables."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from datetime import date
 from functools import partial
 
@@ -13,7 +13,7 @@ from tillhouse.jobs.runlog import counting
 from tillhouse.operators.rows import union_all, with_sql
 from tillhouse.plans import Tables, facts
 from tillhouse.plans.facts import FACTS, Fact
-from tillhouse.session import side_by_side
+from tillhouse.session import materialized, side_by_side
 from tillhouse.warehouse.tables import Change, Warehouse
 
 # Files are batches of their own, loaded in this order.
@@ -27,8 +27,8 @@ def load_fact(warehouse: Warehouse, fact: Fact, staged: DataFrame, on_day: str |
     and known already: updated where later rows replace earlier ones, else skipped.
     """
     resolved = facts.resolve(staged, fact, warehouse, on_day)
-    tasks = [partial(merge_rows, warehouse, fact, resolved, on_day), partial(log_errors, warehouse, fact, resolved)]
-    change, _ = side_by_side(warehouse.spark, tasks)
+    merge = partial(merge_rows, warehouse, fact, resolved, on_day)
+    change, _ = side_by_side(warehouse.spark, [merge, partial(log_errors, warehouse, fact, staged, resolved)])
     known = "rows_updated" if fact.later_replaces else "rows_skipped"
     return [
         counting(resolved, **{known: "is_loadable", "rows_failed": fact.error_count}),
@@ -42,18 +42,21 @@ def merge_rows(warehouse: Warehouse, fact: Fact, resolved: DataFrame, on_day: st
     table = warehouse.table(fact.table)
     batch_order = FILE_ORDER if _comes_from_files(resolved) else ["batch_date"]
     rows = facts.standing(facts.not_yet_loaded(resolved, fact, table.read()), fact, batch_order)
-    complete = facts.fact_rows(rows, fact, warehouse, on_day)
-    return table.replace_matching(rows.select(*fact.grain), complete) if fact.later_replaces else table.append(complete)
+    rows = facts.fact_rows(rows, fact, warehouse, on_day)
+    if not (fact.later_replaces and table.is_written):
+        return table.append(rows)
+    with materialized(table.layout.conform(rows)) as replacements:
+        return table.replace_matching(replacements.select("month_key", *fact.grain), replacements)
 
 
-def log_errors(warehouse: Warehouse, fact: Fact, resolved: DataFrame) -> None:
-    """Replace the error log entries of the batches that the resolved rows belong to."""
+def log_errors(warehouse: Warehouse, fact: Fact, staged: DataFrame, resolved: DataFrame) -> None:
+    """Replace the error log entries of the staged batches by the failed lookups of their resolved rows."""
     if not fact.logged_misses:
         return
     source_table, batch = fact.name, "batch_date"
     if _comes_from_files(resolved):
         source_table, batch = f"{fact.name}_files", "source_file"
-    batches = resolved.selectExpr(f"'{source_table}' AS source_table", "tenant_id", batch).distinct()
+    batches = staged.selectExpr(f"'{source_table}' AS source_table", "tenant_id", batch).distinct()
     errors = with_sql(facts.lookup_errors(resolved, fact), source_table=f"'{source_table}'")
     warehouse.table("error_log").replace_matching(batches, errors)
 

@@ -12,8 +12,8 @@ def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFra
     The optimizer copies a projected expression into every filter that it pushes toward the scan, so each cell
     would be parsed several times. It cannot push a filter below the generator that yields the filter's columns.
     """
-    fields = F.named_struct(*(part for name, value in columns.items() for part in (F.lit(name), value)))
-    return rows.select(*(name for name in rows.columns if name not in columns), F.inline(F.array(fields)))
+    others = (f"`{name}`" for name in rows.columns if name not in columns)
+    return rows.withColumns(dict(columns)).selectExpr(*others, f"INLINE(ARRAY(STRUCT({', '.join(columns)})))")
 
 
 def keep_first(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:

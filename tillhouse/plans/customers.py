@@ -88,8 +88,8 @@ def with_scores(history: DataFrame) -> DataFrame:
     def band(measure: str) -> str:
         return " + ".join(["1", *(f"IF({measure} > {measure}_{p}, 1, 0)" for p in BAND_PERCENTILES)])
 
-    names = " ".join(f"WHEN {rule} THEN '{name.replace("'", r"\'")}'" for name, rule, _ in SEGMENTS)
-    descriptions = " ".join(f"WHEN {rule} THEN '{description}'" for _, rule, description in SEGMENTS)
+    segments = " ".join(f"WHEN {rule} THEN {name!r}" for name, rule, _ in SEGMENTS)
+    descriptions = " ".join(f"WHEN {rule} THEN {description!r}" for _, rule, description in SEGMENTS)
     risks = " ".join(f"WHEN recency_days > {days} THEN {risk}" for days, risk in CHURN_RISK_AFTER_DAYS.items())
     scored = with_sql(
         rows,
@@ -98,7 +98,7 @@ def with_scores(history: DataFrame) -> DataFrame:
         monetary_score=band("monetary"),
         rfm_score="recency_score + frequency_score + monetary_score",
         grade="CONCAT(recency_score, frequency_score, monetary_score)",
-        segment=f"CASE {names} END",
+        segment=f"CASE {segments} END",
         segment_description=f"CASE {descriptions} END",
         churn_risk=f"CASE {risks} ELSE 0 END",
     )

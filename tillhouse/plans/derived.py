@@ -1,5 +1,6 @@
 """The warehouse's tables without a warehouse: derived from the feeds on demand, or narrowed to some tenants."""
 
+from collections import ChainMap
 from collections.abc import Callable, Collection
 from datetime import date
 from functools import partial
@@ -7,9 +8,10 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.rows import with_sql
 from tillhouse.plans import Tables, customers, facts, marts
 from tillhouse.plans.calendar import calendar
-from tillhouse.plans.dimensions import DIMENSIONS, Dimension
+from tillhouse.plans.dimensions import CUSTOMER, DIMENSIONS, Dimension
 from tillhouse.plans.staging import stage
 from tillhouse.session import materialize, side_by_side
 from tillhouse.sources.feeds import InputFolder
@@ -35,38 +37,58 @@ class DerivedTables:
 
     def __init__(self, inputs: InputFolder, as_of: date):
         self._inputs = inputs
+        self._as_of = as_of
         self._tables: dict[str, DataFrame] = {}
         self._recipes: dict[str, Callable[[], DataFrame]] = {
             "dim_date": partial(calendar, inputs.spark),
             **{source.staging_table: partial(self._staged, source) for source in SOURCES},
             **{dimension.table: partial(self._dimension, dimension) for dimension in DIMENSIONS},
             **{fact.table: partial(self._fact, fact) for fact in facts.FACTS},
-            **{name: partial(build, self, as_of) for name, build in MARTS.items()},
+            **{name: partial(self._mart, name) for name in MARTS},
         }
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._tables:
             recipe = self._recipes.get(name)
-            self._tables[name] = LAYOUTS[name].conform(recipe()) if recipe else self._inputs[name]
+            self._tables[name] = LAYOUTS[name].declared_columns(recipe()) if recipe else self._inputs[name]
         return self._tables[name]
 
     def __setitem__(self, name: str, rows: DataFrame) -> None:
         self._tables[name] = rows
 
+    def prepare(self, *names: str) -> "DerivedTables":
+        """Open the inputs of these tables and plan them at the same time rather than one after another."""
+        side_by_side(self._inputs.spark, [partial(self.__getitem__, name) for name in names])
+        return self
+
     def compute_once(self, *names: str) -> "DerivedTables":
         """Write these tables to the scratch folder now, because several later plans read them."""
-        computed = side_by_side(self._inputs.spark, [partial(materialize, self[name]) for name in names])
+        computed = side_by_side(self._inputs.spark, [lambda name=name: materialize(self[name]) for name in names])
         self._tables.update(zip(names, computed))
         return self
 
+    def without_customer_details(self) -> Tables:
+        """These tables for plans that only ask whether a customer is known, as facts and marts do.
+
+        Every staged code has a current version, so no contact data need be cleaned and no versions worked out.
+        """
+        codes = self["stg_customer"].select(*CUSTOMER.changes.key).distinct()
+        return ChainMap({CUSTOMER.table: with_sql(codes, customer_key="BIGINT(NULL)", is_current="TRUE")}, self)
+
     def _staged(self, source: Source) -> DataFrame:
-        return stage(self._inputs.feed(source), source).withColumn("loaded_at", F.current_timestamp())
+        return stage(self._inputs.feed(source), source)
 
     def _dimension(self, dimension: Dimension) -> DataFrame:
         return dimension.merge(self[dimension.source.staging_table])
 
     def _fact(self, fact: facts.Fact) -> DataFrame:
-        return facts.build(self[fact.source.staging_table], fact, self)
+        self.prepare(fact.source.staging_table, *(dimension.table for dimension in fact.dimensions))
+        tables = self.without_customer_details() if CUSTOMER in fact.dimensions else self
+        return facts.build(self[fact.source.staging_table], fact, tables)
+
+    def _mart(self, name: str) -> DataFrame:
+        tables = self.prepare("fact_sales").without_customer_details() if name == "customer_rfm" else self
+        return MARTS[name](tables, self._as_of)
 
 
 class TenantTables:

@@ -6,6 +6,7 @@ rows that remain.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -65,7 +66,7 @@ class Admission:
         return ["row_id DESC" if self.keep_last else "row_id"]
 
 
-def _line_number(cell: str) -> Column:
+def _at_least_one(cell: str) -> Column:
     return parse_whole(cell, minimum=1)
 
 
@@ -90,7 +91,7 @@ ADMISSION = {
     ),
     PURCHASE.name: Admission(
         codes=["order_number", "product_code", "store_code"],
-        numbers={"line_number": _line_number},
+        numbers={"line_number": _at_least_one},
         bad_amount="FALSE",
         key=["order_number", "product_code", "line_number"],
         keep_last=True,
@@ -110,8 +111,8 @@ def stage(feed: DataFrame, source: Source, batch: Sequence[str] | None = None) -
 def screen(feed: DataFrame, source: Source) -> DataFrame:
     """All rows of a transaction feed with their deciding cells read, and the ``fault`` that bars a row, if any."""
     rules, day = ADMISSION[source.name], source.event_date
-    numbers = {name: read(name) for name, read in rules.numbers.items()}
-    rows = with_columns_once(feed, {**_each(clean_text, *rules.codes), day: parse_time(day), **numbers})
+    numbers = {name: _applied(read, name) for name, read in rules.numbers.items()}
+    rows = with_columns_once(feed, {**_each(clean_text, *rules.codes), **_each(parse_time, day), **numbers})
     fault = f"""CASE
         WHEN {" OR ".join(f"{code} IS NULL" for code in rules.codes)} THEN 'MISSING_CODE'
         WHEN {day} IS NULL THEN 'BAD_DATE'
@@ -170,8 +171,8 @@ def _finish_sales(admitted: DataFrame) -> DataFrame:
         {
             **_each(clean_text, "customer_code", "employee_code", "return_reason"),
             **_each(_price, "unit_price", "discount"),
-            "line_number": _line_number("line_number"),
-            "is_return": parse_flag("return_flag"),
+            **_each(_at_least_one, "line_number"),
+            "is_return": _applied(parse_flag, "return_flag"),
         }
     )
     return with_sql(
@@ -188,7 +189,7 @@ def _finish_inventory(admitted: DataFrame) -> DataFrame:
     rows = _labelled(admitted, INVENTORY).withColumns(
         {
             **_each(parse_whole, "received_qty", "sold_qty", "returned_qty", "adjusted_qty"),
-            "reorder_level": parse_whole("reorder_level", minimum=1),
+            **_each(_at_least_one, "reorder_level"),
         }
     )
     cover = ratio_half_even("closing_qty", "sold_qty", 1)
@@ -216,8 +217,8 @@ def _finish_purchases(admitted: DataFrame) -> DataFrame:
             **_each(clean_text, "supplier_code", "grn_number", "notes"),
             **_each(_price, "unit_cost", "discount", "tax"),
             **_each(parse_date, *PURCHASE.other_dates),
-            "quantity": parse_whole("quantity", minimum=1),
-            "received_qty": parse_whole("received_qty"),
+            **_each(_at_least_one, "quantity"),
+            **_each(parse_whole, "received_qty"),
         }
     )
     return with_sql(
@@ -319,7 +320,13 @@ def _finish_stores(entries: DataFrame) -> DataFrame:
 
 
 def _each(rule: Callable[[str], Column], *names: str) -> dict[str, Column]:
-    return {name: rule(name) for name in names}
+    return {name: _applied(rule, name) for name in names}
+
+
+@cache
+def _applied(rule: Callable[[str], Column], name: str) -> Column:
+    """Building an expression takes dozens of calls into the JVM, and a stream needs the same ones every increment."""
+    return rule(name)
 
 
 def _labelled(rows: DataFrame, source: Source) -> DataFrame:

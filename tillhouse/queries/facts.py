@@ -55,7 +55,8 @@ def log_lookup_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     tables, warehouse = derived(spark, data_dir), Warehouse.temporary(spark)
 
     def log(fact: facts.Fact) -> None:
-        log_errors(warehouse, fact, facts.resolve(tables[fact.source.staging_table], fact, tables))
+        staged = tables[fact.source.staging_table]
+        log_errors(warehouse, fact, staged, facts.resolve(staged, fact, tables))
 
     side_by_side(spark, [partial(log, fact) for fact in (facts.SALES, facts.PURCHASES)])
     errors = warehouse["error_log"].withColumnRenamed("source_table", "source")

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.jobs.marts import refresh_mart
+from tillhouse.jobs.marts import refresh_mart, score_churn
 from tillhouse.jobs.runlog import run_logged
 from tillhouse.plans import customers, dashboards
 from tillhouse.queries.setup import AS_OF, derived
@@ -49,7 +49,7 @@ def refresh_purchase_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_purchase_history(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Every customer's recency, frequency and spending, including customers who never bought."""
-    return customers.purchase_history(derived(spark, data_dir), as_of)
+    return customers.purchase_history(derived(spark, data_dir).prepare("fact_sales").without_customer_details(), as_of)
 
 
 def approx_rfm_cutoffs(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
@@ -57,6 +57,12 @@ def approx_rfm_cutoffs(spark: SparkSession, data_dir: str, as_of: date = AS_OF)
     return customers.approximate_cutoffs(customer_purchase_history(spark, data_dir, as_of))
 
 
+def predict_customer_churn(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """Each customer's learned chance of buying nothing in the last 90 days, judged from their purchases before."""
+    scored = score_churn(Warehouse.temporary(spark), as_of, derived(spark, data_dir))
+    return scored.drop("recent_frequency", "lifetime_days")
+
+
 def dashboard_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tenant's revenue, profit and order totals, daily trend and category split."""
     return dashboards.sales(derived(spark, data_dir))

@@ -85,6 +85,41 @@ def view_employee_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return _view(spark, data_dir, "v_employee_ranking", columns)
 
 
+def view_sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales mart with the weekday, holidays and the store's attributes."""
+    columns = """tenant_id full_date store_code category brand revenue profit orders quantity margin_pct month_name
+        day_name is_weekend is_holiday store_name store_type store_city region"""
+    return _view(spark, data_dir, "v_sales_summary", columns)
+
+
+def view_inventory_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stock alert mart at all levels, with the day's movements and the store's attributes."""
+    columns = """tenant_id store_code product_code snapshot_date opening_qty received_qty sold_qty returned_qty
+        adjusted_qty closing_qty alert_level alert_message suggested_order_qty month_name store_name store_city region"""
+    return _view(spark, data_dir, "v_inventory_alerts", columns)
+
+
+def view_customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customer mart with each customer's purchase history and current attributes."""
+    columns = """tenant_id customer_code full_name city customer_type loyalty_tier points member_since grade segment
+        churn_risk first_purchase_date last_purchase_date avg_order_value revenue_90_days revenue_30_days"""
+    return _view(spark, data_dir, "v_customer_rfm", columns)
+
+
+def view_employee_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The employee mart with the month and weekday of each day."""
+    columns = """tenant_id full_date employee_code full_name shift revenue orders margin_pct top_product_name month_key
+        day_name day_of_week is_weekend"""
+    return _view(spark, data_dir, "v_employee_performance", columns)
+
+
+def view_purchase_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The purchasing mart with the fiscal period and the store's attributes."""
+    columns = """tenant_id full_date supplier_code store_code category supplier_name net_cost orders fill_rate_pct
+        overdue_amount week_of_year fiscal_year fiscal_quarter store_name store_city"""
+    return _view(spark, data_dir, "v_purchase_summary", columns)
+
+
 def view_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tenant's own load history together with that of the shared catalogs, newest first."""
     columns = """viewer_id run_id list_rank tenant_id procedure_name status_label rows_processed rows_failed

@@ -4,12 +4,15 @@ import tempfile
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.filesystem import Folder, TemporaryFolder
 
+T = TypeVar("T")
+
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -58,7 +61,7 @@ def _through_parquet(rows: DataFrame, folder: Folder) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def side_by_side[T](spark: SparkSession, tasks: Iterable[Callable[[], T]]) -> list[T]:
+def side_by_side(spark: SparkSession, tasks: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark jobs at the same time, so that small ones do not leave the cluster idle.
 
     All tasks run to their end. The results come in the order of the tasks, and the first failure is raised.

@@ -14,12 +14,13 @@ class Layout:
     """A table's columns in DDL form: the ``business`` ones that readers ask for, then keys and lineage as ``extra``.
 
     ``job`` names what fills the table. ``serial`` is a column whose nulls get new numbers when rows are written.
+    Partitioning costs a shuffle and more files, so it is kept for tables that grow and are read or replaced by tenant.
     """
 
     job: str
     business: str
     extra: str = ""
-    partition_by: tuple[str, ...] = ("tenant_id",)
+    partition_by: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
     serial: str | None = None
 
@@ -35,6 +36,10 @@ class Layout:
         """The rows with exactly the declared columns and types. A missing column is an error."""
         return rows.selectExpr(*(f"CAST({name} AS {data_type}) AS {name}" for name, data_type in self.types.items()))
 
+    def declared_columns(self, rows: DataFrame) -> DataFrame:
+        """The rows without the working columns that the table does not have."""
+        return rows.drop(*(name for name in rows.columns if name not in self.types))
+
     def business_columns(self, rows: DataFrame) -> DataFrame:
         """The table's rows without the extra columns."""
         return rows.drop(*_columns_of(self.extra))
@@ -45,12 +50,13 @@ def _columns_of(ddl: str) -> dict[str, str]:
 
 
 _LINEAGE = "source_file string, loaded_at timestamp"
+_BY_TENANT = ("tenant_id",)
 _BY_TENANT_AND_MONTH = ("tenant_id", "month_key")
 
 
-def _staging(job: str, columns: str, *, shared: bool = False) -> Layout:
-    tenant, partition_by = ("", ()) if shared else ("tenant_id string,", ("tenant_id",))
-    return Layout(job, f"row_id bigint, {tenant} batch_date date, {columns}", _LINEAGE, partition_by, ("batch_date",))
+def _staging(job: str, columns: str, *, shared: bool = False, small: bool = False) -> Layout:
+    identity = "row_id bigint, batch_date date" if shared else "row_id bigint, tenant_id string, batch_date date"
+    return Layout(job, f"{identity}, {columns}", _LINEAGE, () if shared or small else _BY_TENANT)
 
 
 STAGING = {
@@ -106,6 +112,7 @@ STAGING = {
         """store_code string, store_name string, store_type string, address string, ward string, district string,
         city string, region string, phone string, email string, manager_name string, open_date date, close_date date,
         age_days int, is_active boolean""",
+        small=True,
     ),
 }
 
@@ -116,14 +123,12 @@ DIMENSIONS = {
         week_of_year int, month_key int, month_name string, month_of_year int, quarter_key int, quarter_name string,
         year_key int, year_month string, is_weekend boolean, is_holiday boolean, holiday_name string,
         fiscal_year int, fiscal_quarter int""",
-        partition_by=(),
     ),
     "dim_product": Layout(
         "load_dim_product",
         """product_code string, effective_date date, product_key bigint, product_name string, brand string,
         category string, subcategory string, cost_price decimal(18,2), list_price decimal(18,2), sku string,
         barcode string, expiration_date date, is_current boolean""",
-        partition_by=(),
         serial="product_key",
     ),
     "dim_customer": Layout(
@@ -132,6 +137,7 @@ DIMENSIONS = {
         gender string, birth_date date, phone string, email string, address string, city string,
         customer_type string, loyalty_tier string, points bigint, member_since date, expiration_date date,
         is_current boolean""",
+        partition_by=_BY_TENANT,
         serial="customer_key",
     ),
     "dim_supplier": Layout(
@@ -139,7 +145,6 @@ DIMENSIONS = {
         """supplier_code string, supplier_key bigint, supplier_name string, contact_name string, contact_title string,
         phone string, email string, address string, city string, country string, tax_code string,
         payment_terms string, created_date date, updated_date date""",
-        partition_by=(),
         serial="supplier_key",
     ),
     "dim_store": Layout(
@@ -156,6 +161,7 @@ DIMENSIONS = {
         birth_date date, phone string, email string, job_title string, department string, shift string,
         hire_date date, leave_date date, is_active boolean, updated_date date""",
         "created_date date",
+        partition_by=_BY_TENANT,
         serial="employee_key",
     ),
 }
@@ -204,6 +210,7 @@ MARTS = {
         profit decimal(38,2), cost decimal(38,2), discount decimal(38,2), orders bigint, quantity bigint,
         returned_qty bigint, avg_order_value decimal(38,2), avg_qty_per_order decimal(38,2),
         margin_pct decimal(38,4), year_key int, quarter_key int, month_key int""",
+        partition_by=_BY_TENANT,
         sort_by=("date_key",),
     ),
     "inventory_alerts": Layout(
@@ -213,6 +220,7 @@ MARTS = {
         reorder_level bigint, max_stock_level bigint, days_of_stock decimal(18,2), alert_level string,
         alert_message string, suggested_order_qty bigint, days_since_last_sale int""",
         "date_key int, opening_qty bigint, received_qty bigint, returned_qty bigint, adjusted_qty bigint",
+        partition_by=_BY_TENANT,
     ),
     "customer_rfm": Layout(
         "refresh_customer_rfm",
@@ -221,6 +229,7 @@ MARTS = {
         churn_risk int""",
         """segment_description string, first_purchase_date date, last_purchase_date date, lifetime_days int,
         avg_order_value decimal(38,2), revenue_90_days decimal(38,2), revenue_30_days decimal(38,2)""",
+        partition_by=_BY_TENANT,
     ),
     "employee_performance": Layout(
         "refresh_employee_performance",
@@ -228,6 +237,7 @@ MARTS = {
         department string, shift string, revenue decimal(38,2), profit decimal(38,2), orders bigint, quantity bigint,
         returned_qty bigint, avg_order_value decimal(38,2), margin_pct decimal(38,4), top_product_code string,
         top_product_name string, top_product_qty bigint""",
+        partition_by=_BY_TENANT,
         sort_by=("date_key",),
     ),
     "purchase_summary": Layout(
@@ -237,6 +247,7 @@ MARTS = {
         tax decimal(38,2), orders bigint, quantity bigint, received_qty bigint, rejected_qty bigint,
         avg_unit_cost decimal(38,2), fill_rate_pct decimal(38,4), pending_amount decimal(38,2),
         paid_amount decimal(38,2), overdue_amount decimal(38,2), year_key int, quarter_key int, month_key int""",
+        partition_by=_BY_TENANT,
         sort_by=("date_key",),
     ),
 }
@@ -248,7 +259,6 @@ CONTROL = {
         rows_extracted bigint, rows_processed bigint, rows_inserted bigint, rows_updated bigint, rows_skipped bigint,
         rows_failed bigint, rows_deleted bigint, rows_deactivated bigint, error_message string, start_time timestamp,
         end_time timestamp, duration_seconds bigint, job_name string, loaded_through date""",
-        partition_by=(),
         serial="run_id",
     ),
     "error_log": Layout(
@@ -257,7 +267,7 @@ CONTROL = {
         error_message string, source_key string, raw_data string, batch_date date, logged_at timestamp,
         is_resolved boolean, resolved_by string, resolved_at timestamp""",
         "row_id bigint, missing string, document_number string, source_file string",
-        sort_by=("batch_date",),
+        sort_by=("tenant_id", "batch_date"),
         serial="error_id",
     ),
     "watermarks": Layout(
@@ -265,31 +275,31 @@ CONTROL = {
         """tenant_id string, source_type string, watermark timestamp, last_status string, last_run_at timestamp,
         rows_extracted bigint, duration_seconds bigint, notes string""",
         "loaded_through date",
-        partition_by=(),
     ),
     "quarantine": Layout(
         "quarantine_rejected_rows",
         "source string, row_id bigint, tenant_id string, batch_date date, reason string, kept_row_id bigint",
         "raw_cells string, source_file string",
-        sort_by=("source", "batch_date"),
+        sort_by=("tenant_id", "batch_date"),
     ),
     "fact_load_log": Layout(
         "count_fact_loads",
         """fact string, tenant_id string, batch_date date, rows_staged bigint, rows_inserted bigint,
         rows_updated bigint, rows_skipped bigint, rows_failed bigint, rows_processed bigint""",
-        partition_by=(),
     ),
     "dimension_load_log": Layout(
         "count_dimension_changes",
         """dimension string, tenant_id string, batch_date date, rows_new bigint, rows_updated bigint,
         rows_unchanged bigint, codes_absent bigint, codes_after bigint, inactive_after bigint""",
-        partition_by=(),
+    ),
+    "churn_model_report": Layout(
+        "predict_customer_churn",
+        "as_of date, scorer string, customers bigint, churned_share double, mean_score double, area_under_roc double",
     ),
     "quality_report": Layout(
         "check_warehouse_quality",
         "check_name string, checked bigint, violations bigint, passed boolean",
         "subject string",
-        partition_by=(),
     ),
 }
 
@@ -300,7 +310,6 @@ def _file_records(source: Source) -> Layout:
         "extract_files",
         f"file_path string, record_number bigint, tenant_id string, {cells}",
         "encoding string, delimiter string, delivered_at timestamp, loaded_at timestamp",
-        partition_by=tuple(source.owner),
     )
 
 
@@ -308,8 +317,8 @@ _FILE_STATUS = "file_path string, tenant_id string, source string, status string
 _FILE_DETAILS = "skipped_records bigint, delivered_at timestamp"
 
 FILES = {
-    "file_log": Layout("validate_source_files", _FILE_STATUS, _FILE_DETAILS, partition_by=()),
-    "landed_files": Layout("land_files", _FILE_STATUS, _FILE_DETAILS, partition_by=()),
+    "file_log": Layout("validate_source_files", _FILE_STATUS, _FILE_DETAILS),
+    "landed_files": Layout("land_files", _FILE_STATUS, _FILE_DETAILS),
     **{f"{source.name}_records": _file_records(source) for source in SOURCES if source is not SALES},
     "sales_records": Layout(
         "extract_files",
@@ -325,10 +334,7 @@ FILES = {
 }
 
 FEEDS = {
-    **{
-        source.feed_table: Layout("land_files", source.feed_schema, "", tuple(source.owner), ("row_id",))
-        for source in SOURCES
-    },
+    **{source.feed_table: Layout("land_files", source.feed_schema) for source in SOURCES},
     **{
         f"{source.name}_extract": Layout(
             "extract_since_watermark", f"{source.feed_schema}, event_at timestamp, extract_from timestamp"
@@ -346,22 +352,19 @@ STREAMS = {
         """tenant_id string, invoice_number string, product_code string, batch_date date, row_id bigint,
         sale_date date, quantity bigint, unit_price decimal(18,2), discount decimal(18,2), is_return boolean""",
         "weight int, increment bigint",
-        partition_by=(),
     ),
     "running_daily_sales": Layout(
         "stream_daily_sales",
         """tenant_id string, sale_date date, line_count bigint, quantity bigint, gross decimal(38,2),
         discount decimal(38,2), net decimal(38,2), returned_qty bigint""",
         "increment bigint",
-        partition_by=(),
     ),
     "sales_arrivals": Layout(
         "stream_late_sales",
         "tenant_id string, batch_date date, delay_days int, rows_read bigint, invalid_rows bigint, new_rows bigint",
         "increment bigint",
-        partition_by=(),
     ),
-    "standing_counts": Layout("stream_stock_alerts", _STANDING_COUNT, "batch_date date, row_id bigint"),
+    "standing_counts": Layout("stream_stock_alerts", _STANDING_COUNT, "batch_date date, row_id bigint", _BY_TENANT),
     "live_stock_alerts": Layout("stream_stock_alerts", f"{_STANDING_COUNT}, suggested_order_qty bigint"),
 }
 

@@ -16,7 +16,7 @@ import uuid
 from collections.abc import Callable, Collection, Iterable
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from functools import cached_property
+from functools import cached_property, lru_cache
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from tillhouse.filesystem import Folder
 from tillhouse.operators.rows import lookup, union_all, with_sql
 from tillhouse.session import scratch_folder
+from tillhouse.sources.specs import Source
 from tillhouse.warehouse.layouts import LAYOUTS, Layout
 
 
@@ -63,7 +64,9 @@ class Table:
         self._data = f"{path}/data"
         self._versions = Folder(spark, f"{path}/versions")
         self._changing = threading.Lock()
-        self._last_read: tuple[Version, DataFrame] | None = None
+        self._latest = Version()
+        # Published folders never change, so a listing of them stays good.
+        self._scan = lru_cache(maxsize=4)(self._list_and_scan)
 
     @property
     def is_written(self) -> bool:
@@ -71,10 +74,11 @@ class Table:
 
     def read(self) -> DataFrame:
         """The rows as they stand now; none if the table was never written."""
-        version, last_read = self._version(), self._last_read
-        if last_read is None or last_read[0] != version:
-            last_read = self._last_read = version, self.rows_in(version.folders)
-        return last_read[1]
+        return self.rows_in(self._version().folders)
+
+    def rows_in(self, folders: Collection[str]) -> DataFrame:
+        """The rows in some of the table's folders, whether or not those are still in force."""
+        return self._scan(frozenset(folders)).drop("_file")
 
     def append(self, rows: DataFrame) -> Change:
         """Add rows without touching the stored ones."""
@@ -133,7 +137,7 @@ class Table:
             version = self._version()
             kept, touched, carried_over = set(version.folders), set(), None
             if kept:
-                stored = self.rows_in(kept, "_metadata.file_path AS _file")
+                stored = self._scan(frozenset(kept))
                 touched = {_folder_of(file) for (file,) in doomed(stored).select("_file").distinct().collect()}
             if touched:
                 loads = {folder.split("/")[0] for folder in touched}
@@ -150,7 +154,7 @@ class Table:
         new_rows = [self.layout.conform(rows) for rows in frames if rows is not None]
         written = [self._write(union_all(new_rows), floor)] if new_rows else []
         content = json.dumps({"folders": [*sorted(kept), *written], "serial_floor": floor}, indent=1)
-        self._versions.create_text(f"{previous.number + 1:08}.json", content)
+        self._versions.create_text(_version_file(previous.number + 1), content)
         return written
 
     def _write(self, rows: DataFrame, serial_floor: int) -> str:
@@ -176,21 +180,31 @@ class Table:
         return max(version.serial_floor, self.read().agg(F.max(self.layout.serial)).first()[0] or 0)
 
     def _version(self) -> Version:
-        names = self._versions.names()
-        if not names:
-            return Version()
-        content = json.loads(self._versions.read_text(names[-1]))
-        return Version(int(names[-1].removesuffix(".json")), tuple(content["folders"]), content["serial_floor"])
-
-    def rows_in(self, folders: Collection[str], *more: str) -> DataFrame:
+        """The current version. Only the first call lists the versions; later ones look for a successor."""
+        latest = self._latest
+        number = latest.number or max((int(name.removesuffix(".json")) for name in self._versions.names()), default=0)
+        while self._versions.has(_version_file(number + 1)):
+            number += 1
+        if number != latest.number:
+            content = json.loads(self._versions.read_text(_version_file(number)))
+            latest = self._latest = Version(number, tuple(content["folders"]), content["serial_floor"])
+        return latest
+
+    def _list_and_scan(self, folders: frozenset[str]) -> DataFrame:
+        """The rows in the folders, with the path of their file as ``_file``."""
         if not folders:
             nulls = (f"CAST(NULL AS {data_type}) AS {name}" for name, data_type in self.layout.types.items())
             return self.spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
         reader = self.spark.read.schema(f"{self.layout.schema}, load string").option("basePath", self._data)
+        rows = reader.parquet(*(f"{self._data}/{folder}" for folder in sorted(folders)))
         # Spark reads the folder of an empty partition value back as null.
         restored = {"tenant_id": "COALESCE(tenant_id, '') AS tenant_id"} if self.layout.partition_by else {}
         columns = (restored.get(name, name) for name in self.layout.types)
-        return reader.parquet(*(f"{self._data}/{folder}" for folder in folders)).selectExpr(*columns, *more)
+        return rows.selectExpr(*columns, "_metadata.file_path AS _file")
+
+
+def _version_file(number: int) -> str:
+    return f"{number:08}.json"
 
 
 def _folder_of(file_uri: str) -> str:
@@ -219,6 +233,10 @@ class Warehouse:
     def __getitem__(self, name: str) -> DataFrame:
         return self.table(name).read()
 
+    def feed(self, source: Source) -> DataFrame:
+        """The raw feed that was landed from the source's delivered files."""
+        return self[source.feed_table]
+
     def business_rows(self, name: str) -> DataFrame:
         """A table without its technical keys and lineage."""
         return LAYOUTS[name].business_columns(self[name])
