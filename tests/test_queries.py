@@ -1,22 +1,17 @@
 """Every query that SQL can state gives the rows of its statement, on the sample tables and on made-up odd ones."""
 
-import inspect
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from comparison import assert_same_rows, open_tables
 
 from tillhouse.plans.calendar import calendar
-from tillhouse.queries import cleaning, control, dimensions, facts, files, marts, runs, staging, streams, views
+from tillhouse.queries.catalog import all_queries
 from tillhouse.queries.statements import statements
 
 STATEMENTS = statements()
-QUERIES = {
-    name: query
-    for module in (cleaning, staging, dimensions, facts, marts, views, control, files, streams, runs)
-    for name, query in inspect.getmembers(module, inspect.isfunction)
-    if name in STATEMENTS and query.__module__ == module.__name__
-} | {"load_dim_date": lambda spark, _: calendar(spark)}
+QUERIES = {name: query for name, query in all_queries().items() if name in STATEMENTS}
+QUERIES["load_dim_date"] = lambda spark, _: calendar(spark)
 
 # Between them these pass every feed of the sample through all stages.
 ON_THE_SAMPLE = [name for name in QUERIES if name.startswith(("stage_", "refresh_", "label_"))]

@@ -2,11 +2,10 @@
 
 import argparse
 import logging
-from collections import ChainMap
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.jobs import facts, files, maintenance
 from tillhouse.jobs.marts import refresh_mart
@@ -33,12 +32,12 @@ _SOURCES = {source.name: source for source in SOURCES}
 _FACTS = {fact.table: fact for fact in FACTS}
 
 
-def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command and return the process's exit code."""
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+    """Run one command, in a new session unless one is given, and return the process's exit code."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillhouse").setLevel(args.log_level)
-    return args.command(Warehouse(build_session(), args.warehouse), args) or 0
+    return args.command(Warehouse(spark or build_session(), args.warehouse), args) or 0
 
 
 def _run(warehouse: Warehouse, args: argparse.Namespace) -> int:
@@ -110,7 +109,7 @@ def _check(warehouse: Warehouse, args: argparse.Namespace) -> int:
 def _show(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Print rows of a view as one tenant sees it, or as the admin does."""
     spark = warehouse.spark
-    register_views(spark, ChainMap({"tenants": InputFolder(spark, args.inputs)["tenants"]}, warehouse), [args.view])
+    register_views(spark, warehouse.with_inputs(tenants=InputFolder(spark, args.inputs)["tenants"]), [args.view])
     set_scope(spark, args.tenant, admin=args.admin)
     spark.table(args.view).show(args.rows, truncate=False)
 

@@ -13,6 +13,7 @@ DataFrame that was read earlier keeps showing the version that it started from.
 import json
 import threading
 import uuid
+from collections import ChainMap
 from collections.abc import Callable, Collection, Iterable
 from dataclasses import dataclass
 from datetime import UTC, datetime
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.filesystem import Folder
 from tillhouse.operators.rows import lookup, union_all, with_sql
+from tillhouse.plans import Tables
 from tillhouse.session import scratch_folder
 from tillhouse.sources.specs import Source
 from tillhouse.warehouse.layouts import LAYOUTS, Layout
@@ -233,6 +235,10 @@ class Warehouse:
     def __getitem__(self, name: str) -> DataFrame:
         return self.table(name).read()
 
+    def with_inputs(self, **tables: DataFrame) -> Tables:
+        """The stored tables together with some that are kept elsewhere, such as the register of ``tenants``."""
+        return ChainMap(tables, self)
+
     def feed(self, source: Source) -> DataFrame:
         """The raw feed that was landed from the source's delivered files."""
         return self[source.feed_table]
