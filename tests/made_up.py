@@ -1,4 +1,4 @@
-"""Input that is made up for the tests: tidy rows to vary one cell of, and small tables of deliberately corrupt cells."""
+"""Input made up for the tests: tidy rows to vary one cell of, and small tables of deliberately corrupt cells."""
 
 import csv
 import io

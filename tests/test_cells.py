@@ -70,7 +70,8 @@ def test_dates_agree_with_plain_python(apply):
     chance = random.Random(2)
     parts = ["1", "02", "12", "13", "29", "31", "0", "2024", "2025", "1989", "1990", "2030", "2031", "25"]
     times = ["", "", "", " 7:5", " 23:59:59", " 24:00:00", " 1:2:60", "T10:00:00", " ", "\xa0"]
-    cells = [chance.choice([*"//-.", ""]).join(chance.choices(parts, k=3)) + chance.choice(times) for _ in range(20_000)]
+    separators = [*"//-.", ""]
+    cells = [chance.choice(separators).join(chance.choices(parts, k=3)) + chance.choice(times) for _ in range(20_000)]
     parsed = apply(dates.parse_time, [None, "", "hôm qua", *cells])
     assert parsed == {cell: by_hand.time_in(cell) for cell in parsed}
     assert sum(time is not None for time in parsed.values()) > 300
@@ -96,7 +97,8 @@ def test_tenure_ends_with_the_leave_date(apply):
     ("rule", "expected"),
     [
         (contacts.person_name, {"ông  lê an-nhi": "Lê An-nhi", "ANHTUAN": "Anhtuan", "Mr.Bà Ba": "Bà Ba", "Ms.": None}),
-        (contacts.phone_number, {"+84 912 345 678": "0912345678", "841234567": "01234567", "1" * 8: None, "1" * 16: None}),
+        (contacts.phone_number, {"+84 912 345 678": "0912345678", "841234567": "01234567"}),
+        (contacts.phone_number, {"1" * 8: None, "1" * 15: "1" * 15, "1" * 16: None}),
         (contacts.email_address, {" A@B.VN ": "a@b.vn", "a@b": None, "a b@c.vn": None, "é@b.vn": None}),
         (labels.SALES_CHANNEL.label, {"SHOPEE": "Online", None: "InStore", "KIOSK": "KIOSK"}),
         (labels.POSITION.label, {"QL": "Quản lý", None: None, "IT SUPPORT": "It Support"}),
@@ -119,7 +121,8 @@ def test_quotients_are_rounded_exactly_at_any_size(spark):
     cents = [tuple(Decimal(f"{value}e-2") for value in pair) for pair in pairs]
     rows = spark.createDataFrame(cents, "top decimal(38,2), bottom decimal(38,2)")
     half_even = f"IF(bottom < 1e15, {money.ratio_half_even('top', 'bottom', 4)}, NULL)"
-    for (top, bottom), (away, even) in zip(pairs, rows.selectExpr(money.ratio("top", "bottom", 4), half_even).collect()):
+    quotients = rows.selectExpr(money.ratio("top", "bottom", 4), half_even).collect()
+    for (top, bottom), (away, even) in zip(pairs, quotients, strict=True):
         exact = Fraction(top, bottom) * 10_000
         assert away * 10_000 == int(abs(exact) + Fraction(1, 2)) * (1 if top > 0 else -1)
         assert even is None or even * 10_000 == round(exact)

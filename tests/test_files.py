@@ -51,7 +51,7 @@ def odd_files() -> dict[str, bytes]:
     files |= dict.fromkeys([*elsewhere, "A/sales_1", "A/sales_1.csv.bak", "A/Sales_1.csv"], sales_csv("1/1/2025"))
 
     chance = random.Random(4)
-    pieces = [b",", b";", b"\t", b"|", b'"', b'""', b'"a,b"', b"\n", b"\n", b"\r\n", b"\r", b" ", b"x", b"7", "é".encode()]
+    pieces = [piece.encode() for piece in (*',;\t|"\n\n\r x7é', '""', '"a,b"', "\r\n")]
     for number in range(300):
         body = b"".join(chance.choices(pieces, k=chance.randrange(25))) + chance.choice([b"", b"", b"\xe9"])
         files[f"B/sales_{number}.csv"] = sales_csv() + b",PTTT\n" + body
@@ -63,8 +63,8 @@ def odd_files() -> dict[str, bytes]:
 @pytest.fixture(scope="module")
 def delivered(sample_dir, odd_dir, tmp_path_factory):
     """A folder whose ``drop_files`` are the sample's and all odd ones, and those files as plain Python reads them."""
-    rows = [row for folder in (sample_dir, odd_dir) for row in pq.read_table(f"{folder}/drop_files.parquet").to_pylist()]
-    contents = {row["file_path"]: row["content"] for row in rows} | odd_files()
+    given = [pq.read_table(f"{folder}/drop_files.parquet") for folder in (sample_dir, odd_dir)]
+    contents = {row["file_path"]: row["content"] for table in given for row in table.to_pylist()} | odd_files()
     times = [datetime(2025, 1, 1, tzinfo=UTC)] * len(contents)
     folder = tmp_path_factory.mktemp("delivered")
     table = pa.table({"file_path": list(contents), "delivered_at": times, "content": list(contents.values())})
@@ -126,7 +126,8 @@ def test_sales_records_are_typed(spark, delivered, query, extension):
             *(file.path, number, file.tenant_id, by_hand.cleaned(record["invoice_number"])),
             *(by_hand.whole(record["line_number"], 1), in_utc(time)),
             *(by_hand.cleaned(record[f"{kind}_code"]) for kind in ("product", "store", "customer", "employee")),
-            *(by_hand.whole(record["quantity"]), by_hand.money(record["unit_price"]), by_hand.money(record["discount"])),
+            by_hand.whole(record["quantity"]),
+            *(by_hand.money(record["unit_price"]), by_hand.money(record["discount"])),
             *(record["payment_method"], record["channel"], record["sales_group"]),
             *(bool(by_hand.number(record["return_flag"])), record["return_reason"]),
         )

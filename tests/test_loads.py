@@ -18,7 +18,7 @@ from tillhouse.plans import dimensions, facts
 from tillhouse.plans.staging import stage
 from tillhouse.session import side_by_side
 from tillhouse.sources.files import DELIVERY_SCHEMA
-from tillhouse.sources.specs import SALES
+from tillhouse.sources.specs import INVENTORY, SALES
 
 
 def totals(counts, tenant="A") -> dict[str, int]:
@@ -57,7 +57,8 @@ def test_staging_again_replaces_a_batch_even_with_nothing(spark, warehouse):
 def test_a_feed_needs_its_required_columns_but_not_the_others(spark):
     with pytest.raises(ValueError, match="unit_price"):
         stage(feed(spark, SALES, {}).drop("unit_price"), SALES)
-    assert rows_of(stage(feed(spark, SALES, {}).drop("discount", "channel"), SALES), "net", "channel") == [(500, "InStore")]
+    found = rows_of(stage(feed(spark, SALES, {}).drop("discount", "channel"), SALES), "net", "channel")
+    assert found == [(500, "InStore")]
 
 
 def test_a_corrected_batch_leaves_the_quarantine(spark, warehouse):
@@ -89,7 +90,8 @@ def test_an_upsert_overwrites_and_counts_leavers_while_an_empty_one_changes_noth
     counts = list_in(warehouse, dimensions.EMPLOYEE, left, left | {"tenant_id": "B"}, tenants=["A"])
     assert totals(counts) == {"updated": 1, "deactivated": 1}
     assert totals(list_in(warehouse, dimensions.EMPLOYEE)) == {}
-    assert rows_of(warehouse["dim_employee"], "tenant_id", "phone", "is_active") == [("A", None, False), ("B", None, True)]
+    found = rows_of(warehouse["dim_employee"], "tenant_id", "phone", "is_active")
+    assert found == [("A", None, False), ("B", None, True)]
     assert rows_of(warehouse["dim_employee"], "tenant_id", "employee_key") == keys
 
 
@@ -97,7 +99,8 @@ def test_a_suppliers_country_and_a_stores_type_outlast_later_loads(stocked):
     list_in(stocked, dimensions.SUPPLIER, {"batch_date": day(20), "country": "Laos"})
     list_in(stocked, dimensions.STORE, {"batch_date": day(20), "store_type": "kiosk"})
     list_in(stocked, dimensions.STORE, {"batch_date": day(21)})
-    assert rows_of(stocked["dim_supplier"], "country", "created_date", "updated_date") == [("Việt Nam", day(16), day(20))]
+    found = rows_of(stocked["dim_supplier"], "country", "created_date", "updated_date")
+    assert found == [("Việt Nam", day(16), day(20))]
     assert rows_of(stocked["dim_store"], "tenant_id", "store_type") == [("A", "KIOSK"), ("B", "Cửa hàng truyền thống")]
 
 
@@ -119,7 +122,8 @@ def test_a_later_count_replaces_a_stored_one_but_an_older_count_does_not(stocked
     counts = load(stocked, facts.INVENTORY, later, later | {"snapshot_date": "17/03/2025"})
     assert totals(counts) == {"inserted": 1, "updated": 1}
     load(stocked, facts.INVENTORY, {"batch_date": day(17), "opening_qty": "1"})
-    assert rows_of(stocked["fact_inventory"], "snapshot_date", "closing_qty") == [(day(14), 100), (day(15), 7), (day(17), 7)]
+    found = rows_of(stocked["fact_inventory"], "snapshot_date", "closing_qty")
+    assert found == [(day(14), 100), (day(15), 7), (day(17), 7)]
 
 
 def test_a_reloaded_day_regains_its_line_of_an_order_that_spans_days(stocked):
@@ -140,12 +144,18 @@ def test_sales_files_load_once_and_survive_a_reloaded_day(spark, stocked):
     assert rows_of(stocked["error_log"], "source_key", "source_file") == [("SP9", "A/sales_1.csv")]
 
 
-def test_a_backfill_takes_its_range_and_the_prices_of_each_day(spark, stocked):
+def test_a_batch_with_a_doubled_key_is_not_merged(spark, stocked):
+    staged = stage(feed(spark, INVENTORY, {}), INVENTORY)
+    with pytest.raises(ValueError, match="more than once"):
+        load_fact(stocked, facts.INVENTORY, staged.union(staged))
+    assert not stocked.table("fact_inventory").is_written
+
+
+def test_a_backfill_rebuilds_its_range_with_the_dimensions_of_each_day(stocked):
     list_in(stocked, dimensions.PRODUCT, {"batch_date": day(18), "cost_price": "70"})
-    sales = [{"invoice_number": f"H{number}", "batch_date": day(number)} for number in (15, 17, 18, 19)]
-    stage_feed(stocked, SALES, feed(spark, SALES, *sales))
-    assert totals(backfill_sales(stocked, last=day(18))) == {"inserted": 2, "failed": 2}
-    assert rows_of(stocked["fact_sales"], "batch_date", "cost") == [(day(17), 300), (day(18), 350)]
+    load(stocked, facts.SALES, *({"invoice_number": f"H{n}", "batch_date": day(n)} for n in (14, 15, 17, 18)))
+    assert totals(backfill_sales(stocked, first=day(15))) == {"inserted": 2, "failed": 2}
+    assert rows_of(stocked["fact_sales"], "batch_date", "cost") == [(day(14), 350), (day(17), 300), (day(18), 350)]
 
 
 def test_a_refresh_replaces_only_the_given_tenants_even_with_nothing(stocked):
@@ -154,7 +164,8 @@ def test_a_refresh_replaces_only_the_given_tenants_even_with_nothing(stocked):
     stocked.table("fact_sales").overwrite(None)
     run_logged(stocked, "refresh", lambda: refresh_mart(stocked, "sales_summary", day(16), ["A"]))
     assert rows_of(stocked["sales_summary"], "tenant_id", "revenue") == [("B", 500)]
-    assert rows_of(stocked["run_log"], "tenant_id", "status", "rows_deleted", "rows_inserted") == [("A", "SUCCESS", 1, 0)]
+    found = rows_of(stocked["run_log"], "tenant_id", "status", "rows_deleted", "rows_inserted")
+    assert found == [("A", "SUCCESS", 1, 0)]
 
 
 def test_a_purge_can_be_limited_to_a_tenant_and_repeated(stocked):

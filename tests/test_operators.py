@@ -59,7 +59,7 @@ def test_a_hot_key_is_split_even_between_steps_that_group_by_it(spark, capsys):
 
 def test_ranks_and_running_totals_equal_those_of_one_sorted_pass(spark):
     """One group holds most rows and many ties, so it is spread over several ranges."""
-    rows = spark.range(3000).selectExpr("id", "IF(id % 10 = 0, id % 7, 0) AS team", "id % 3 AS month", "id % 5 AS score")
+    rows = spark.range(3000).selectExpr("id", "IF(id < 300, id % 7, 0) AS team", "id % 3 AS month", "id % 5 AS score")
     order = "ORDER BY score DESC, id"
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         ranked = with_row_numbers(rows, [F.desc("score"), "id"], overall=["team"], monthly=["team", "month"])
@@ -90,4 +90,5 @@ def test_versions_equal_those_of_applying_listings_one_by_one(spark):
 
     rule = Versioned(["code"], "key", ["city", "note"], changed="{current}.city <> {listed}.city")
     versions = rule.merge(spark.createDataFrame(pa.Table.from_pylist(listed)))
-    assert rows_of(versions, "code", "effective_date", "expiration_date", "city", "note") == sorted(map(tuple, expected))
+    found = rows_of(versions, "code", "effective_date", "expiration_date", "city", "note")
+    assert found == sorted(map(tuple, expected))

@@ -1,6 +1,7 @@
 """Small files and folders on whatever file system the cluster uses: HDFS, an object store or a local disk."""
 
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -30,9 +31,11 @@ class Folder:
         names = (status.getPath().getName() for status in self._fs.listStatus(self._at()))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def size(self) -> int:
-        """Bytes in all files below the folder."""
-        return self._fs.getContentSummary(self._at()).getLength()
+    def file_sizes(self) -> Iterator[int]:
+        """The bytes of each file below the folder, listed only as far as the caller reads."""
+        files = self._fs.listFiles(self._at(), True)
+        while files.hasNext():
+            yield files.next().getLen()
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._at(name))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.cells import translate
 from tillhouse.functions.dates import month_key
 from tillhouse.jobs.runlog import counting
-from tillhouse.operators.rows import union_all, with_sql
+from tillhouse.operators.rows import lookup, summarize, union_all, with_sql
 from tillhouse.plans import Tables, facts
 from tillhouse.plans.facts import FACTS, Fact
 from tillhouse.session import materialized, side_by_side
@@ -20,14 +20,15 @@ from tillhouse.warehouse.tables import Change, Warehouse
 FILE_ORDER = ("delivered_at", "source_file")
 
 
-def load_fact(warehouse: Warehouse, fact: Fact, staged: DataFrame, on_day: str | None = None) -> list[DataFrame]:
+def load_fact(warehouse: Warehouse, fact: Fact, staged: DataFrame) -> list[DataFrame]:
     """Load whole staged batches into the fact table, and replace their entries in the error log.
 
-    Dimensions are taken as they stand, or as they stood on each row's ``on_day``. Counts rows inserted, failed,
-    and known already: updated where later rows replace earlier ones, else skipped.
+    Counts rows inserted, failed, and known already: updated where later rows replace earlier ones, else skipped.
     """
-    resolved = facts.resolve(staged, fact, warehouse, on_day)
-    merge = partial(merge_rows, warehouse, fact, resolved, on_day)
+    if fact.later_replaces:
+        _require_each_key_once(staged, fact)
+    resolved = facts.resolve(staged, fact, warehouse)
+    merge = partial(merge_rows, warehouse, fact, resolved)
     change, _ = side_by_side(warehouse.spark, [merge, partial(log_errors, warehouse, fact, staged, resolved)])
     known = "rows_updated" if fact.later_replaces else "rows_skipped"
     return [
@@ -37,12 +38,19 @@ def load_fact(warehouse: Warehouse, fact: Fact, staged: DataFrame, on_day: str |
     ]
 
 
-def merge_rows(warehouse: Warehouse, fact: Fact, resolved: DataFrame, on_day: str | None = None) -> Change:
+def _require_each_key_once(staged: DataFrame, fact: Fact) -> None:
+    """An upsert could not tell which of two rows of one batch to keep."""
+    doubled = summarize(staged, ["batch_date", *fact.grain], copies="COUNT(*)").where("copies > 1").first()
+    if doubled:
+        raise ValueError(f"a staged {fact.name} batch holds a key more than once: {doubled.asDict()}")
+
+
+def merge_rows(warehouse: Warehouse, fact: Fact, resolved: DataFrame) -> Change:
     """Insert the resolved rows that the table lacks, or upsert them where later rows replace earlier ones."""
     table = warehouse.table(fact.table)
     batch_order = FILE_ORDER if _comes_from_files(resolved) else ["batch_date"]
     rows = facts.standing(facts.not_yet_loaded(resolved, fact, table.read()), fact, batch_order)
-    rows = facts.fact_rows(rows, fact, warehouse, on_day)
+    rows = facts.fact_rows(rows, fact, warehouse)
     if not (fact.later_replaces and table.is_written):
         return table.append(rows)
     with materialized(table.layout.conform(rows)) as replacements:
@@ -66,13 +74,23 @@ def _comes_from_files(staged: DataFrame) -> bool:
 
 
 def backfill_sales(warehouse: Warehouse, first: date = date.min, last: date = date.max) -> list[DataFrame]:
-    """Load the staged sales of a range of batch dates as the nightly runs would have, all in one pass.
+    """Rebuild the sales facts of a range of batch dates as the nightly runs would have loaded them, in one pass.
 
-    Each line gets the product and customer versions in effect on its batch date. A line whose product or store
-    was unknown on that day goes to the error log, even if it is known now.
+    Each line gets the product and customer versions in effect on its batch date. A line whose product or store was
+    unknown on that day goes to the error log, even if it is known now. Lines from before the range keep their place,
+    and repeats from after it lose theirs. Counts rows inserted and failed.
     """
-    staged = warehouse["stg_sales"].where(f"batch_date BETWEEN DATE '{first}' AND DATE '{last}'")
-    return load_fact(warehouse, facts.SALES, staged, on_day="batch_date")
+    fact, table = facts.SALES, warehouse.table(facts.SALES.table)
+    in_range = f"batch_date BETWEEN DATE '{first}' AND DATE '{last}'"
+    staged, stored = warehouse[fact.source.staging_table].where(in_range), table.read()
+    resolved = facts.resolve(staged, fact, warehouse, on_day="batch_date")
+    unclaimed = facts.not_yet_loaded(resolved, fact, stored.where(f"batch_date < DATE '{first}'"))
+    standing = facts.standing(unclaimed, fact)
+    outdated = lookup(stored.where(in_range), staged, fact.grain, how="left_semi")
+    keys = outdated.select(*fact.grain).union(standing.select(*fact.grain))
+    rebuild = partial(table.replace_matching, keys, facts.fact_rows(standing, fact, warehouse, on_day="batch_date"))
+    side_by_side(warehouse.spark, [rebuild, partial(log_errors, warehouse, fact, staged, resolved)])
+    return [counting(resolved, rows_failed=fact.error_count), counting(table.read().where(in_range), rows_inserted="1")]
 
 
 def clear_days(warehouse: Warehouse, fact: Fact, days: Mapping[str, date]) -> Change:

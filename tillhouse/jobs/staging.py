@@ -1,14 +1,16 @@
 """Filling the staging, quarantine and extract tables from raw feeds."""
 
 from collections.abc import Collection, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.jobs.runlog import counting, now
 from tillhouse.operators.rows import union_all
-from tillhouse.plans.staging import rejected_rows, stage
+from tillhouse.plans.staging import contested_keys, rejected_rows, stage
 from tillhouse.plans.watermarks import since_watermark
+from tillhouse.session import materialize, side_by_side
 from tillhouse.sources.specs import Source
 from tillhouse.warehouse.tables import Warehouse
 
@@ -23,7 +25,7 @@ def stage_feed(
     table, loaded_at = warehouse.table(source.staging_table), F.lit(now())
     staged = stage(feed, source).withColumn("loaded_at", loaded_at)
     if clear_tenants is None:
-        change = table.replace_matching(feed.select(*source.batch).distinct(), staged)
+        change = table.replace_matching(feed.select(*source.batch).distinct(), staged, near="batch_date")
     else:
         change = table.replace_tenants(clear_tenants, staged)
     return _read_and_kept(feed, change.added.where(F.equal_null("loaded_at", loaded_at)))
@@ -31,9 +33,15 @@ def stage_feed(
 
 def quarantine(warehouse: Warehouse, feeds: Mapping[Source, DataFrame]) -> None:
     """Keep the transaction rows that staging drops, in place of earlier entries of the same batches."""
+
+    def rejected_of(source: Source) -> DataFrame:
+        # Once written down the contested keys have a known size, and if they are few the raw rows are never shuffled.
+        return rejected_rows(feeds[source], source, materialize(contested_keys(feeds[source], source)))
+
+    rejected = side_by_side(warehouse.spark, [partial(rejected_of, source) for source in feeds])
     batches = [feed.selectExpr(f"'{source.name}' AS source", *source.batch) for source, feed in feeds.items()]
-    rejected = [rejected_rows(feed, source) for source, feed in feeds.items()]
-    warehouse.table("quarantine").replace_matching(union_all(batches).distinct(), union_all(rejected))
+    table = warehouse.table("quarantine")
+    table.replace_matching(union_all(batches).distinct(), union_all(rejected), near="batch_date")
 
 
 def extract_increment(warehouse: Warehouse, source: Source, feed: DataFrame) -> list[DataFrame]:

@@ -39,13 +39,16 @@ def lookup(
 
     Nothing is broadcast by force, since every table but the calendar grows. Spark broadcasts the table when it
     has measured it small, and otherwise splits the partitions of hot keys. It declines to split when a step
-    before or after the join shares its partitioning, so the last key column is compared as bytes, which no other
-    step partitions by.
+    before or after the join shares its partitioning, so one key column is compared as bytes, which no other step
+    partitions by. That is the last text column, since text needs no conversion.
     """
     theirs = [f"_their_{name}" for name in key]
     right = table.selectExpr(*(f"{name} AS {alias}" for name, alias in zip(key, theirs)), *columns)
-    equal = [f"{name} = {alias}" for name, alias in zip(key[:-1], theirs)]
-    equal.append(f"BINARY(STRING({key[-1]})) = BINARY(STRING({theirs[-1]}))")
+    as_bytes = [key[-1], *(name for name, (_, kind) in zip(key, right.dtypes) if kind == "string")][-1]
+    equal = [
+        f"BINARY(STRING({name})) = BINARY(STRING({alias}))" if name == as_bytes else f"{name} = {alias}"
+        for name, alias in zip(key, theirs)
+    ]
     return rows.join(right, F.expr(" AND ".join([*equal, f"({where})"])), how).drop(*theirs)
 
 

@@ -1,5 +1,6 @@
 """The warehouse's tables without a warehouse: derived from the feeds on demand, or narrowed to some tenants."""
 
+import threading
 from collections import ChainMap
 from collections.abc import Callable, Collection
 from datetime import date
@@ -27,6 +28,15 @@ MARTS: dict[str, Callable[[Tables, date], DataFrame]] = {
     "purchase_summary": lambda tables, _: marts.purchase_summary(tables),
 }
 
+# The tables whose plans take long enough to build that it pays to build them side by side, by the table reading them.
+_READS = {
+    "fact_sales": ("stg_sales", "dim_product", "dim_store", "stg_customer", "dim_employee"),
+    "fact_inventory": ("stg_inventory", "dim_product", "dim_store"),
+    "fact_purchases": ("stg_purchase", "dim_product", "dim_store", "dim_supplier"),
+    "inventory_alerts": ("fact_inventory", "fact_sales"),
+    "customer_rfm": ("fact_sales",),
+}
+
 
 class DerivedTables:
     """What each table would hold after loading all batches, as one lazy plan over the feeds.
@@ -38,7 +48,8 @@ class DerivedTables:
     def __init__(self, inputs: InputFolder, as_of: date):
         self._inputs = inputs
         self._as_of = as_of
-        self._tables: dict[str, DataFrame] = {}
+        self._plans: dict[str, DataFrame] = {}
+        self._computed: dict[str, DataFrame] = {}
         self._recipes: dict[str, Callable[[], DataFrame]] = {
             "dim_date": partial(calendar, inputs.spark),
             **{source.staging_table: partial(self._staged, source) for source in SOURCES},
@@ -46,15 +57,21 @@ class DerivedTables:
             **{fact.table: partial(self._fact, fact) for fact in facts.FACTS},
             **{name: partial(self._mart, name) for name in MARTS},
         }
+        self._planning = {name: threading.Lock() for name in self._recipes}
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name not in self._tables:
-            recipe = self._recipes.get(name)
-            self._tables[name] = LAYOUTS[name].declared_columns(recipe()) if recipe else self._inputs[name]
-        return self._tables[name]
-
-    def __setitem__(self, name: str, rows: DataFrame) -> None:
-        self._tables[name] = rows
+        if name in self._computed:
+            return self._computed[name]
+        if name not in self._recipes:
+            return self._inputs[name]
+        with self._planning[name]:
+            if name not in self._plans:
+                self._plans[name] = LAYOUTS[name].declared_columns(self._recipes[name]())
+        return self._plans[name]
+
+    def __setitem__(self, name: str, stored: DataFrame) -> None:
+        """From now on, read a stored copy of the table instead of deriving it."""
+        self._computed[name] = stored
 
     def prepare(self, *names: str) -> "DerivedTables":
         """Open the inputs of these tables and plan them at the same time rather than one after another."""
@@ -63,17 +80,25 @@ class DerivedTables:
 
     def compute_once(self, *names: str) -> "DerivedTables":
         """Write these tables to the scratch folder now, because several later plans read them."""
-        computed = side_by_side(self._inputs.spark, [lambda name=name: materialize(self[name]) for name in names])
-        self._tables.update(zip(names, computed))
+
+        def compute(name: str) -> None:
+            self[name] = materialize(self[name])
+
+        side_by_side(self._inputs.spark, [partial(compute, name) for name in names])
         return self
 
-    def without_customer_details(self) -> Tables:
-        """These tables for plans that only ask whether a customer is known, as facts and marts do.
+    def inputs_of(self, name: str) -> Tables:
+        """The tables to compute a fact or mart from.
 
-        Every staged code has a current version, so no contact data need be cleaned and no versions worked out.
+        Sales facts and the customer mart only ask whether a customer is known. Every staged code has a current
+        version, so for them no contact data are cleaned and no versions worked out.
         """
+        self.prepare(*_READS.get(name, ()))
+        if name not in ("fact_sales", "customer_rfm"):
+            return self
         codes = self["stg_customer"].select(*CUSTOMER.changes.key).distinct()
-        return ChainMap({CUSTOMER.table: with_sql(codes, customer_key="BIGINT(NULL)", is_current="TRUE")}, self)
+        known = with_sql(codes, customer_key="BIGINT(NULL)", is_current="TRUE")
+        return ChainMap(self._computed, {CUSTOMER.table: known}, self)
 
     def _staged(self, source: Source) -> DataFrame:
         return stage(self._inputs.feed(source), source)
@@ -82,13 +107,11 @@ class DerivedTables:
         return dimension.merge(self[dimension.source.staging_table])
 
     def _fact(self, fact: facts.Fact) -> DataFrame:
-        self.prepare(fact.source.staging_table, *(dimension.table for dimension in fact.dimensions))
-        tables = self.without_customer_details() if CUSTOMER in fact.dimensions else self
-        return facts.build(self[fact.source.staging_table], fact, tables)
+        tables = self.inputs_of(fact.table)
+        return facts.build(tables[fact.source.staging_table], fact, tables)
 
     def _mart(self, name: str) -> DataFrame:
-        tables = self.prepare("fact_sales").without_customer_details() if name == "customer_rfm" else self
-        return MARTS[name](tables, self._as_of)
+        return MARTS[name](self.inputs_of(name), self._as_of)
 
 
 class TenantTables:

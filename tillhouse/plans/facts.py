@@ -5,8 +5,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from tillhouse.functions.dates import parse_date
 from tillhouse.functions.money import amount, ratio
-from tillhouse.operators.rows import keep_first, lookup, summarize, with_sql
+from tillhouse.functions.text import clean_text
+from tillhouse.operators.rows import keep_first, lookup, summarize, with_columns_once, with_sql
 from tillhouse.plans import Tables
 from tillhouse.plans.dimensions import CUSTOMER, EMPLOYEE, PRODUCT, STORE, SUPPLIER, Dimension
 from tillhouse.plans.staging import ADMISSION
@@ -58,6 +60,15 @@ class Fact:
         return [*self.required, *self.optional]
 
 
+def mentioned_keys(feed: DataFrame, fact: Fact) -> DataFrame:
+    """The fact keys that raw rows name, valid or not.
+
+    A semi join with these narrows a large table to the rows that matter. If they are few, it needs no shuffle.
+    """
+    rules = {name: parse_date if name == fact.source.event_date else clean_text for name in fact.key[1:]}
+    return with_columns_once(feed.select(*fact.key), {name: rule(name) for name, rule in rules.items()}).distinct()
+
+
 def resolve(staged: DataFrame, fact: Fact, tables: Tables, on_day: str | None = None) -> DataFrame:
     """Staged rows with the keys of the required dimensions, a ``has_<dimension>`` flag each, and ``is_loadable``."""
     rows = staged

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from tillhouse.functions.money import amount, total_where
+from tillhouse.functions.money import total_where
 from tillhouse.operators.rows import summarize, union_all
 from tillhouse.plans import Tables
 from tillhouse.plans.marts import STOCK_ITEM
@@ -44,7 +44,7 @@ def money_trail(tables: Tables) -> DataFrame:
         ]
     )
     in_fact = f"{total_where('is_fact', 'amount')} OVER (PARTITION BY tenant_id, fact)"
-    return totals.selectExpr("tenant_id", "job", "row_count", "amount", f"{amount(f'amount - {in_fact}')} AS difference")
+    return totals.selectExpr("tenant_id", "job", "row_count", "amount", f"amount - {in_fact} AS difference")
 
 
 def stock_against_tills(tables: Tables) -> DataFrame:

@@ -128,18 +128,18 @@ def _admitted(feed: DataFrame, source: Source, batch: Sequence[str]) -> DataFram
     return keep_first(valid, [*batch, *rules.key], rules.preference)
 
 
-def rejected_rows(feed: DataFrame, source: Source) -> DataFrame:
-    """The rows of a transaction feed that staging drops, with ``reason``, raw cells and the row kept instead."""
+def contested_keys(feed: DataFrame, source: Source) -> DataFrame:
+    """The keys that several valid rows of one batch share, each with the ``winner`` that staging keeps."""
     rules = ADMISSION[source.name]
-    key = [*source.batch, *rules.key]
+    valid = screen(with_declared_columns(feed, source), source).where("fault IS NULL")
+    winner = "MAX(row_id)" if rules.keep_last else "MIN(row_id)"
+    return summarize(valid, [*source.batch, *rules.key], winner=winner, rivals="COUNT(*)").where("rivals > 1")
+
+
+def rejected_rows(feed: DataFrame, source: Source, contested: DataFrame) -> DataFrame:
+    """The rows of a transaction feed that staging drops, with ``reason``, raw cells and the row kept instead."""
     rows = screen(with_declared_columns(feed, source).withColumn("raw_cells", F.struct(*source.columns)), source)
-    contested = (
-        rows.where("fault IS NULL")
-        .groupBy(*key)
-        .agg(F.expr("MIN(row_id) AS earliest"), F.expr("MAX(row_id) AS latest"))
-        .where("earliest < latest")
-    )
-    rows = lookup(rows, contested, key, [f"{'latest' if rules.keep_last else 'earliest'} AS winner"])
+    rows = lookup(rows, contested, [*source.batch, *ADMISSION[source.name].key], ["winner"])
     return rows.where("fault IS NOT NULL OR row_id <> winner").selectExpr(
         f"'{source.name}' AS source",
         "row_id",

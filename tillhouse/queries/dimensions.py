@@ -9,6 +9,7 @@ from tillhouse.operators.rows import union_all
 from tillhouse.plans import dimensions
 from tillhouse.queries.setup import derived, warehouse_with
 from tillhouse.sources.feeds import InputFolder
+from tillhouse.sources.specs import LISTINGS
 from tillhouse.warehouse.layouts import LAYOUTS
 from tillhouse.warehouse.tables import Warehouse
 
@@ -47,13 +48,13 @@ def load_dim_employee(spark: SparkSession, data_dir: str) -> DataFrame:
 def count_dimension_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log what each listing did to its dimension: entries new, updated, unchanged and missing."""
     warehouse = Warehouse.temporary(spark)
-    log_dimension_changes(warehouse, derived(spark, data_dir))
+    log_dimension_changes(warehouse, derived(spark, data_dir).prepare(*(source.staging_table for source in LISTINGS)))
     return warehouse["dimension_load_log"]
 
 
 def dimension_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products and customers that have changed, with the extent of their history."""
-    tables = derived(spark, data_dir)
+    tables = derived(spark, data_dir).prepare(*(dimension.table for dimension in dimensions.VERSIONED))
     return union_all([dimensions.version_history(tables, dimension) for dimension in dimensions.VERSIONED])
 
 

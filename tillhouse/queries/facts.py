@@ -60,16 +60,19 @@ def log_lookup_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
     side_by_side(spark, [partial(log, fact) for fact in (facts.SALES, facts.PURCHASES)])
     errors = warehouse["error_log"].withColumnRenamed("source_table", "source")
-    return errors.select("source row_id missing tenant_id batch_date error_type source_key document_number raw_data".split())
+    return errors.select(
+        "source row_id missing tenant_id batch_date error_type source_key document_number raw_data".split()
+    )
 
 
 def count_fact_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log what each batch did to its fact table: rows inserted, updated, skipped and failed."""
     warehouse = Warehouse.temporary(spark)
-    log_fact_loads(warehouse, derived(spark, data_dir))
+    staging = (fact.source.staging_table for fact in facts.FACTS)
+    log_fact_loads(warehouse, derived(spark, data_dir).prepare(*staging, "dim_product", "dim_supplier", "dim_store"))
     return warehouse["fact_load_log"]
 
 
 def reconcile_stock_with_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units sold according to the stock counts against units sold according to the tills, per store and product."""
-    return reconciliation.stock_against_tills(derived(spark, data_dir))
+    return reconciliation.stock_against_tills(derived(spark, data_dir).prepare("fact_inventory", "fact_sales"))

@@ -16,7 +16,8 @@ from tillhouse.warehouse.tables import Warehouse
 def _refresh(spark: SparkSession, data_dir: str, mart: str, as_of: date = AS_OF) -> DataFrame:
     """Write the mart, log the refresh, and offer the stored rows as the tenant-scoped view ``v_<mart>``."""
     tables, warehouse = derived(spark, data_dir, as_of), Warehouse.temporary(spark)
-    run_logged(warehouse, LAYOUTS[mart].job, lambda: refresh_mart(warehouse, mart, as_of, tables=tables))
+    inputs = tables.inputs_of(mart)
+    run_logged(warehouse, LAYOUTS[mart].job, lambda: refresh_mart(warehouse, mart, as_of, tables=inputs))
     tables[mart] = warehouse[mart]
     register_views(spark, tables, [f"v_{mart}"])
     return warehouse.business_rows(mart)
@@ -49,7 +50,7 @@ def refresh_purchase_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_purchase_history(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Every customer's recency, frequency and spending, including customers who never bought."""
-    return customers.purchase_history(derived(spark, data_dir).prepare("fact_sales").without_customer_details(), as_of)
+    return customers.purchase_history(derived(spark, data_dir).inputs_of("customer_rfm"), as_of)
 
 
 def approx_rfm_cutoffs(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:

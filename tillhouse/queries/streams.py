@@ -1,6 +1,7 @@
 """The streaming jobs, run over a replay of the recorded input. Each returns the table that its stream leaves."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,9 +23,8 @@ def _prepare(
 ) -> tuple[Warehouse, DataFrame]:
     """A warehouse with the dimensions loaded, and the source's feed as a stream."""
     feed = InputFolder(spark, data_dir)[source.feed_table]
-    warehouse, stream = side_by_side(
-        spark, [lambda: warehouse_with(spark, data_dir, dimensions=dimensions), lambda: replay(feed, source.feed_schema)]
-    )
+    load_dimensions = partial(warehouse_with, spark, data_dir, dimensions=dimensions)
+    warehouse, stream = side_by_side(spark, [load_dimensions, partial(replay, feed, source.feed_schema)])
     return warehouse, stream
 
 

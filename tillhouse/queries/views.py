@@ -95,7 +95,8 @@ def view_sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def view_inventory_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stock alert mart at all levels, with the day's movements and the store's attributes."""
     columns = """tenant_id store_code product_code snapshot_date opening_qty received_qty sold_qty returned_qty
-        adjusted_qty closing_qty alert_level alert_message suggested_order_qty month_name store_name store_city region"""
+        adjusted_qty closing_qty alert_level alert_message suggested_order_qty month_name store_name store_city
+        region"""
     return _view(spark, data_dir, "v_inventory_alerts", columns)
 
 

@@ -1,5 +1,7 @@
 """Reading feeds and the other input tables from a folder of Parquet tables."""
 
+from itertools import islice
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,9 +40,10 @@ class InputFolder:
         Cleaning and parsing cost far more than reading. Inputs large enough to fill the cluster are not shuffled.
         """
         rows, cores = self[name], self.spark.sparkContext.defaultParallelism
-        size = Folder(self.spark, self.path_of(name)).size()
-        tasks = min(cores, size // _BYTES_WORTH_A_TASK)
-        return rows.repartition(tasks, by) if tasks > 1 and size < cores * _BYTES_PER_BUSY_CORE else rows
+        sizes = list(islice(Folder(self.spark, self.path_of(name)).file_sizes(), cores))
+        fills_cluster = len(sizes) == cores or sum(sizes) >= cores * _BYTES_PER_BUSY_CORE
+        tasks = min(cores, sum(sizes) // _BYTES_WORTH_A_TASK)
+        return rows if fills_cluster or tasks < 2 else rows.repartition(tasks, by)
 
 
 def with_declared_columns(feed: DataFrame, source: Source) -> DataFrame:

@@ -5,13 +5,17 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from tillhouse.operators.rows import keep_first, lookup, summarize, with_sql
-from tillhouse.plans import facts
+from tillhouse.plans import Tables, facts
+from tillhouse.plans.derived import TenantTables
 from tillhouse.plans.facts import Fact
-from tillhouse.plans.staging import ADMISSION, screen, stage
+from tillhouse.plans.staging import ADMISSION, stage
 from tillhouse.session import materialized, side_by_side
-from tillhouse.streaming.increments import consume
+from tillhouse.streaming.increments import consume, senders_of
+from tillhouse.warehouse.layouts import LAYOUTS
 from tillhouse.warehouse.tables import Warehouse
 
+_ROW = ["tenant_id", "batch_date", "row_id"]
+
 
 def stream_fact(warehouse: Warehouse, fact: Fact, stream: DataFrame, every: str | None = None) -> None:
     """Keep a fact table, its staging table and its error log entries as a load of all rows so far would leave them."""
@@ -19,64 +23,73 @@ def stream_fact(warehouse: Warehouse, fact: Fact, stream: DataFrame, every: str
 
 
 def apply_increment(warehouse: Warehouse, fact: Fact, increment: DataFrame) -> None:
-    """Judge anew the keys that an increment mentions, and write only what differs from the stored tables.
+    """Decide anew the keys that an increment mentions, and write only what differs from the stored tables.
 
     A row that arrives out of order can displace one that is already staged or loaded. Displaced rows leave staging
     last, so that an increment repeated after a stop still knows what to take out of the other tables.
     """
     staging = warehouse.table(fact.source.staging_table)
-    with materialized(_judge(warehouse, fact, increment)) as judged:
-        displaced = judged.where("was_staged AND NOT is_staged")
+    tables = TenantTables(warehouse, senders_of(increment)) if staging.is_written else warehouse
+    with materialized(_contest(tables, fact, increment)) as contest:
+        displaced = contest.where("was_staged AND NOT is_staged").select(*_ROW)
         none_displaced, *_ = side_by_side(
             warehouse.spark,
             [
                 displaced.isEmpty,
-                partial(staging.append, judged.where("is_staged AND NOT was_staged")),
-                partial(_update_facts, warehouse, fact, judged),
-                partial(_add_errors, warehouse, fact, judged.where("is_staged")),
+                partial(staging.append, contest.where("is_staged AND NOT was_staged")),
+                partial(_update_facts, warehouse, fact, contest),
+                partial(_add_errors, warehouse, fact, contest.where("is_staged")),
             ],
         )
         if not none_displaced:
-            identity = ["tenant_id", "batch_date", "row_id"]
-            errors = displaced.selectExpr(f"'{fact.name}' AS source_table", *identity)
-            warehouse.table("error_log").replace_matching(errors)
-            staging.replace_matching(displaced.select(*identity))
+            warehouse.table("error_log").replace_matching(with_sql(displaced, source_table=f"'{fact.name}'"))
+            staging.replace_matching(displaced)
 
 
-def _judge(warehouse: Warehouse, fact: Fact, increment: DataFrame) -> DataFrame:
-    """The increment's staged rows and their stored rivals, resolved, with ``was_staged``, ``is_staged``, ``stands``.
+def _contest(tables: Tables, fact: Fact, increment: DataFrame) -> DataFrame:
+    """The increment's staged rows and their stored rivals, resolved, with each row's state before and after.
 
-    Both sides hold a row per batch and line at most, so the windows over a line stay small.
+    A row ``was_staged`` and ``was_loaded`` or not; now it ``is_staged`` and ``stands`` in the facts or not. Both
+    sides hold at most one row per line and batch, so the windows over a line stay small.
     """
-    source, staging = fact.source, warehouse.table(fact.source.staging_table)
-    arrived = staging.layout.conform(with_sql(stage(increment, source), loaded_at="CURRENT_TIMESTAMP()"))
-    rivals = lookup(staging.read(), screen(increment, source), fact.key, how="left_semi")
-    rows = with_sql(rivals, was_staged="TRUE").union(with_sql(arrived, was_staged="FALSE")).repartition(*fact.grain)
+    source, line = fact.source, ", ".join(fact.grain)
+    keys = facts.mentioned_keys(increment, fact)
+    rivals, loaded = (
+        lookup(tables[name], keys, fact.key, how="left_semi") for name in (source.staging_table, fact.table)
+    )
+    arrived = LAYOUTS[source.staging_table].conform(with_sql(stage(increment, source), loaded_at="NOW()"))
+    rows = with_sql(rivals, was_staged="TRUE").union(with_sql(arrived, was_staged="FALSE"))
+    rows = lookup(facts.resolve(rows, fact, tables), loaded, fact.grain, ["row_id AS loaded_row"])
+    rows = keep_first(rows.repartition(*fact.grain), [*fact.grain, "batch_date", "row_id"], ["was_staged DESC"])
 
-    line = ", ".join(fact.grain)
     preference = ", ".join(ADMISSION[source.name].preference)
-    rows = keep_first(rows, [*fact.grain, "batch_date", "row_id"], ["was_staged DESC"])
-    rows = with_sql(rows, is_staged=f"ROW_NUMBER() OVER (PARTITION BY {line}, batch_date ORDER BY {preference}) = 1")
-    rows = facts.resolve(rows, fact, warehouse)
-
+    rows = with_sql(
+        rows,
+        was_loaded="row_id <=> loaded_row",
+        is_staged=f"ROW_NUMBER() OVER (PARTITION BY {line}, batch_date ORDER BY {preference}) = 1",
+        # A fact that came another way, such as from a file, is none of these rows and keeps its place.
+        is_open=f"ANY(loaded_row IS NULL OR row_id = loaded_row) OVER (PARTITION BY {line})",
+    )
     winning_batch = f"{'MAX' if fact.later_replaces else 'MIN'}(IF(is_staged AND is_loadable, batch_date, NULL))"
     if fact.has_lines:
         rows = lookup(rows, summarize(rows, fact.key, winning_batch=winning_batch), fact.key, ["winning_batch"])
     else:
         rows = with_sql(rows, winning_batch=f"{winning_batch} OVER (PARTITION BY {line})")
-    return with_sql(rows, stands="is_staged AND is_loadable AND batch_date = winning_batch")
+    return with_sql(rows, stands="is_open AND is_staged AND is_loadable AND batch_date = winning_batch")
 
 
-def _update_facts(warehouse: Warehouse, fact: Fact, judged: DataFrame) -> None:
-    table, identity = warehouse.table(fact.table), [*fact.grain, "row_id"]
-    fallen = judged.where("NOT stands").select(*identity)
-    # A line that came by another way, such as a file, has no rival in staging and keeps its place.
-    staying = lookup(table.read(), fallen, identity, how="left_anti")
-    entering = lookup(judged.where("stands"), staying, fact.grain, how="left_anti")
-    table.replace_matching(fallen, facts.fact_rows(entering, fact, warehouse))
+def _update_facts(warehouse: Warehouse, fact: Fact, contest: DataFrame) -> None:
+    table = warehouse.table(fact.table)
+    entering = facts.fact_rows(contest.where("stands AND NOT was_loaded"), fact, warehouse)
+    leaving = contest.where("was_loaded AND NOT stands").select(*fact.grain)
+    if leaving.isEmpty():
+        table.append(entering)
+    else:
+        table.replace_matching(leaving, entering)
 
 
 def _add_errors(warehouse: Warehouse, fact: Fact, staged: DataFrame) -> None:
     if fact.logged_misses:
-        log, entry = warehouse.table("error_log"), ["source_table", "missing", "tenant_id", "row_id"]
-        log.append(lookup(facts.lookup_errors(staged, fact), log.read(), entry, how="left_anti"))
+        log, errors = warehouse.table("error_log"), facts.lookup_errors(staged, fact)
+        entry = ["source_table", "missing", *_ROW]
+        log.append(lookup(errors, lookup(log.read(), errors, entry, how="left_semi"), entry, how="left_anti"))

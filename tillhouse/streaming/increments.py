@@ -40,6 +40,11 @@ def replay(recorded: DataFrame, schema: str, increments: int = 3) -> DataFrame:
     return watch_parquet(spark, landing.path, schema, math.ceil(len(names) / increments))
 
 
+def senders_of(increment: DataFrame) -> list[str]:
+    """The tenants that have rows in the increment. Other tenants' stored rows need not be read."""
+    return [tenant for (tenant,) in increment.select("tenant_id").distinct().collect()]
+
+
 def consume(
     warehouse: Warehouse,
     name: str,

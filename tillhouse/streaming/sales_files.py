@@ -17,8 +17,7 @@ def stream_sales_files(warehouse: Warehouse, deliveries: DataFrame, every: str |
 
 def ingested_files(tables: Tables) -> DataFrame:
     """Each sales file's status, with the records, quantity and latest sale that the stored table holds for it."""
-    held = summarize(
-        tables["sales_records"], ["file_path"], records="COUNT(*)", quantity="SUM(quantity)", last_sold_at="MAX(sold_at)"
-    )
+    totals = {"records": "COUNT(*)", "quantity": "SUM(quantity)", "last_sold_at": "MAX(sold_at)"}
+    held = summarize(tables["sales_records"], ["file_path"], **totals)
     files = tables["file_log"].where(f"source = '{SALES.name}'").select("file_path", "tenant_id", "status")
     return files.join(held, "file_path", "left").fillna(0)

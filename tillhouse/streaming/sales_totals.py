@@ -12,7 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from tillhouse.functions.money import amount
-from tillhouse.operators.rows import keep_first, summarize, with_sql
+from tillhouse.operators.rows import keep_first, lookup, summarize, with_sql
 from tillhouse.plans import facts
 from tillhouse.plans.staging import screen, stage
 from tillhouse.session import side_by_side
@@ -49,9 +49,8 @@ def _daily_additions(_: DataFrame, entries: DataFrame) -> DataFrame:
 
 def _arrival_additions(increment: DataFrame, entries: DataFrame) -> DataFrame:
     """New rows are counted by their delay, since a largest delay could not be taken back once it is recorded."""
-    read = screen(increment, SALES).selectExpr(
-        *SALES.batch, "INT(NULL) AS delay_days", "1 AS rows_read", "INT(fault IS NOT NULL) AS invalid_rows", "0 AS new_rows"
-    )
+    counts = ["1 AS rows_read", "INT(fault IS NOT NULL) AS invalid_rows", "0 AS new_rows"]
+    read = screen(increment, SALES).selectExpr(*SALES.batch, "INT(NULL) AS delay_days", *counts)
     return read.union(entries.selectExpr(*SALES.batch, "DATEDIFF(batch_date, sale_date)", "0", "0", "weight"))
 
 
@@ -60,7 +59,10 @@ ARRIVALS = Totals("sales_arrivals", [*SALES.batch, "delay_days"], _arrival_addit
 
 
 def stream_sales_totals(
-    warehouse: Warehouse, stream: DataFrame, totals: Sequence[Totals] = (DAILY_SALES, ARRIVALS), every: str | None = None
+    warehouse: Warehouse,
+    stream: DataFrame,
+    totals: Sequence[Totals] = (DAILY_SALES, ARRIVALS),
+    every: str | None = None,
 ) -> None:
     """Keep the given tables of totals up to date. A stream must be resumed with the totals that it began with."""
     consume(warehouse, "sales_totals", stream, partial(apply_increment, warehouse, totals), every)
@@ -93,7 +95,8 @@ def _has_taken(table: Table, number: int) -> bool:
 def _ledger_entries(ledger: DataFrame, increment: DataFrame) -> DataFrame:
     """A line that was taken back has an earlier twin in the ledger, so a key's first entry is the one that counts."""
     arrived = keep_first(stage(increment, SALES), _KEY, _FIRST).selectExpr(*_KEY, f"{_LINE} AS arrived")
-    counted = keep_first(ledger, _KEY, _FIRST).selectExpr(*_KEY, f"{_LINE} AS counted")
+    rivals = lookup(ledger, facts.mentioned_keys(increment, facts.SALES), _KEY, how="left_semi")
+    counted = keep_first(rivals, _KEY, _FIRST).selectExpr(*_KEY, f"{_LINE} AS counted")
     earlier = counted.join(arrived, _KEY, "right").where("counted IS NULL OR arrived < counted")
     signed = "ARRAY(STRUCT(1 AS weight, arrived AS line), STRUCT(-1 AS weight, counted AS line))"
     entries = earlier.selectExpr(*_KEY, f"INLINE({signed})")

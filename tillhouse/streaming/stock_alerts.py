@@ -7,7 +7,7 @@ from tillhouse.plans import facts
 from tillhouse.plans.derived import TenantTables
 from tillhouse.plans.marts import IS_SHORTAGE, STOCK_ITEM, SUGGESTED_ORDER
 from tillhouse.plans.staging import stage
-from tillhouse.streaming.increments import consume
+from tillhouse.streaming.increments import consume, senders_of
 from tillhouse.warehouse.tables import Warehouse
 
 
@@ -23,7 +23,7 @@ def apply_increment(warehouse: Warehouse, increment: DataFrame) -> None:
     of the stored and the new counts gives the same however often it is done.
     """
     fact, standing = facts.INVENTORY, warehouse.table("standing_counts")
-    senders = [tenant for (tenant,) in increment.select("tenant_id").distinct().collect()]
+    senders = senders_of(increment)
     loadable = facts.resolve(stage(increment, fact.source), fact, warehouse).where("is_loadable")
     arrived = standing.layout.conform(with_sql(fact.measures(loadable), alert_level="stock_status"))
     counts = TenantTables(warehouse, senders)["standing_counts"].union(arrived)

@@ -102,10 +102,20 @@ class Table:
             rows=rows,
         )
 
-    def replace_matching(self, keys: DataFrame, rows: DataFrame | None = None) -> Change:
-        """Delete the stored rows that equal a row of ``keys`` in all its columns and add ``rows``, in one step."""
+    def replace_matching(self, keys: DataFrame, rows: DataFrame | None = None, *, near: str | None = None) -> Change:
+        """Delete the stored rows that equal a row of ``keys`` in all its columns and add ``rows``, in one step.
+
+        ``near`` names a key column that grows from load to load. Only the keys' range of it is then searched, which
+        lets the scan skip the files of other loads.
+        """
+
+        def doomed(stored: DataFrame) -> DataFrame:
+            if near:
+                stored = stored.where(F.col(near).between(*keys.agg(F.min(near), F.max(near)).first()))
+            return lookup(stored, keys, keys.columns, how="left_semi")
+
         return self._replace(
-            doomed=lambda stored: lookup(stored, keys, keys.columns, how="left_semi"),
+            doomed=doomed,
             spared=lambda stored: lookup(stored, keys, keys.columns, how="left_anti"),
             rows=rows,
         )
