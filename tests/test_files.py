@@ -14,9 +14,9 @@ from made_up import day, feed_table, rows_of, workbook
 from tillhouse.jobs.files import extract_files, land_files
 from tillhouse.queries import files as queries
 from tillhouse.queries.runs import run_from_files
-from tillhouse.queries.setup import AS_OF
 from tillhouse.queries.statements import statements
 from tillhouse.queries.streams import stream_sales_files
+from tillhouse.queries.workspace import AS_OF
 from tillhouse.sources.files import parse_files, read_drop_folder
 from tillhouse.sources.specs import PRODUCT, SALES, SOURCES
 

@@ -165,6 +165,7 @@ def test_a_scoped_view_reads_only_the_tenants_folders(spark, loaded, capsys):
         ("reload-day --tenant A --day 2025-03-15 --fact fact_purchases", 0, "A rows_inserted=1 rows_deleted=1"),
         ("refresh sales_summary --tenant B", 0, "B rows_inserted=1 rows_deleted=1"),
         ("show v_daily_sales --inputs {inputs} --tenant A", 0, "2025-03-15"),
+        ("status --inputs {inputs} --tenant A", 0, "load_sales"),
         ("check --inputs {inputs}", 1, "min_stores"),
         ("compact run_log", 0, "run_log/data/load="),
     ],

@@ -6,8 +6,8 @@ from made_up import rows_of
 from pyspark.errors import StreamingQueryException
 
 from tillhouse.plans import facts
-from tillhouse.queries.setup import warehouse_with
 from tillhouse.queries.statements import statements
+from tillhouse.queries.workspace import warehouse_with
 from tillhouse.sources.specs import SALES
 from tillhouse.streaming.facts import stream_fact
 from tillhouse.streaming.increments import replay, watch_drop_folder

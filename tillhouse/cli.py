@@ -8,12 +8,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.jobs import facts, files, maintenance
-from tillhouse.jobs.marts import refresh_mart
+from tillhouse.jobs.marts import refresh_mart, score_churn
 from tillhouse.jobs.nightly import STAGES, Run, RunOptions
 from tillhouse.jobs.runlog import COUNTS, run_logged
 from tillhouse.jobs.staging import quarantine
 from tillhouse.plans.derived import MARTS
 from tillhouse.plans.facts import FACTS
+from tillhouse.plans.logs import recent_runs
+from tillhouse.plans.tenants import of_tenants, tenant_list
 from tillhouse.plans.watermarks import FAILED
 from tillhouse.session import build_session
 from tillhouse.sources.feeds import InputFolder
@@ -93,6 +95,19 @@ def _refresh(warehouse: Warehouse, args: argparse.Namespace) -> None:
     _logged(warehouse, LAYOUTS[args.mart].job, lambda: refresh_mart(warehouse, args.mart, args.as_of, args.tenant))
 
 
+def _score_churn(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Learn churn risk from the stored sales, and score every customer who has bought."""
+    score_churn(warehouse, args.as_of)
+
+
+def _status(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Print the tenant register, each source's load state and the most recent steps."""
+    register = tenant_list(InputFolder(warehouse.spark, args.inputs)["tenants"], args.tenant)
+    load_states = of_tenants(warehouse["watermarks"], args.tenant).orderBy("tenant_id", "source_type")
+    for rows in (register, load_states, recent_runs(of_tenants(warehouse["run_log"], args.tenant))):
+        rows.show(rows.count(), truncate=60)
+
+
 def _purge_errors(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Delete old, and optionally all resolved, entries from the error log."""
     choice = {"resolved": args.resolved, "tenant_id": args.tenant}
@@ -195,6 +210,8 @@ def _parser() -> argparse.ArgumentParser:
     purge.add_argument("--resolved", action="store_true", help="also delete resolved entries, however recent")
     purge.add_argument("--tenant", help="only this tenant's entries")
 
+    command(_score_churn, "--as-of")
+    command(_status, "--inputs").add_argument("--tenant", action="append", help="only this tenant; repeatable")
     command(_check, "--inputs")
 
     show = command(_show, "--inputs")

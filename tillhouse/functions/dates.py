@@ -80,7 +80,9 @@ def _as_iso_text(cell: Cell, forms: Sequence[str], years: range | None) -> Colum
                 alternative += re.escape(token)
         alternatives.append(alternative)
     whole_cell = rf"(?s)\A(?:{SPACE}*+(?:{'|'.join(alternatives)}){SPACE}*+\z|.+)"
-    return F.regexp_replace(cell, whole_cell, "{}-{}-{}{}".format(*groups_of.values()))
+    reordered = F.regexp_replace(cell, whole_cell, "{}-{}-{}{}".format(*groups_of.values()))
+    # A cell in none of the forms leaves only the separators. As null it spares the cast an exception.
+    return F.get(F.array_remove(F.array(reordered), "--"), 0)
 
 
 def _year_pattern(years: range | None) -> str:

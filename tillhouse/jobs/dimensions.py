@@ -8,8 +8,8 @@ from tillhouse.jobs.runlog import counting
 from tillhouse.operators.rows import lookup, union_all
 from tillhouse.plans import Tables
 from tillhouse.plans.calendar import calendar
-from tillhouse.plans.derived import TenantTables
 from tillhouse.plans.dimensions import DIMENSIONS, VERSIONED, Dimension, change_counts
+from tillhouse.plans.tenants import of_tenants
 from tillhouse.warehouse.tables import Change, Warehouse
 
 
@@ -30,10 +30,8 @@ def load_dimension(
     versions inserted, rows overwritten or versions closed (both as updated), and entries that became inactive.
     """
     table = warehouse.table(dimension.table)
-    inputs: Tables = {"staged": staged, "stored": table.read()}
-    if tenants is not None:
-        inputs = TenantTables(inputs, tenants)
-    return _counts(table.replace_tenants(tenants, dimension.merge(inputs["staged"], inputs["stored"])), dimension)
+    merged = dimension.merge(of_tenants(staged, tenants), of_tenants(table.read(), tenants))
+    return _counts(table.replace_tenants(tenants, merged), dimension)
 
 
 def _counts(change: Change, dimension: Dimension) -> list[DataFrame]:

@@ -82,7 +82,7 @@ def customer_rfm(tables: Tables, as_of: date) -> DataFrame:
 
 def with_scores(history: DataFrame) -> DataFrame:
     """Score a purchase history, which is read several times."""
-    edges = _band_edges(history)
+    edges = materialize(_band_edges(history))
     rows = lookup(history, edges, ["tenant_id"], edges.columns[1:])
 
     def band(measure: str) -> str:

@@ -1,13 +1,12 @@
-"""The warehouse's tables without a warehouse: derived from the feeds on demand, or narrowed to some tenants."""
+"""The warehouse's tables without a warehouse: derived from the feeds on demand."""
 
 import threading
 from collections import ChainMap
-from collections.abc import Callable, Collection
+from collections.abc import Callable
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillhouse.operators.rows import with_sql
 from tillhouse.plans import Tables, customers, facts, marts
@@ -28,7 +27,7 @@ MARTS: dict[str, Callable[[Tables, date], DataFrame]] = {
     "purchase_summary": lambda tables, _: marts.purchase_summary(tables),
 }
 
-# The tables whose plans take long enough to build that it pays to build them side by side, by the table reading them.
+# What the tables with several costly inputs read. Those inputs are opened and planned side by side.
 _READS = {
     "fact_sales": ("stg_sales", "dim_product", "dim_store", "stg_customer", "dim_employee"),
     "fact_inventory": ("stg_inventory", "dim_product", "dim_store"),
@@ -112,15 +111,3 @@ class DerivedTables:
 
     def _mart(self, name: str) -> DataFrame:
         return MARTS[name](self.inputs_of(name), self._as_of)
-
-
-class TenantTables:
-    """Other tables, narrowed to the rows of some tenants. Shared tables stay whole."""
-
-    def __init__(self, tables: Tables, tenants: Collection[str]):
-        self._tables = tables
-        self._tenants = tenants
-
-    def __getitem__(self, name: str) -> DataFrame:
-        rows = self._tables[name]
-        return rows.where(F.col("tenant_id").isin(*self._tenants)) if "tenant_id" in rows.columns else rows

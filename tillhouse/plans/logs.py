@@ -13,6 +13,7 @@ from tillhouse.sources.specs import SHARED
 def recent_runs(run_log: DataFrame, limit: int = 20) -> DataFrame:
     """The most recently started steps of all tenants, numbered from the newest."""
     newest_first = [F.desc("start_time"), F.desc("run_id")]
+    # Each task keeps its own top rows, so the window below sees no more than ``limit`` of them.
     newest = run_log.orderBy(*newest_first).limit(limit)
     return newest.withColumn("list_rank", F.row_number().over(Window.orderBy(*newest_first)).cast("bigint"))
 

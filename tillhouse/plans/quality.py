@@ -6,6 +6,7 @@ from tillhouse.operators.rows import summarize, union_all
 from tillhouse.plans import Tables
 from tillhouse.plans.calendar import days
 from tillhouse.plans.dimensions import CUSTOMER, DIMENSIONS, EMPLOYEE, PRODUCT, STORE, VERSIONED, Dimension
+from tillhouse.plans.tenants import active_tenants
 
 # How many distinct codes every active tenant must have.
 MINIMUM_SIZES = {"min_stores": (STORE, 2), "min_customers": (CUSTOMER, 10), "min_employees": (EMPLOYEE, 6)}
@@ -27,7 +28,7 @@ def dimension_checks(tables: Tables, tenants: DataFrame) -> DataFrame:
     ]
     for dimension in DIMENSIONS:
         checks += _key_checks(tables, dimension)
-    active = tenants.where("is_active").select("tenant_id")
+    active = active_tenants(tenants).select("tenant_id")
     for name, (dimension, minimum) in MINIMUM_SIZES.items():
         sizes = summarize(tables[dimension.table], ["tenant_id"], codes=f"COUNT(DISTINCT {dimension.code})")
         checks.append(check(name, active.join(sizes, "tenant_id", "left"), f"codes >= {minimum}"))

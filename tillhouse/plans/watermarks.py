@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import HISTORY_START, as_utc, parse_time
 from tillhouse.operators.rows import lookup, summarize, with_columns_once, with_sql
+from tillhouse.plans.tenants import active_tenants
 from tillhouse.sources.specs import SOURCES, Source
 
 RUNNING, SUCCESS, FAILED, WARNING = "RUNNING", "SUCCESS", "FAILED", "WARNING"
@@ -60,7 +61,7 @@ def apply_updates(steps: DataFrame, stored: DataFrame | None = None) -> DataFram
 def active_watermarks(tenants: DataFrame, watermarks: DataFrame) -> DataFrame:
     """Where the next load of every active tenant's own sources starts, whether or not they ever ran."""
     own_sources = F.lit([source.name for source in SOURCES if not source.shared])
-    due = tenants.where("is_active").select("tenant_id", F.explode(own_sources).alias("source_type"), "tenant_name")
+    due = active_tenants(tenants).select("tenant_id", F.explode(own_sources).alias("source_type"), "tenant_name")
     return due.join(watermarks, ENTRY, "left").selectExpr(
         *due.columns,
         "watermark",

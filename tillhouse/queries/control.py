@@ -10,7 +10,7 @@ from tillhouse.jobs.maintenance import import_errors, purge_errors
 from tillhouse.jobs.staging import extract_increment
 from tillhouse.operators.rows import union_all
 from tillhouse.plans import logs, watermarks
-from tillhouse.queries.setup import AS_OF
+from tillhouse.queries.workspace import AS_OF
 from tillhouse.session import side_by_side
 from tillhouse.sources.feeds import InputFolder
 from tillhouse.sources.specs import TRANSACTIONS, Source

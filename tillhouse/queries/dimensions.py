@@ -7,7 +7,7 @@ from tillhouse.jobs.maintenance import check_quality
 from tillhouse.jobs.runlog import run_logged
 from tillhouse.operators.rows import union_all
 from tillhouse.plans import dimensions
-from tillhouse.queries.setup import derived, warehouse_with
+from tillhouse.queries.workspace import derived, warehouse_with
 from tillhouse.sources.feeds import InputFolder
 from tillhouse.sources.specs import LISTINGS
 from tillhouse.warehouse.layouts import LAYOUTS

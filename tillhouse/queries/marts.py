@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.jobs.marts import refresh_mart, score_churn
 from tillhouse.jobs.runlog import run_logged
 from tillhouse.plans import customers, dashboards
-from tillhouse.queries.setup import AS_OF, derived
+from tillhouse.queries.workspace import AS_OF, derived
 from tillhouse.warehouse.access import register_views
 from tillhouse.warehouse.layouts import LAYOUTS
 from tillhouse.warehouse.tables import Warehouse
@@ -60,8 +60,9 @@ def approx_rfm_cutoffs(spark: SparkSession, data_dir: str, as_of: date = AS_OF)
 
 def predict_customer_churn(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Each customer's learned chance of buying nothing in the last 90 days, judged from their purchases before."""
-    scored = score_churn(Warehouse.temporary(spark), as_of, derived(spark, data_dir))
-    return scored.drop("recent_frequency", "lifetime_days")
+    warehouse = Warehouse.temporary(spark)
+    score_churn(warehouse, as_of, derived(spark, data_dir))
+    return warehouse["customer_churn"]
 
 
 def dashboard_sales(spark: SparkSession, data_dir: str) -> DataFrame:

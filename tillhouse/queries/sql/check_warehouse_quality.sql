@@ -19,7 +19,12 @@ WITH active AS (
     UNION ALL SELECT 'min_stores', stores >= 2 FROM active
     UNION ALL SELECT 'min_customers', customers >= 10 FROM active
     UNION ALL SELECT 'min_employees', employees >= 6 FROM active
+), checks AS (
+    SELECT unnest([
+        'calendar', 'product_current', 'customer_current', 'product_dates', 'customer_dates', 'product_price',
+        'supplier_unique', 'store_unique', 'employee_unique', 'min_stores', 'min_customers', 'min_employees'
+    ]) AS check_name
 )
-SELECT check_name, count(*) AS checked, count(*) FILTER (NOT holds) AS violations, bool_and(holds) AS passed
-FROM units
-GROUP BY ALL
+SELECT check_name, count(holds) AS checked, count(*) FILTER (NOT holds) AS violations, violations = 0 AS passed
+FROM checks LEFT JOIN units USING (check_name)
+GROUP BY check_name

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.plans import facts
 from tillhouse.plans.dimensions import Dimension
-from tillhouse.queries.setup import warehouse_with
+from tillhouse.queries.workspace import warehouse_with
 from tillhouse.session import side_by_side
 from tillhouse.sources.feeds import InputFolder
 from tillhouse.sources.files import DELIVERY_SCHEMA

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.plans.dimensions import DIMENSIONS
-from tillhouse.queries.setup import derived
+from tillhouse.queries.workspace import derived
 from tillhouse.warehouse import layouts
 from tillhouse.warehouse.access import audit_visibility, register_views
 

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 
 from tillhouse.operators.rows import keep_first, lookup, summarize, with_sql
 from tillhouse.plans import Tables, facts
-from tillhouse.plans.derived import TenantTables
 from tillhouse.plans.facts import Fact
 from tillhouse.plans.staging import ADMISSION, stage
+from tillhouse.plans.tenants import TenantTables
 from tillhouse.session import materialized, side_by_side
 from tillhouse.streaming.increments import consume, senders_of
 from tillhouse.warehouse.layouts import LAYOUTS

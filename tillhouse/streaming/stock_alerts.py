@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 
 from tillhouse.operators.rows import keep_first, with_sql
 from tillhouse.plans import facts
-from tillhouse.plans.derived import TenantTables
 from tillhouse.plans.marts import IS_SHORTAGE, STOCK_ITEM, SUGGESTED_ORDER
 from tillhouse.plans.staging import stage
+from tillhouse.plans.tenants import of_tenants
 from tillhouse.streaming.increments import consume, senders_of
 from tillhouse.warehouse.tables import Warehouse
 
@@ -26,7 +26,7 @@ def apply_increment(warehouse: Warehouse, increment: DataFrame) -> None:
     senders = senders_of(increment)
     loadable = facts.resolve(stage(increment, fact.source), fact, warehouse).where("is_loadable")
     arrived = standing.layout.conform(with_sql(fact.measures(loadable), alert_level="stock_status"))
-    counts = TenantTables(warehouse, senders)["standing_counts"].union(arrived)
+    counts = of_tenants(standing.read(), senders).union(arrived)
     latest = keep_first(counts, STOCK_ITEM, ["snapshot_date DESC", "batch_date DESC", "row_id DESC"])
     shortages = standing.replace_tenants(senders, latest).added.where(IS_SHORTAGE)
     alerts = with_sql(shortages, suggested_order_qty=SUGGESTED_ORDER)

@@ -11,7 +11,7 @@ from operator import itemgetter
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.rows import summarize, union_all
-from tillhouse.plans import Tables, logs, views
+from tillhouse.plans import Tables, dashboards, logs, views
 from tillhouse.warehouse import layouts
 
 ADMIN, VIEWER, NO_ROLE = "admin", "viewer", "none"
@@ -38,6 +38,11 @@ VIEWS: dict[str, Callable[[Tables], DataFrame]] = {
     "v_purchase_summary": views.purchase_summary,
     "v_run_log": logs.run_history,
     "v_error_log": logs.error_history,
+    "dashboard_sales": dashboards.sales,
+    "dashboard_inventory": dashboards.inventory,
+    "dashboard_customers": dashboards.customers,
+    "dashboard_employees": dashboards.employees,
+    "dashboard_purchases": dashboards.purchases,
 }
 
 

@@ -292,6 +292,11 @@ CONTROL = {
         """dimension string, tenant_id string, batch_date date, rows_new bigint, rows_updated bigint,
         rows_unchanged bigint, codes_absent bigint, codes_after bigint, inactive_after bigint""",
     ),
+    "customer_churn": Layout(
+        "predict_customer_churn",
+        """tenant_id string, customer_code string, recency_days int, frequency bigint, monetary decimal(38,2),
+        churned boolean, churn_probability double""",
+    ),
     "churn_model_report": Layout(
         "predict_customer_churn",
         "as_of date, scorer string, customers bigint, churned_share double, mean_score double, area_under_roc double",
