@@ -8,10 +8,10 @@ import pytest
 from made_up import day, feed, rows_of
 
 from tillhouse.jobs.dimensions import load_calendar, load_dimension
-from tillhouse.jobs.facts import backfill_sales, load_fact, reload_day
+from tillhouse.jobs.facts import backfill_sales, clear_days, load_fact, reload_day
 from tillhouse.jobs.files import load_sales_files
 from tillhouse.jobs.maintenance import check_quality, purge_errors
-from tillhouse.jobs.marts import refresh_mart
+from tillhouse.jobs.marts import catch_up_mart, refresh_mart
 from tillhouse.jobs.runlog import COUNTS, now, run_logged, succeeded
 from tillhouse.jobs.staging import quarantine, stage_feed
 from tillhouse.plans import dimensions, facts
@@ -168,6 +168,27 @@ def test_a_refresh_replaces_only_the_given_tenants_even_with_nothing(stocked):
     assert found == [("A", "SUCCESS", 1, 0)]
 
 
+def test_a_daily_mart_recomputes_only_the_changed_days_until_a_dimension_changes(stocked):
+    def catch_up(since):
+        return totals(catch_up_mart(stocked, "sales_summary", day(20), ["A"], since))
+
+    load(stocked, facts.SALES, {"sale_date": "1/1/2025"}, {"invoice_number": "HD2"})
+    load(stocked, facts.SALES, {"invoice_number": "HD3", "sale_date": "14/03/2025", "batch_date": day(17)})
+    assert catch_up(None) == {"inserted": 3}
+    refreshed_at = now()
+    assert catch_up(refreshed_at) == {}
+
+    load(stocked, facts.SALES, {"invoice_number": "HD4", "batch_date": day(18)})
+    clear_days(stocked, facts.SALES, {"A": day(14)})
+    assert catch_up(refreshed_at) == {"deleted": 2, "inserted": 1}
+    assert rows_of(stocked["sales_summary"], "date_key", "orders") == [(20250101, 1), (20250315, 2)]
+
+    refreshed_at = now()
+    list_in(stocked, dimensions.PRODUCT, {"batch_date": day(19), "brand": "Other"})
+    assert catch_up(refreshed_at) == {"deleted": 2, "inserted": 2}
+    assert rows_of(stocked["sales_summary"], "brand") == [("OTHER",), ("OTHER",)]
+
+
 def test_a_purge_can_be_limited_to_a_tenant_and_repeated(stocked):
     load(stocked, facts.SALES, {"store_code": "new"}, {"store_code": "new", "tenant_id": "B"})
     assert totals(purge_errors(stocked, date.today())) == {}

@@ -22,7 +22,8 @@ SALES_ONLY = RunOptions(day(20), skip_sources=["inventory", "purchase", "supplie
 
 @pytest.fixture(scope="module")
 def register(spark):
-    return spark.sql("VALUES ('A', TRUE), ('B', TRUE), ('C', FALSE) AS tenants(tenant_id, is_active)")
+    tenants = spark.sql("VALUES ('A', 'Ant', TRUE), ('B', 'Bee', TRUE), ('C', 'Cat', FALSE)")
+    return tenants.toDF("tenant_id", "tenant_name", "is_active")
 
 
 @pytest.fixture(scope="module")
@@ -90,9 +91,12 @@ def test_a_stopped_run_advances_nothing_and_is_logged_by_the_restart(spark, ware
     assert (warehouse["fact_sales"].count(), warehouse["error_log"].count()) == (2, 2)
 
 
-@pytest.mark.parametrize("tenants", [[], ["C"], ["nobody"]])
-def test_a_missing_or_inactive_tenant_is_an_error(warehouse, register, read_feed, tenants):
-    with pytest.raises(ValueError):
+@pytest.mark.parametrize(
+    ("tenants", "complaint"),
+    [([], "at least one"), (["C"], "not active"), (["nobody"], "not active"), (["A"], "catalogs were never loaded")],
+)
+def test_a_run_for_some_tenants_needs_them_active_and_the_catalogs(warehouse, register, read_feed, tenants, complaint):
+    with pytest.raises(ValueError, match=complaint):
         Run(warehouse, read_feed, register, replace(SALES_ONLY, tenants=tenants))
 
 
@@ -131,6 +135,17 @@ def test_a_second_run_loads_no_batch_again(loaded, inputs):
     assert [report["tenants"] for report in reports] == [{"A": "SUCCESS", "B": "SUCCESS"}] * 2
 
 
+def test_files_delivered_later_on_the_same_day_reach_the_marts(warehouse, inputs, tmp_path):
+    sale = "Invoice,Date,Product,CuaHang,Qty,Price\n{},15/03/2025,P,S,1,10"
+    first = {"product_1.csv": "MaSP;TenSP;DanhMuc\nP;Tea;drink", "A/store_1.csv": "MaCH,TenCH,City\nS,Main,HN"}
+    (tmp_path / "drops" / "A").mkdir(parents=True)
+    for files in (first | {"A/sales_1.csv": sale.format("H1")}, {"A/sales_2.csv": sale.format("H2")}):
+        for path, text in files.items():
+            (tmp_path / "drops" / path).write_text(text)
+        assert command(warehouse, f"run --inputs {inputs} --drop-folder {tmp_path}/drops --as-of 2025-03-16") == 0
+    assert rows_of(warehouse["sales_summary"], "category", "orders", "revenue") == [("Đồ uống", 2, 20)]
+
+
 def test_a_failed_run_exits_with_an_error(warehouse, register, tmp_path):
     register.write.parquet(f"{tmp_path}/tenants.parquet")
     assert command(warehouse, f"run --inputs {tmp_path} --stage-only") == 1

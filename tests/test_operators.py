@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.text import clean_text
 from tillhouse.operators.ranking import with_row_numbers, with_running_totals
-from tillhouse.operators.rows import keep_first, lookup, summarize, with_columns_once
+from tillhouse.operators.rows import keep_first, lookup, near, summarize, with_columns_once
 from tillhouse.operators.scd import Versioned
 
 
@@ -57,6 +57,12 @@ def test_a_hot_key_is_split_even_between_steps_that_group_by_it(spark, capsys):
         assert "skew=true" in final_plan(totals, capsys)
 
 
+def test_a_table_is_narrowed_to_the_blocks_of_some_rows_only_while_they_are_few(spark):
+    table, rows = spark.range(100), spark.sql("VALUES (3), (57) AS rows(id)")
+    assert rows_of(near(table, rows, "id DIV 10")) == [(n,) for n in (*range(10), *range(50, 60))]
+    assert near(table, rows, "id DIV 10", most_blocks=1) is table
+
+
 def test_ranks_and_running_totals_equal_those_of_one_sorted_pass(spark):
     """One group holds most rows and many ties, so it is spread over several ranges."""
     rows = spark.range(3000).selectExpr("id", "IF(id < 300, id % 7, 0) AS team", "id % 3 AS month", "id % 5 AS score")

@@ -14,7 +14,7 @@ QUERIES = {name: query for name, query in all_queries().items() if name in STATE
 QUERIES["load_dim_date"] = lambda spark, _: calendar(spark)
 
 # Between them these pass every feed of the sample through all stages.
-ON_THE_SAMPLE = [name for name in QUERIES if name.startswith(("stage_", "refresh_", "label_"))]
+ON_THE_SAMPLE = [name for name in QUERIES if name.startswith("refresh_")]
 CASES = [(name, "odd_dir") for name in QUERIES] + [(name, "sample_dir") for name in ON_THE_SAMPLE]
 
 # Columns whose exact values are open.

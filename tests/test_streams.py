@@ -10,8 +10,8 @@ from tillhouse.queries.statements import statements
 from tillhouse.queries.workspace import warehouse_with
 from tillhouse.sources.specs import SALES
 from tillhouse.streaming.facts import stream_fact
+from tillhouse.streaming.files import stream_sales_files
 from tillhouse.streaming.increments import replay, watch_drop_folder
-from tillhouse.streaming.sales_files import stream_sales_files
 from tillhouse.streaming.sales_totals import lateness, stream_sales_totals
 from tillhouse.warehouse.tables import Warehouse
 

@@ -8,8 +8,8 @@ from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 
 from tillhouse.filesystem import Folder
+from tillhouse.layouts import Layout
 from tillhouse.session import materialized
-from tillhouse.warehouse.layouts import Layout
 from tillhouse.warehouse.tables import Table
 
 LAYOUT = Layout("test", "tenant_id string, n bigint", "key bigint", partition_by=("tenant_id",), serial="key")

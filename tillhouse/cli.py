@@ -12,6 +12,7 @@ from tillhouse.jobs.marts import refresh_mart, score_churn
 from tillhouse.jobs.nightly import STAGES, Run, RunOptions
 from tillhouse.jobs.runlog import COUNTS, run_logged
 from tillhouse.jobs.staging import quarantine
+from tillhouse.layouts import LAYOUTS
 from tillhouse.plans.derived import MARTS
 from tillhouse.plans.facts import FACTS
 from tillhouse.plans.logs import recent_runs
@@ -22,12 +23,11 @@ from tillhouse.sources.feeds import InputFolder
 from tillhouse.sources.files import read_drop_folder
 from tillhouse.sources.specs import INVENTORY, SALES, SOURCES, TRANSACTIONS, Source
 from tillhouse.streaming.facts import stream_fact
+from tillhouse.streaming.files import land_new_files, stream_sales_files
 from tillhouse.streaming.increments import watch_drop_folder, watch_parquet
-from tillhouse.streaming.sales_files import stream_sales_files
 from tillhouse.streaming.sales_totals import stream_sales_totals
 from tillhouse.streaming.stock_alerts import stream_stock_alerts
 from tillhouse.warehouse.access import VIEWS, register_views, set_scope
-from tillhouse.warehouse.layouts import LAYOUTS
 from tillhouse.warehouse.tables import Warehouse
 
 _SOURCES = {source.name: source for source in SOURCES}
@@ -47,7 +47,7 @@ def _run(warehouse: Warehouse, args: argparse.Namespace) -> int:
     inputs = InputFolder(warehouse.spark, args.inputs)
     read_feed, since = inputs.feed, args.since
     if args.drop_folder:
-        files.land_files(warehouse, read_drop_folder(warehouse.spark, args.drop_folder), args.as_of)
+        land_new_files(warehouse, watch_drop_folder(warehouse.spark, args.drop_folder), args.as_of)
         read_feed, since = warehouse.feed, min(args.as_of, since or args.as_of)
     skipped = STAGES[1:] if args.stage_only else args.skip_stage
     options = RunOptions(args.as_of, args.tenant, args.skip_source, skipped, since, args.until, args.clear_staging)

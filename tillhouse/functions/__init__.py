@@ -1 +1 @@
-"""Rules for single cells. Each takes a column or its name and returns a native Spark expression."""
+"""Rules for single cells and amounts, as native Spark expressions. A cell is given as a column or its name."""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.cells import translate
 from tillhouse.functions.dates import month_key
 from tillhouse.jobs.runlog import counting
-from tillhouse.operators.rows import lookup, summarize, union_all, with_sql
+from tillhouse.operators.rows import lookup, near, summarize, union_all, with_sql
 from tillhouse.plans import Tables, facts
 from tillhouse.plans.facts import FACTS, Fact
 from tillhouse.session import materialized, side_by_side
@@ -28,7 +28,7 @@ def load_fact(warehouse: Warehouse, fact: Fact, staged: DataFrame) -> list[DataF
     if fact.later_replaces:
         _require_each_key_once(staged, fact)
     resolved = facts.resolve(staged, fact, warehouse)
-    merge = partial(merge_rows, warehouse, fact, resolved)
+    merge = partial(merge_rows, warehouse, fact, staged)
     change, _ = side_by_side(warehouse.spark, [merge, partial(log_errors, warehouse, fact, staged, resolved)])
     known = "rows_updated" if fact.later_replaces else "rows_skipped"
     return [
@@ -45,11 +45,15 @@ def _require_each_key_once(staged: DataFrame, fact: Fact) -> None:
         raise ValueError(f"a staged {fact.name} batch holds a key more than once: {doubled.asDict()}")
 
 
-def merge_rows(warehouse: Warehouse, fact: Fact, resolved: DataFrame) -> Change:
-    """Insert the resolved rows that the table lacks, or upsert them where later rows replace earlier ones."""
+def merge_rows(warehouse: Warehouse, fact: Fact, staged: DataFrame) -> Change:
+    """Insert the loadable rows that the table lacks, or upsert them where later rows replace earlier ones.
+
+    A repeat may be of any age, so all stored keys are read, but only those near the staged keys are shuffled.
+    """
     table = warehouse.table(fact.table)
-    batch_order = FILE_ORDER if _comes_from_files(resolved) else ["batch_date"]
-    rows = facts.standing(facts.not_yet_loaded(resolved, fact, table.read()), fact, batch_order)
+    stored = near(table.read(), staged, fact.block) if table.is_written else table.read()
+    batch_order = FILE_ORDER if _comes_from_files(staged) else ["batch_date"]
+    rows = facts.standing(facts.not_yet_loaded(facts.resolve(staged, fact, warehouse), fact, stored), fact, batch_order)
     rows = facts.fact_rows(rows, fact, warehouse)
     if not (fact.later_replaces and table.is_written):
         return table.append(rows)
@@ -107,7 +111,7 @@ def load_days(warehouse: Warehouse, fact: Fact, days: Mapping[str, date]) -> lis
         staging.append(warehouse.table("stg_sales_files"))
     on_day = F.col(fact.source.event_date) == _day_of_tenant(days)
     staged = (table.read().where(F.col("tenant_id").isin(*days) & on_day) for table in staging if table.is_written)
-    return [merge_rows(warehouse, fact, facts.resolve(rows, fact, warehouse)) for rows in staged]
+    return [merge_rows(warehouse, fact, rows) for rows in staged]
 
 
 def reload_day(warehouse: Warehouse, tenant_id: str, day: date, only: Fact | None = None) -> list[DataFrame]:

@@ -5,10 +5,10 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse import layouts
 from tillhouse.jobs.runlog import counting
 from tillhouse.operators.rows import union_all, with_sql
 from tillhouse.plans.quality import check, dimension_checks
-from tillhouse.warehouse import layouts
 from tillhouse.warehouse.tables import Warehouse
 
 

@@ -12,10 +12,10 @@ from datetime import UTC, date, datetime
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from tillhouse.layouts import LAYOUTS
 from tillhouse.operators.rows import summarize, union_all
 from tillhouse.plans.watermarks import FAILED, SUCCESS, apply_updates
 from tillhouse.sources.specs import SHARED
-from tillhouse.warehouse.layouts import LAYOUTS
 from tillhouse.warehouse.tables import Warehouse
 
 OUTCOMES = ("rows_inserted", "rows_updated", "rows_skipped", "rows_failed")

@@ -25,7 +25,7 @@ def stage_feed(
     table, loaded_at = warehouse.table(source.staging_table), F.lit(now())
     staged = stage(feed, source).withColumn("loaded_at", loaded_at)
     if clear_tenants is None:
-        change = table.replace_matching(feed.select(*source.batch).distinct(), staged, near="batch_date")
+        change = table.replace_matching(feed.select(*source.batch).distinct(), staged, span="batch_date")
     else:
         change = table.replace_tenants(clear_tenants, staged)
     return _read_and_kept(feed, change.added.where(F.equal_null("loaded_at", loaded_at)))
@@ -41,7 +41,7 @@ def quarantine(warehouse: Warehouse, feeds: Mapping[Source, DataFrame]) -> None:
     rejected = side_by_side(warehouse.spark, [partial(rejected_of, source) for source in feeds])
     batches = [feed.selectExpr(f"'{source.name}' AS source", *source.batch) for source, feed in feeds.items()]
     table = warehouse.table("quarantine")
-    table.replace_matching(union_all(batches).distinct(), union_all(rejected), near="batch_date")
+    table.replace_matching(union_all(batches).distinct(), union_all(rejected), span="batch_date")
 
 
 def extract_increment(warehouse: Warehouse, source: Source, feed: DataFrame) -> list[DataFrame]:

@@ -5,6 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.session import materialize
+
 
 def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """Like ``withColumns``, for costly expressions that later steps filter on.
@@ -52,6 +54,20 @@ def lookup(
     return rows.join(right, F.expr(" AND ".join([*equal, f"({where})"])), how).drop(*theirs)
 
 
+def near(table: DataFrame, rows: DataFrame, block: str, most_blocks: int = 2_000_000) -> DataFrame:
+    """The part of a large table that a join with ``rows`` can match, found without shuffling the table.
+
+    ``block`` lists SQL expressions over the join key that give the same values for many neighbouring keys. The rows'
+    blocks are broadcast as 8-byte hashes if there are at most ``most_blocks``; otherwise the table is returned whole.
+    Either way the join that follows has the same result.
+    """
+    hashed = F.expr(f"XXHASH64({block})")
+    blocks = materialize(rows.select(hashed.alias("_block")).distinct())
+    if blocks.count() > most_blocks:
+        return table
+    return table.join(F.broadcast(blocks), hashed == F.col("_block"), "left_semi")
+
+
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     """All rows of frames that have the same column names."""
     first, *others = frames

@@ -8,6 +8,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from tillhouse.layouts import LAYOUTS
 from tillhouse.operators.rows import with_sql
 from tillhouse.plans import Tables, customers, facts, marts
 from tillhouse.plans.calendar import calendar
@@ -16,7 +17,6 @@ from tillhouse.plans.staging import stage
 from tillhouse.session import materialize, side_by_side
 from tillhouse.sources.feeds import InputFolder
 from tillhouse.sources.specs import SOURCES, Source
-from tillhouse.warehouse.layouts import LAYOUTS
 
 # How each mart is computed from the facts and dimensions as of a date.
 MARTS: dict[str, Callable[[Tables, date], DataFrame]] = {

@@ -24,12 +24,13 @@ class Fact:
 
     A row is loadable if all ``required`` dimensions know it. Of the loadable rows with one ``key``, those of the
     earliest batch stand, or those of the latest if ``later_replaces``. ``logged_misses`` lists, as SQL, the
-    lookups whose failure goes to the error log.
+    lookups whose failure goes to the error log. ``block`` groups keys that tend to arrive at about the same time.
     """
 
     source: specs.Source
     table: str
     key: Sequence[str]
+    block: str
     amount: str
     measures: Callable[[DataFrame], DataFrame]
     required: Sequence[Dimension]
@@ -159,10 +160,16 @@ def _purchase_measures(rows: DataFrame) -> DataFrame:
     return with_sql(rows, net_cost=amount("total_cost - discount"))
 
 
+def _run_of(document_number: str) -> str:
+    """Documents are numbered in sequence, so those that differ only in their last four digits are of one period."""
+    return f"tenant_id, REGEXP_REPLACE({document_number}, '[0-9]{{1,4}}$', '')"
+
+
 SALES = Fact(
     specs.SALES,
     "fact_sales",
     key=["tenant_id", "invoice_number", "product_code"],
+    block=_run_of("invoice_number"),
     amount="net",
     measures=_sales_measures,
     required=[PRODUCT, STORE],
@@ -174,6 +181,7 @@ INVENTORY = Fact(
     specs.INVENTORY,
     "fact_inventory",
     key=["tenant_id", "store_code", "product_code", "snapshot_date"],
+    block="tenant_id, store_code, snapshot_date",
     amount="closing_value",
     measures=_inventory_measures,
     required=[PRODUCT, STORE],
@@ -184,6 +192,7 @@ PURCHASES = Fact(
     specs.PURCHASE,
     "fact_purchases",
     key=["tenant_id", "order_number", "product_code"],
+    block=_run_of("order_number"),
     amount="net_cost",
     measures=_purchase_measures,
     required=[PRODUCT, SUPPLIER, STORE],

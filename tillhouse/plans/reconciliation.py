@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 
 from tillhouse.functions.money import total_where
+from tillhouse.layouts import LAYOUTS
 from tillhouse.operators.rows import summarize, union_all
 from tillhouse.plans import Tables
 from tillhouse.plans.marts import STOCK_ITEM
-from tillhouse.warehouse.layouts import LAYOUTS
 
 # For each fact table, the tables through which its money flows and the column that holds it there.
 MONEY_TRAILS = {

@@ -5,12 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.jobs.dimensions import load_calendar, load_dimension, log_dimension_changes
 from tillhouse.jobs.maintenance import check_quality
 from tillhouse.jobs.runlog import run_logged
+from tillhouse.layouts import LAYOUTS
 from tillhouse.operators.rows import union_all
 from tillhouse.plans import dimensions
 from tillhouse.queries.workspace import derived, warehouse_with
 from tillhouse.sources.feeds import InputFolder
 from tillhouse.sources.specs import LISTINGS
-from tillhouse.warehouse.layouts import LAYOUTS
 from tillhouse.warehouse.tables import Warehouse
 
 

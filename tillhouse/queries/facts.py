@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.jobs.facts import backfill_sales, load_fact, log_errors, log_fact_loads
 from tillhouse.jobs.runlog import run_logged
+from tillhouse.layouts import LAYOUTS
 from tillhouse.operators.rows import lookup
 from tillhouse.plans import facts, reconciliation
 from tillhouse.plans.dimensions import CUSTOMER, PRODUCT, STORE
 from tillhouse.queries.workspace import derived, warehouse_with
 from tillhouse.session import side_by_side
-from tillhouse.warehouse.layouts import LAYOUTS
 from tillhouse.warehouse.tables import Warehouse
 
 

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.jobs.marts import refresh_mart, score_churn
 from tillhouse.jobs.runlog import run_logged
+from tillhouse.layouts import LAYOUTS
 from tillhouse.plans import customers, dashboards
 from tillhouse.queries.workspace import AS_OF, derived
 from tillhouse.warehouse.access import register_views
-from tillhouse.warehouse.layouts import LAYOUTS
 from tillhouse.warehouse.tables import Warehouse
 
 

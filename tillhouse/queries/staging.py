@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.jobs.runlog import run_logged
 from tillhouse.jobs.staging import quarantine, stage_feed
+from tillhouse.layouts import LAYOUTS
 from tillhouse.plans import profiles
 from tillhouse.queries.workspace import derived, warehouse_with
 from tillhouse.sources import specs
 from tillhouse.sources.feeds import InputFolder
-from tillhouse.warehouse.layouts import LAYOUTS
 from tillhouse.warehouse.tables import Warehouse
 
 

@@ -12,7 +12,7 @@ from tillhouse.session import side_by_side
 from tillhouse.sources.feeds import InputFolder
 from tillhouse.sources.files import DELIVERY_SCHEMA
 from tillhouse.sources.specs import INVENTORY, SALES, Source
-from tillhouse.streaming import sales_files, sales_totals, stock_alerts
+from tillhouse.streaming import files, sales_totals, stock_alerts
 from tillhouse.streaming.facts import stream_fact
 from tillhouse.streaming.increments import replay
 from tillhouse.warehouse.tables import Warehouse
@@ -76,5 +76,5 @@ def stream_stock_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_sales_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest sales files as they land, each once, setting bad ones aside. Returns what became of each file."""
     warehouse = Warehouse.temporary(spark)
-    sales_files.stream_sales_files(warehouse, replay(InputFolder(spark, data_dir)["drop_files"], DELIVERY_SCHEMA))
-    return sales_files.ingested_files(warehouse)
+    files.stream_sales_files(warehouse, replay(InputFolder(spark, data_dir)["drop_files"], DELIVERY_SCHEMA))
+    return files.ingested_files(warehouse)

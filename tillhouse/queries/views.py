@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse import layouts
 from tillhouse.plans.dimensions import DIMENSIONS
 from tillhouse.queries.workspace import derived
-from tillhouse.warehouse import layouts
 from tillhouse.warehouse.access import audit_visibility, register_views
 
 

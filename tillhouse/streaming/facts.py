@@ -4,6 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from tillhouse.layouts import LAYOUTS
 from tillhouse.operators.rows import keep_first, lookup, summarize, with_sql
 from tillhouse.plans import Tables, facts
 from tillhouse.plans.facts import Fact
@@ -11,7 +12,6 @@ from tillhouse.plans.staging import ADMISSION, stage
 from tillhouse.plans.tenants import TenantTables
 from tillhouse.session import materialized, side_by_side
 from tillhouse.streaming.increments import consume, senders_of
-from tillhouse.warehouse.layouts import LAYOUTS
 from tillhouse.warehouse.tables import Warehouse
 
 _ROW = ["tenant_id", "batch_date", "row_id"]

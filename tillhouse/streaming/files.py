@@ -1,8 +1,10 @@
-"""Sales files, ingested as they land."""
+"""Delivered files, ingested as they land."""
+
+from datetime import date
 
 from pyspark.sql import DataFrame
 
-from tillhouse.jobs.files import extract_files
+from tillhouse.jobs.files import extract_files, land_files
 from tillhouse.operators.rows import summarize
 from tillhouse.plans import Tables
 from tillhouse.sources.specs import SALES
@@ -15,6 +17,11 @@ def stream_sales_files(warehouse: Warehouse, deliveries: DataFrame, every: str |
     consume(warehouse, "sales_files", deliveries, lambda files, _: extract_files(warehouse, files, [SALES]), every)
 
 
+def land_new_files(warehouse: Warehouse, deliveries: DataFrame, batch_date: date) -> None:
+    """Add all files that came since the last call to the warehouse's raw feeds. Older files are not even opened."""
+    consume(warehouse, "landing", deliveries, lambda files, _: land_files(warehouse, files, batch_date))
+
+
 def ingested_files(tables: Tables) -> DataFrame:
     """Each sales file's status, with the records, quantity and latest sale that the stored table holds for it."""
     totals = {"records": "COUNT(*)", "quantity": "SUM(quantity)", "last_sold_at": "MAX(sold_at)"}

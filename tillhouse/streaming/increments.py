@@ -19,7 +19,7 @@ def watch_parquet(spark: SparkSession, folder: str, schema: str, files_per_incre
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_increment).parquet(folder)
 
 
-def watch_drop_folder(spark: SparkSession, root: str, files_per_increment: int) -> DataFrame:
+def watch_drop_folder(spark: SparkSession, root: str, files_per_increment: int = 1_000_000) -> DataFrame:
     """The stream of files that land below a drop folder, as deliveries."""
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
     return as_deliveries(reader.load(root, recursiveFileLookup=True, maxFilesPerTrigger=files_per_increment), root)

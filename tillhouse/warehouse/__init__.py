@@ -1 +1 @@
-"""The stored warehouse: its tables' layouts, reading and changing them, and readers' access."""
+"""The stored warehouse: reading and changing its tables, and readers' access to them."""

@@ -10,9 +10,9 @@ from operator import itemgetter
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse import layouts
 from tillhouse.operators.rows import summarize, union_all
 from tillhouse.plans import Tables, dashboards, logs, views
-from tillhouse.warehouse import layouts
 
 ADMIN, VIEWER, NO_ROLE = "admin", "viewer", "none"
 

@@ -12,10 +12,11 @@ DataFrame that was read earlier keeps showing the version that it started from.
 
 import json
 import threading
+import time
 import uuid
 from collections import ChainMap
 from collections.abc import Callable, Collection, Iterable
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import UTC, datetime
 from functools import cached_property, lru_cache
 from urllib.parse import unquote
@@ -24,20 +25,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.filesystem import Folder
+from tillhouse.layouts import LAYOUTS, Layout
 from tillhouse.operators.rows import lookup, union_all, with_sql
 from tillhouse.plans import Tables
 from tillhouse.session import scratch_folder
 from tillhouse.sources.specs import Source
-from tillhouse.warehouse.layouts import LAYOUTS, Layout
 
 
 @dataclass(frozen=True)
 class Version:
-    """The folders that make up a table, relative to its data folder, and a floor for new serial numbers."""
+    """A table's folders, relative to its data folder, a floor for new serial numbers, and a Unix time."""
 
     number: int = 0
-    folders: tuple[str, ...] = ()
+    folders: Collection[str] = ()
     serial_floor: int = 0
+    published_at: float = 0
 
 
 @dataclass(frozen=True)
@@ -48,6 +50,9 @@ class Change:
     new_folders: Collection[str] = ()
     old_folders: Collection[str] = ()
 
+    def __bool__(self) -> bool:
+        return bool(self.new_folders or self.old_folders)
+
     @cached_property
     def added(self) -> DataFrame:
         return self.table.rows_in(self.new_folders)
@@ -102,16 +107,16 @@ class Table:
             rows=rows,
         )
 
-    def replace_matching(self, keys: DataFrame, rows: DataFrame | None = None, *, near: str | None = None) -> Change:
+    def replace_matching(self, keys: DataFrame, rows: DataFrame | None = None, *, span: str | None = None) -> Change:
         """Delete the stored rows that equal a row of ``keys`` in all its columns and add ``rows``, in one step.
 
-        ``near`` names a key column that grows from load to load. Only the keys' range of it is then searched, which
+        ``span`` names a key column that grows from load to load. Only the keys' range of it is then searched, which
         lets the scan skip the files of other loads.
         """
 
         def doomed(stored: DataFrame) -> DataFrame:
-            if near:
-                stored = stored.where(F.col(near).between(*keys.agg(F.min(near), F.max(near)).first()))
+            if span:
+                stored = stored.where(F.col(span).between(*keys.agg(F.min(span), F.max(span)).first()))
             return lookup(stored, keys, keys.columns, how="left_semi")
 
         return self._replace(
@@ -126,6 +131,13 @@ class Table:
             return self.overwrite(rows)
         return self.replace_where(F.col("tenant_id").isin(*tenants), rows)
 
+    def changes_since(self, moment: datetime) -> Change:
+        """All writes that were published from a moment on, taken together."""
+        now = then = self._version()
+        while then.number and then.published_at >= moment.timestamp():
+            then = self._read_version(then.number - 1)
+        return Change(self, set(now.folders) - set(then.folders), set(then.folders) - set(now.folders))
+
     def stored_columns(self) -> list[str]:
         """The columns that the stored files really have, whatever the layout declares."""
         if not self.read().inputFiles():
@@ -165,8 +177,8 @@ class Table:
         floor = self._highest_serial(previous)
         new_rows = [self.layout.conform(rows) for rows in frames if rows is not None]
         written = [self._write(union_all(new_rows), floor)] if new_rows else []
-        content = json.dumps({"folders": [*sorted(kept), *written], "serial_floor": floor}, indent=1)
-        self._versions.create_text(_version_file(previous.number + 1), content)
+        version = Version(previous.number + 1, [*sorted(kept), *written], floor, time.time())
+        self._versions.create_text(_version_file(version.number), json.dumps(asdict(version), indent=1))
         return written
 
     def _write(self, rows: DataFrame, serial_floor: int) -> str:
@@ -198,10 +210,12 @@ class Table:
         while self._versions.has(_version_file(number + 1)):
             number += 1
         if number != latest.number:
-            content = json.loads(self._versions.read_text(_version_file(number)))
-            latest = self._latest = Version(number, tuple(content["folders"]), content["serial_floor"])
+            latest = self._latest = self._read_version(number)
         return latest
 
+    def _read_version(self, number: int) -> Version:
+        return Version(**json.loads(self._versions.read_text(_version_file(number)))) if number else Version()
+
     def _list_and_scan(self, folders: frozenset[str]) -> DataFrame:
         """The rows in the folders, with the path of their file as ``_file``."""
         if not folders:
@@ -246,7 +260,7 @@ class Warehouse:
         return self.table(name).read()
 
     def with_inputs(self, **tables: DataFrame) -> Tables:
-        """The stored tables together with some that are kept elsewhere, such as the register of ``tenants``."""
+        """The stored tables with others beside or in place of them, such as the register of ``tenants``."""
         return ChainMap(tables, self)
 
     def feed(self, source: Source) -> DataFrame:
