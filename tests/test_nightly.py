@@ -90,6 +90,9 @@ def test_a_stopped_run_advances_nothing_and_is_logged_by_the_restart(spark, ware
     assert [status for _, status in rows_of(history, "run_id", "status")] == ["RUNNING", "FAILED", "RUNNING", "SUCCESS"]
     assert (warehouse["fact_sales"].count(), warehouse["error_log"].count()) == (2, 2)
 
+    Run(warehouse, read_feed, register, replace(SALES_ONLY, tenants=["B"], since=day(10))).begin()
+    assert progress(warehouse, "sales") == [("A", "SUCCESS", day(16)), ("B", "RUNNING", day(9))]
+
 
 @pytest.mark.parametrize(
     ("tenants", "complaint"),

@@ -47,11 +47,15 @@ def _run(warehouse: Warehouse, args: argparse.Namespace) -> int:
     inputs = InputFolder(warehouse.spark, args.inputs)
     read_feed, since = inputs.feed, args.since
     if args.drop_folder:
-        land_new_files(warehouse, watch_drop_folder(warehouse.spark, args.drop_folder), args.as_of)
+        # Today's batch is taken up again, because files may have been added to it since an earlier run today.
         read_feed, since = warehouse.feed, min(args.as_of, since or args.as_of)
     skipped = STAGES[1:] if args.stage_only else args.skip_stage
     options = RunOptions(args.as_of, args.tenant, args.skip_source, skipped, since, args.until, args.clear_staging)
-    report = Run(warehouse, read_feed, inputs["tenants"], options).execute()
+    run = Run(warehouse, read_feed, inputs["tenants"], options)
+    run.begin()
+    if args.drop_folder:
+        land_new_files(warehouse, watch_drop_folder(warehouse.spark, args.drop_folder), args.as_of)
+    report = run.complete()
     print(report.to_json())
     return int(report.status == FAILED)
 

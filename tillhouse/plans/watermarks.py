@@ -21,9 +21,8 @@ def apply_updates(steps: DataFrame, stored: DataFrame | None = None) -> DataFram
     """The watermark table after run-log steps were applied to it in order of time, then ``run_id``.
 
     Steps without a source or with another status than RUNNING, SUCCESS or FAILED are refused. Only a success
-    moves ``watermark``, and ``loaded_through`` if the steps name the last batch that they loaded. A null never
-    overwrites a value. Each field is thus "the last value that qualifies", which an aggregate finds without
-    sorting a source's history.
+    moves ``watermark``. Steps may name the last batch loaded as ``loaded_through``. A null never overwrites a value.
+    Each field is thus "the last value that qualifies", which an aggregate finds without sorting a source's history.
     """
     loaded_through = "loaded_through" if "loaded_through" in steps.columns else "DATE(NULL)"
     entries = steps.where(IS_UPDATE).selectExpr(
@@ -31,7 +30,7 @@ def apply_updates(steps: DataFrame, stored: DataFrame | None = None) -> DataFram
         "run_id",
         "COALESCE(end_time, start_time) AS last_run_at",
         f"IF(status = '{SUCCESS}', last_run_at, NULL) AS watermark",
-        f"IF(status = '{SUCCESS}', {loaded_through}, NULL) AS loaded_through",
+        f"{loaded_through} AS loaded_through",
         "status AS last_status",
         "rows_extracted",
         "duration_seconds",
@@ -54,7 +53,7 @@ def apply_updates(steps: DataFrame, stored: DataFrame | None = None) -> DataFram
         rows_extracted=f"COALESCE({unless_failed}, MIN_BY(rows_extracted, (is_step, last_run_at, run_id)))",
         duration_seconds=last("duration_seconds"),
         notes=last("notes"),
-        loaded_through="MAX(loaded_through)",
+        loaded_through=last("loaded_through"),
     )
 
 
