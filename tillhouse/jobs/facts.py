@@ -56,7 +56,7 @@ def merge_rows(warehouse: Warehouse, fact: Fact, staged: DataFrame) -> Change:
     rows = facts.standing(facts.not_yet_loaded(facts.resolve(staged, fact, warehouse), fact, stored), fact, batch_order)
     rows = facts.fact_rows(rows, fact, warehouse)
     if not (fact.later_replaces and table.is_written):
-        return table.append(rows)
+        return table.append(rows, at_most=staged.count())
     with materialized(table.layout.conform(rows)) as replacements:
         return table.replace_matching(replacements.select("month_key", *fact.grain), replacements)
 

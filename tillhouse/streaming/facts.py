@@ -16,6 +16,14 @@ from tillhouse.warehouse.tables import Warehouse
 
 _ROW = ["tenant_id", "batch_date", "row_id"]
 
+# What an increment can do to a row: put it into staging or take it out, and the same for the facts.
+_MOVES = {
+    "new": "is_staged AND NOT was_staged",
+    "displaced": "was_staged AND NOT is_staged",
+    "entering": "stands AND NOT was_loaded",
+    "leaving": "was_loaded AND NOT stands",
+}
+
 
 def stream_fact(warehouse: Warehouse, fact: Fact, stream: DataFrame, every: str | None = None) -> None:
     """Keep a fact table, its staging table and its error log entries as a load of all rows so far would leave them."""
@@ -31,17 +39,20 @@ def apply_increment(warehouse: Warehouse, fact: Fact, increment: DataFrame) -> N
     staging = warehouse.table(fact.source.staging_table)
     tables = TenantTables(warehouse, senders_of(increment)) if staging.is_written else warehouse
     with materialized(_contest(tables, fact, increment)) as contest:
-        displaced = contest.where("was_staged AND NOT is_staged").select(*_ROW)
-        none_displaced, *_ = side_by_side(
-            warehouse.spark,
-            [
-                displaced.isEmpty,
-                partial(staging.append, contest.where("is_staged AND NOT was_staged")),
-                partial(_update_facts, warehouse, fact, contest),
-                partial(_add_errors, warehouse, fact, contest.where("is_staged")),
-            ],
-        )
-        if not none_displaced:
+        counts = summarize(contest, [], **{name: f"COUNT_IF({rule})" for name, rule in _MOVES.items()}).first()
+        moves = {name: contest.where(rule) for name, rule in _MOVES.items()}
+
+        def update_facts() -> None:
+            table, entering = warehouse.table(fact.table), facts.fact_rows(moves["entering"], fact, warehouse)
+            if counts.leaving:
+                table.replace_matching(moves["leaving"].select(*fact.grain), entering)
+            elif counts.entering:
+                table.append(entering, at_most=counts.entering)
+
+        add_errors = partial(_add_errors, warehouse, fact, contest.where("is_staged"))
+        side_by_side(warehouse.spark, [update_facts, add_errors, partial(staging.append, moves["new"], counts.new)])
+        if counts.displaced:
+            displaced = moves["displaced"].select(*_ROW)
             warehouse.table("error_log").replace_matching(with_sql(displaced, source_table=f"'{fact.name}'"))
             staging.replace_matching(displaced)
 
@@ -78,16 +89,6 @@ def _contest(tables: Tables, fact: Fact, increment: DataFrame) -> DataFrame:
     return with_sql(rows, stands="is_open AND is_staged AND is_loadable AND batch_date = winning_batch")
 
 
-def _update_facts(warehouse: Warehouse, fact: Fact, contest: DataFrame) -> None:
-    table = warehouse.table(fact.table)
-    entering = facts.fact_rows(contest.where("stands AND NOT was_loaded"), fact, warehouse)
-    leaving = contest.where("was_loaded AND NOT stands").select(*fact.grain)
-    if leaving.isEmpty():
-        table.append(entering)
-    else:
-        table.replace_matching(leaving, entering)
-
-
 def _add_errors(warehouse: Warehouse, fact: Fact, staged: DataFrame) -> None:
     if fact.logged_misses:
         log, errors = warehouse.table("error_log"), facts.lookup_errors(staged, fact)

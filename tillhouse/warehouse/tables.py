@@ -31,6 +31,9 @@ from tillhouse.plans import Tables
 from tillhouse.session import scratch_folder
 from tillhouse.sources.specs import Source
 
+# So few rows fit one task even if they all belong to one partition.
+_SMALL_LOAD_ROWS = 500_000
+
 
 @dataclass(frozen=True)
 class Version:
@@ -87,11 +90,11 @@ class Table:
         """The rows in some of the table's folders, whether or not those are still in force."""
         return self._scan(frozenset(folders)).drop("_file")
 
-    def append(self, rows: DataFrame) -> Change:
-        """Add rows without touching the stored ones."""
+    def append(self, rows: DataFrame, at_most: int | None = None) -> Change:
+        """Add rows without touching the stored ones. A bound on their number, if known, speeds up a small write."""
         with self._changing:
             version = self._version()
-            return Change(self, self._publish(version, version.folders, [rows]))
+            return Change(self, self._publish(version, version.folders, [rows], at_most))
 
     def overwrite(self, rows: DataFrame | None) -> Change:
         """Replace all rows, with nothing if ``rows`` is ``None``."""
@@ -172,24 +175,36 @@ class Table:
                 return Change(self)
             return Change(self, self._publish(version, kept, [carried_over, rows]), touched)
 
-    def _publish(self, previous: Version, kept: Iterable[str], frames: list[DataFrame | None]) -> list[str]:
+    def _publish(
+        self, previous: Version, kept: Iterable[str], frames: list[DataFrame | None], at_most: int | None = None
+    ) -> list[str]:
         """Write the frames that are given and publish them with the kept folders. Returns the new folders."""
         floor = self._highest_serial(previous)
         new_rows = [self.layout.conform(rows) for rows in frames if rows is not None]
-        written = [self._write(union_all(new_rows), floor)] if new_rows else []
+        written = [self._write(self._distribute(union_all(new_rows), at_most), floor)] if new_rows else []
         version = Version(previous.number + 1, [*sorted(kept), *written], floor, time.time())
         self._versions.create_text(_version_file(version.number), json.dumps(asdict(version), indent=1))
         return written
 
+    def _distribute(self, rows: DataFrame, at_most: int | None) -> DataFrame:
+        """Give a small partition one file, and spread a large one over many tasks.
+
+        Rebalancing goes by bytes, so it would leave all the files of a small load for a single task to create.
+        """
+        partition_by = self.layout.partition_by
+        if not partition_by:
+            return rows
+        if at_most is not None and at_most <= _SMALL_LOAD_ROWS:
+            return rows.repartition(self.spark.sparkContext.defaultParallelism, *partition_by)
+        return rows.hint("rebalance", *partition_by)
+
     def _write(self, rows: DataFrame, serial_floor: int) -> str:
-        """Write a new load. Rebalancing gives a small partition one file and spreads a large one over many tasks.
+        """Write a new load, and return its folder.
 
         Serial numbers are drawn in the writing task itself. Only one attempt of a task is committed, so they stay
         unique when executors are lost.
         """
         layout, load = self.layout, f"load={datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-        if layout.partition_by:
-            rows = rows.hint("rebalance", *layout.partition_by)
         if layout.sort_by:
             rows = rows.sortWithinPartitions(*layout.partition_by, *layout.sort_by)
         if layout.serial:
