@@ -6,6 +6,7 @@ from functools import partial
 
 import pytest
 from made_up import day, feed, rows_of
+from pyspark.sql import functions as F
 
 from tillhouse.jobs.dimensions import load_calendar, load_dimension
 from tillhouse.jobs.facts import backfill_sales, clear_days, load_fact, reload_day
@@ -199,6 +200,8 @@ def test_a_purge_can_be_limited_to_a_tenant_and_repeated(stocked):
 
 def test_quality_checks_find_what_was_broken(spark, stocked):
     load_calendar(stocked)
+    load(stocked, facts.INVENTORY, {})
+    stocked.table("fact_inventory").append(stocked["fact_inventory"].withColumn("store_key", F.lit(0)))
     stocked.table("dim_date").append(stocked["dim_date"].where("date_key = 20240229"))
     stocked.table("dim_product").append(stocked["dim_product"])
     stocked.table("dim_store").append(stocked["dim_store"].replace("B", "", "tenant_id"))
@@ -206,6 +209,8 @@ def test_quality_checks_find_what_was_broken(spark, stocked):
     assert rows_of(report.where("NOT passed"), "check_name", "checked", "violations") == [
         ("calendar", 5844, 1),
         ("dim_store_tenant", 4, 1),
+        ("fact_inventory_store_key", 2, 1),
+        ("fact_inventory_unique", 1, 1),
         ("product_current", 1, 1),
         ("store_unique", 3, 1),
     ]

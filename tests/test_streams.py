@@ -1,4 +1,4 @@
-"""Streams that are stopped between two writes of an increment, and then resumed."""
+"""Streams whose rows arrive out of order, and that are stopped between two writes of an increment and resumed."""
 
 import pytest
 from comparison import assert_same_rows, open_tables
@@ -18,10 +18,15 @@ from tillhouse.warehouse.tables import Warehouse
 STATEMENTS = statements()
 
 
+def jumbled(spark, folder: str, source):
+    """A feed as a stream whose rows arrive in no order of batch or id."""
+    rows = spark.read.parquet(f"{folder}/{source.feed_table}.parquet").selectExpr("*", "XXHASH64(row_id) AS lot")
+    return replay(rows, source.feed_schema, order=["lot"], increments=2)
+
+
 @pytest.fixture
 def sales_stream(spark, odd_dir):
-    """The odd sales feed, whose rows arrive in no order of batch or id."""
-    return replay(spark.read.parquet(f"{odd_dir}/sales_feed.parquet"), SALES.feed_schema, increments=2)
+    return jumbled(spark, odd_dir, SALES)
 
 
 def stop_and_resume(warehouse: Warehouse, table_name: str, method: str, run) -> Warehouse:
@@ -52,6 +57,13 @@ def test_facts_staging_and_errors_end_as_after_a_batch_load(spark, odd_dir, sale
     assert_same_rows(expected, errors, f"FROM ({STATEMENTS['log_lookup_errors']}) WHERE source = 'sales'")
 
 
+@pytest.mark.parametrize("fact", [facts.INVENTORY, facts.PURCHASES], ids=lambda fact: fact.name)
+def test_the_order_of_arrival_does_not_matter(spark, odd_dir, fact):
+    warehouse = warehouse_with(spark, odd_dir, dimensions=fact.dimensions)
+    stream_fact(warehouse, fact, jumbled(spark, odd_dir, fact.source))
+    assert_same_rows(open_tables(odd_dir), warehouse[fact.table].toArrow(), STATEMENTS[f"load_{fact.table}"])
+
+
 def test_totals_take_a_repeated_increment_once(warehouse, odd_dir, sales_stream):
     resumed = stop_and_resume(warehouse, "sales_arrivals", "overwrite", lambda w: stream_sales_totals(w, sales_stream))
     expected = open_tables(odd_dir)

@@ -1,4 +1,4 @@
-"""Housekeeping: purging the error log and checking the stored tables."""
+"""Housekeeping: the error log, integrity checks and compaction."""
 
 from datetime import date, timedelta
 
@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tillhouse import layouts
 from tillhouse.jobs.runlog import counting
 from tillhouse.operators.rows import union_all, with_sql
-from tillhouse.plans.quality import check, dimension_checks
+from tillhouse.plans.facts import FACTS
+from tillhouse.plans.quality import check, dimension_checks, fact_checks
 from tillhouse.warehouse.tables import Warehouse
 
 
@@ -30,8 +31,13 @@ def purge_errors(
 
 
 def check_quality(warehouse: Warehouse, tenants: DataFrame) -> DataFrame:
-    """Check the dimensions' ``content`` and every written table's ``structure``. Stores and returns the report."""
-    report = [with_sql(dimension_checks(warehouse, tenants), subject="'content'")]
+    """Store and return a report whose ``subject`` is the ``dimensions``, the ``facts`` or each table's ``structure``.
+
+    Facts and structure are checked for the tables that have been written.
+    """
+    report = [with_sql(dimension_checks(warehouse, tenants), subject="'dimensions'")]
+    loaded = (fact for fact in FACTS if warehouse.table(fact.table).is_written)
+    report += [with_sql(fact_checks(warehouse, fact), subject="'facts'") for fact in loaded]
     for name in (*layouts.STAGING, *layouts.DIMENSIONS, *layouts.FACTS, *layouts.MARTS):
         if warehouse.table(name).is_written:
             report += [with_sql(row, subject="'structure'") for row in _structure_checks(warehouse, name)]

@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame
 
-from tillhouse.operators.rows import summarize, union_all
+from tillhouse.operators.rows import lookup, summarize, union_all
 from tillhouse.plans import Tables
 from tillhouse.plans.calendar import days
 from tillhouse.plans.dimensions import CUSTOMER, DIMENSIONS, EMPLOYEE, PRODUCT, STORE, VERSIONED, Dimension
+from tillhouse.plans.facts import UNKNOWN_KEY, Fact
 from tillhouse.plans.tenants import active_tenants
 
 # How many distinct codes every active tenant must have.
@@ -35,6 +36,18 @@ def dimension_checks(tables: Tables, tenants: DataFrame) -> DataFrame:
     return union_all(checks)
 
 
+def fact_checks(tables: Tables, fact: Fact) -> DataFrame:
+    """What constraints would enforce in a database: no row stands twice, and every dimension key leads somewhere."""
+    rows = tables[fact.table]
+    checks = [check(f"{fact.table}_unique", summarize(rows, fact.grain, entries="COUNT(*)"), "entries = 1")]
+    for dimension in fact.dimensions:
+        key = dimension.changes.surrogate_key
+        used = rows.select(key).where(f"{key} IS DISTINCT FROM {UNKNOWN_KEY}").distinct()
+        followed = lookup(used, tables[dimension.table], [key], ["TRUE AS found"])
+        checks.append(check(f"{fact.table}_{key}", followed, "found"))
+    return union_all(checks)
+
+
 def _calendar_check(dim_date: DataFrame) -> DataFrame:
     found = summarize(dim_date, ["full_date"], entries="COUNT(*)", date_key="MIN(date_key)")
     expected = days(dim_date.sparkSession).join(found, "full_date", "left")

@@ -63,4 +63,4 @@ def check_warehouse_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = warehouse_with(spark, data_dir, dimensions=dimensions.DIMENSIONS)
     load_calendar(warehouse)
     report = check_quality(warehouse, InputFolder(spark, data_dir)["tenants"])
-    return report.where("subject = 'content'").drop("subject")
+    return report.where("subject = 'dimensions'").drop("subject")

@@ -15,6 +15,7 @@ _TRIMMED = f"regexp_replace(@1, '^{_SPACE}+|{_SPACE}+$', '', 'g')"
 
 
 def _let(value: str, body: str) -> str:
+    """``body`` with ``x`` bound to the value."""
     return f"list_transform([{value}], lambda x: {body})[1]"
 
 
@@ -42,6 +43,7 @@ _NUMBER = _let(
 _CENTS = "{'top': (100 * (@1))::HUGEINT * (10 ** @3)::HUGEINT, 'bottom': (100 * (@2))::HUGEINT}"
 _AS_DECIMAL = "::DECIMAL(33, 0) * (10 ** -@3)::DECIMAL(5, 4)"
 
+# SQL for each rule, with @1, @2 and @3 standing for its arguments. Arguments cannot hold parentheses.
 CELL_RULES = {
     "cleaned": _CLEANED,
     "titled": r"""array_to_string(list_transform(regexp_extract_all(@1, '\pL+|\PL'),

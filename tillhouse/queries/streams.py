@@ -24,7 +24,8 @@ def _prepare(
     """A warehouse with the dimensions loaded, and the source's feed as a stream."""
     feed = InputFolder(spark, data_dir)[source.feed_table]
     load_dimensions = partial(warehouse_with, spark, data_dir, dimensions=dimensions)
-    warehouse, stream = side_by_side(spark, [load_dimensions, partial(replay, feed, source.feed_schema)])
+    as_it_arrived = partial(replay, feed, source.feed_schema, order=["batch_date", "row_id"])
+    warehouse, stream = side_by_side(spark, [load_dimensions, as_it_arrived])
     return warehouse, stream
 
 
@@ -75,6 +76,6 @@ def stream_stock_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_sales_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest sales files as they land, each once, setting bad ones aside. Returns what became of each file."""
-    warehouse = Warehouse.temporary(spark)
-    files.stream_sales_files(warehouse, replay(InputFolder(spark, data_dir)["drop_files"], DELIVERY_SCHEMA))
+    warehouse, deliveries = Warehouse.temporary(spark), InputFolder(spark, data_dir)["drop_files"]
+    files.stream_sales_files(warehouse, replay(deliveries, DELIVERY_SCHEMA, order=["delivered_at", "file_path"]))
     return files.ingested_files(warehouse)

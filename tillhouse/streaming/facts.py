@@ -1,5 +1,6 @@
 """Fact tables from streams of raw rows."""
 
+from contextlib import ExitStack
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -38,7 +39,11 @@ def apply_increment(warehouse: Warehouse, fact: Fact, increment: DataFrame) -> N
     """
     staging = warehouse.table(fact.source.staging_table)
     tables = TenantTables(warehouse, senders_of(increment)) if staging.is_written else warehouse
-    with materialized(_contest(tables, fact, increment)) as contest:
+    with ExitStack() as scratch:
+        contenders = _contenders(tables, fact, increment)
+        if fact.has_lines:
+            contenders = scratch.enter_context(materialized(contenders))
+        contest = scratch.enter_context(materialized(_with_standing(contenders, fact)))
         counts = summarize(contest, [], **{name: f"COUNT_IF({rule})" for name, rule in _MOVES.items()}).first()
         moves = {name: contest.where(rule) for name, rule in _MOVES.items()}
 
@@ -57,11 +62,11 @@ def apply_increment(warehouse: Warehouse, fact: Fact, increment: DataFrame) -> N
             staging.replace_matching(displaced)
 
 
-def _contest(tables: Tables, fact: Fact, increment: DataFrame) -> DataFrame:
-    """The increment's staged rows and their stored rivals, resolved, with each row's state before and after.
+def _contenders(tables: Tables, fact: Fact, increment: DataFrame) -> DataFrame:
+    """The increment's staged rows and their stored rivals, resolved.
 
-    A row ``was_staged`` and ``was_loaded`` or not; now it ``is_staged`` and ``stands`` in the facts or not. Both
-    sides hold at most one row per line and batch, so the windows over a line stay small.
+    Each ``was_staged`` and ``was_loaded`` before or not, and ``is_staged`` now or not. Both sides hold at most one row
+    per line and batch, so the windows over a line stay small.
     """
     source, line = fact.source, ", ".join(fact.grain)
     keys = facts.mentioned_keys(increment, fact)
@@ -74,18 +79,22 @@ def _contest(tables: Tables, fact: Fact, increment: DataFrame) -> DataFrame:
     rows = keep_first(rows.repartition(*fact.grain), [*fact.grain, "batch_date", "row_id"], ["was_staged DESC"])
 
     preference = ", ".join(ADMISSION[source.name].preference)
-    rows = with_sql(
+    return with_sql(
         rows,
         was_loaded="row_id <=> loaded_row",
         is_staged=f"ROW_NUMBER() OVER (PARTITION BY {line}, batch_date ORDER BY {preference}) = 1",
         # A fact that came another way, such as from a file, is none of these rows and keeps its place.
         is_open=f"ANY(loaded_row IS NULL OR row_id = loaded_row) OVER (PARTITION BY {line})",
     )
+
+
+def _with_standing(rows: DataFrame, fact: Fact) -> DataFrame:
+    """Add whether each contender ``stands`` in the facts. A key with lines has any number of them, so no window."""
     winning_batch = f"{'MAX' if fact.later_replaces else 'MIN'}(IF(is_staged AND is_loadable, batch_date, NULL))"
     if fact.has_lines:
         rows = lookup(rows, summarize(rows, fact.key, winning_batch=winning_batch), fact.key, ["winning_batch"])
     else:
-        rows = with_sql(rows, winning_batch=f"{winning_batch} OVER (PARTITION BY {line})")
+        rows = with_sql(rows, winning_batch=f"{winning_batch} OVER (PARTITION BY {', '.join(fact.grain)})")
     return with_sql(rows, stands="is_open AND is_staged AND is_loadable AND batch_date = winning_batch")
 
 

@@ -2,7 +2,7 @@
 
 import math
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,15 +25,14 @@ def watch_drop_folder(spark: SparkSession, root: str, files_per_increment: int =
     return as_deliveries(reader.load(root, recursiveFileLookup=True, maxFilesPerTrigger=files_per_increment), root)
 
 
-def replay(recorded: DataFrame, schema: str, increments: int = 3) -> DataFrame:
-    """A recorded table as a stream of about so many increments, to rebuild a stream's tables from history.
+def replay(recorded: DataFrame, schema: str, order: Sequence[str], increments: int = 3) -> DataFrame:
+    """A recorded table as a stream of so many increments in the given ``order``, to rebuild a stream's tables.
 
-    The file source takes whole files, so the rows are copied, unchanged and in their order, into enough of them.
+    The file source takes whole files, oldest first, so the rows are copied unchanged into enough files, dated in turn.
     """
     spark = recorded.sparkSession
     landing = Folder(spark, f"{scratch_folder(spark).path}/landing")
-    rows_per_file = math.ceil(recorded.count() / (increments * spark.sparkContext.defaultParallelism))
-    recorded.write.option("maxRecordsPerFile", rows_per_file).parquet(landing.path)
+    recorded.repartitionByRange(increments * spark.sparkContext.defaultParallelism, *order).write.parquet(landing.path)
     names, start = landing.names(), int(time.time() * 1000)
     for position, name in enumerate(names):
         landing.set_modified(name, start + position)
