@@ -232,6 +232,15 @@ def test_only_new_files_are_landed(warehouse, drop):
     ]
 
 
+def test_a_large_file_with_a_huge_quoted_cell_is_read_whole(warehouse, drop):
+    note = 'a "quoted", line\n' * 50_000
+    records = [f"H{number},03/25/2025,P,S,1,1," for number in range(50_000)]
+    content = "\r\n".join([",".join([*HEADER, "LyDoHoanTra"]), *records]) + '"' + note.replace('"', '""') + '"'
+    extract_files(warehouse, drop("A/sales_1.csv", content.encode()), [SALES])
+    read = warehouse["sales_records"]
+    assert rows_of(read, "COUNT(sold_at)", "MAX(record_number)", "MAX(return_reason)") == [(50_000, 50_000, note)]
+
+
 def test_a_source_can_learn_more_header_spellings(drop):
     deliveries = drop("A/sales_1.csv", sales_csv("1/1/2025").replace(b"SoLuong", b"PIECES"))
     assert rows_of(parse_files(deliveries), "status") == [("MISSING_COLUMN",)]

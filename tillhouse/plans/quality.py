@@ -43,7 +43,7 @@ def fact_checks(tables: Tables, fact: Fact) -> DataFrame:
     for dimension in fact.dimensions:
         key = dimension.changes.surrogate_key
         used = rows.select(key).where(f"{key} IS DISTINCT FROM {UNKNOWN_KEY}").distinct()
-        followed = lookup(used, tables[dimension.table], [key], ["TRUE AS found"])
+        followed = lookup(used, tables[dimension.table].select(key).distinct(), [key], ["TRUE AS found"])
         checks.append(check(f"{fact.table}_{key}", followed, "found"))
     return union_all(checks)
 

@@ -59,7 +59,8 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
 
 def _through_parquet(rows: DataFrame, folder: Folder) -> DataFrame:
     path = f"{folder.path}/rows"
-    rows.write.parquet(path)
+    # A row may hold a whole parsed file, so the writer must check its memory before the usual hundredth row.
+    rows.write.option("parquet.page.size.row.check.min", 1).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
