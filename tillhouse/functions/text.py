@@ -42,7 +42,7 @@ def null_if_placeholder(cell: Cell, *others: str, default: str | None = None) ->
     """Give ``default`` for blank cells, placeholders and the exact values ``others``; keep all else unchanged."""
     missing = F.isnull(cell) | matches(trim_space(cell), rf"\A(?:\z|{_PLACEHOLDER})")
     if others:
-        missing |= F.array_contains(F.lit(list(others)), F.coalesce(cell))
+        missing |= F.call_function("in", cell, *map(F.lit, others))
     return choose(missing, F.lit(default), cell)
 
 

@@ -1,6 +1,7 @@
 """Computing columns, choosing one row per key, looking rows up and summing them."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,7 +47,8 @@ def lookup(
     """
     theirs = [f"_their_{name}" for name in key]
     right = table.selectExpr(*(f"{name} AS {alias}" for name, alias in zip(key, theirs)), *columns)
-    as_bytes = [key[-1], *(name for name, (_, kind) in zip(key, right.dtypes) if kind == "string")][-1]
+    texts = [name for name, (_, data_type) in zip(key, right.dtypes) if data_type == "string"]
+    as_bytes = (texts or key)[-1]
     equal = [
         f"BINARY(STRING({name})) = BINARY(STRING({alias}))" if name == as_bytes else f"{name} = {alias}"
         for name, alias in zip(key, theirs)
@@ -70,10 +72,7 @@ def near(table: DataFrame, rows: DataFrame, block: str, most_blocks: int = 2_000
 
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     """All rows of frames that have the same column names."""
-    first, *others = frames
-    for other in others:
-        first = first.unionByName(other)
-    return first
+    return reduce(lambda rows, more: rows.unionByName(more), frames)
 
 
 def with_sql(rows: DataFrame, **columns: str) -> DataFrame:

@@ -9,9 +9,13 @@ from tillhouse.sources.feeds import InputFolder
 from tillhouse.sources.specs import CUSTOMER, EMPLOYEE, INVENTORY, PRODUCT, PURCHASE, SALES, Source
 
 
+def _feed(spark: SparkSession, data_dir: str, source: Source) -> DataFrame:
+    return InputFolder(spark, data_dir).spread(source.feed_table, by="row_id")
+
+
 def clean_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers' codes, names, addresses and cities as staging cleans them, and in title case."""
-    feed = InputFolder(spark, data_dir).feed(CUSTOMER)
+    feed = _feed(spark, data_dir, CUSTOMER)
     cells = cells_by_field(feed, ["customer_code", "full_name", "address", "city"], "row_id")
     cleaned = cells.select("row_id", "field", text.clean_text("cell").alias("cleaned"))
     return cleaned.withColumn("title", text.title_case("cleaned"))
@@ -19,13 +23,13 @@ def clean_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The time and date key of every sales line, read day first in any of eleven forms; null if unreadable."""
-    times = InputFolder(spark, data_dir).feed(SALES).select("row_id", dates.parse_time("sale_date").alias("time"))
+    times = _feed(spark, data_dir, SALES).select("row_id", dates.parse_time("sale_date").alias("time"))
     return times.select("row_id", dates.as_utc("time").alias("parsed_at"), dates.date_key("time").alias("date_key"))
 
 
 def parse_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quantity and money cells of purchases as whole numbers and as money; 0 where they are unreadable."""
-    feed = InputFolder(spark, data_dir).feed(PURCHASE)
+    feed = _feed(spark, data_dir, PURCHASE)
     return cells_by_field(feed, ["quantity", "unit_cost", "discount", "tax"], "row_id").select(
         "row_id",
         "field",
@@ -37,7 +41,7 @@ def parse_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers' names, phone numbers and email addresses in one form; null where they are invalid."""
-    feed = InputFolder(spark, data_dir).feed(CUSTOMER)
+    feed = _feed(spark, data_dir, CUSTOMER)
     return feed.select(
         "row_id",
         contacts.person_name("full_name").alias("full_name"),

@@ -21,6 +21,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # One increment of a stream generates more classes than the default cache holds, so each would compile them anew.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording a call site for every column operation makes plans several times slower to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

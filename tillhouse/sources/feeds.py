@@ -27,8 +27,8 @@ class InputFolder:
         return self.spark.read.parquet(self.path_of(name))
 
     def feed(self, source: Source) -> DataFrame:
-        """The source's raw feed, ready for cleaning."""
-        return self.spread(source.feed_table, by="row_id")
+        """The source's raw feed, ready for staging. Listings are cleaned after a shuffle, so need no spreading."""
+        return self.spread(source.feed_table, by="row_id") if source.event_date else self[source.feed_table]
 
     def deliveries(self) -> DataFrame:
         """The delivered files, ready for parsing."""
