@@ -54,11 +54,12 @@ def counting(rows: DataFrame, **counts: str) -> DataFrame:
 
 
 def succeeded(procedure: str, started: datetime, counts: Sequence[DataFrame], tenants: Iterable[str]) -> list[Entry]:
-    """Entries for the tenants that have counts, and for the given ones even if they have none."""
+    """Entries for the given tenants, and for any other that has a count above zero."""
     totals = {tenant: {} for tenant in tenants}
     if counts:
         for row in summarize(union_all(counts), ["tenant_id"], **{name: f"SUM({name})" for name in COUNTS}).collect():
-            totals[row.tenant_id] = {name: row[name] for name in COUNTS if row[name] is not None}
+            if numbers := {name: row[name] for name in COUNTS if row[name]}:
+                totals[row.tenant_id] = numbers
     return [Entry(tenant, procedure, SUCCESS, started, now(), **numbers) for tenant, numbers in sorted(totals.items())]
 
 

@@ -60,7 +60,6 @@ def dimension_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_warehouse_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the six dimensions and check the stored tables. Returns the checks of their content."""
-    warehouse = warehouse_with(spark, data_dir, dimensions=dimensions.DIMENSIONS)
-    load_calendar(warehouse)
+    warehouse = warehouse_with(spark, data_dir, dimensions=dimensions.DIMENSIONS, jobs=[load_calendar])
     report = check_quality(warehouse, InputFolder(spark, data_dir)["tenants"])
     return report.where("subject = 'dimensions'").drop("subject")

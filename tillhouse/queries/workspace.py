@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -25,9 +26,14 @@ def derived(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DerivedT
 
 
 def warehouse_with(
-    spark: SparkSession, data_dir: str, *, staged: Iterable[Source] = (), dimensions: Iterable[Dimension] = ()
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    staged: Iterable[Source] = (),
+    dimensions: Iterable[Dimension] = (),
+    jobs: Iterable[Callable[[Warehouse], object]] = (),
 ) -> Warehouse:
-    """A temporary warehouse in which all batches of some sources are staged and some dimensions are fully loaded."""
+    """A temporary warehouse with some sources staged, some dimensions loaded and other independent ``jobs`` done."""
     inputs, warehouse = InputFolder(spark, data_dir), Warehouse.temporary(spark)
 
     def staging(source: Source) -> Callable:
@@ -36,5 +42,5 @@ def warehouse_with(
     def loading(dimension: Dimension) -> Callable:
         return lambda: load_dimension(warehouse, dimension, stage(inputs.feed(dimension.source), dimension.source))
 
-    side_by_side(spark, [*map(staging, staged), *map(loading, dimensions)])
+    side_by_side(spark, [*map(staging, staged), *map(loading, dimensions), *(partial(job, warehouse) for job in jobs)])
     return warehouse
