@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from tillhouse.layouts import LAYOUTS
-from tillhouse.operators.rows import keep_first, lookup, summarize, with_sql
+from tillhouse.operators.rows import lookup, summarize, with_sql
 from tillhouse.plans import Tables, facts
 from tillhouse.plans.facts import Fact
 from tillhouse.plans.staging import ADMISSION, stage
@@ -76,16 +76,20 @@ def _contenders(tables: Tables, fact: Fact, increment: DataFrame) -> DataFrame:
     arrived = LAYOUTS[source.staging_table].conform(with_sql(stage(increment, source), loaded_at="NOW()"))
     rows = with_sql(rivals, was_staged="TRUE").union(with_sql(arrived, was_staged="FALSE"))
     rows = lookup(facts.resolve(rows, fact, tables), loaded, fact.grain, ["row_id AS loaded_row"])
-    rows = keep_first(rows.repartition(*fact.grain), [*fact.grain, "batch_date", "row_id"], ["was_staged DESC"])
 
     preference = ", ".join(ADMISSION[source.name].preference)
-    return with_sql(
+    in_order = f"PARTITION BY {line} ORDER BY batch_date, {preference}, was_staged DESC"
+    whole_line = f"{in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+    rows = with_sql(
         rows,
         was_loaded="row_id <=> loaded_row",
-        is_staged=f"ROW_NUMBER() OVER (PARTITION BY {line}, batch_date ORDER BY {preference}) = 1",
+        is_staged=f"batch_date IS DISTINCT FROM LAG(batch_date) OVER ({in_order})",
+        # A repeated increment brings rows that it has staged already.
+        is_copy=f"row_id <=> LAG(row_id) OVER ({in_order})",
         # A fact that came another way, such as from a file, is none of these rows and keeps its place.
-        is_open=f"ANY(loaded_row IS NULL OR row_id = loaded_row) OVER (PARTITION BY {line})",
+        is_open=f"ANY(loaded_row IS NULL OR row_id = loaded_row) OVER ({whole_line})",
     )
+    return rows.where("NOT is_copy")
 
 
 def _with_standing(rows: DataFrame, fact: Fact) -> DataFrame:
