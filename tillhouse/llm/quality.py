@@ -2,8 +2,12 @@
 
 One zstandard dictionary is trained on good text and one on bad. A text shrinks more under the dictionary of its own
 kind, and a logistic curve turns the normalised difference of the two sizes into the probability that it is good.
+
+Texts are compressed in short pieces. Over a long stretch the compressor would learn from the text itself, and the
+dictionary would no longer matter.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -18,7 +22,8 @@ from tillhouse.llm.texts import scan_texts, whole_text
 from tillhouse.operators.rows import keep_first
 
 _LEVEL = 3
-_TRAINING_PIECE_BYTES = 2048
+_PIECE_BYTES = 512
+_FOLDS = 4
 _RIDGE = 0.1
 
 
@@ -48,21 +53,24 @@ def fit_quality_model(
 ) -> QualityModel:
     """Fit on whole labelled texts: at most ``sample_rows`` of them and ``sample_bytes`` in all, chosen by id hash.
 
-    Half of each class builds its dictionary. The other half, which the dictionaries have not seen, calibrates.
+    The calibration measures each quarter of the sample with dictionaries made from the other three.
 
     Labels are 1 for good and 0 for bad. Null and other labels, null ids, ids labelled both ways and blank texts teach
     nothing, and a repeated id counts once. With one class or none, every text gets the smoothed share of good labels.
     """
     marked = labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("int").alias("label"))
     texts = docs.select(F.col(id_column).alias("id"), whole_text(text_column).alias("text"))
-    sample = [(label, text.encode()) for label, text in _sample(texts, marked, sample_rows, sample_bytes) if text.strip()]
-    good, bad = ([text for label, text in sample if label == wanted] for wanted in (1, 0))
+    sample = _sample(texts, marked, sample_rows, sample_bytes)
+    good, bad = ([text.encode() for label, text in sample if label == wanted and text.strip()] for wanted in (1, 0))
     if len(good) < 2 or len(bad) < 2:
-        return QualityModel(b"", b"", (float(np.log((len(good) + 1) / (len(bad) + 1))), 0.0, 0.0))
+        return QualityModel(b"", b"", (math.log((len(good) + 1) / (len(bad) + 1)), 0.0, 0.0, 0.0))
 
-    dictionaries = _dictionary(good[::2], dictionary_bytes), _dictionary(bad[::2], dictionary_bytes)
-    measures = np.array(list(map(_measurer(*dictionaries), good[1::2] + bad[1::2])))
-    return QualityModel(*dictionaries, _calibrate(measures, np.arange(len(measures)) < len(good[1::2])))
+    measures, is_good = [], []
+    for fold in range(_FOLDS):
+        others = ([text for number, text in enumerate(kind) if number % _FOLDS != fold] for kind in (good, bad))
+        measures += map(_measurer(*_dictionaries(*others, dictionary_bytes)), good[fold::_FOLDS] + bad[fold::_FOLDS])
+        is_good += [True] * len(good[fold::_FOLDS]) + [False] * len(bad[fold::_FOLDS])
+    return QualityModel(*_dictionaries(good, bad, dictionary_bytes), _calibrate(np.array(measures), np.array(is_good)))
 
 
 def score_quality(
@@ -101,29 +109,46 @@ def _sample(texts: DataFrame, marked: DataFrame, most_rows: int, most_bytes: int
     return list(zip(chosen["label"].to_pylist(), chosen["text"].to_pylist()))
 
 
-def _dictionary(texts: Sequence[bytes], size: int) -> bytes:
-    """Texts that are too few to choose from serve as the dictionary themselves."""
-    content = b"\n".join(texts)
-    if len(content) <= max(size, 16 * _TRAINING_PIECE_BYTES):
-        return content
-    pieces = [content[start : start + _TRAINING_PIECE_BYTES] for start in range(0, len(content), _TRAINING_PIECE_BYTES)]
-    return zstandard.train_dictionary(size, pieces, k=200, d=8, level=_LEVEL).as_bytes()
+def _dictionaries(good: Sequence[bytes], bad: Sequence[bytes], most_bytes: int) -> list[bytes]:
+    """Two dictionaries of one size. Texts that are too few to choose from serve as their dictionary themselves.
+
+    Bad texts are the rarer ones and may lack a whole language, whose junk would then pass for good. So their dictionary
+    is shown as many bytes again from the good texts, and differs from the other mainly in what marks bad text.
+    """
+    share = sum(map(len, bad)) // len(good)
+    contents = [b"\n".join(good), b"\n".join([*bad, *(text[:share] for text in good)])]
+    size = max(min(most_bytes, *(len(content) // 8 for content in contents)), 2 * _PIECE_BYTES)
+
+    def trained(content: bytes) -> bytes:
+        return zstandard.train_dictionary(size, _pieces(content), k=50, d=6, level=_LEVEL).as_bytes()
+
+    return [trained(content) if len(content) >= 8 * size else content for content in contents]
+
+
+def _pieces(text: bytes) -> list[bytes]:
+    step = math.ceil(len(text) / math.ceil(len(text) / _PIECE_BYTES))
+    return [text[start : start + step] for start in range(0, len(text), step)]
 
 
-def _measurer(good_dictionary: bytes, bad_dictionary: bytes) -> Callable[[bytes], tuple[float, float, float]]:
-    """Measures a text: 1, the bytes that the good dictionary saves over the bad per byte, and its compressibility.
+def _measurer(good_dictionary: bytes, bad_dictionary: bytes) -> Callable[[bytes], tuple[float, ...]]:
+    """Measures a text: a constant, what the good dictionary saves over the bad one per byte, and two controls.
 
-    A difference near 0 has two causes: a text too short to use either dictionary, and one so repetitive that it needs
-    neither. The last measure lets the calibration tell them apart.
+    A difference near 0 has several causes: a text too short to tell, one foreign to both dictionaries, and one so
+    repetitive that it needs neither. The controls let the calibration tell these apart. They are what the good
+    dictionary saves over none, and how far the text shrinks without any.
     """
     compressors = [
         zstandard.ZstdCompressor(_LEVEL, zstandard.ZstdCompressionDict(content), write_dict_id=False)
-        for content in (good_dictionary, bad_dictionary)
+        for content in (good_dictionary, bad_dictionary, b"")
     ]
 
-    def measure(text: bytes) -> tuple[float, float, float]:
-        good, bad = (len(compressor.compress(text)) for compressor in compressors)
-        return 1.0, (bad - good) / len(text), min(bad / len(text), 1.0)
+    def measure(text: bytes) -> tuple[float, ...]:
+        pieces = _pieces(text)
+        good, bad, plain = (sum(map(len, map(compressor.compress, pieces))) for compressor in compressors)
+        # All are damped: a huge saving only means that a dictionary holds one of the text's sentences, and a text that
+        # hardly shrinks is only short.
+        difference, gain = (bad - good) / (len(text) + _PIECE_BYTES / 4), (plain - good) / len(text)
+        return 1.0, math.tanh(10 * difference), math.tanh(10 * gain), min(plain / len(text), 0.7)
 
     return measure
 
