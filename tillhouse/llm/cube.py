@@ -50,6 +50,17 @@ def land(sizes: np.ndarray, chances: np.ndarray) -> np.ndarray:
     return landed
 
 
+def settle(sizes: np.ndarray, chances: np.ndarray, random: np.random.Generator, most_flights: int = 8) -> np.ndarray:
+    """Fly and land. A flight that strands a large unit lands badly and is flown again, and the best landing counts."""
+    landings = {}
+    for _ in range(most_flights):
+        landed = land(sizes, fly(sizes, chances, random))
+        landings[abs((landed - chances) @ sizes)] = landed
+        if min(landings) <= sizes.mean() / 20:
+            break
+    return landings[min(landings)]
+
+
 def _balanced_direction(sizes: np.ndarray) -> np.ndarray:
     """The first unit's axis, projected onto the null space of the constraints; the second's if the first is stuck.
 

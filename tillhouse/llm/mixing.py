@@ -5,10 +5,11 @@ those chances independently would miss the target by whatever the long documents
 them so that both the words and the number of documents come out as expected.
 
 It flies in blocks of a few hundred documents of one source. What the blocks leave undecided is pooled into blocks
-again, until each source has one block, which lands. So no task holds a whole source.
+again and again. The last of it joins a block that was held back, so that a stranded long document finds ordinary
+ones to be balanced against, and lands with it. No task ever holds a whole source.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -115,22 +116,26 @@ def _with_targets(sources: DataFrame, budget: float, most_copies: int) -> DataFr
 def _draw_copies(units: DataFrame, pooled_blocks: int, store: Store) -> DataFrame:
     """The units with their ``copies``. After each flight, ``pooled_blocks`` blocks' undecided units make one block."""
     rate = "COALESCE(TRY_DIVIDE(target, source_size), 0)"
-    waiting = with_sql(units.drop("weight"), sure=f"FLOOR({rate})", chance=f"{rate} - FLOOR({rate})")
-    decided = []
-    while True:
-        blocks = with_sql(waiting, block="PMOD(draw, blocks)")
-        flown = store(blocks.groupBy("source", "block").applyInArrow(_fly_block, blocks.schema))
+    units = with_sql(units.drop("weight"), sure=f"FLOOR({rate})", chance=f"{rate} - FLOOR({rate})")
+    block = F.expr("PMOD(draw, blocks) AS block")
+    waiting, landing, decided = units.where("PMOD(draw, blocks) > 0"), [units.where("PMOD(draw, blocks) = 0")], []
+    while not waiting.isEmpty():
+        flown = store(waiting.groupBy("source", block).applyInArrow(_moving(cube.fly), units.schema))
         decided.append(flown.where("chance IN (0, 1)"))
-        waiting = with_sql(flown.where("chance NOT IN (0, 1)"), blocks=f"CEIL(blocks / {pooled_blocks})")
-        if waiting.isEmpty():
-            return with_sql(union_all(decided), copies="INT(sure + chance)")
+        undecided = flown.where("chance NOT IN (0, 1)")
+        landing.append(undecided.where("blocks = 1"))
+        waiting = with_sql(undecided.where("blocks > 1"), blocks=f"CEIL(blocks / {pooled_blocks})")
+    landed = union_all(landing).groupBy("source").applyInArrow(_moving(cube.settle), units.schema)
+    return with_sql(union_all([landed, *decided]), copies="INT(sure + chance)")
 
 
-def _fly_block(units: pa.Table) -> pa.Table:
+def _moving(move: Callable[..., np.ndarray]) -> Callable[[pa.Table], pa.Table]:
     """The random numbers depend only on the block's units, so a task that is run again decides the same."""
-    units = units.sort_by("draw")
-    words = units["words"].to_numpy().astype(float)
-    chances = cube.fly(words, units["chance"].to_numpy(), np.random.default_rng(units["draw"][0].as_py() % 2**64))
-    if units["blocks"][0].as_py() == 1:
-        chances = cube.land(words, chances)
-    return units.set_column(units.column_names.index("chance"), "chance", pa.array(chances))
+
+    def move_block(units: pa.Table) -> pa.Table:
+        units = units.sort_by("draw")
+        random = np.random.default_rng([units["draw"][0].as_py() % 2**64, len(units)])
+        chances = move(units["words"].to_numpy().astype(float), units["chance"].to_numpy(), random)
+        return units.set_column(units.column_names.index("chance"), "chance", pa.array(chances))
+
+    return move_block
