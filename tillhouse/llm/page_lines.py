@@ -19,7 +19,12 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _UNSEEN = frozenset("script style title template noscript iframe svg canvas object audio video select textarea".split())
 
 # Start tags that end an open element of these kinds, unless a list or table was opened inside it.
-_ENDS_SIBLING = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th"), "th": ("td", "th")}
+_ENDS_SIBLING = {
+    "li": ("li",),
+    **dict.fromkeys(("dt", "dd"), ("dt", "dd")),
+    **dict.fromkeys(("td", "th"), ("td", "th")),
+    "tr": ("td", "th", "tr"),
+}
 
 # How pages mark what surrounds an article: by tag, by ARIA role, and by a word in a class or id.
 _FURNITURE_TAGS = frozenset("nav menu header footer aside form dialog button label".split())
@@ -83,7 +88,7 @@ class _LineParser(HTMLParser):
             self._end_line()
             if tag != "br":
                 self._close("p")
-            if self._open[-1].block.tag in _ENDS_SIBLING.get(tag, ()):
+            while self._open[-1].block.tag in _ENDS_SIBLING.get(tag, ()):
                 self._close(self._open[-1].block.tag)
         elif tag == "a":
             self._close("a")
