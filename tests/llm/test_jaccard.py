@@ -61,7 +61,7 @@ def test_the_sample_documents(spark, sample_dir):
 def test_odd_texts_and_a_tie_at_the_threshold(spark):
     long = prose(random.Random(1), 300_000)
     twenty = [f"w{n}" for n in range(23)]
-    texts = [None, None, "", " \t\n", "a b", "A\x0b\x0cB ", "a b c", "É", "é", "a\xa0b", "x x x x x x", "x x x x", "x x x"]
+    texts = [None, None, "", " \t\n", "a b", "A\x0b\x0cB ", "a b c", "É", "é", "a\xa0b", "x " * 6, "x " * 4, "x " * 3]
     texts += [" ".join(twenty), " ".join(twenty[:20]), " ".join(twenty[4:]), long, f"{long} and more"]
     found = jaccard_components(with_clashing_columns(documents(spark, texts)), width=4, threshold=0.85)
     expected = brute_force(dict(enumerate(texts)), 4, "0.85")
@@ -71,7 +71,8 @@ def test_odd_texts_and_a_tie_at_the_threshold(spark):
 
 def test_repeated_and_missing_ids(spark):
     docs = documents(spark, ["a", "a", "b", "b", "a", "c", "c"], [1, 5, 5, 9, None, 7, 7])
-    assert rows_of(jaccard_components(docs), "doc_id", "component_id") == [(1, 1), (5, 1), (5, 1), (7, 7), (7, 7), (9, 1)]
+    found = rows_of(jaccard_components(docs), "doc_id", "component_id")
+    assert found == [(1, 1), (5, 1), (5, 1), (7, 7), (7, 7), (9, 1)]
     kept = drop_near_copies(with_clashing_columns(docs))
     assert rows_of(kept, "doc_id", "text", "id", "doc") == [(1, "a", "mine", "mine"), (7, "c", "mine", "mine")]
 
@@ -82,7 +83,7 @@ def test_no_rows(spark):
 
 def test_a_large_group_of_near_copies_costs_about_one_comparison_each(spark, monkeypatch):
     compared, links_among = [], jaccard._links_among
-    monkeypatch.setattr(jaccard, "_links_among", lambda *given: compared.append(given[0].count()) or links_among(*given))
+    monkeypatch.setattr(jaccard, "_links_among", lambda *args: compared.append(args[0].count()) or links_among(*args))
     words = prose(random.Random(2), 200).split()
     texts = [" ".join([*words[: n % 200], f"edit{n}", *words[n % 200 + 1 :]]) for n in range(2000)] + [" ".join(words)]
     found = by_key(jaccard_components(documents(spark, texts)))

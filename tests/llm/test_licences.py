@@ -22,7 +22,7 @@ GPL_HEADER = """/* Copyright 2020 Example Org
  * (at your option) any later version.
  */
 """
-BSD_HEADER = "# Copyright Example Org.\n# All rights reserved.\n#\n" + re.sub("(?m)^", "# ", TEMPLATES["BSD-3-Clause"][-1])
+BSD_HEADER = re.sub("(?m)^", "# ", "Copyright Example Org.\nAll rights reserved.\n\n" + TEMPLATES["BSD-3-Clause"][-1])
 
 # Each file's text, and the licence, origin and stating file that it should get.
 TREE = {
@@ -73,7 +73,8 @@ def test_cosines_equal_those_of_plain_vectors(spark):
         return {term: weight / math.hypot(*weights.values()) for term, weight in weights.items()}
 
     def best(text: str) -> tuple:
-        cosine, name = max((sum(w * vector(text).get(t, 0) for t, w in vector(each).items()), name) for name, each in own)
+        given = vector(text)
+        cosine, name = max((sum(w * given.get(t, 0) for t, w in vector(each).items()), name) for name, each in own)
         return name, pytest.approx(cosine, abs=1e-6)
 
     found = scan_licences(files(spark, dict(zip("abc", texts))), templates=templates, threshold=0)

@@ -23,9 +23,11 @@ LAYOUTS = {
     "semantic": f"""<header><h1>Site</h1>{NOISE}</header><nav>{MENU}</nav><main><article>{BODY}<aside>{NOISE}</aside>
         <footer>{NOISE}</footer></article><section id="comments"><article><p>{LONG_NOISE}</article></section></main>""",
     "named": f"""<div class="page with-sidebar"><div id="cookieNotice"><p>{NOISE}</div><div class="post tag-social">
-        {TITLE}<div class="ad-slot">{NOISE}</div>{"".join(PARAGRAPHS)}</div><div class="comment">{LONG_NOISE}</div></div>""",
+        {TITLE}<div class="ad-slot">{NOISE}</div>{"".join(PARAGRAPHS)}</div>
+        <div class="comment">{LONG_NOISE}</div></div>""",
     "unnamed": f"""<div class="a1">{MENU}</div><div class="a2">{NOISE}</div><div class="a3">{BODY}</div><div class="a4">
-        <div class="a5"><b>kim</b><p>{NOISE}</p></div><div class="a5"><p>{NOISE}</p></div></div><div>{NOISE}{MENU}</div>""",
+        <div class="a5"><b>kim</b><p>{NOISE}</p></div><div class="a5"><p>{NOISE}</p></div></div>
+        <div>{NOISE}{MENU}</div>""",
     "table": f"<table><tr><td colspan=2>{NOISE}<tr><td>{MENU}<td>{BODY}<tr><td>{NOISE}</table>",
     "divisions": f"<div>{MENU}</div><div>{''.join(f'<div>{text}</div>' for text in ARTICLE)}</div><div>{NOISE}</div>",
     "line breaks": f"<div>{MENU}</div><div>{'<br><br>'.join(ARTICLE)}</div><div>{NOISE}</div>",
@@ -47,7 +49,7 @@ def test_the_article_is_found_whole_and_alone(layout):
     ("page", "expected"),
     [
         ("<p> a\n\t&amp;lt; <b>b</b>c &#233;&eacute; <a href=x>link</a>.<p><i>open", "a &lt; bc éé link.\nopen"),
-        ("<article><p>Some words.<ul><li>one<li>two</ul><p><a href=x>source</a></article>", "Some words.\none\ntwo\nsource"),
+        ("<article><p>Words.<ul><li>one<li>two</ul><p><a href=x>source</a></article>", "Words.\none\ntwo\nsource"),
         ("plain text, 1 < 2", "plain text, 1 < 2"),
         ("<p>cut off <a href='x", "cut off"),
         ("<![if x]><p>kept<![unknown]></p></div></p>", "kept"),
@@ -75,12 +77,13 @@ def test_the_sample_pages(spark, sample_dir):
         blocks = re.split("</?(?:p|h1|br)>", re.search("(?s)<article>(.*)</article>", page["html"])[1])
         lines = (" ".join(html.unescape(re.sub("<.*?>", "", block)).split()) for block in blocks)
         text = "\n".join(filter(None, lines))
-        assert found[page["page_id"]] == {"page_id": page["page_id"], "url": page["url"], "text": text, "n_chars": len(text)}
+        assert list(found[page["page_id"]].values()) == [page["page_id"], page["url"], text, len(text)]
 
 
 def test_odd_rows_keep_their_columns(spark):
     pages = [(None, None), (1, ""), (2, "<div>" * 50_000 + "deep 𝄞"), *[(3, "<p>long line" * 100_000)] * 2]
     rows = with_clashing_columns(spark.createDataFrame(pages, "page_id long, html string")).selectExpr("*", "0 AS text")
     found = rows_of(extract_main_text(rows), "page_id", "LEFT(text, 6)", "n_chars", "size")
-    assert found == [(None, "", 0, "mine"), (1, "", 0, "mine"), (2, "deep 𝄞", 6, "mine"), *[(3, "long l", 999_999, "mine")] * 2]
+    assert found[:3] == [(None, "", 0, "mine"), (1, "", 0, "mine"), (2, "deep 𝄞", 6, "mine")]
+    assert found[3:] == [(3, "long l", 999_999, "mine")] * 2
     assert extract_main_text(rows.limit(0)).collect() == []

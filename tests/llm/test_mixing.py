@@ -26,7 +26,7 @@ def targets_by_hand(sizes: dict, weights: dict, budget: float, most: int) -> dic
 
 
 @pytest.mark.parametrize(
-    "sizes", [np.arange(60.0) ** 2, np.zeros(40), np.full(40, 7.0), np.array([1000.0, *[3] * 39]), np.array([0.0, *[3] * 39])]
+    "sizes", [np.arange(60.0) ** 2, np.zeros(40), *(np.array([odd, *[3] * 39]) for odd in (3.0, 1000.0, 0.0))]
 )
 def test_the_flight_keeps_both_totals_and_every_units_chance(sizes):
     chances, random_numbers = np.full(len(sizes), 0.3), np.random.default_rng(1)
@@ -56,7 +56,8 @@ def test_the_sample_documents(spark, sample_dir):
     for row in found.values():
         assert (row["source_size"], row["target"]) == (sizes[row["source"]], pytest.approx(targets[row["source"]]))
     assert all(abs(taken[name] - targets[name]) <= longest[name] / 2 for name in sizes)
-    assert np.median([abs(taken[name] / targets[name] - 1) for name in sizes if targets[name] < 2 * sizes[name]]) < 0.002
+    misses = [abs(taken[name] / targets[name] - 1) for name in sizes if targets[name] < 2 * sizes[name]]
+    assert np.median(misses) < 0.002
 
 
 def test_a_large_source_is_balanced_across_its_blocks_however_it_is_partitioned(spark):

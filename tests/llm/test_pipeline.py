@@ -17,7 +17,8 @@ NEAR_COPY, JUNK, PERSONAL, NULL_TEXT, REPEATED = range(10**6, 10**6 + 5)
 def results(spark, sample_dir) -> dict[str, list[dict]]:
     """The input and the rows after each stage."""
     good = {row["doc_id"] for row in table_of(sample_dir, "labels") if row["quality"]}
-    texts = [row["text"] for row in table_of(sample_dir, "documents") if row["doc_id"] in good and row["n_chars"] > 2000]
+    sample = table_of(sample_dir, "documents")
+    texts = [row["text"] for row in sample if row["doc_id"] in good and row["n_chars"] > 2000]
     backwards = [" ".join(reversed(text.split())) for text in texts]
     planted = [
         (NEAR_COPY, f"{texts[0]} and the", "src1"),
@@ -49,7 +50,8 @@ def test_junk_goes_and_clean_documents_stay(results, sample_dir):
     kept = ids(results["quality"])
     assert JUNK not in kept and NULL_TEXT not in kept
     for wanted in (0, 1):
-        right = [(row["doc_id"] in kept) == wanted for row in table_of(sample_dir, "labels") if row["quality"] == wanted]
+        labelled = [row["doc_id"] for row in table_of(sample_dir, "labels") if row["quality"] == wanted]
+        right = [(doc_id in kept) == wanted for doc_id in labelled]
         assert sum(right) >= 0.95 * len(right)
 
 

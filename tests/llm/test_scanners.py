@@ -45,7 +45,7 @@ def secrets_by_patterns(text: str) -> list[tuple]:
         "access": ("AKIA[A-Z0-9]+", 0, 16),
         "hex": ("[0-9a-f]+", 0, 32),
     }
-    matches = [(kind, m, len(m[group]) >= n) for kind, (shape, group, n) in kinds.items() for m in re.finditer(shape, text)]
+    matches = [(kind, m, len(m[g]) >= n) for kind, (shape, g, n) in kinds.items() for m in re.finditer(shape, text)]
     return sorted(((kind, *m.span()) for kind, m, long_enough in matches if long_enough), key=lambda span: span[1])
 
 
@@ -60,7 +60,9 @@ def test_anchor_expansion_finds_what_the_patterns_find(text):
 
 
 @settings(max_examples=3000, deadline=None, database=None)
-@given(jumbles(*"=: \"'é𝄞gF", "Token", "secre", "token", "API_KEY", "passwd", "toKen", "AKIA", "akia", "0a" * 8, "Z9" * 3))
+@given(
+    jumbles(*"=: \"'é𝄞gF", "Token", "secre", "token", "API_KEY", "passwd", "toKen", "AKIA", "akia", "0a" * 8, "Z9" * 3)
+)
 def test_the_prefilter_loses_nothing_that_the_patterns_find(text):
     assert [tuple(span) for span in SECRETS(text) if span.kind in SECRET_KINDS] == secrets_by_patterns(text)
 

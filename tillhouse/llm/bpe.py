@@ -111,7 +111,8 @@ def merge_word(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
     size = len(word)
     end_of = {start: start + 1 for start in range(size)}
     start_before = list(range(-1, size))
-    waiting = [(ranks[pair], start, start + 2) for start in range(size - 1) if (pair := word[start : start + 2]) in ranks]
+    pairs = (word[start : start + 2] for start in range(size - 1))
+    waiting = [(ranks[pair], start, start + 2) for start, pair in enumerate(pairs) if pair in ranks]
     heapq.heapify(waiting)
     while waiting:
         _, start, end = heapq.heappop(waiting)
@@ -138,7 +139,8 @@ def _split_words(block: pa.RecordBatch, pattern: str, buckets: int) -> tuple[tup
     words = [word.encode() for word in number_of]
     bucket_of = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64) % np.uint64(buckets)
     sent_order = np.argsort(bucket_of, kind="stable")
-    parcels = {bucket: _flat([words[number] for number in sent_order[part]]) for bucket, part in runs(np.sort(bucket_of))}
+    in_order = [words[number] for number in sent_order.tolist()]
+    parcels = {bucket: _flat(in_order[part]) for bucket, part in runs(bucket_of[sent_order])}
     sent_as = np.argsort(sent_order).astype(np.int32)
     return (block["kept"], np.array(text_offsets), sent_as[np.asarray(at_position)]), parcels
 

@@ -155,7 +155,8 @@ def _routed(
     def routes(batch: pa.Array) -> pa.Array:
         return route(as_matrix(batch, length))
 
-    spread = store(vectors.withColumn("routes", routes("vector"))).selectExpr("id", "vector", "EXPLODE(routes) AS leaves")
+    routed = store(vectors.withColumn("routes", routes("vector")))
+    spread = routed.selectExpr("id", "vector", "EXPLODE(routes) AS leaves")
     return spread.selectExpr("*", f"leaves[0] DIV {shard_leaves} AS shard")
 
 

@@ -28,7 +28,7 @@ _ENDS_SIBLING = {
 
 # How pages mark what surrounds an article: by tag, by ARIA role, and by a word in a class or id.
 _FURNITURE_TAGS = frozenset("nav menu header footer aside form dialog button label".split())
-_FURNITURE_ROLES = frozenset("navigation menu menubar banner contentinfo complementary search form dialog alert".split())
+_FURNITURE_ROLES = "navigation menu menubar banner contentinfo complementary search form dialog alert".split()
 _FURNITURE_WORDS = frozenset(
     """nav navbar navigation menu breadcrumb breadcrumbs pagination pager toolbar topbar header masthead footer foot
     copyright sidebar aside widget related recommended share sharing social banner notice cookie cookies consent gdpr
@@ -158,7 +158,8 @@ def _furniture_cue(tag: str, attributes: dict[str, str]) -> str | None:
         return attributes["role"]
     # A heading's id is made from its words, and highlighted source code has spans of class "comment".
     names = f"{attributes.get('class', '')} {'' if tag in HEADINGS else attributes.get('id', '')}".split()
-    words = (word.lower() for name in names if not name.startswith(_DESCRIBES_OTHERS) for word in _NAME_WORDS.findall(name))
+    own = (name for name in names if not name.startswith(_DESCRIBES_OTHERS))
+    words = (word.lower() for name in own for word in _NAME_WORDS.findall(name))
     return next((word for word in words if word in _FURNITURE_WORDS and (tag, word) != ("span", "comment")), None)
 
 

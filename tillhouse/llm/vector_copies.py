@@ -28,6 +28,7 @@ from tillhouse.session import materialize
 # Half a window, in standard deviations of the projected distance of a pair that just reaches the threshold.
 _WINDOW_DEVIATIONS = 2.0
 _PAIRS_AT_A_TIME = 2**14
+_LINKED = "id long, links long, root long"
 
 
 @dataclass(frozen=True)
@@ -134,11 +135,8 @@ def _tiles(originals: DataFrame, tile_rows: int, store: Store) -> DataFrame:
     dealt = placed.join(crowded, ["cut", "cell"], "left").selectExpr(
         "*", "PMOD(XXHASH64(id), COALESCE(parts, 1)) AS part", "EXPLODE(SEQUENCE(0, COALESCE(parts, 1) - 1)) AS meets"
     )
-    tiled = with_sql(dealt, low_part="LEAST(part, meets)", high_part="GREATEST(part, meets)", cells="SLICE(cells, 1, cut)")
-    return tiled.drop("parts", "meets")
-
-
-_LINKED = "id long, links long, root long"
+    tiled = with_sql(dealt, low_part="LEAST(part, meets)", high_part="GREATEST(part, meets)")
+    return with_sql(tiled, earlier_cells="SLICE(cells, 1, cut)").drop("cells", "parts", "meets")
 
 
 def _link_tile(tile: pa.Table, projections: Projections, threshold: float) -> pa.Table:
@@ -152,7 +150,7 @@ def _link_tile(tile: pa.Table, projections: Projections, threshold: float) -> pa
     candidates = projections.collide_enough(units[left], units[right])
     if tile["low_part"][0] == tile["high_part"][0]:
         candidates = np.triu(candidates, 1)
-    for earlier in np.stack(tile["cells"].to_numpy(), axis=1):
+    for earlier in np.stack(tile["earlier_cells"].to_numpy(), axis=1):
         candidates &= earlier[left, None] != earlier[right]
     one, other = np.nonzero(candidates)
     one, other = _verified(matrix, left[one], right[other], threshold)
@@ -169,7 +167,8 @@ def _verified(matrix: np.ndarray, one: np.ndarray, other: np.ndarray, threshold:
     near = np.zeros(len(one), bool)
     for start in range(0, len(one), _PAIRS_AT_A_TIME):
         a, b = one[start : start + _PAIRS_AT_A_TIME], other[start : start + _PAIRS_AT_A_TIME]
-        near[start : start + len(a)] = row_products(matrix[a], matrix[b]) / np.sqrt(squares[a] * squares[b]) >= threshold
+        cosines = row_products(matrix[a], matrix[b]) / np.sqrt(squares[a] * squares[b])
+        near[start : start + len(a)] = cosines >= threshold
     return one[near], other[near]
 
 
