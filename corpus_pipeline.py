@@ -63,7 +63,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``. Each result is written to the shared scratch folder and reread."""
+    """Apply the stages to the folder's ``documents``, each result written to the shared scratch folder and reread."""
     docs = InputFolder(spark, sf_dir)["documents"]
     *earlier, (_, last) = STAGES
     with scratch_tables() as store:
