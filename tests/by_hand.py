@@ -80,17 +80,18 @@ class File:
     source: Source | None = None
     encoding: str | None = None
     delimiter: str | None = None
+    sheet_name: str | None = None
     headers: list[str] = field(default_factory=list)
     columns: list[str | None] = field(default_factory=list)
     records: list[dict[str, str | None]] = field(default_factory=list)
 
     def date_format(self) -> str:
-        cells = (record["sale_date"] for record in self.records)
+        cells = (record[self.source.event_date] for record in self.records)
         texts = {cell.strip(SPACES) for cell in cells if cell and not isinstance(cell, StoredNumber)} - {""}
         fitting = (name for name, form in FILE_FORMS.items() if all(time_in_form(text, form) for text in texts))
         return next(fitting, "mixed") if texts else "none"
 
-    def sale_times(self) -> list[datetime | None]:
+    def event_times(self) -> list[datetime | None]:
         form = FILE_FORMS.get(self.date_format())
 
         def read(cell: str | None) -> datetime | None:
@@ -99,7 +100,7 @@ class File:
             time = datetime(1899, 12, 30) + timedelta(seconds=round(min(float(cell), 1e5) * 86400))
             return time if 1990 <= time.year <= 2030 else None
 
-        return [read(record["sale_date"]) for record in self.records]
+        return [read(record[self.source.event_date]) for record in self.records]
 
 
 def read_file(path: str, content: bytes) -> File:
@@ -110,7 +111,7 @@ def read_file(path: str, content: bytes) -> File:
     file = File(path, "UNSUPPORTED", folders[0] if folders else "SHARED", source)
     extension = name.rpartition(".")[2].lower()
     if extension in ("csv", "xlsx"):
-        file.status = _read_records(file, _csv_rows(file, content) if extension == "csv" else _sheet_rows(content))
+        file.status = _read_records(file, (_csv_rows if extension == "csv" else _sheet_rows)(file, content))
     return file
 
 
@@ -120,7 +121,7 @@ def _read_records(file: File, rows: list[list[str | None]] | None) -> str:
     kept = [row for row in rows[1:] if file.delimiter is None or len(row) <= len(rows[0])]
     if len(kept) < len(rows) - 1 and not file.source.shared:
         return "UNREADABLE"
-    if len(rows) < 2:
+    if not kept:
         return "EMPTY"
     names = {header.lower(): column.name for column in file.source.fields for header in column.headers}
     file.headers = [(cell or "").strip(SPACES) for cell in rows[0]]
@@ -151,7 +152,7 @@ def _csv_rows(file: File, content: bytes) -> list[list[str]] | None:
     return found if last == ["END"] else None
 
 
-def _sheet_rows(content: bytes) -> list[list[str | None]] | None:
+def _sheet_rows(file: File, content: bytes) -> list[list[str | None]] | None:
     if not zipfile.is_zipfile(io.BytesIO(content)):
         return None
     package = zipfile.ZipFile(io.BytesIO(content))
@@ -165,7 +166,7 @@ def _sheet_rows(content: bytes) -> list[list[str | None]] | None:
     tabs = {sheet.getAttribute("name"): sheet.getAttribute("r:id") for sheet in elements("xl/workbook.xml", "sheet")}
     if not tabs:
         return None
-    tab = next(name for name in ("DanhSachHoaDon", "Sheet1", "Sales", "DoanhThu", *tabs) if name in tabs)
+    tab = file.sheet_name = next(name for name in (*file.source.sheets, *tabs) if name in tabs)
     links = elements("xl/_rels/workbook.xml.rels", "Relationship")
     part = next(link.getAttribute("Target") for link in links if link.getAttribute("Id") == tabs[tab])
     strings = [text(item, "t") for item in elements("xl/sharedStrings.xml", "si")]

@@ -1,9 +1,21 @@
 """Comparing a query's rows with those of its SQL statement."""
 
+import re
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+from pyspark.sql import DataFrame
+
+_LISTED = Path(__file__).with_name("result_columns.txt").read_text()
+RESULT_COLUMNS = dict(re.findall(r"(?m)^(\w+): (.*)", _LISTED.replace("\n    ", " ")))
+
+
+def with_promised_columns(name: str, result: DataFrame) -> DataFrame:
+    """A query's result, once its column names and types were found to be those listed for it, if any are."""
+    columns = ", ".join(map(" ".join, result.dtypes))
+    assert columns == RESULT_COLUMNS.get(name, columns)
+    return result
 
 
 def open_tables(data_dir) -> duckdb.DuckDBPyConnection:

@@ -92,6 +92,7 @@ def workbook(sheets: dict[str, list[list]], inline: bool = False) -> bytes:
 
 # Tenant ids that differ only in case, or that need care in a path or in SQL. "idle" sends nothing.
 ACTIVE = {"A": True, "a": True, "x/y='%41 ": True, "": True, "idle": True, "closed": False}
+_FOUNDED = datetime(2024, 1, 1, tzinfo=UTC)
 _SENDERS = ["A", "A", "A", "a", "x/y='%41 ", "", "closed", "unregistered"]
 _BATCHES = [date(2025, 1, 5), date(2025, 3, 31), date(2025, 4, 1), date(2025, 6, 1), date(2025, 7, 9)]
 _JUNK = [None, "", " ", "nan", "N/A", "\x07", "#VALUE!"]
@@ -198,7 +199,10 @@ def write_odd_tables(folder: Path, seed: int = 7) -> None:
     """Write all input tables, small and full of odd rows."""
     chance = random.Random(seed)
     listed = {
-        "tenants": [{"tenant_id": name, "tenant_name": f"Chain {name}", "is_active": ACTIVE[name]} for name in ACTIVE],
+        "tenants": [
+            {"tenant_id": name, "tenant_name": f"Chain {name.lower()}", "is_active": active, "created_at": _FOUNDED}
+            for name, active in ACTIVE.items()
+        ],
         "drop_files": _odd_files(chance),
         "run_log": [_odd_run(chance, run_id) for run_id in range(150)],
         "error_log": [_odd_error(chance, error_id) for error_id in range(100)],

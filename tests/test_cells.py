@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillhouse.functions import contacts, dates, labels, money, numbers, text
+from tillhouse.functions.sql_forms import register_sql_functions
 
 
 @pytest.fixture
@@ -109,6 +110,27 @@ def test_contacts_and_labels(apply, rule, expected):
     assert apply(rule, expected) == expected
 
 
+def test_each_rule_gives_the_same_in_sql(spark):
+    born, today = dates.parse_date("cell"), F.lit(date(2025, 2, 28))
+    rules = {
+        "clean_text(cell)": text.clean_text("cell"),
+        "title_case(clean_text(cell))": text.title_case(text.clean_text("cell")),
+        "person_name(cell)": contacts.person_name("cell"),
+        "phone_number(cell)": contacts.phone_number("cell"),
+        "email_address(cell)": contacts.email_address("cell"),
+        "parse_time(cell)": dates.parse_time("cell"),
+        "date_key(parse_date(cell))": dates.date_key(born),
+        "parse_whole(cell, 7)": numbers.parse_whole("cell", 7),
+        "parse_money(cell)": numbers.parse_money("cell"),
+        "age_in_years(parse_date(cell), DATE '2025-02-28')": dates.age_in_years(born, today),
+        "tenure_in_days(parse_date(cell), NULL, DATE '2025-02-28')": dates.tenure_in_days(born, F.lit(None), today),
+    }
+    pieces = [*" \t\xa0\x07-.'e9", "n/a", "Ông ", "lê", "a@b.vn", "8491", "0.005", "29/02/2000", "2030-1-2", " 7:05:09"]
+    cells = spark.createDataFrame(pa.table({"cell": ["1e-999999999", "1e999", *jumbles(pieces, 4000, 4)]}))
+    register_sql_functions(spark)
+    assert cells.selectExpr(*rules).collect() == cells.select(*rules.values()).collect()
+
+
 def test_quotients_are_rounded_exactly_at_any_size(spark):
     """Each pair is a tie at the fifth decimal, or misses one by a cent."""
     pairs = [

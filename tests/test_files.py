@@ -1,23 +1,27 @@
 """Delivered files against plain Python readers. The odd files are made up, many of them broken on purpose."""
 
+import io
+import os
 import random
+import zipfile
 from collections import Counter
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 import by_hand
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from comparison import assert_same_rows, open_tables
+from comparison import assert_same_rows, open_tables, with_promised_columns
 from made_up import day, feed_table, rows_of, workbook
 
-from tillhouse.jobs.files import extract_files, land_files
+from tillhouse.jobs.files import extract_files, land_drop_folder, land_files, validate_files
 from tillhouse.queries import files as queries
 from tillhouse.queries.runs import run_from_files
 from tillhouse.queries.statements import statements
 from tillhouse.queries.streams import stream_sales_files
-from tillhouse.queries.workspace import AS_OF
-from tillhouse.sources.files import parse_files, read_drop_folder
+from tillhouse.sources import chunks, workbooks
+from tillhouse.sources.drop_folder import read_drop_folder
+from tillhouse.sources.files import parse_files
 from tillhouse.sources.specs import PRODUCT, SALES, SOURCES
 
 HEADER = ["MaHoaDon", "NgayBan", "MaSP", "MaCH", "SoLuong", "DonGiaBan"]
@@ -45,6 +49,8 @@ def odd_files() -> dict[str, bytes]:
         "A/sales_no_sheets.xlsx": workbook({}),
         "A/sales_nothing.xlsx": b"",
         "A/sales_nothing.csv": b"",
+        "product_overlong.csv": b"MaSP,TenSP,DanhMuc\n1,2,3,4",
+        "A/store_covered.xlsx": workbook({"Sheet1": [["x"]], "Shop": [["MaCH", "TenCH", "City"], [1, "a", "b"]]}),
         "product_sheet.xlsx": workbook({"Sheet1": [["MaSP", "TenSP", "DanhMuc"], [1, "x", "y"]]}),
     }
     elsewhere = ["sales_1.csv", "A/product_1.csv", "A/B/sales_1.csv", ".A/sales_1.csv", "/sales_1.csv", "A/sales.csv"]
@@ -72,7 +78,8 @@ def delivered(sample_dir, odd_dir, tmp_path_factory):
     return str(folder), [by_hand.read_file(path, content) for path, content in contents.items()]
 
 
-def assert_rows(frame, expected) -> None:
+def assert_rows(spark, folder: str, query, expected) -> None:
+    frame = with_promised_columns(query.__name__, query(spark, folder))
     actual, expected = Counter(tuple(row.values()) for row in frame.toArrow().to_pylist()), Counter(expected)
     assert expected
     assert (list(actual - expected)[:3], list(expected - actual)[:3]) == ([], [])
@@ -92,7 +99,7 @@ def test_every_file_gets_its_status(spark, delivered):
         (f.path, f.tenant_id, f.source and f.source.name, f.status, len(f.records) if f.status == "OK" else None)
         for f in files
     ]
-    assert_rows(queries.validate_source_files(spark, folder), expected)
+    assert_rows(spark, folder, queries.validate_source_files, expected)
     assert len({file.status for file in files}) == 7
 
 
@@ -103,17 +110,17 @@ def test_headers_are_resolved(spark, delivered):
         for f in files
         for i, (header, c) in enumerate(zip(f.headers, f.columns), 1)
     ]
-    assert_rows(queries.resolve_file_headers(spark, folder), expected)
+    assert_rows(spark, folder, queries.resolve_file_headers, expected)
 
 
 def test_each_file_has_its_own_date_form(spark, delivered):
     folder, files = delivered
     expected = []
     for file in loadable_sales(files):
-        days = [time.date() for time in file.sale_times() if time]
+        days = [time.date() for time in file.event_times() if time]
         extent = min(days, default=None), max(days, default=None)
         expected.append((file.path, file.date_format(), len(days), len(file.records) - len(days), *extent))
-    assert_rows(queries.infer_file_date_formats(spark, folder), expected)
+    assert_rows(spark, folder, queries.infer_file_date_formats, expected)
 
 
 @pytest.mark.parametrize(
@@ -133,9 +140,9 @@ def test_sales_records_are_typed(spark, delivered, query, extension):
         )
         for file in loadable_sales(files)
         if file.path.lower().endswith(extension)
-        for number, (record, time) in enumerate(zip(file.records, file.sale_times()), 1)
+        for number, (record, time) in enumerate(zip(file.records, file.event_times()), 1)
     ]
-    assert_rows(query(spark, folder), expected)
+    assert_rows(spark, folder, query, expected)
 
 
 def test_other_sources_keep_their_cells_unchanged(spark, delivered):
@@ -143,8 +150,8 @@ def test_other_sources_keep_their_cells_unchanged(spark, delivered):
     cells = [(f, (f.path, n, c, f.source.name), r[c]) for f in files for n, r in enumerate(f.records, 1) for c in r]
     of_catalogs = [(*at, f.encoding, f.delimiter, value) for f, at, value in cells if f.source.shared and f.delimiter]
     of_tenants = [(*at, f.tenant_id, value) for f, at, value in cells if not f.source.shared and f.source is not SALES]
-    assert_rows(queries.extract_catalog_csv(spark, folder), of_catalogs)
-    assert_rows(queries.extract_tenant_files(spark, folder), of_tenants)
+    assert_rows(spark, folder, queries.extract_catalog_csv, of_catalogs)
+    assert_rows(spark, folder, queries.extract_tenant_files, of_tenants)
 
 
 def test_streamed_files_are_each_ingested_once(spark, delivered):
@@ -153,25 +160,44 @@ def test_streamed_files_are_each_ingested_once(spark, delivered):
         (
             *(file.path, file.tenant_id, file.status, len(file.records)),
             sum(by_hand.whole(record["quantity"]) for record in file.records),
-            in_utc(max(filter(None, file.sale_times()), default=None)),
+            in_utc(max(filter(None, file.event_times()), default=None)),
         )
         for file in files
         if file.source is SALES
     ]
-    assert_rows(stream_sales_files(spark, folder), expected)
+    assert_rows(spark, folder, stream_sales_files, expected)
+
+
+def test_deliveries_land_in_the_batches_of_their_days(spark, sample_dir):
+    deliveries = pq.read_table(f"{sample_dir}/deliveries.parquet").to_pylist()
+    expected, filled = [], Counter()
+    for delivery in sorted(deliveries, key=lambda row: (row["delivered_at"], row["delivery_id"])):
+        file = by_hand.read_file(delivery["file_path"], delivery["content"])
+        batch_date = delivery["delivered_at"].date()
+        about = (delivery["delivery_id"], file.path, file.tenant_id, file.source and file.source.name, file.status)
+        if file.status != "OK":
+            expected.append((*about, batch_date, 0, None, None, None, None))
+            continue
+        batch = file.tenant_id, file.source.name, batch_date
+        times = file.event_times() if file.source.event_date else [None] * len(file.records)
+        for number, (record, time) in enumerate(zip(file.records, times), 1):
+            filled[batch] += 1
+            code = by_hand.cleaned(record[file.source.columns[0]])
+            expected.append((*about, batch_date, number, filled[batch], file.sheet_name, code, in_utc(time)))
+    assert_rows(spark, sample_dir, queries.land_deliveries, expected)
 
 
 def tables_with_feeds_from_files(folder: str, sources, batch_date_of):
     """The folder's tables in DuckDB, with the sources' feeds made of the files' records in order of delivery."""
     connection = open_tables(folder)
-    in_order = connection.execute("SELECT file_path, content FROM drop_files ORDER BY delivered_at, file_path")
-    files = [by_hand.read_file(*row) for row in in_order.fetchall()]
+    in_order = "SELECT delivered_at::DATE, file_path, content FROM drop_files ORDER BY delivered_at, file_path"
+    files = [(came, by_hand.read_file(*file)) for came, *file in connection.execute(in_order).fetchall()]
     for source in sources:
         rows = []
-        for place, file in enumerate(file for file in files if file.source is source):
-            lineage = {"tenant_id": file.tenant_id, "batch_date": batch_date_of(place), "source_file": file.path}
+        for place, (came, file) in enumerate(entry for entry in files if entry[1].source is source):
+            lineage = {"tenant_id": file.tenant_id, "batch_date": batch_date_of(place, came), "source_file": file.path}
             for number, record in enumerate(file.records, 1):
-                dated = {"sale_date": str(file.sale_times()[number - 1])} if source is SALES else {}
+                dated = {source.event_date: str(file.event_times()[number - 1])} if source.event_date else {}
                 rows.append({**record, **dated, **lineage, "row_id": 1000 * place + number})
         connection.execute(f"DROP VIEW {source.feed_table}")
         connection.register(source.feed_table, feed_table(source, rows))
@@ -179,7 +205,7 @@ def tables_with_feeds_from_files(folder: str, sources, batch_date_of):
 
 
 def test_sales_files_load_like_a_feed_with_one_batch_per_file(spark, odd_dir):
-    connection = tables_with_feeds_from_files(odd_dir, [SALES], lambda place: day(1).replace(year=2030 + place))
+    connection = tables_with_feeds_from_files(odd_dir, [SALES], lambda place, _: day(1).replace(year=2030 + place))
     expected = f"""
         SELECT
             tenant_id, invoice_number, product_code, file_path, row_id % 1000 AS record_number, date_key, store_code,
@@ -192,7 +218,7 @@ def test_sales_files_load_like_a_feed_with_one_batch_per_file(spark, odd_dir):
 
 
 def test_a_run_from_files_equals_a_run_from_the_same_rows_as_feeds(spark, odd_dir):
-    connection = tables_with_feeds_from_files(odd_dir, SOURCES, lambda _: AS_OF)
+    connection = tables_with_feeds_from_files(odd_dir, SOURCES, lambda _, came: came)
     assert_same_rows(connection, run_from_files(spark, odd_dir).toArrow(), statements()["run_all_tenants"])
 
 
@@ -200,10 +226,13 @@ def test_a_run_from_files_equals_a_run_from_the_same_rows_as_feeds(spark, odd_di
 def drop(spark, tmp_path):
     """Put a file into a real drop folder, and give the folder's deliveries."""
 
-    def deliver(path: str, content: bytes):
+    def deliver(path: str, content: bytes, dated: date | None = None):
         target = tmp_path / "drop folder" / path
         target.parent.mkdir(parents=True, exist_ok=True)
         target.write_bytes(content)
+        if dated:
+            noon = datetime(dated.year, dated.month, dated.day, 12, tzinfo=UTC).timestamp()
+            os.utime(target, (noon, noon))
         return read_drop_folder(spark, str(tmp_path / "drop folder"))
 
     return deliver
@@ -222,14 +251,66 @@ def test_extracting_again_replaces_a_files_records(warehouse, drop):
     ]
 
 
-def test_only_new_files_are_landed(warehouse, drop):
-    land_files(warehouse, drop("A/sales_2.csv", sales_csv("03/04/2025", "03/25/2025")), day(1), [SALES])
-    land_files(warehouse, drop("A/sales_1.xlsx", workbook({"Sales": sales_sheet(45000.5)})), day(2), [SALES])
+def test_empty_and_hidden_files_of_a_real_folder_are_logged(warehouse, drop):
+    drop("A/sales_1.csv", b"")
+    drop("A/_notes.txt", b"x")
+    drop(".old/sales_1.csv", sales_csv("1/1/2025"))
+    validate_files(warehouse, drop("_T[1]/sales_1.csv", sales_csv("1/1/2025")))
+    assert rows_of(warehouse["file_log"], "file_path", "status") == [
+        (".old/sales_1.csv", "IGNORED"),
+        ("A/_notes.txt", "IGNORED"),
+        ("A/sales_1.csv", "EMPTY"),
+        ("_T[1]/sales_1.csv", "OK"),
+    ]
+
+
+def test_each_delivery_is_landed_once_whatever_its_name_or_age(warehouse, drop, tmp_path):
+    drop("A/sales_1.xlsx", b"cut", day(1))
+    land_files(warehouse, drop("A/sales_2.csv", sales_csv("03/04/2025", "03/25/2025"), day(1)), [SALES])
+    drop("A/sales_1.xlsx", workbook({"Sales": sales_sheet(45000.5)}), day(2))
+    drop("A/sales_0.csv", sales_csv("1/2/2024"), date(2024, 3, 1))
+    for _ in range(2):
+        land_drop_folder(warehouse, str(tmp_path / "drop folder"))
     assert rows_of(warehouse.feed(SALES), "row_id", "batch_date", "sale_date") == [
         (1, day(1), "2025-03-04 00:00:00"),
         (2, day(1), "2025-03-25 00:00:00"),
-        (3, day(2), "2023-03-15 12:00:00"),
+        (3, date(2024, 3, 1), "2024-02-01 00:00:00"),
+        (4, day(2), "2023-03-15 12:00:00"),
     ]
+    assert rows_of(warehouse["landed_files"].where("file_path LIKE '%xlsx'"), "status") == [("OK",), ("UNREADABLE",)]
+
+
+def far_right_workbook(records: int) -> bytes:
+    """Every row, the header too, also has a cell in the last column that a sheet can have."""
+    rows = [[*HEADER, "PTTT"], *[["H", "1/1/2025", "P", "S", 1, 1, "far"]] * records]
+    plain, content = zipfile.ZipFile(io.BytesIO(workbook({"Sales": rows}, inline=True))), io.BytesIO()
+    with zipfile.ZipFile(content, "w") as package:
+        for part in plain.namelist():
+            package.writestr(part, plain.read(part).replace(b'r="G', b'r="XFD'))
+    return content.getvalue()
+
+
+def test_a_huge_and_a_hostile_file_are_read_whole_in_small_chunks(warehouse, drop):
+    drop("A/sales_1.xlsx", far_right_workbook(3000))
+    drop("A/sales_2.csv", sales_csv(*["03/04/2025"] * 999_999, "03/25/2025"))
+    deliveries = drop("A/sales_3.csv", sales_csv(*["1/1/2025"] * 5000) + b",one too many")
+    extract_files(warehouse, deliveries, [SALES])
+    read = warehouse["sales_records"].groupBy("file_path", "payment_method").agg({"*": "count", "sold_at": "max"})
+    assert rows_of(read, "file_path", "payment_method", "`count(1)`", "UNIX_SECONDS(`max(sold_at)`)") == [
+        ("A/sales_1.xlsx", "far", 3000, datetime(2025, 1, 1, tzinfo=UTC).timestamp()),
+        ("A/sales_2.csv", "Tiền mặt", 1_000_000, datetime(2025, 3, 25, tzinfo=UTC).timestamp()),
+    ]
+    cells_per_chunk = "MAX(SIZE(FLATTEN(records.cells)))"
+    assert rows_of(parse_files(deliveries, only_format="xlsx"), cells_per_chunk)[0][0] < 10_000
+
+
+def test_running_out_of_memory_is_not_taken_for_a_damaged_file(monkeypatch):
+    def exhausted(*_):
+        raise MemoryError
+
+    monkeypatch.setattr(workbooks, "open_data_sheet", exhausted)
+    with pytest.raises(MemoryError):
+        list(chunks._chunks_of_file(b"", {"extension": "xlsx", "source": "sales"}, {"sales": ()}))
 
 
 def test_a_large_file_with_a_huge_quoted_cell_is_read_whole(warehouse, drop):
@@ -241,6 +322,12 @@ def test_a_large_file_with_a_huge_quoted_cell_is_read_whole(warehouse, drop):
     assert rows_of(read, "COUNT(sold_at)", "MAX(record_number)", "MAX(return_reason)") == [(50_000, 50_000, note)]
 
 
+def test_a_caller_can_name_the_data_sheet(drop):
+    deliveries = drop("A/sales_1.xlsx", workbook({"Sales": [["draft"]], "Final": sales_sheet(45000)}))
+    assert rows_of(parse_files(deliveries), "status", "sheet_name") == [("EMPTY", "Sales")]
+    assert rows_of(parse_files(deliveries, [SALES.with_sheets("Final")]), "status", "sheet_name") == [("OK", "Final")]
+
+
 def test_a_source_can_learn_more_header_spellings(drop):
     deliveries = drop("A/sales_1.csv", sales_csv("1/1/2025").replace(b"SoLuong", b"PIECES"))
     assert rows_of(parse_files(deliveries), "status") == [("MISSING_COLUMN",)]

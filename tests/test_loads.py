@@ -9,7 +9,7 @@ from made_up import day, feed, rows_of
 from pyspark.sql import functions as F
 
 from tillhouse.jobs.dimensions import load_calendar, load_dimension
-from tillhouse.jobs.facts import backfill_sales, clear_days, load_fact, reload_day
+from tillhouse.jobs.facts import backfill_sales, clear_days, load_fact, reload_day, stored_rivals
 from tillhouse.jobs.files import load_sales_files
 from tillhouse.jobs.maintenance import check_quality, purge_errors
 from tillhouse.jobs.marts import catch_up_mart, refresh_mart
@@ -130,9 +130,11 @@ def test_a_later_count_replaces_a_stored_one_but_an_older_count_does_not(stocked
 def test_a_reloaded_day_regains_its_line_of_an_order_that_spans_days(stocked):
     load(stocked, facts.PURCHASES, {}, {"line_number": "2", "order_date": "28/02/2025"}, {"tenant_id": "B"})
     assert totals(load(stocked, facts.PURCHASES, {"line_number": "3", "batch_date": day(17)})) == {"skipped": 1}
-    before = rows_of(stocked["fact_purchases"])
+    before, reloaded_from = rows_of(stocked["fact_purchases"].drop("loaded_at")), now()
     assert totals(reload_day(stocked, "A", day(15), only=facts.PURCHASES)) == {"deleted": 1, "inserted": 1}
-    assert rows_of(stocked["fact_purchases"]) == before
+    assert rows_of(stocked["fact_purchases"].drop("loaded_at")) == before
+    renewed = stocked["fact_purchases"].where(F.col("loaded_at") > reloaded_from)
+    assert rows_of(renewed, "tenant_id", "line_number") == [("A", 1)]
 
 
 def test_sales_files_load_once_and_survive_a_reloaded_day(spark, stocked):
@@ -159,6 +161,30 @@ def test_a_backfill_rebuilds_its_range_with_the_dimensions_of_each_day(stocked):
     assert rows_of(stocked["fact_sales"], "batch_date", "cost") == [(day(14), 350), (day(17), 300), (day(18), 350)]
 
 
+def test_a_backfill_of_a_range_lets_a_later_repeat_take_a_lost_lines_place(stocked):
+    load(stocked, facts.SALES, {"batch_date": day(15)}, {"batch_date": day(17), "quantity": "2"})
+    backfill_sales(stocked, first=day(15), last=day(15))
+    assert rows_of(stocked["fact_sales"], "batch_date", "quantity") == [(day(17), 2)]
+
+
+@pytest.mark.parametrize(
+    ("fact", "pruned_by"),
+    [(facts.SALES, "invoice_number"), (facts.INVENTORY, "month_key"), (facts.PURCHASES, "order_number")],
+    ids=["sales", "inventory", "purchases"],
+)
+def test_a_load_reads_only_near_its_own_keys_and_still_finds_an_old_repeat(spark, stocked, capsys, fact, pruned_by):
+    old = {fact.source.event_date: "15/03/2024", "batch_date": date(2024, 3, 16)}
+    between = {fact.source.event_date: "15/09/2024", "invoice_number": "HD50000", "order_number": "PN50000"}
+    load(stocked, fact, old, between, {"tenant_id": "B"})
+    batch = [row | {"batch_date": day(20)} for row in (old, {"invoice_number": "HD90000", "order_number": "PN90000"})]
+    rivals = stored_rivals(stocked, fact, stage(feed(spark, fact.source, *batch), fact.source))
+    rivals.explain("formatted")
+    filters = " ".join(line for line in capsys.readouterr().out.splitlines() if "Filters: " in line)
+    assert "= A)" in filters and pruned_by in filters
+    assert rows_of(rivals, "tenant_id", "date_key") == [("A", 20240315)]
+    assert totals(load(stocked, fact, *batch)) == {"inserted": 1, "updated" if fact.later_replaces else "skipped": 1}
+
+
 def test_a_refresh_replaces_only_the_given_tenants_even_with_nothing(stocked):
     load(stocked, facts.SALES, {}, {"tenant_id": "B"})
     refresh_mart(stocked, "sales_summary", day(16))
@@ -169,7 +195,7 @@ def test_a_refresh_replaces_only_the_given_tenants_even_with_nothing(stocked):
     assert found == [("A", "SUCCESS", 1, 0)]
 
 
-def test_a_daily_mart_recomputes_only_the_changed_days_until_a_dimension_changes(stocked):
+def test_a_daily_mart_recomputes_only_the_days_whose_facts_or_attributes_changed(stocked):
     def catch_up(since):
         return totals(catch_up_mart(stocked, "sales_summary", day(20), ["A"], since))
 
@@ -181,10 +207,14 @@ def test_a_daily_mart_recomputes_only_the_changed_days_until_a_dimension_changes
 
     load(stocked, facts.SALES, {"invoice_number": "HD4", "batch_date": day(18)})
     clear_days(stocked, facts.SALES, {"A": day(14)})
+    january = [file for file in stocked["sales_summary"].inputFiles() if "month_key=202501" in file]
     assert catch_up(refreshed_at) == {"deleted": 2, "inserted": 1}
+    assert january and set(january) < set(stocked["sales_summary"].inputFiles())
     assert rows_of(stocked["sales_summary"], "date_key", "orders") == [(20250101, 1), (20250315, 2)]
 
     refreshed_at = now()
+    list_in(stocked, dimensions.PRODUCT, {"batch_date": day(18), "list_price": "1"}, {"product_code": "new"})
+    assert catch_up(refreshed_at) == {}
     list_in(stocked, dimensions.PRODUCT, {"batch_date": day(19), "brand": "Other"})
     assert catch_up(refreshed_at) == {"deleted": 2, "inserted": 2}
     assert rows_of(stocked["sales_summary"], "brand") == [("OTHER",), ("OTHER",)]
@@ -202,12 +232,14 @@ def test_quality_checks_find_what_was_broken(spark, stocked):
     load_calendar(stocked)
     load(stocked, facts.INVENTORY, {})
     stocked.table("fact_inventory").append(stocked["fact_inventory"].withColumn("store_key", F.lit(0)))
-    stocked.table("dim_date").append(stocked["dim_date"].where("date_key = 20240229"))
+    stocked.table("dim_date").append(stocked["dim_date"].where("date_key = 20240229").replace("February", None))
     stocked.table("dim_product").append(stocked["dim_product"])
     stocked.table("dim_store").append(stocked["dim_store"].replace("B", "", "tenant_id"))
     report = check_quality(stocked, spark.sql("SELECT 'A' AS tenant_id, FALSE AS is_active"))
     assert rows_of(report.where("NOT passed"), "check_name", "checked", "violations") == [
         ("calendar", 5844, 1),
+        ("calendar_extent", 1, 1),
+        ("calendar_filled", 5845, 1),
         ("dim_store_tenant", 4, 1),
         ("fact_inventory_store_key", 2, 1),
         ("fact_inventory_unique", 1, 1),

@@ -1,20 +1,32 @@
 """The nightly run and the command line, on made-up feeds."""
 
 import json
+import os
 from dataclasses import replace
+from datetime import UTC, datetime
+from functools import partial
 from pathlib import Path
+from shutil import copytree
 
 import pytest
+from comparison import open_tables, with_promised_columns
 from made_up import day, feed, rows_of
 from pyspark.sql import functions as F
 
+from tillhouse import layouts
 from tillhouse.cli import main
 from tillhouse.jobs.nightly import Run, RunOptions, RunReport
 from tillhouse.jobs.runlog import failed, now
 from tillhouse.plans import facts
+from tillhouse.plans.tenants import find_tenant
 from tillhouse.plans.watermarks import apply_updates
-from tillhouse.sources.specs import EMPLOYEE, SALES, SOURCES, STORE
+from tillhouse.queries.runs import load_next_night
+from tillhouse.queries.statements import statements
+from tillhouse.session import side_by_side
+from tillhouse.sources.specs import EMPLOYEE, LISTINGS, SALES, SOURCES, STORE, TRANSACTIONS
+from tillhouse.warehouse import access
 from tillhouse.warehouse.access import SHARED_TABLES, VIEWS, register_views, set_scope
+from tillhouse.warehouse.isolation import ANALYST_VIEWS, check_isolation
 from tillhouse.warehouse.tables import Warehouse
 
 SALES_ONLY = RunOptions(day(20), skip_sources=["inventory", "purchase", "supplier", "customer"], skip_stages=["marts"])
@@ -65,18 +77,69 @@ def test_one_tenants_failure_spares_the_others_and_is_made_good_by_the_next_run(
 
 
 def test_a_missing_feed_does_not_stop_the_other_sources(warehouse, register, read_feed):
+    attempts = []
+
     def without_staff(source):
         if source is EMPLOYEE:
+            attempts.append(source)
             raise FileNotFoundError(source.feed_table)
         return read_feed(source)
 
     stage_only = replace(SALES_ONLY, skip_stages=["dimensions", "facts", "marts"])
     report = Run(warehouse, without_staff, register, stage_only).execute()
     assert [(step.tenant_id, step.procedure_name) for step in report.failures] == [(t, "stage_employees") for t in "AB"]
-    assert warehouse["stg_sales"].count() == 4
+    assert (warehouse["stg_sales"].count(), len(attempts)) == (4, 2)
     assert not any(warehouse.table(name).is_written for name in ("dim_store", "fact_sales", "watermarks"))
 
 
+def facts_and_marts(warehouse: Warehouse) -> dict[str, list[tuple]]:
+    return {name: rows_of(warehouse.business_rows(name)) for name in (*layouts.FACTS, *layouts.MARTS)}
+
+
+def test_after_any_failed_listing_or_a_stop_the_next_run_ends_like_a_clean_one(spark, loaded, register, tmp_path):
+    """The night brings a new cost, store, supplier, customer and employee, and transactions that name them all."""
+    codes = {f"{name}_code": "NEW" for name in ("store", "supplier", "customer", "employee")}
+    row = {"batch_date": day(17), "cost_price": "70", "invoice_number": "HD2", "order_number": "PN2", **codes}
+    night, options = {source: feed(spark, source, row) for source in SOURCES}, RunOptions(day(20), ["A", "SHARED"])
+
+    def ending(disturbance) -> dict:
+        warehouse = Warehouse(spark, copytree(loaded.root, tmp_path / str(getattr(disturbance, "name", disturbance))))
+        if disturbance in LISTINGS:
+            others = {source: rows for source, rows in night.items() if source is not disturbance}
+            failing = Run(warehouse, others.__getitem__, register, replace(options, skip_stages=["marts"]))
+            assert failing.execute().failures
+        elif disturbance == "stop":
+            stopped = Run(warehouse, night.get, register, options)
+            for step in (stopped.begin, stopped.stage, stopped.load_facts, stopped.refresh_marts):
+                step()
+        assert Run(warehouse, night.get, register, options).execute().status == "SUCCESS"
+        return facts_and_marts(warehouse)
+
+    clean, *disturbed = side_by_side(spark, [partial(ending, each) for each in (None, "stop", *LISTINGS)])
+    assert any(line[8:10] == ("NEW", "NEW") and line[15] == 350 for line in clean["fact_sales"])
+    assert disturbed == [clean] * 6
+
+
+def test_one_more_night_adds_to_the_stored_facts_under_its_own_load_time(spark, odd_dir):
+    def loaded_from(sources, batches: str, loaded_at: datetime) -> dict[tuple, list[tuple]]:
+        """What a run over some batches would load into an empty warehouse, by fact and key."""
+        connection, by_key = open_tables(odd_dir), {}
+        for name in (source.feed_table for source in sources):
+            connection.execute(f"CREATE OR REPLACE VIEW {name} AS FROM '{odd_dir}/{name}.parquet' WHERE {batches}")
+        for fact in facts.FACTS:
+            columns = f"row_id, tenant_id, date_key, {fact.amount}, {'cost' if fact is facts.SALES else 'NULL'}"
+            table = f"({statements()[f'load_{fact.table}']}) JOIN tenants USING (tenant_id) WHERE is_active"
+            for key, *row in connection.execute(f"SELECT ({', '.join(fact.key)}), {columns} FROM {table}").fetchall():
+                by_key.setdefault((fact.name, key), []).append((fact.name, *row, loaded_at))
+        return by_key
+
+    first = loaded_from(SOURCES, "batch_date < '2025-07-01'", datetime(2025, 6, 30, 2, tzinfo=UTC))
+    second = loaded_from(TRANSACTIONS, "batch_date >= '2025-07-01'", datetime(2025, 7, 1, 2, tzinfo=UTC))
+    standing = first | {key: rows for key, rows in second.items() if key[0] == "inventory" or key not in first}
+    found = with_promised_columns("load_next_night", load_next_night(spark, odd_dir)).toArrow().to_pylist()
+    assert sorted(tuple(row.values()) for row in found) == sorted(row for rows in standing.values() for row in rows)
+
+
 def test_a_stopped_run_advances_nothing_and_is_logged_by_the_restart(spark, warehouse, register, read_feed):
     stopped = Run(warehouse, read_feed, register, SALES_ONLY)
     stopped.begin()
@@ -138,15 +201,30 @@ def test_a_second_run_loads_no_batch_again(loaded, inputs):
     assert [report["tenants"] for report in reports] == [{"A": "SUCCESS", "B": "SUCCESS"}] * 2
 
 
-def test_files_delivered_later_on_the_same_day_reach_the_marts(warehouse, inputs, tmp_path):
-    sale = "Invoice,Date,Product,CuaHang,Qty,Price\n{},15/03/2025,P,S,1,10"
-    first = {"product_1.csv": "MaSP;TenSP;DanhMuc\nP;Tea;drink", "A/store_1.csv": "MaCH,TenCH,City\nS,Main,HN"}
-    (tmp_path / "drops" / "A").mkdir(parents=True)
-    for files in (first | {"A/sales_1.csv": sale.format("H1")}, {"A/sales_2.csv": sale.format("H2")}):
+def test_late_mended_and_other_tenants_files_all_reach_the_marts_once(warehouse, inputs, tmp_path):
+    def run(files: dict[str, str], delivered: str, options: str = "") -> None:
         for path, text in files.items():
+            (tmp_path / "drops" / path).parent.mkdir(parents=True, exist_ok=True)
             (tmp_path / "drops" / path).write_text(text)
-        assert command(warehouse, f"run --inputs {inputs} --drop-folder {tmp_path}/drops --as-of 2025-03-16") == 0
-    assert rows_of(warehouse["sales_summary"], "category", "orders", "revenue") == [("Đồ uống", 2, 20)]
+            os.utime(tmp_path / "drops" / path, (0, datetime.fromisoformat(f"{delivered}T12:00Z").timestamp()))
+        line = f"run --inputs {inputs} --drop-folder {tmp_path}/drops --as-of 2025-03-17 {options}"
+        assert command(warehouse, line) == 0
+
+    sale, store = "Invoice,Date,Product,CuaHang,Qty,Price\n{},15/03/2025,P,S,1,10", "MaCH,TenCH,City\nS,Main,HN"
+    order = "SoPhieu,SoDong,Date,MaCH,NCC,MaSP,Cost,Qty\nO,1,15/03/2025,S,N,P,1,{}"
+    catalog = "MaSP;TenSP;DanhMuc\nP;Tea;{}"
+    listings = {"product_1.csv": catalog.format("food"), "supplier_1.csv": "MaNCC,TenNCC\nN,Nam"}
+    of_a = {"A/store_1.csv": store, "A/sales_1.csv": sale.format("H1"), "A/sales_2.csv": sale.format('"cut')}
+    run(listings | of_a | {"A/purchase_1.csv": order.format(5), "B/store_1.csv": store}, "2025-03-16")
+    run({"A/sales_2.csv": sale.format("H2"), "B/sales_1.csv": sale.format("H1")}, "2024-03-16", "--tenant A")
+    assert rows_of(warehouse.feed(SALES), "tenant_id") == [("A",), ("A",)]
+    run({"product_1.csv": catalog.format("drink"), "A/purchase_1.csv": order.format(9)}, "2025-03-17")
+
+    found = rows_of(warehouse["sales_summary"], "tenant_id", "category", "orders", "revenue")
+    assert found == [("A", "Đồ uống", 2, 20), ("B", "Đồ uống", 1, 10)]
+    versions = rows_of(warehouse["dim_product"], "effective_date", "category")
+    assert versions == [(day(16), "Thực phẩm"), (day(17), "Đồ uống")]
+    assert rows_of(warehouse["fact_purchases"], "quantity") == [(5,)]
 
 
 def test_a_failed_run_exits_with_an_error(warehouse, register, tmp_path):
@@ -168,13 +246,44 @@ def test_the_same_views_show_each_reader_their_own_rows(spark, loaded, register)
     assert seen("fact_sales") == set()
     set_scope(spark, admin=True)
     assert seen("fact_sales") == {"A", "B"}
+    assert {view.name for view in spark.catalog.listTables()} == VIEWS.keys()
+    assert all("loaded_at" in spark.table(f"v_{name}_detail").columns for name in ("sales", "inventory", "purchase"))
+
+
+def test_a_viewer_finds_only_their_own_tenant(spark, register):
+    register_views(spark, {"tenants": register}, ["v_tenants"])
+    set_scope(spark, "B")
+    assert find_tenant(spark.table("v_tenants"), "B").tenant_name == "Bee"
+    for tenant_id in ("A", "b"):
+        with pytest.raises(LookupError, match="not found"):
+            find_tenant(spark.table("v_tenants"), tenant_id)
+
+
+def test_views_show_a_later_load_and_keep_their_scope(spark, warehouse, loaded):
+    register_views(spark, warehouse, ["fact_sales"])
+    set_scope(spark, "B")
+    Warehouse(spark, warehouse.root).table("fact_sales").append(loaded["fact_sales"])
+    assert rows_of(spark.table("fact_sales"), "tenant_id") == [("B",)]
+
+
+def test_the_isolation_check_notices_a_broken_scope_rule_and_a_broken_view(spark, loaded, register, monkeypatch):
+    readable = loaded.with_inputs(tenants=register)
+    views = access.SessionViews(readable, ANALYST_VIEWS.values())
+    monkeypatch.setattr(access, "scoped", lambda rows, reader: rows.where(F.lit(reader.role != "none")))
+    monkeypatch.setitem(VIEWS, "v_daily_sales", lambda tables: tables["fact_sales"].select("no_such_column"))
+    report = check_isolation(readable, views)
+    assert rows_of(report.groupBy("role", "passed").count()) == [("none", 0, 1), ("none", 1, 16), ("viewer", 0, 51)]
+    sales = report.where("view_name = 'view_sales_detail' AND role = 'viewer'")
+    assert rows_of(sales, "expected_rows", "visible_rows", "foreign_rows") == [(0, 2, 2), (1, 2, 1), (1, 2, 1)]
 
 
-def test_a_scoped_view_reads_only_the_tenants_folders(spark, loaded, capsys):
-    register_views(spark, loaded, ["v_daily_sales"])
+@pytest.mark.parametrize("name", ["v_daily_sales", "v_employee_ranking", "v_customers_at_risk", "v_error_log"])
+def test_a_scoped_view_reads_only_the_tenants_folders(spark, loaded, capsys, name):
+    register_views(spark, loaded, [name])
     set_scope(spark, "B")
-    spark.table("v_daily_sales").explain("formatted")
-    assert any("PartitionFilters" in line and "= B)" in line for line in capsys.readouterr().out.splitlines())
+    spark.table(name).explain("formatted")
+    scans = [node for node in capsys.readouterr().out.split("\n\n") if "Location: " in node and "dim_date" not in node]
+    assert scans and all("PartitionFilters" in scan and "= B)" in scan for scan in scans)
 
 
 @pytest.mark.parametrize(
@@ -184,6 +293,7 @@ def test_a_scoped_view_reads_only_the_tenants_folders(spark, loaded, capsys):
         ("refresh sales_summary --tenant B", 0, "B rows_inserted=1 rows_deleted=1"),
         ("show v_daily_sales --inputs {inputs} --tenant A", 0, "2025-03-15"),
         ("status --inputs {inputs} --tenant A", 0, "load_sales"),
+        ("tenant --inputs {inputs} Z", 1, "not found"),
         ("check --inputs {inputs}", 1, "min_stores"),
         ("compact run_log", 0, "run_log/data/load="),
     ],

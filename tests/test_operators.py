@@ -9,8 +9,8 @@ from made_up import day, rows_of
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import clean_text
-from tillhouse.operators.ranking import with_row_numbers, with_running_totals
-from tillhouse.operators.rows import keep_first, lookup, near, summarize, with_columns_once
+from tillhouse.operators.ranking import with_banded_row_numbers, with_row_numbers, with_running_totals
+from tillhouse.operators.rows import covering_ranges, keep_first, lookup, near, summarize, with_columns_once
 from tillhouse.operators.scd import Versioned
 
 
@@ -63,6 +63,13 @@ def test_a_table_is_narrowed_to_the_blocks_of_some_rows_only_while_they_are_few(
     assert near(table, rows, "id DIV 10", most_blocks=1) is table
 
 
+def test_ranges_cover_all_values_and_leave_out_the_gaps_between_few_blocks(spark):
+    rows = spark.sql("VALUES (3), (57), (51), (9000), (NULL) AS rows(id)")
+    assert covering_ranges(rows, "id", "id DIV 10") == [(3, 3), (51, 57), (9000, 9000)]
+    ranges = covering_ranges(spark.range(1000), "id", "id DIV 10", most_ranges=4)
+    assert len(ranges) == 4 and all(any(low <= n <= high for low, high in ranges) for n in range(1000))
+
+
 def test_ranks_and_running_totals_equal_those_of_one_sorted_pass(spark):
     """One group holds most rows and many ties, so it is spread over several ranges."""
     rows = spark.range(3000).selectExpr("id", "IF(id < 300, id % 7, 0) AS team", "id % 3 AS month", "id % 5 AS score")
@@ -73,6 +80,9 @@ def test_ranks_and_running_totals_equal_those_of_one_sorted_pass(spark):
     assert rows_of(ranked, "id", "overall", "monthly") == rows_of(
         rows, "id", *(f"ROW_NUMBER() OVER (PARTITION BY {group} {order})" for group in ("team", "team, month"))
     )
+    groups = {"overall": ["team"], "monthly": ["team", "month"]}
+    banded = with_banded_row_numbers(rows, "STRUCT(-score, id DIV 500)", [F.desc("score"), "id"], **groups)
+    assert rows_of(banded) == rows_of(ranked)
     assert rows_of(summed, "id", "so_far") == rows_of(rows, "id", f"SUM(month) OVER (PARTITION BY team {order})")
 
 

@@ -3,15 +3,13 @@
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
-from comparison import assert_same_rows, open_tables
+from comparison import assert_same_rows, open_tables, with_promised_columns
 
-from tillhouse.plans.calendar import calendar
 from tillhouse.queries.catalog import all_queries
 from tillhouse.queries.statements import statements
 
 STATEMENTS = statements()
 QUERIES = {name: query for name, query in all_queries().items() if name in STATEMENTS}
-QUERIES["load_dim_date"] = lambda spark, _: calendar(spark)
 
 # Between them these pass every feed of the sample through all stages.
 ON_THE_SAMPLE = [name for name in QUERIES if name.startswith("refresh_")]
@@ -27,7 +25,7 @@ def results(request, spark):
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
 
     def compute(name: str, folder: str):
-        return QUERIES[name](spark, folder).toArrow()
+        return with_promised_columns(name, QUERIES[name](spark, folder)).toArrow()
 
     pool = ThreadPoolExecutor(max_workers=4)
     yield {

@@ -1,17 +1,22 @@
 """Streams whose rows arrive out of order, and that are stopped between two writes of an increment and resumed."""
 
+import os
+import time
+
+import pyarrow.parquet as pq
 import pytest
 from comparison import assert_same_rows, open_tables
-from made_up import rows_of
+from made_up import TIDY_CELLS, day, feed, feed_table, rows_of
 from pyspark.errors import StreamingQueryException
 
 from tillhouse.plans import facts
 from tillhouse.queries.statements import statements
 from tillhouse.queries.workspace import warehouse_with
-from tillhouse.sources.specs import SALES
-from tillhouse.streaming.facts import stream_fact
-from tillhouse.streaming.files import stream_sales_files
-from tillhouse.streaming.increments import replay, watch_drop_folder
+from tillhouse.sources.specs import INVENTORY, SALES
+from tillhouse.streaming import stock_alerts
+from tillhouse.streaming.facts import apply_increment, stream_fact
+from tillhouse.streaming.files import follow_sales_folder
+from tillhouse.streaming.increments import consume, replay, watch_parquet
 from tillhouse.streaming.sales_totals import lateness, stream_sales_totals
 from tillhouse.warehouse.tables import Warehouse
 
@@ -34,10 +39,10 @@ def stop_and_resume(warehouse: Warehouse, table_name: str, method: str, run) ->
     table = warehouse.table(table_name)
     change = getattr(table, method)
 
-    def fail_once_written(*arguments):
+    def fail_once_written(*arguments, **hints):
         if table.is_written:
             raise OSError("the cluster went away")
-        return change(*arguments)
+        return change(*arguments, **hints)
 
     setattr(table, method, fail_once_written)
     with pytest.raises(StreamingQueryException, match="went away"):
@@ -56,6 +61,10 @@ def test_facts_staging_and_errors_end_as_after_a_batch_load(spark, odd_dir, sale
     errors = resumed["error_log"].withColumnRenamed("source_table", "source").toArrow()
     assert_same_rows(expected, errors, f"FROM ({STATEMENTS['log_lookup_errors']}) WHERE source = 'sales'")
 
+    files = {name: resumed[name].inputFiles() for name in ("fact_sales", "stg_sales", "error_log")}
+    apply_increment(resumed, facts.SALES, feed(spark, SALES))
+    assert {name: resumed[name].inputFiles() for name in files} == files
+
 
 @pytest.mark.parametrize("fact", [facts.INVENTORY, facts.PURCHASES], ids=lambda fact: fact.name)
 def test_the_order_of_arrival_does_not_matter(spark, odd_dir, fact):
@@ -71,10 +80,37 @@ def test_totals_take_a_repeated_increment_once(warehouse, odd_dir, sales_stream)
     assert_same_rows(expected, lateness(resumed["sales_arrivals"]).toArrow(), STATEMENTS["stream_late_sales"])
 
 
-def test_a_drop_folder_is_ingested_file_by_file(spark, warehouse, tmp_path):
-    drops = tmp_path / "drops"
-    (drops / "A").mkdir(parents=True)
-    for number in (1, 2):
-        (drops / "A" / f"sales_{number}.csv").write_text("Invoice,Date,Product,CuaHang,Qty,Price\nH,1/1/2025,P,S,1,1")
-        stream_sales_files(warehouse, watch_drop_folder(spark, str(drops), files_per_increment=10))
-    assert rows_of(warehouse["sales_records"], "file_path") == [("A/sales_1.csv",), ("A/sales_2.csv",)]
+def test_alerts_end_right_after_a_stop_between_their_two_tables(spark, odd_dir):
+    warehouse = warehouse_with(spark, odd_dir, dimensions=facts.INVENTORY.dimensions)
+    stream = jumbled(spark, odd_dir, INVENTORY)
+    resumed = stop_and_resume(
+        warehouse, "standing_counts", "replace_matching", lambda each: stock_alerts.stream_stock_alerts(each, stream)
+    )
+    assert_same_rows(open_tables(odd_dir), resumed["live_stock_alerts"].toArrow(), STATEMENTS["stream_stock_alerts"])
+
+
+def test_files_of_any_age_are_read_and_the_stored_files_stay_few(spark, warehouse, tmp_path):
+    landing, table, stored_files = tmp_path / "landing", warehouse.table("ingested_deliveries"), []
+    landing.mkdir()
+
+    def take(increment, _):
+        stored_files.append(len(table.read().inputFiles()))
+        table.append(increment.selectExpr("row_id AS delivery_id"))
+
+    for numbers, days_back in ((range(19), 0), ([19], 365)):
+        for number in numbers:
+            row = {"row_id": number, "tenant_id": "A", "batch_date": day(16), **TIDY_CELLS}
+            pq.write_table(feed_table(SALES, [row]), landing / f"{number}.parquet")
+            os.utime(landing / f"{number}.parquet", (0, time.time() - 86_400 * days_back))
+        consume(warehouse, "test", watch_parquet(spark, str(landing), SALES.feed_schema, files_per_increment=1), take)
+    assert rows_of(table.read()) == [(number,) for number in range(20)]
+    assert max(stored_files) < 4
+
+
+def test_a_drop_folder_is_ingested_file_by_file_corrections_included(warehouse, tmp_path):
+    (tmp_path / "drops" / "A").mkdir(parents=True)
+    for number, quantity in ((1, '"cut'), (2, "5"), (1, "7")):
+        text = f"Invoice,Date,Product,CuaHang,Price,Qty\nH,1/1/2025,P,S,1,{quantity}"
+        (tmp_path / "drops" / "A" / f"sales_{number}.csv").write_text(text)
+        follow_sales_folder(warehouse, str(tmp_path / "drops"))
+    assert rows_of(warehouse["sales_records"], "file_path", "quantity") == [("A/sales_1.csv", 7), ("A/sales_2.csv", 5)]

@@ -1,5 +1,6 @@
 """Stored tables: atomic changes that rewrite little, and the scratch folder."""
 
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -67,6 +68,19 @@ def test_serial_numbers_are_kept_and_never_given_out_again(spark, table):
     assert len({key for _, key in first if 0 < key < new_key}) == 4
 
 
+@pytest.mark.parametrize("partition_by", [(), ("tenant_id",)])
+def test_small_loads_are_merged_and_empty_ones_never_published(spark, tmp_path, partition_by):
+    table = Table(spark, f"{tmp_path}/table", replace(LAYOUT, partition_by=partition_by))
+    for number in range(10):
+        table.append(numbers(spark, ["A"], number).coalesce(1))
+        table.merge_small_loads()
+        assert len(table.read().inputFiles()) < 4
+    assert rows_of(table.read(), "SUM(n)", "COUNT(DISTINCT key)") == [(45, 10)]
+    versions = sorted(Path(tmp_path, "table", "versions").iterdir())
+    assert not table.append(numbers(spark, ["A"], 1).where("n > 1"))
+    assert sorted(Path(tmp_path, "table", "versions").iterdir()) == versions
+
+
 def test_rows_that_lack_a_declared_column_are_refused(spark, table):
     with pytest.raises(AnalysisException):
         table.append(numbers(spark, ["A"], 1).drop("n"))

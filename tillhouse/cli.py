@@ -16,18 +16,19 @@ from tillhouse.layouts import LAYOUTS
 from tillhouse.plans.derived import MARTS
 from tillhouse.plans.facts import FACTS
 from tillhouse.plans.logs import recent_runs
-from tillhouse.plans.tenants import of_tenants, tenant_list
+from tillhouse.plans.tenants import find_tenant, of_tenants, tenant_list
 from tillhouse.plans.watermarks import FAILED
 from tillhouse.session import build_session
+from tillhouse.sources.drop_folder import read_drop_folder
 from tillhouse.sources.feeds import InputFolder
-from tillhouse.sources.files import read_drop_folder
 from tillhouse.sources.specs import INVENTORY, SALES, SOURCES, TRANSACTIONS, Source
 from tillhouse.streaming.facts import stream_fact
-from tillhouse.streaming.files import land_new_files, stream_sales_files
-from tillhouse.streaming.increments import watch_drop_folder, watch_parquet
+from tillhouse.streaming.files import follow_sales_folder
+from tillhouse.streaming.increments import watch_parquet
 from tillhouse.streaming.sales_totals import stream_sales_totals
 from tillhouse.streaming.stock_alerts import stream_stock_alerts
-from tillhouse.warehouse.access import VIEWS, register_views, set_scope
+from tillhouse.warehouse.access import VIEWS, SessionViews, register_views, set_scope
+from tillhouse.warehouse.isolation import ANALYST_VIEWS, check_isolation
 from tillhouse.warehouse.tables import Warehouse
 
 _SOURCES = {source.name: source for source in SOURCES}
@@ -44,18 +45,14 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 def _run(warehouse: Warehouse, args: argparse.Namespace) -> int:
     """Load the batches that are due, from raw feeds to marts. Prints the report, and exits with 1 if the run failed."""
-    inputs = InputFolder(warehouse.spark, args.inputs)
-    read_feed, since = inputs.feed, args.since
-    if args.drop_folder:
-        # Today's batch is taken up again, because files may have been added to it since an earlier run today.
-        read_feed, since = warehouse.feed, min(args.as_of, since or args.as_of)
+    inputs = InputFolder(warehouse.spark, args.inputs, rebalance=args.rebalance)
     skipped = STAGES[1:] if args.stage_only else args.skip_stage
-    options = RunOptions(args.as_of, args.tenant, args.skip_source, skipped, since, args.until, args.clear_staging)
-    run = Run(warehouse, read_feed, inputs["tenants"], options)
-    run.begin()
+    options = RunOptions(args.as_of, args.tenant, args.skip_source, skipped, args.since, args.until, args.clear_staging)
+    run = Run(warehouse, warehouse.feed if args.drop_folder else inputs.feed, inputs["tenants"], options)
     if args.drop_folder:
-        land_new_files(warehouse, watch_drop_folder(warehouse.spark, args.drop_folder), args.as_of)
-    report = run.complete()
+        sources = [source for name, source in _with_sheets(args).items() if name not in args.skip_source]
+        files.land_drop_folder(warehouse, args.drop_folder, sources, args.tenant)
+    report = run.execute()
     print(report.to_json())
     return int(report.status == FAILED)
 
@@ -74,7 +71,7 @@ def _validate_files(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 def _extract_files(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Read the records of a drop folder's files into one table per source."""
-    sources = [_SOURCES[name] for name in args.source or _SOURCES]
+    sources = [source for name, source in _with_sheets(args).items() if name in (args.source or _SOURCES)]
     files.extract_files(warehouse, read_drop_folder(warehouse.spark, args.drop_folder), sources)
 
 
@@ -106,12 +103,22 @@ def _score_churn(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 def _status(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Print the tenant register, each source's load state and the most recent steps."""
-    register = tenant_list(InputFolder(warehouse.spark, args.inputs)["tenants"], args.tenant)
+    register = of_tenants(tenant_list(InputFolder(warehouse.spark, args.inputs)), args.tenant)
     load_states = of_tenants(warehouse["watermarks"], args.tenant).orderBy("tenant_id", "source_type")
     for rows in (register, load_states, recent_runs(of_tenants(warehouse["run_log"], args.tenant))):
         rows.show(rows.count(), truncate=60)
 
 
+def _tenant(warehouse: Warehouse, args: argparse.Namespace) -> int:
+    """Print one tenant's entry in the register. Exits with 1 if there is none."""
+    try:
+        print(find_tenant(InputFolder(warehouse.spark, args.inputs)["tenants"], args.tenant_id).asDict())
+    except LookupError as error:
+        print(error)
+        return 1
+    return 0
+
+
 def _purge_errors(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Delete old, and optionally all resolved, entries from the error log."""
     choice = {"resolved": args.resolved, "tenant_id": args.tenant}
@@ -125,6 +132,14 @@ def _check(warehouse: Warehouse, args: argparse.Namespace) -> int:
     return int(not report.where("NOT passed").isEmpty())
 
 
+def _check_isolation(warehouse: Warehouse, args: argparse.Namespace) -> int:
+    """Check that each view shows every tenant all its own rows and no others. Exits with 1 if any does not."""
+    readable = warehouse.with_inputs(tenants=InputFolder(warehouse.spark, args.inputs)["tenants"])
+    failures = check_isolation(readable, SessionViews(readable, ANALYST_VIEWS.values())).where("NOT passed")
+    failures.show(failures.count(), truncate=60)
+    return int(not failures.isEmpty())
+
+
 def _show(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Print rows of a view as one tenant sees it, or as the admin does."""
     spark = warehouse.spark
@@ -146,8 +161,7 @@ def _stream(warehouse: Warehouse, args: argparse.Namespace) -> None:
     elif args.name == "stock_alerts":
         stream_stock_alerts(warehouse, feed(INVENTORY), args.every)
     else:
-        deliveries = watch_drop_folder(warehouse.spark, args.folder, args.files_per_increment)
-        stream_sales_files(warehouse, deliveries, args.every)
+        follow_sales_folder(warehouse, args.folder, args.every)
 
 
 def _compact(warehouse: Warehouse, args: argparse.Namespace) -> None:
@@ -156,6 +170,16 @@ def _compact(warehouse: Warehouse, args: argparse.Namespace) -> None:
     print("\n".join(warehouse.table(args.table).unused_loads()))
 
 
+def _with_sheets(args: argparse.Namespace) -> dict[str, Source]:
+    """The sources, each trying the sheet names given for it before its own."""
+    if unknown := {name for name, _ in args.sheet} - _SOURCES.keys():
+        raise ValueError(f"not sources: {', '.join(sorted(unknown))}")
+    return {
+        name: source.with_sheets(*(sheet for owner, sheet in args.sheet if owner == name))
+        for name, source in _SOURCES.items()
+    }
+
+
 def _logged(warehouse: Warehouse, procedure: str, job: Callable[[], Sequence[DataFrame]]) -> None:
     for entry in run_logged(warehouse, procedure, job):
         print(entry.tenant_id, *(f"{name}={getattr(entry, name)}" for name in COUNTS if getattr(entry, name)))
@@ -171,6 +195,7 @@ def _parser() -> argparse.ArgumentParser:
         "--inputs": {"required": True, "help": "folder with tenants.parquet and the <source>_feed.parquet tables"},
         "--drop-folder": {"required": True, "help": "folder of delivered files, with a subfolder per tenant"},
         "--as-of": {**day, "default": date.today(), "help": "the business day taken for today"},
+        "--sheet": {"nargs": 2, "action": "append", "default": [], "metavar": ("SOURCE", "NAME"), "help": "try first"},
     }
 
     def command(handler: Callable, *options: str) -> argparse.ArgumentParser:
@@ -181,19 +206,20 @@ def _parser() -> argparse.ArgumentParser:
             subparser.add_argument(option, **common[option])
         return subparser
 
-    run = command(_run, "--inputs", "--as-of")
+    run = command(_run, "--inputs", "--as-of", "--sheet")
     run.add_argument("--drop-folder", help="land this folder's new files and load those instead of the feeds")
     run.add_argument("--tenant", action="append", help="load only this tenant, or SHARED for the catalogs; repeatable")
     run.add_argument("--skip-source", action="append", default=[], choices=_SOURCES)
     run.add_argument("--skip-stage", action="append", default=[], choices=STAGES)
     run.add_argument("--stage-only", action="store_true", help="write no dimension, fact or mart")
     run.add_argument("--clear-staging", action="store_true", help="rebuild the tenants' staging from the whole feeds")
+    run.add_argument("--rebalance", action="store_true", help="shuffle feeds that have too few row groups to split")
     run.add_argument("--since", **day, help="load the batches from this date on even if they were loaded before")
     run.add_argument("--until", **day, help="leave transaction batches from this date on for a later run")
 
     command(_quarantine, "--inputs").add_argument("--since", **day, default=date.min, help="first batch date")
     command(_validate_files, "--drop-folder")
-    command(_extract_files, "--drop-folder").add_argument("--source", action="append", choices=_SOURCES)
+    command(_extract_files, "--drop-folder", "--sheet").add_argument("--source", action="append", choices=_SOURCES)
     command(_load_sales_files, "--drop-folder")
 
     reload_day = command(_reload_day)
@@ -216,7 +242,9 @@ def _parser() -> argparse.ArgumentParser:
 
     command(_score_churn, "--as-of")
     command(_status, "--inputs").add_argument("--tenant", action="append", help="only this tenant; repeatable")
+    command(_tenant, "--inputs").add_argument("tenant_id")
     command(_check, "--inputs")
+    command(_check_isolation, "--inputs")
 
     show = command(_show, "--inputs")
     show.add_argument("view", choices=VIEWS, metavar="VIEW", help=", ".join(VIEWS))

@@ -31,11 +31,24 @@ class Folder:
         names = (status.getPath().getName() for status in self._fs.listStatus(self._at()))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def file_sizes(self) -> Iterator[int]:
-        """The bytes of each file below the folder, listed only as far as the caller reads."""
-        files = self._fs.listFiles(self._at(), True)
-        while files.hasNext():
-            yield files.next().getLen()
+    def folders_at(self, name: str, depth: int) -> list[str]:
+        """The folders that lie ``depth`` levels below ``name``, relative to this folder."""
+        found = (status.getPath().toString() for status in self._fs.globStatus(self._at(name + "/*=*" * depth)))
+        return ["/".join(path.split("/")[-1 - depth :]) for path in found]
+
+    def extent(self, name: str) -> tuple[int, int]:
+        """The bytes and the number of the files below ``name``."""
+        summary = self._fs.getContentSummary(self._at(name))
+        return summary.getLength(), summary.getFileCount()
+
+    def walk(self, below: str = "") -> Iterator[tuple[str, int, int]]:
+        """The relative path, time of change in milliseconds, and bytes of every file, hidden and empty ones too."""
+        for status in self._fs.listStatus(self._at(below)):
+            path = below + status.getPath().getName()
+            if status.isDirectory():
+                yield from self.walk(f"{path}/")
+            else:
+                yield path, status.getModificationTime(), status.getLen()
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._at(name))

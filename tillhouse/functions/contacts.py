@@ -10,22 +10,23 @@ from tillhouse.functions.text import clean_text
 TITLES = ("ÔNG ", "BÀ ", "ANH ", "CHỊ ", "ÔNG.", "BÀ.", "MR.", "MRS.", "MS.")
 COUNTRY_CODE = "84"
 
-_LEADING_TITLE = r"\A(?:{})".format("|".join(title.replace(".", r"\.") for title in TITLES))
-_EMAIL = r"\A[a-z0-9._%+-]++@[a-z0-9.-]+\.[a-z]{2,}+\z"
+LEADING_TITLE = r"\A(?:{})".format("|".join(title.replace(".", r"\.") for title in TITLES))
+PHONE_DIGITS = r"\A.{9,15}\z"
+EMAIL = r"\A[a-z0-9._%+-]++@[a-z0-9.-]+\.[a-z]{2,}+\z"
 
 
 def person_name(cell: Cell) -> Column:
     """The cleaned name without one leading title, each word capitalised; null if nothing is left."""
-    untitled = F.regexp_replace(clean_text(cell), _LEADING_TITLE, "")
+    untitled = F.regexp_replace(clean_text(cell), LEADING_TITLE, "")
     return F.initcap(first_match(F.trim(untitled), ".+"))
 
 
 def phone_number(cell: Cell) -> Column:
     """The cell's digits in national form; null unless there are 9 to 15 of them."""
-    digits = first_match(F.regexp_replace(cell, "[^0-9]+", ""), r"\A.{9,15}\z")
+    digits = first_match(F.regexp_replace(cell, "[^0-9]+", ""), PHONE_DIGITS)
     return F.regexp_replace(digits, rf"\A{COUNTRY_CODE}", "0")
 
 
 def email_address(cell: Cell) -> Column:
     """The cleaned address in lower case; null unless it has the shape name@host.domain."""
-    return first_match(F.lower(clean_text(cell)), _EMAIL)
+    return first_match(F.lower(clean_text(cell)), EMAIL)

@@ -29,6 +29,8 @@ DATE_FORMS = (
     "YYYYMMDD",
 )
 PLAUSIBLE_YEARS = range(1990, 2031)
+MOST_YEARS_OF_AGE = 120
+MOST_DAYS_OF_TENURE = 36_500
 
 # The warehouse holds nothing dated at or before this day's midnight.
 HISTORY_START = date(2020, 1, 1)
@@ -59,7 +61,13 @@ def parse_date(cell: Cell, forms: Sequence[str] = DATE_FORMS, years: range | Non
 
 
 def _as_iso_text(cell: Cell, forms: Sequence[str], years: range | None) -> Column:
-    """Reorder the cell's fields to year-month-day in a single regular expression pass.
+    reordered = F.regexp_replace(cell, *iso_rewrite(forms, years))
+    # A cell in none of the forms leaves only the separators. As null it spares the cast an exception.
+    return F.get(F.array_remove(F.array(reordered), "--"), 0)
+
+
+def iso_rewrite(forms: Sequence[str], years: range | None) -> tuple[str, str]:
+    """The pattern and replacement that reorder a cell's fields to year-month-day in a single pass.
 
     Every form is one alternative with its own groups, and groups that took no part in the match are empty.
     Months match only 1 to 12, which is all it takes for 03/25 to fall through from D/M to M/D. Trying a
@@ -80,9 +88,7 @@ def _as_iso_text(cell: Cell, forms: Sequence[str], years: range | None) -> Colum
                 alternative += re.escape(token)
         alternatives.append(alternative)
     whole_cell = rf"(?s)\A(?:{SPACE}*+(?:{'|'.join(alternatives)}){SPACE}*+\z|.+)"
-    reordered = F.regexp_replace(cell, whole_cell, "{}-{}-{}{}".format(*groups_of.values()))
-    # A cell in none of the forms leaves only the separators. As null it spares the cast an exception.
-    return F.get(F.array_remove(F.array(reordered), "--"), 0)
+    return whole_cell, "{}-{}-{}{}".format(*groups_of.values())
 
 
 def _year_pattern(years: range | None) -> str:
@@ -124,10 +130,10 @@ def month_key(day: Cell) -> Column:
 def age_in_years(birth_date: Cell, on: Cell) -> Column:
     """Completed years on a day; 0 if unknown or outside 0 to 120. A 29 February birthday passes on 1 March."""
     years = F.floor((date_key(on) - date_key(birth_date)) / 10000).cast("int")
-    return F.when(years.between(0, 120), years).otherwise(0)
+    return F.when(years.between(0, MOST_YEARS_OF_AGE), years).otherwise(0)
 
 
 def tenure_in_days(start: Cell, end: Cell, on: Cell) -> Column:
     """Days from ``start`` to ``end``, or to ``on`` while there is no end; 0 if unknown or outside 0 to 36,500."""
     days = F.datediff(F.coalesce(end, on), start)
-    return F.when(days.between(0, 36500), days).otherwise(0)
+    return F.when(days.between(0, MOST_DAYS_OF_TENURE), days).otherwise(0)

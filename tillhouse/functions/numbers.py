@@ -16,12 +16,12 @@ _PLAIN_INTEGER = r"\A-?[0-9]{1,12}+\z"
 _SCIENTIFIC = r"(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)[eE][+-]?[0-9]++"
 # Decimals beyond the 26th are matched outside the group, so that the cast cannot turn 0.999... into 1.
 _POSITIONAL = r"[0-9]++(?:\.[0-9]{0,26}+)?|\.[0-9]{1,26}+"
-_NUMBER = rf"\A{SPACE}*+([+-]?(?:{_SCIENTIFIC}|{_POSITIONAL}))[0-9]*+{SPACE}*+\z"
+NUMBER = rf"\A{SPACE}*+([+-]?(?:{_SCIENTIFIC}|{_POSITIONAL}))[0-9]*+{SPACE}*+\z"
 
 
 def parse_decimal(cell: Cell) -> Column:
     """The cell's value if it is a decimal number below 10^12 in magnitude, else null."""
-    return slow_path(F.get(F.regexp_extract_all(cell, F.lit(_NUMBER), 1), 0), _exact_value)
+    return slow_path(F.get(F.regexp_extract_all(cell, F.lit(NUMBER), 1), 0), _exact_value)
 
 
 def _exact_value(number: Column) -> Column:

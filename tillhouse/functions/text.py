@@ -11,17 +11,19 @@ SPACE = r"\p{IsWhite_Space}"
 PLACEHOLDERS = ("NAN", "NONE", "NULL", "NA", "N/A", "#N/A")
 
 _PLACEHOLDER = rf"(?i:{'|'.join(PLACEHOLDERS)})\z"
-_OUTER_SPACE = rf"\A{SPACE}++|(?<!{SPACE}){SPACE}++\z"
+MEANINGFUL = rf"\A(?!\z|{_PLACEHOLDER})"
+OUTER_SPACE = rf"\A{SPACE}++|(?<!{SPACE}){SPACE}++\z"
 # Ranges without white space or control characters that cover ASCII and the accented Latin letters.
 _WORD = r"[!-~¡-ᙿḀ-ỿ]++"
 _UNTIDY = rf"\A(?:(?!{_WORD}(?: {_WORD})*+\z)|{_PLACEHOLDER})"
+INNER_WORD_START = r"(?<=[^\p{L} ])(?=\p{L})"
 # Cleaned text holds no control characters, so this cannot occur in it.
-_WORD_BREAK = "\x01 "
+WORD_BREAK = "\x01 "
 
 
 def trim_space(cell: Cell) -> Column:
     """Remove outer Unicode white space, no-break spaces included."""
-    return F.regexp_replace(cell, _OUTER_SPACE, "")
+    return F.regexp_replace(cell, OUTER_SPACE, "")
 
 
 def clean_text(cell: Cell, *, upper: bool = True, default: str | None = None) -> Column:
@@ -30,8 +32,8 @@ def clean_text(cell: Cell, *, upper: bool = True, default: str | None = None) ->
     Nearly all cells are plain words with single spaces. One anchored match recognises those, so that only
     the dirty few pay for the replacements.
     """
-    scrubbed = F.regexp_replace(F.regexp_replace(cell, rf"{_OUTER_SPACE}|\p{{Cc}}", ""), f"{SPACE}+", " ")
-    meaningful = slow_path(scrubbed, lambda text: F.when(matches(text, rf"\A(?!\z|{_PLACEHOLDER})"), text))
+    scrubbed = F.regexp_replace(F.regexp_replace(cell, rf"{OUTER_SPACE}|\p{{Cc}}", ""), f"{SPACE}+", " ")
+    meaningful = slow_path(scrubbed, lambda text: F.when(matches(text, MEANINGFUL), text))
     cleaned = choose(matches(cell, _UNTIDY), meaningful, cell)
     if upper:
         cleaned = F.upper(cleaned)
@@ -48,5 +50,5 @@ def null_if_placeholder(cell: Cell, *others: str, default: str | None = None) ->
 
 def title_case(cleaned: Cell) -> Column:
     """Lower every letter of cleaned text that directly follows a letter: ``PET-CARE`` gives ``Pet-Care``."""
-    broken_up = F.regexp_replace(cleaned, r"(?<=[^\p{L} ])(?=\p{L})", _WORD_BREAK)
-    return F.replace(F.initcap(broken_up), F.lit(_WORD_BREAK))
+    broken_up = F.regexp_replace(cleaned, INNER_WORD_START, WORD_BREAK)
+    return F.replace(F.initcap(broken_up), F.lit(WORD_BREAK))

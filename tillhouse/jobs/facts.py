@@ -1,7 +1,7 @@
 """Loading, backfilling and repairing the stored fact tables."""
 
 from collections.abc import Mapping
-from datetime import date
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.cells import translate
 from tillhouse.functions.dates import month_key
-from tillhouse.jobs.runlog import counting
+from tillhouse.jobs.runlog import counted, counting, now
 from tillhouse.operators.rows import lookup, near, summarize, union_all, with_sql
 from tillhouse.plans import Tables, facts
-from tillhouse.plans.facts import FACTS, Fact
+from tillhouse.plans.facts import FACTS, Fact, Vicinity
 from tillhouse.session import materialized, side_by_side
 from tillhouse.warehouse.tables import Change, Warehouse
 
@@ -20,19 +20,31 @@ from tillhouse.warehouse.tables import Change, Warehouse
 FILE_ORDER = ("delivered_at", "source_file")
 
 
-def load_fact(warehouse: Warehouse, fact: Fact, staged: DataFrame) -> list[DataFrame]:
+def load_fact(
+    warehouse: Warehouse,
+    fact: Fact,
+    staged: DataFrame,
+    load_time: datetime | None = None,
+    provisional: Column | None = None,
+) -> list[DataFrame]:
     """Load whole staged batches into the fact table, and replace their entries in the error log.
 
-    Counts rows inserted, failed, and known already: updated where later rows replace earlier ones, else skipped.
+    The rows written are stamped with ``load_time``, by default the present. Stored rows that came from these batches
+    and meet the condition ``provisional`` are worked out anew. Counts rows inserted, failed, and known already:
+    updated where later rows replace earlier ones, else skipped.
     """
-    if fact.later_replaces:
-        _require_each_key_once(staged, fact)
-    resolved = facts.resolve(staged, fact, warehouse)
-    merge = partial(merge_rows, warehouse, fact, staged)
-    change, _ = side_by_side(warehouse.spark, [merge, partial(log_errors, warehouse, fact, staged, resolved)])
     known = "rows_updated" if fact.later_replaces else "rows_skipped"
+    with materialized(facts.resolve(staged, fact, warehouse)) as resolved:
+        if fact.later_replaces:
+            _require_each_key_once(resolved, fact)
+        steps = [
+            partial(_merge_resolved, warehouse, fact, resolved, load_time or now(), provisional),
+            partial(counted, resolved, **{known: "is_loadable", "rows_failed": fact.error_count}),
+            partial(log_errors, warehouse, fact, resolved, resolved),
+        ]
+        change, offered, _ = side_by_side(warehouse.spark, steps)
     return [
-        counting(resolved, **{known: "is_loadable", "rows_failed": fact.error_count}),
+        offered,
         counting(change.added, **{"rows_inserted": "1", known: "-1"}),
         counting(change.removed, **{"rows_inserted": "-1", known: "1"}),
     ]
@@ -46,19 +58,41 @@ def _require_each_key_once(staged: DataFrame, fact: Fact) -> None:
 
 
 def merge_rows(warehouse: Warehouse, fact: Fact, staged: DataFrame) -> Change:
-    """Insert the loadable rows that the table lacks, or upsert them where later rows replace earlier ones.
+    """Insert the loadable rows that the table lacks, or upsert them where later rows replace earlier ones."""
+    with materialized(facts.resolve(staged, fact, warehouse)) as resolved:
+        return _merge_resolved(warehouse, fact, resolved, now())
 
-    A repeat may be of any age, so all stored keys are read, but only those near the staged keys are shuffled.
+
+def stored_rivals(warehouse: Warehouse, fact: Fact, rows: DataFrame) -> DataFrame:
+    """A part of the fact table that holds every row with one of the rows' keys, of whatever age.
+
+    Only the keys' vicinity is read, and only what shares a block with them goes on to be shuffled.
     """
     table = warehouse.table(fact.table)
-    stored = near(table.read(), staged, fact.block) if table.is_written else table.read()
-    batch_order = FILE_ORDER if _comes_from_files(staged) else ["batch_date"]
-    rows = facts.standing(facts.not_yet_loaded(facts.resolve(staged, fact, warehouse), fact, stored), fact, batch_order)
-    rows = facts.fact_rows(rows, fact, warehouse)
-    if not (fact.later_replaces and table.is_written):
-        return table.append(rows, at_most=staged.count())
-    with materialized(table.layout.conform(rows)) as replacements:
-        return table.replace_matching(replacements.select("month_key", *fact.grain), replacements)
+    if not table.is_written:
+        return table.read()
+    return near(table.read().where(Vicinity.of(rows, fact).facts), rows, fact.block)
+
+
+def _merge_resolved(
+    warehouse: Warehouse, fact: Fact, resolved: DataFrame, load_time: datetime, provisional: Column | None = None
+) -> Change:
+    table, stored = warehouse.table(fact.table), stored_rivals(warehouse, fact, resolved)
+
+    def entering(rivals: DataFrame) -> DataFrame:
+        batch_order = FILE_ORDER if _comes_from_files(resolved) else ["batch_date"]
+        rows = facts.standing(facts.not_yet_loaded(resolved, fact, rivals), fact, batch_order)
+        return facts.fact_rows(rows, fact, warehouse).withColumn("loaded_at", F.lit(load_time))
+
+    if fact.later_replaces and table.is_written:
+        with materialized(table.layout.conform(entering(stored))) as replacements:
+            return table.replace_matching(replacements.select("month_key", *fact.grain), replacements, span="month_key")
+    if provisional is None:
+        return table.append(entering(stored))
+    withdrawn = lookup(stored.where(provisional), resolved, [*fact.grain, "batch_date", "row_id"], how="left_semi")
+    with materialized(withdrawn.select("month_key", *fact.grain)) as keys:
+        firm = lookup(stored, keys, fact.grain, how="left_anti")
+        return table.replace_matching(keys, entering(firm), span="month_key")
 
 
 def log_errors(warehouse: Warehouse, fact: Fact, staged: DataFrame, resolved: DataFrame) -> None:
@@ -70,7 +104,7 @@ def log_errors(warehouse: Warehouse, fact: Fact, staged: DataFrame, resolved: Da
         source_table, batch = f"{fact.name}_files", "source_file"
     batches = staged.selectExpr(f"'{source_table}' AS source_table", "tenant_id", batch).distinct()
     errors = with_sql(facts.lookup_errors(resolved, fact), source_table=f"'{source_table}'")
-    warehouse.table("error_log").replace_matching(batches, errors)
+    warehouse.table("error_log").replace_matching(batches, errors, span=batch)
 
 
 def _comes_from_files(staged: DataFrame) -> bool:
@@ -81,18 +115,21 @@ def backfill_sales(warehouse: Warehouse, first: date = date.min, last: date = da
     """Rebuild the sales facts of a range of batch dates as the nightly runs would have loaded them, in one pass.
 
     Each line gets the product and customer versions in effect on its batch date. A line whose product or store was
-    unknown on that day goes to the error log, even if it is known now. Lines from before the range keep their place,
-    and repeats from after it lose theirs. Counts rows inserted and failed.
+    unknown on that day goes to the error log, even if it is known now. Lines from before the range keep their place.
+    A repeat from after it stands only if no line of the range can. Counts rows inserted and failed.
     """
     fact, table = facts.SALES, warehouse.table(facts.SALES.table)
     in_range = f"batch_date BETWEEN DATE '{first}' AND DATE '{last}'"
-    staged, stored = warehouse[fact.source.staging_table].where(in_range), table.read()
-    resolved = facts.resolve(staged, fact, warehouse, on_day="batch_date")
-    unclaimed = facts.not_yet_loaded(resolved, fact, stored.where(f"batch_date < DATE '{first}'"))
+    staging = warehouse[fact.source.staging_table]
+    staged, stored = staging.where(in_range), table.read()
+    outdated = lookup(stored.where(in_range), staged, fact.grain, how="left_semi").select(*fact.grain)
+    heirs = lookup(staging.where(f"batch_date > DATE '{last}'"), outdated, fact.grain, how="left_semi")
+    contenders = facts.resolve(staged.union(heirs), fact, warehouse, on_day="batch_date")
+    resolved = contenders.where(in_range)
+    unclaimed = facts.not_yet_loaded(contenders, fact, stored.where(f"batch_date < DATE '{first}'"))
     standing = facts.standing(unclaimed, fact)
-    outdated = lookup(stored.where(in_range), staged, fact.grain, how="left_semi")
-    keys = outdated.select(*fact.grain).union(standing.select(*fact.grain))
-    rebuild = partial(table.replace_matching, keys, facts.fact_rows(standing, fact, warehouse, on_day="batch_date"))
+    rows = facts.fact_rows(standing, fact, warehouse, on_day="batch_date").withColumn("loaded_at", F.lit(now()))
+    rebuild = partial(table.replace_matching, outdated.union(standing.select(*fact.grain)), rows)
     side_by_side(warehouse.spark, [rebuild, partial(log_errors, warehouse, fact, staged, resolved)])
     return [counting(resolved, rows_failed=fact.error_count), counting(table.read().where(in_range), rows_inserted="1")]
 
@@ -115,7 +152,7 @@ def load_days(warehouse: Warehouse, fact: Fact, days: Mapping[str, date]) -> lis
 
 
 def reload_day(warehouse: Warehouse, tenant_id: str, day: date, only: Fact | None = None) -> list[DataFrame]:
-    """Clear a tenant's business day from the fact tables, or ``only`` from one, and load it again."""
+    """Clear a tenant's business day from the fact tables, or ``only`` from one, and load it again at today's costs."""
     counts = []
     for fact in [only] if only else FACTS:
         cleared = clear_days(warehouse, fact, {tenant_id: day})

@@ -9,7 +9,7 @@ from tillhouse import layouts
 from tillhouse.jobs.runlog import counting
 from tillhouse.operators.rows import union_all, with_sql
 from tillhouse.plans.facts import FACTS
-from tillhouse.plans.quality import check, dimension_checks, fact_checks
+from tillhouse.plans.quality import calendar_checks, check, dimension_checks, fact_checks
 from tillhouse.warehouse.tables import Warehouse
 
 
@@ -31,11 +31,11 @@ def purge_errors(
 
 
 def check_quality(warehouse: Warehouse, tenants: DataFrame) -> DataFrame:
-    """Store and return a report whose ``subject`` is the ``dimensions``, the ``facts`` or each table's ``structure``.
+    """Store and return a report whose ``subject`` is the ``calendar``, ``dimensions``, ``facts`` or ``structure``.
 
     Facts and structure are checked for the tables that have been written.
     """
-    report = [with_sql(dimension_checks(warehouse, tenants), subject="'dimensions'")]
+    report = [_calendar_report(warehouse), with_sql(dimension_checks(warehouse, tenants), subject="'dimensions'")]
     loaded = (fact for fact in FACTS if warehouse.table(fact.table).is_written)
     report += [with_sql(fact_checks(warehouse, fact), subject="'facts'") for fact in loaded]
     for name in (*layouts.STAGING, *layouts.DIMENSIONS, *layouts.FACTS, *layouts.MARTS):
@@ -44,6 +44,15 @@ def check_quality(warehouse: Warehouse, tenants: DataFrame) -> DataFrame:
     return warehouse.table("quality_report").overwrite(union_all(report)).added
 
 
+def check_calendar(warehouse: Warehouse) -> None:
+    """Renew only the calendar's part of the stored report."""
+    warehouse.table("quality_report").replace_where(F.expr("subject = 'calendar'"), _calendar_report(warehouse))
+
+
+def _calendar_report(warehouse: Warehouse) -> DataFrame:
+    return with_sql(calendar_checks(warehouse["dim_date"]), subject="'calendar'")
+
+
 def _structure_checks(warehouse: Warehouse, name: str) -> list[DataFrame]:
     """The files have all declared columns, a tenant column only if one is declared, and then no row leaves it empty."""
     table = warehouse.table(name)

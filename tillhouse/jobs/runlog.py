@@ -33,6 +33,7 @@ class Entry:
     end_time: datetime | None = None
     source_type: str | None = None
     loaded_through: date | None = None
+    load_time: datetime | None = None
     error_message: str | None = None
     rows_extracted: int | None = None
     rows_inserted: int = 0
@@ -53,11 +54,20 @@ def counting(rows: DataFrame, **counts: str) -> DataFrame:
     return rows.selectExpr(tenant, *(f"BIGINT({counts.get(name, 'NULL')}) AS {name}" for name in COUNTS))
 
 
+def counted(rows: DataFrame, **counts: str) -> DataFrame:
+    """Like :func:`counting`, but added up at once, for rows that will be gone when the log is written."""
+    return rows.sparkSession.createDataFrame(_per_tenant([counting(rows, **counts)]).toArrow())
+
+
+def _per_tenant(counts: Sequence[DataFrame]) -> DataFrame:
+    return summarize(union_all(counts), ["tenant_id"], **{name: f"SUM({name})" for name in COUNTS})
+
+
 def succeeded(procedure: str, started: datetime, counts: Sequence[DataFrame], tenants: Iterable[str]) -> list[Entry]:
     """Entries for the given tenants, and for any other that has a count above zero."""
     totals = {tenant: {} for tenant in tenants}
     if counts:
-        for row in summarize(union_all(counts), ["tenant_id"], **{name: f"SUM({name})" for name in COUNTS}).collect():
+        for row in _per_tenant(counts).collect():
             if numbers := {name: row[name] for name in COUNTS if row[name]}:
                 totals[row.tenant_id] = numbers
     return [Entry(tenant, procedure, SUCCESS, started, now(), **numbers) for tenant, numbers in sorted(totals.items())]

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.jobs.runlog import counting, now
 from tillhouse.operators.rows import union_all
-from tillhouse.plans.staging import contested_keys, rejected_rows, stage
+from tillhouse.plans.staging import rejected_rows, rejections, screened_keys, stage
 from tillhouse.plans.watermarks import since_watermark
-from tillhouse.session import materialize, side_by_side
+from tillhouse.session import materialize, materialized, side_by_side
 from tillhouse.sources.specs import Source
 from tillhouse.warehouse.tables import Warehouse
 
@@ -35,8 +35,8 @@ def quarantine(warehouse: Warehouse, feeds: Mapping[Source, DataFrame]) -> None:
     """Keep the transaction rows that staging drops, in place of earlier entries of the same batches."""
 
     def rejected_of(source: Source) -> DataFrame:
-        # Once written down the contested keys have a known size, and if they are few the raw rows are never shuffled.
-        return rejected_rows(feeds[source], source, materialize(contested_keys(feeds[source], source)))
+        with materialized(screened_keys(feeds[source], source)) as screened:
+            return rejected_rows(feeds[source], source, materialize(rejections(screened, source)))
 
     rejected = side_by_side(warehouse.spark, [partial(rejected_of, source) for source in feeds])
     batches = [feed.selectExpr(f"'{source.name}' AS source", *source.batch) for source, feed in feeds.items()]

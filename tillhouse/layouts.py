@@ -52,6 +52,7 @@ def _columns_of(ddl: str) -> dict[str, str]:
 _LINEAGE = "source_file string, loaded_at timestamp"
 _BY_TENANT = ("tenant_id",)
 _BY_TENANT_AND_MONTH = ("tenant_id", "month_key")
+_BY_STORE_GROUP = ("tenant_id", "store_group")
 
 
 def _staging(job: str, columns: str, *, shared: bool = False, small: bool = False) -> Layout:
@@ -175,9 +176,9 @@ FACTS = {
         profit decimal(38,2), payment_method string, channel string, sales_group string, is_return boolean,
         return_reason string""",
         """product_key bigint, store_key bigint, customer_key bigint, employee_key bigint, month_key int,
-        batch_date date, source_file string""",
+        batch_date date, source_file string, loaded_at timestamp""",
         _BY_TENANT_AND_MONTH,
-        sort_by=("date_key",),
+        sort_by=("date_key", "invoice_number"),
     ),
     "fact_inventory": Layout(
         "load_fact_inventory",
@@ -186,7 +187,7 @@ FACTS = {
         closing_qty bigint, unit_cost decimal(18,2), opening_value decimal(38,2), received_value decimal(38,2),
         sold_value decimal(38,2), closing_value decimal(38,2), reorder_level bigint, days_of_stock decimal(18,2),
         stock_status string, movement_type string""",
-        "product_key bigint, store_key bigint, month_key int, batch_date date, source_file string",
+        f"product_key bigint, store_key bigint, month_key int, batch_date date, {_LINEAGE}",
         _BY_TENANT_AND_MONTH,
         sort_by=("date_key",),
     ),
@@ -197,9 +198,9 @@ FACTS = {
         unit_cost decimal(18,2), total_cost decimal(38,2), discount decimal(18,2), net_cost decimal(38,2),
         tax decimal(18,2), grn_number string, grn_date date, received_qty bigint, received_date date,
         quality_status string, payment_status string, payment_method string, due_date date, notes string""",
-        "product_key bigint, supplier_key bigint, store_key bigint, month_key int, batch_date date, source_file string",
+        f"product_key bigint, supplier_key bigint, store_key bigint, month_key int, batch_date date, {_LINEAGE}",
         _BY_TENANT_AND_MONTH,
-        sort_by=("date_key",),
+        sort_by=("date_key", "order_number"),
     ),
 }
 
@@ -210,7 +211,7 @@ MARTS = {
         profit decimal(38,2), cost decimal(38,2), discount decimal(38,2), orders bigint, quantity bigint,
         returned_qty bigint, avg_order_value decimal(38,2), avg_qty_per_order decimal(38,2),
         margin_pct decimal(38,4), year_key int, quarter_key int, month_key int""",
-        partition_by=_BY_TENANT,
+        partition_by=_BY_TENANT_AND_MONTH,
         sort_by=("date_key",),
     ),
     "inventory_alerts": Layout(
@@ -237,7 +238,8 @@ MARTS = {
         department string, shift string, revenue decimal(38,2), profit decimal(38,2), orders bigint, quantity bigint,
         returned_qty bigint, avg_order_value decimal(38,2), margin_pct decimal(38,4), top_product_code string,
         top_product_name string, top_product_qty bigint""",
-        partition_by=_BY_TENANT,
+        "month_key int",
+        partition_by=_BY_TENANT_AND_MONTH,
         sort_by=("date_key",),
     ),
     "purchase_summary": Layout(
@@ -247,7 +249,7 @@ MARTS = {
         tax decimal(38,2), orders bigint, quantity bigint, received_qty bigint, rejected_qty bigint,
         avg_unit_cost decimal(38,2), fill_rate_pct decimal(38,4), pending_amount decimal(38,2),
         paid_amount decimal(38,2), overdue_amount decimal(38,2), year_key int, quarter_key int, month_key int""",
-        partition_by=_BY_TENANT,
+        partition_by=_BY_TENANT_AND_MONTH,
         sort_by=("date_key",),
     ),
 }
@@ -258,7 +260,7 @@ CONTROL = {
         """run_id bigint, tenant_id string, procedure_name string, source_type string, status string,
         rows_extracted bigint, rows_processed bigint, rows_inserted bigint, rows_updated bigint, rows_skipped bigint,
         rows_failed bigint, rows_deleted bigint, rows_deactivated bigint, error_message string, start_time timestamp,
-        end_time timestamp, duration_seconds bigint, job_name string, loaded_through date""",
+        end_time timestamp, duration_seconds bigint, job_name string, loaded_through date, load_time timestamp""",
         serial="run_id",
     ),
     "error_log": Layout(
@@ -267,14 +269,15 @@ CONTROL = {
         error_message string, source_key string, raw_data string, batch_date date, logged_at timestamp,
         is_resolved boolean, resolved_by string, resolved_at timestamp""",
         "row_id bigint, missing string, document_number string, source_file string",
-        sort_by=("tenant_id", "batch_date"),
+        _BY_TENANT,
+        sort_by=("batch_date",),
         serial="error_id",
     ),
     "watermarks": Layout(
         "update_watermarks",
         """tenant_id string, source_type string, watermark timestamp, last_status string, last_run_at timestamp,
         rows_extracted bigint, duration_seconds bigint, notes string""",
-        "loaded_through date",
+        "loaded_through date, load_time timestamp",
     ),
     "quarantine": Layout(
         "quarantine_rejected_rows",
@@ -306,6 +309,12 @@ CONTROL = {
         "check_name string, checked bigint, violations bigint, passed boolean",
         "subject string",
     ),
+    "isolation_report": Layout(
+        "check_tenant_isolation",
+        """role string, tenant_id string, view_name string, expected_rows bigint, visible_rows bigint,
+        foreign_rows bigint, passed boolean""",
+        "error_message string",
+    ),
 }
 
 
@@ -319,11 +328,12 @@ def _file_records(source: Source) -> Layout:
 
 
 _FILE_STATUS = "file_path string, tenant_id string, source string, status string, record_count bigint"
-_FILE_DETAILS = "skipped_records bigint, delivered_at timestamp"
+_FILE_DETAILS = "skipped_records bigint, sheet_name string, delivery_id bigint, delivered_at timestamp"
 
 FILES = {
     "file_log": Layout("validate_source_files", _FILE_STATUS, _FILE_DETAILS),
-    "landed_files": Layout("land_files", _FILE_STATUS, _FILE_DETAILS),
+    "landed_files": Layout("land_files", _FILE_STATUS, f"{_FILE_DETAILS}, batch_date date, landed_at timestamp"),
+    "ingested_deliveries": Layout("stream_sales_files", "delivery_id bigint"),
     **{f"{source.name}_records": _file_records(source) for source in SOURCES if source is not SALES},
     "sales_records": Layout(
         "extract_files",
@@ -339,7 +349,10 @@ FILES = {
 }
 
 FEEDS = {
-    **{source.feed_table: Layout("land_files", source.feed_schema) for source in SOURCES},
+    **{
+        source.feed_table: Layout("land_files", source.feed_schema, "delivery_id bigint, record_number bigint")
+        for source in SOURCES
+    },
     **{
         f"{source.name}_extract": Layout(
             "extract_since_watermark", f"{source.feed_schema}, event_at timestamp, extract_from timestamp"
@@ -357,6 +370,8 @@ STREAMS = {
         """tenant_id string, invoice_number string, product_code string, batch_date date, row_id bigint,
         sale_date date, quantity bigint, unit_price decimal(18,2), discount decimal(18,2), is_return boolean""",
         "weight int, increment bigint",
+        _BY_TENANT,
+        sort_by=("invoice_number",),
     ),
     "running_daily_sales": Layout(
         "stream_daily_sales",
@@ -369,8 +384,12 @@ STREAMS = {
         "tenant_id string, batch_date date, delay_days int, rows_read bigint, invalid_rows bigint, new_rows bigint",
         "increment bigint",
     ),
-    "standing_counts": Layout("stream_stock_alerts", _STANDING_COUNT, "batch_date date, row_id bigint", _BY_TENANT),
-    "live_stock_alerts": Layout("stream_stock_alerts", f"{_STANDING_COUNT}, suggested_order_qty bigint"),
+    "standing_counts": Layout(
+        "stream_stock_alerts", _STANDING_COUNT, "batch_date date, row_id bigint, store_group int", _BY_STORE_GROUP
+    ),
+    "live_stock_alerts": Layout(
+        "stream_stock_alerts", f"{_STANDING_COUNT}, suggested_order_qty bigint", "store_group int", _BY_STORE_GROUP
+    ),
 }
 
 LAYOUTS = {**STAGING, **DIMENSIONS, **FACTS, **MARTS, **CONTROL, **FILES, **FEEDS, **STREAMS}

@@ -18,6 +18,22 @@ def with_row_numbers(rows: DataFrame, order: Sequence[Column | str], **groups: S
     return with_running_totals(rows, order, F.expr("1L"), groups)
 
 
+def with_banded_row_numbers(
+    rows: DataFrame, band: str, order: Sequence[Column | str], **groups: Sequence[str]
+) -> DataFrame:
+    """Like :func:`with_row_numbers`, with the ranges given as ``band``: SQL that never falls along the ``order``.
+
+    Nothing is sampled, so this runs no job, and a later filter on a group column reaches the scan. It reads the rows
+    once more for every group, which suits views of stored tables.
+    """
+    result = banded = rows.withColumn("_band", F.expr(band))
+    for name, group in groups.items():
+        result = result.withColumn(name, F.row_number().over(Window.partitionBy(*group, "_band").orderBy(*order)))
+    for name, group in groups.items():
+        result = _shifted(result, name, banded.groupBy(*group, "_band").agg(F.count("*").alias("_offset")))
+    return result.select(*rows.columns, *groups)
+
+
 def with_running_totals(
     rows: DataFrame, order: Sequence[Column | str], weight: Column | str, groups: Mapping[str, Sequence[str]]
 ) -> DataFrame:
@@ -35,8 +51,13 @@ def with_running_totals(
         so_far = Window.partitionBy(*group, "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
         result = result.withColumn(name, F.sum(weight).over(so_far))
     for name, group in groups.items():
-        earlier = Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-        totals = sliced.groupBy(*group, "_slice").agg(F.sum(weight).alias("_offset"))
-        offsets = totals.withColumn("_offset", F.coalesce(F.sum("_offset").over(earlier), F.lit(0)))
-        result = result.join(offsets, [*group, "_slice"]).withColumn(name, F.expr(f"{name} + _offset")).drop("_offset")
+        result = _shifted(result, name, sliced.groupBy(*group, "_slice").agg(F.sum(weight).alias("_offset")))
     return result.select(*rows.columns, *groups)
+
+
+def _shifted(rows: DataFrame, name: str, totals: DataFrame) -> DataFrame:
+    """Add to a column the totals of its group's earlier ranges. ``totals`` has the group, the range and its total."""
+    *group, part, total = totals.columns
+    earlier = Window.partitionBy(*group).orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.withColumn(total, F.coalesce(F.sum(total).over(earlier), F.lit(0)))
+    return rows.join(offsets, [*group, part]).withColumn(name, F.expr(f"{name} + {total}")).drop(total)

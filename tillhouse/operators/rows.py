@@ -1,7 +1,8 @@
 """Computing columns, choosing one row per key, looking rows up and summing them."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -70,6 +71,24 @@ def near(table: DataFrame, rows: DataFrame, block: str, most_blocks: int = 2_000
     return table.join(F.broadcast(blocks), hashed == F.col("_block"), "left_semi")
 
 
+def covering_ranges(rows: DataFrame, column: str, block: str, most_ranges: int = 64) -> list[tuple]:
+    """The bounds of a few ranges that between them hold all the rows' values of ``column``.
+
+    ``block`` lists SQL expressions that agree for neighbouring values. While blocks are few, each gets a range of its
+    own, so that a stray value does not stretch one over everything in between.
+    """
+    filled = rows.where(f"{column} IS NOT NULL")
+    blocks = summarize(filled, [f"XXHASH64({block})"], low=f"MIN({column})", high=f"MAX({column})")
+    dealt = blocks.select("low", "high").distinct().repartitionByRange(most_ranges, "low")
+    ranges = summarize(with_sql(dealt, part="SPARK_PARTITION_ID()"), ["part"], low="MIN(low)", high="MAX(high)")
+    return sorted((low, high) for _, low, high in ranges.collect())
+
+
+def any_of(conditions: Iterable[Column]) -> Column:
+    """True where one of the conditions is; never if there are none."""
+    return reduce(or_, conditions, F.lit(False))
+
+
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     """All rows of frames that have the same column names."""
     return reduce(lambda rows, more: rows.unionByName(more), frames)

@@ -17,24 +17,12 @@ BAND_PERCENTILES = (20, 40, 60, 80)
 
 # Segments in order of precedence: name, condition, and the description shown to tenants.
 SEGMENTS = (
-    (
-        "Champions",
-        "LEAST(recency_score, frequency_score, monetary_score) >= 4",
-        "Khách hàng tốt nhất: mua thường xuyên, chi tiêu cao, mới mua gần đây.",
-    ),
-    (
-        "Loyal Customers",
-        "recency_score >= 3 AND frequency_score >= 3",
-        "Khách hàng trung thành: mua đều đều, cần khuyến mãi giữ liên lạc.",
-    ),
-    ("Potential Loyalists", "recency_score >= 3", "Khách hàng tiềm năng: mới tham gia, có tiềm năng trung thành."),
-    (
-        "At Risk",
-        "recency_score = 2 AND frequency_score >= 3",
-        "Khách hàng nguy cơ: đã lâu không mua, cần kích hoạt lại.",
-    ),
-    ("Can't Lose Them", "frequency_score >= 3", "Khách hàng cũ: đã từng mua nhiều, cần thu hút quay lại."),
-    ("Lost Customers", "TRUE", "Khách hàng mất: đã ngừng mua, có thể đã chuyển nơi khác."),
+    ("Champions", "LEAST(recency_score, frequency_score, monetary_score) >= 4", "Top two bands on all three measures."),
+    ("Loyal Customers", "recency_score >= 3 AND frequency_score >= 3", "Middle band or better in recency and visits."),
+    ("Potential Loyalists", "recency_score >= 3", "Seen lately, but with few visits so far."),
+    ("At Risk", "recency_score = 2 AND frequency_score >= 3", "A regular whose last visit is getting old."),
+    ("Can't Lose Them", "frequency_score >= 3", "A former regular in the oldest band of recency."),
+    ("Lost Customers", "TRUE", "Few visits, and none lately."),
 )
 
 # The churn risk, in percent, of a customer who has not bought for more than so many days.

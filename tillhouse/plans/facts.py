@@ -3,15 +3,17 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import parse_date
 from tillhouse.functions.money import amount, ratio
 from tillhouse.functions.text import clean_text
-from tillhouse.operators.rows import keep_first, lookup, summarize, with_columns_once, with_sql
+from tillhouse.operators.rows import any_of, covering_ranges, keep_first, lookup, summarize, with_columns_once, with_sql
 from tillhouse.plans import Tables
 from tillhouse.plans.dimensions import CUSTOMER, EMPLOYEE, PRODUCT, STORE, SUPPLIER, Dimension
 from tillhouse.plans.staging import ADMISSION
+from tillhouse.plans.tenants import tenants_in
 from tillhouse.sources import specs
 
 # The key stored for a customer or employee that the dimension does not know.
@@ -24,12 +26,14 @@ class Fact:
 
     A row is loadable if all ``required`` dimensions know it. Of the loadable rows with one ``key``, those of the
     earliest batch stand, or those of the latest if ``later_replaces``. ``logged_misses`` lists, as SQL, the
-    lookups whose failure goes to the error log. ``block`` groups keys that tend to arrive at about the same time.
+    lookups whose failure goes to the error log. ``sequence`` is the key column that grows as time passes, and ``block``
+    groups the keys that tend to arrive together.
     """
 
     source: specs.Source
     table: str
     key: Sequence[str]
+    sequence: str
     block: str
     amount: str
     measures: Callable[[DataFrame], DataFrame]
@@ -70,6 +74,28 @@ def mentioned_keys(feed: DataFrame, fact: Fact) -> DataFrame:
     return with_columns_once(feed.select(*fact.key), {name: rule(name) for name, rule in rules.items()}).distinct()
 
 
+@dataclass(frozen=True)
+class Vicinity:
+    """Conditions that all stored rows with certain keys meet: one for any table with those keys, one for the facts.
+
+    They compare columns with constants, so a scan skips other tenants' folders and, by Parquet's own statistics, the
+    row groups of other periods. A key of any age is still inside.
+    """
+
+    keys: Column
+    facts: Column
+
+    @classmethod
+    def of(cls, rows: DataFrame, fact: Fact) -> "Vicinity":
+        ranges = covering_ranges(rows, fact.sequence, fact.block)
+        keys = F.col("tenant_id").isin(tenants_in(rows))
+        keys &= any_of(F.col(fact.sequence).between(*ends) for ends in ranges)
+        if fact.sequence != fact.source.event_date:
+            return cls(keys, keys)
+        months = sorted({tuple(100 * day.year + day.month for day in ends) for ends in ranges})
+        return cls(keys, keys & any_of(F.col("month_key").between(*ends) for ends in months))
+
+
 def resolve(staged: DataFrame, fact: Fact, tables: Tables, on_day: str | None = None) -> DataFrame:
     """Staged rows with the keys of the required dimensions, a ``has_<dimension>`` flag each, and ``is_loadable``."""
     rows = staged
@@ -85,8 +111,8 @@ def standing(resolved: DataFrame, fact: Fact, batch_order: Sequence[str] = ("bat
     """The rows that remain when all batches are loaded in order into an empty table."""
     loadable = resolved.where("is_loadable")
     if fact.has_lines:
-        first_batches = summarize(loadable, fact.key, batch_date="MIN(batch_date)")
-        return lookup(loadable, first_batches, ["batch_date", *fact.key], how="left_semi")
+        batch_rank = f"RANK() OVER (PARTITION BY {', '.join(fact.key)} ORDER BY batch_date)"
+        return with_sql(loadable, batch_rank=batch_rank).where("batch_rank = 1").drop("batch_rank")
     return keep_first(loadable, fact.key, [f"{name} DESC" if fact.later_replaces else name for name in batch_order])
 
 
@@ -169,6 +195,7 @@ SALES = Fact(
     specs.SALES,
     "fact_sales",
     key=["tenant_id", "invoice_number", "product_code"],
+    sequence="invoice_number",
     block=_run_of("invoice_number"),
     amount="net",
     measures=_sales_measures,
@@ -181,6 +208,7 @@ INVENTORY = Fact(
     specs.INVENTORY,
     "fact_inventory",
     key=["tenant_id", "store_code", "product_code", "snapshot_date"],
+    sequence="snapshot_date",
     block="tenant_id, store_code, snapshot_date",
     amount="closing_value",
     measures=_inventory_measures,
@@ -192,6 +220,7 @@ PURCHASES = Fact(
     specs.PURCHASE,
     "fact_purchases",
     key=["tenant_id", "order_number", "product_code"],
+    sequence="order_number",
     block=_run_of("order_number"),
     amount="net_cost",
     measures=_purchase_measures,

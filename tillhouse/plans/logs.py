@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.ranking import with_row_numbers
+from tillhouse.operators.ranking import with_banded_row_numbers
 from tillhouse.operators.rows import lookup, with_sql
 from tillhouse.plans import Tables
 from tillhouse.plans.watermarks import FAILED, RUNNING, SUCCESS
@@ -25,7 +25,7 @@ def run_history(tables: Tables) -> DataFrame:
     )
     steps = lookup(tables["run_log"], viewers, ["tenant_id"], ["viewer_id"], how="inner")
     return with_sql(
-        with_row_numbers(steps, [F.desc("run_id")], list_rank=["viewer_id"]),
+        with_banded_row_numbers(steps, "-(run_id DIV 65536)", [F.desc("run_id")], list_rank=["viewer_id"]),
         status_label=f"IF(status IN ('{SUCCESS}', '{FAILED}', '{RUNNING}'), INITCAP(status), status)",
     )
 
@@ -33,5 +33,6 @@ def run_history(tables: Tables) -> DataFrame:
 def error_history(tables: Tables) -> DataFrame:
     """Each tenant's load errors, numbered from the newest and marked resolved or pending."""
     newest_first = [F.desc("logged_at"), F.desc("error_id")]
-    errors = with_row_numbers(tables["error_log"], newest_first, list_rank=["tenant_id"])
+    band = "STRUCT(-UNIX_MICROS(logged_at), -(error_id DIV 65536))"
+    errors = with_banded_row_numbers(tables["error_log"], band, newest_first, list_rank=["tenant_id"])
     return with_sql(errors, status_label="IF(is_resolved, 'Resolved', 'Pending')")

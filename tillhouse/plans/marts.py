@@ -106,6 +106,7 @@ def employee_performance(tables: Tables) -> DataFrame:
         margin_pct=percentage("profit", "revenue"),
         top_product_code="best.product_code",
         top_product_qty="-best.negated_qty",
+        month_key="INT(date_key DIV 100)",
     )
     products = PRODUCT.current(tables).selectExpr("product_code AS top_product_code", "product_name")
     rows = lookup(rows, products, ["top_product_code"], ["product_name AS top_product_name"])

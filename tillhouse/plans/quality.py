@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame
 
 from tillhouse.operators.rows import lookup, summarize, union_all
 from tillhouse.plans import Tables
-from tillhouse.plans.calendar import days
+from tillhouse.plans.calendar import FIRST_DAY, LAST_DAY, days
 from tillhouse.plans.dimensions import CUSTOMER, DIMENSIONS, EMPLOYEE, PRODUCT, STORE, VERSIONED, Dimension
 from tillhouse.plans.facts import UNKNOWN_KEY, Fact
 from tillhouse.plans.tenants import active_tenants
 
 # How many distinct codes every active tenant must have.
 MINIMUM_SIZES = {"min_stores": (STORE, 2), "min_customers": (CUSTOMER, 10), "min_employees": (EMPLOYEE, 6)}
+MINIMUM_HOLIDAYS = 60
 
 
 def check(name: str, units: DataFrame, holds: str) -> DataFrame:
@@ -36,6 +37,22 @@ def dimension_checks(tables: Tables, tenants: DataFrame) -> DataFrame:
     return union_all(checks)
 
 
+def calendar_checks(dim_date: DataFrame) -> DataFrame:
+    """The stored calendar has every day once and no other, right keys and quarters, filled labels, and its holidays."""
+    ends = "(MIN(full_date), MAX(full_date))"
+    whole = summarize(dim_date, [], days="COUNT(*)", ends=ends, holidays="COUNT_IF(is_holiday)")
+    extent = f"days = {(LAST_DAY - FIRST_DAY).days + 1} AND ends = (DATE '{FIRST_DAY}', DATE '{LAST_DAY}')"
+    return union_all(
+        [
+            check("calendar_extent", whole, extent),
+            check("calendar_keys", dim_date, "date_key = INT(DATE_FORMAT(full_date, 'yyyyMMdd'))"),
+            check("calendar_filled", dim_date, "is_weekend IS NOT NULL AND month_name IS NOT NULL"),
+            check("calendar_quarters", dim_date, "quarter_key BETWEEN 1 AND 4 AND fiscal_quarter BETWEEN 1 AND 4"),
+            check("calendar_holidays", whole, f"holidays >= {MINIMUM_HOLIDAYS}"),
+        ]
+    )
+
+
 def fact_checks(tables: Tables, fact: Fact) -> DataFrame:
     """What constraints would enforce in a database: no row stands twice, and every dimension key leads somewhere."""
     rows = tables[fact.table]

@@ -9,7 +9,6 @@ from dataclasses import dataclass
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from tillhouse.functions import labels
 from tillhouse.functions.contacts import email_address, person_name, phone_number
@@ -17,7 +16,7 @@ from tillhouse.functions.dates import HISTORY_START, age_in_years, parse_date, p
 from tillhouse.functions.money import amount, ratio_half_even
 from tillhouse.functions.numbers import parse_flag, parse_money, parse_whole
 from tillhouse.functions.text import clean_text
-from tillhouse.operators.rows import keep_first, lookup, summarize, union_all, with_columns_once, with_sql
+from tillhouse.operators.rows import keep_first, lookup, near, summarize, union_all, with_columns_once, with_sql
 from tillhouse.sources.feeds import with_declared_columns
 from tillhouse.sources.specs import CUSTOMER, EMPLOYEE, INVENTORY, PRODUCT, PURCHASE, SALES, STORE, SUPPLIER, Source
 
@@ -128,25 +127,33 @@ def _admitted(feed: DataFrame, source: Source, batch: Sequence[str]) -> DataFram
     return keep_first(valid, [*batch, *rules.key], rules.preference)
 
 
-def contested_keys(feed: DataFrame, source: Source) -> DataFrame:
-    """The keys that several valid rows of one batch share, each with the ``winner`` that staging keeps."""
+def screened_keys(feed: DataFrame, source: Source) -> DataFrame:
+    """All that decides the fate of each row of a transaction feed: its batch, key and ``fault``."""
+    rows = screen(with_declared_columns(feed, source), source)
+    return rows.select("row_id", *source.batch, *ADMISSION[source.name].key, "fault")
+
+
+def rejections(screened: DataFrame, source: Source) -> DataFrame:
+    """The ``row_id`` of each screened row that staging drops, with the ``reason`` and the row kept instead."""
     rules = ADMISSION[source.name]
-    valid = screen(with_declared_columns(feed, source), source).where("fault IS NULL")
-    winner = "MAX(row_id)" if rules.keep_last else "MIN(row_id)"
-    return summarize(valid, [*source.batch, *rules.key], winner=winner, rivals="COUNT(*)").where("rivals > 1")
+    key, winner = [*source.batch, *rules.key], "MAX(row_id)" if rules.keep_last else "MIN(row_id)"
+    contested = summarize(screened.where("fault IS NULL"), key, winner=winner, rivals="COUNT(*)").where("rivals > 1")
+    dropped = lookup(screened, contested, key, ["winner"]).where("fault IS NOT NULL OR row_id <> winner")
+    return dropped.selectExpr(
+        "row_id", "COALESCE(fault, 'DUPLICATE') AS reason", "IF(fault IS NULL, winner, NULL) AS kept_row_id"
+    )
 
 
-def rejected_rows(feed: DataFrame, source: Source, contested: DataFrame) -> DataFrame:
-    """The rows of a transaction feed that staging drops, with ``reason``, raw cells and the row kept instead."""
-    rows = screen(with_declared_columns(feed, source).withColumn("raw_cells", F.struct(*source.columns)), source)
-    rows = lookup(rows, contested, [*source.batch, *ADMISSION[source.name].key], ["winner"])
-    return rows.where("fault IS NOT NULL OR row_id <> winner").selectExpr(
+def rejected_rows(feed: DataFrame, source: Source, rejected: DataFrame) -> DataFrame:
+    """The rejections with their rows' raw cells. The other rows are neither parsed again nor shuffled."""
+    candidates = near(with_declared_columns(feed, source), rejected, "row_id")
+    return candidates.join(rejected, "row_id").selectExpr(
         f"'{source.name}' AS source",
         "row_id",
         *source.batch,
-        "COALESCE(fault, 'DUPLICATE') AS reason",
-        "IF(fault IS NULL, winner, NULL) AS kept_row_id",
-        "TO_JSON(raw_cells) AS raw_cells",
+        "reason",
+        "kept_row_id",
+        f"TO_JSON(STRUCT({', '.join(source.columns)})) AS raw_cells",
         "source_file",
     )
 

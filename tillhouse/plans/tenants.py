@@ -2,7 +2,7 @@
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tillhouse.plans import Tables
@@ -13,9 +13,23 @@ def active_tenants(register: DataFrame) -> DataFrame:
     return register.where("is_active")
 
 
-def tenant_list(register: DataFrame, tenants: Collection[str] | None = None) -> DataFrame:
-    """The register's entries by name, of all tenants or the given ones."""
-    return of_tenants(register, tenants).orderBy("tenant_name", "tenant_id")
+def tenant_list(tables: Tables) -> DataFrame:
+    """The register, with one row per chain, numbered by name as ``list_rank``."""
+    by_name = Window.orderBy("tenant_name", "tenant_id")
+    return tables["tenants"].withColumn("list_rank", F.row_number().over(by_name).cast("bigint"))
+
+
+def find_tenant(register: DataFrame, tenant_id: str) -> Row:
+    """The entry with exactly this id, in the register or in a reader's view of it. Raises ``LookupError`` if none."""
+    entry = register.where(F.col("tenant_id") == tenant_id).first()
+    if entry is None:
+        raise LookupError(f"tenant not found: {tenant_id}")
+    return entry
+
+
+def tenants_in(rows: DataFrame) -> list[str]:
+    """The tenants that have rows."""
+    return [tenant for (tenant,) in rows.select("tenant_id").distinct().collect()]
 
 
 def of_tenants(rows: DataFrame, tenants: Collection[str] | None) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import amount, percentage, ratio, total_where
-from tillhouse.operators.ranking import with_row_numbers
+from tillhouse.operators.ranking import with_banded_row_numbers
 from tillhouse.operators.rows import summarize, with_sql
 from tillhouse.plans import Tables
 from tillhouse.plans.calendar import with_calendar
@@ -92,11 +92,15 @@ def critical_stock(tables: Tables) -> DataFrame:
     return inventory_alerts(tables).where(IS_SHORTAGE)
 
 
-def customer_rfm(tables: Tables) -> DataFrame:
-    """The customer mart with each customer's current attributes."""
+def _with_customer(rows: DataFrame, tables: Tables) -> DataFrame:
     city = f"COALESCE(city, '{UNKNOWN_CITY}') AS city"
     attributes = ["full_name", city, "customer_type", "loyalty_tier", "points", "member_since", "phone", "email"]
-    return CUSTOMER.attach(tables["customer_rfm"], tables, *attributes)
+    return CUSTOMER.attach(rows, tables, *attributes)
+
+
+def customer_rfm(tables: Tables) -> DataFrame:
+    """The customer mart with each customer's current attributes."""
+    return _with_customer(tables["customer_rfm"], tables)
 
 
 def rfm_segments(tables: Tables) -> DataFrame:
@@ -114,9 +118,10 @@ def rfm_segments(tables: Tables) -> DataFrame:
 
 def customers_at_risk(tables: Tables) -> DataFrame:
     """A call list of the customers likely to be lost, numbered from the most urgent."""
-    at_risk = customer_rfm(tables).where(f"churn_risk > {AT_RISK_ABOVE}").drop("segment_description")
+    at_risk = tables["customer_rfm"].where(f"churn_risk > {AT_RISK_ABOVE}").drop("segment_description")
     urgency = [F.desc("churn_risk"), F.desc("recency_days"), "customer_code"]
-    return with_row_numbers(at_risk, urgency, list_rank=["tenant_id"])
+    band = "STRUCT(-churn_risk, recency_days IS NULL, -recency_days, LEFT(customer_code, 6))"
+    return _with_customer(with_banded_row_numbers(at_risk, band, urgency, list_rank=["tenant_id"]), tables)
 
 
 def employee_performance(tables: Tables) -> DataFrame:
@@ -126,12 +131,11 @@ def employee_performance(tables: Tables) -> DataFrame:
 
 def employee_ranking(tables: Tables) -> DataFrame:
     """Employees' single days, ranked by revenue within the tenant's month and year."""
-    days = with_sql(
-        tables["employee_performance"], year_key="INT(date_key DIV 10000)", month_key="INT(date_key DIV 100)"
-    )
+    days = with_sql(tables["employee_performance"], year_key="INT(date_key DIV 10000)")
     year = ["tenant_id", "year_key"]
     best_first = [F.desc("revenue"), "employee_code", "date_key"]
-    return with_row_numbers(days, best_first, monthly_rank=[*year, "month_key"], yearly_rank=year)
+    per_cent = "IF(revenue > 0, -1, 1) * FLOOR(100 * LOG1P(ABS(revenue)))"
+    return with_banded_row_numbers(days, per_cent, best_first, yearly_rank=year, monthly_rank=[*year, "month_key"])
 
 
 def purchase_summary(tables: Tables) -> DataFrame:

@@ -21,16 +21,19 @@ def apply_updates(steps: DataFrame, stored: DataFrame | None = None) -> DataFram
     """The watermark table after run-log steps were applied to it in order of time, then ``run_id``.
 
     Steps without a source or with another status than RUNNING, SUCCESS or FAILED are refused. Only a success
-    moves ``watermark``. Steps may name the last batch loaded as ``loaded_through``. A null never overwrites a value.
-    Each field is thus "the last value that qualifies", which an aggregate finds without sorting a source's history.
+    moves ``watermark``. Steps may name the last batch loaded as ``loaded_through``, and the time that they gave their
+    rows as ``load_time``. A null never overwrites a value. Each field is thus "the last value that qualifies", which an
+    aggregate finds without sorting a source's history.
     """
     loaded_through = "loaded_through" if "loaded_through" in steps.columns else "DATE(NULL)"
+    load_time = "load_time" if "load_time" in steps.columns else "TIMESTAMP(NULL)"
     entries = steps.where(IS_UPDATE).selectExpr(
         *ENTRY,
         "run_id",
         "COALESCE(end_time, start_time) AS last_run_at",
         f"IF(status = '{SUCCESS}', last_run_at, NULL) AS watermark",
         f"{loaded_through} AS loaded_through",
+        f"{load_time} AS load_time",
         "status AS last_status",
         "rows_extracted",
         "duration_seconds",
@@ -54,9 +57,19 @@ def apply_updates(steps: DataFrame, stored: DataFrame | None = None) -> DataFram
         duration_seconds=last("duration_seconds"),
         notes=last("notes"),
         loaded_through=last("loaded_through"),
+        load_time=last("load_time"),
     )
 
 
+def reopened_batches(watermarks: DataFrame, landed_files: DataFrame) -> DataFrame:
+    """The watermarks with ``loaded_through`` set back before any batch that gained a file after the last success."""
+    files = landed_files.where("status = 'OK'").withColumnRenamed("source", "source_type")
+    unloaded = files.join(watermarks.select(*ENTRY, "watermark"), ENTRY).where("landed_at > watermark")
+    marks = watermarks.join(summarize(unloaded, ENTRY, complete_through="MIN(batch_date) - 1"), ENTRY, "left")
+    set_back = "IF(complete_through < loaded_through, complete_through, loaded_through)"
+    return with_sql(marks, loaded_through=set_back).drop("complete_through")
+
+
 def active_watermarks(tenants: DataFrame, watermarks: DataFrame) -> DataFrame:
     """Where the next load of every active tenant's own sources starts, whether or not they ever ran."""
     own_sources = F.lit([source.name for source in SOURCES if not source.shared])

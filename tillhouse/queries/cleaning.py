@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions import contacts, dates, numbers, text
+from tillhouse.functions.sql_forms import register_sql_functions
 from tillhouse.plans.profiles import cells_by_field, spelling_counts
 from tillhouse.plans.staging import VOCABULARIES
 from tillhouse.sources.feeds import InputFolder
@@ -39,6 +40,29 @@ def parse_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def apply_cell_rules_in_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw customer rows through the rules for text, contacts, dates, numbers, age and tenure, called from SQL."""
+    register_sql_functions(spark)
+    return spark.sql(
+        """SELECT
+            row_id,
+            clean_text(raw.customer_code) AS customer_code,
+            title_case(clean_text(raw.city)) AS city,
+            person_name(raw.full_name) AS full_name,
+            phone_number(raw.phone) AS phone,
+            email_address(raw.email) AS email,
+            born AS birth_date,
+            joined AS member_since,
+            date_key(joined) AS member_date_key,
+            parse_whole(points) AS points_whole,
+            parse_money(points) AS points_money,
+            age_in_years(born, batch_date) AS age,
+            tenure_in_days(joined, NULL, batch_date) AS tenure_days
+        FROM (SELECT *, parse_date(birth_date) AS born, parse_date(member_since) AS joined FROM {customers}) AS raw""",
+        customers=_feed(spark, data_dir, CUSTOMER),
+    )
+
+
 def normalize_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers' names, phone numbers and email addresses in one form; null where they are invalid."""
     feed = _feed(spark, data_dir, CUSTOMER)

@@ -1,4 +1,4 @@
-"""Watermarks, the run log and the error log."""
+"""The tenant register, watermarks, the run log and the error log."""
 
 from datetime import date
 from functools import partial
@@ -14,9 +14,16 @@ from tillhouse.queries.workspace import AS_OF
 from tillhouse.session import side_by_side
 from tillhouse.sources.feeds import InputFolder
 from tillhouse.sources.specs import TRANSACTIONS, Source
+from tillhouse.warehouse.access import ADMINISTRATOR, register_views
 from tillhouse.warehouse.tables import Warehouse
 
 
+def list_tenants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All registered tenants, numbered by name. The scoped view ``v_tenants`` shows a viewer only their own entry."""
+    listed = register_views(spark, InputFolder(spark, data_dir), ["v_tenants"]).read("v_tenants", ADMINISTRATOR)
+    return listed.select("tenant_id", "list_rank", "tenant_name", "is_active", "created_at")
+
+
 def update_watermarks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each source's load state after the whole run log: only a success advances its watermark."""
     warehouse = Warehouse.temporary(spark)

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.jobs.dimensions import load_calendar, load_dimension, log_dimension_changes
-from tillhouse.jobs.maintenance import check_quality
+from tillhouse.jobs.maintenance import check_calendar, check_quality
 from tillhouse.jobs.runlog import run_logged
 from tillhouse.layouts import LAYOUTS
-from tillhouse.operators.rows import union_all
+from tillhouse.operators.rows import summarize, union_all
 from tillhouse.plans import dimensions
 from tillhouse.queries.workspace import derived, warehouse_with
 from tillhouse.sources.feeds import InputFolder
@@ -20,6 +20,16 @@ def _load(spark: SparkSession, data_dir: str, dimension: dimensions.Dimension) -
     return warehouse.business_rows(dimension.table)
 
 
+def load_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write and check the shared calendar. Returns its days, each with its number of staged sales lines."""
+    warehouse = Warehouse.temporary(spark)
+    run_logged(warehouse, LAYOUTS["dim_date"].job, lambda: load_calendar(warehouse))
+    check_calendar(warehouse)
+    sales = summarize(derived(spark, data_dir)["stg_sales"], ["sale_date AS full_date"], sales_lines="COUNT(*)")
+    days = warehouse["dim_date"]
+    return days.join(sales, "full_date", "left").selectExpr(*days.columns, "COALESCE(sales_lines, 0) AS sales_lines")
+
+
 def load_dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the shared product dimension with full history: any change to a product opens a new version."""
     return _load(spark, data_dir, dimensions.PRODUCT)

@@ -6,7 +6,7 @@ WITH active AS (
     FROM tenants AS t
     WHERE is_active
 ), units (check_name, holds) AS (
-    SELECT 'calendar', count(*) = 1 FROM load_dim_date GROUP BY full_date
+    SELECT 'calendar', count(*) = 1 FROM calendar_days GROUP BY full_date
     UNION ALL SELECT 'product_current', count(*) FILTER (is_current) = 1 FROM load_dim_product GROUP BY product_code
     UNION ALL SELECT 'customer_current', count(*) FILTER (is_current) = 1
         FROM load_dim_customer GROUP BY tenant_id, customer_code

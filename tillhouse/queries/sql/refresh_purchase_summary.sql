@@ -17,4 +17,4 @@ SELECT
     half_away(net_cost, quantity, 2)::DECIMAL(38, 2) AS avg_unit_cost,
     half_away(100 * received_qty::HUGEINT, quantity, 4) AS fill_rate_pct,
     pending_amount, paid_amount, overdue_amount, year_key, quarter_key, month_key
-FROM totals JOIN load_dim_date USING (date_key)
+FROM totals JOIN calendar_days USING (date_key)

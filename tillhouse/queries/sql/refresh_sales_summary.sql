@@ -12,4 +12,4 @@ SELECT
     half_away(quantity, orders, 2)::DECIMAL(38, 2) AS avg_qty_per_order,
     if(revenue > 0, half_away(100 * profit, revenue, 4), 0) AS margin_pct,
     year_key, quarter_key, month_key
-FROM totals JOIN load_dim_date USING (date_key)
+FROM totals JOIN calendar_days USING (date_key)

@@ -22,6 +22,6 @@ SELECT tenant_id, job, coalesce(rows_of[tenant_id], 0)::BIGINT AS row_count
 FROM (SELECT *, unnest((SELECT list(tenant_id) FROM tenants WHERE is_active)) AS tenant_id FROM written)
 UNION ALL SELECT 'SHARED', 'stage_products', count(*) FROM stage_products
 UNION ALL SELECT 'SHARED', 'stage_suppliers', count(*) FROM stage_suppliers
-UNION ALL SELECT 'SHARED', 'load_dim_date', count(*) FROM load_dim_date
+UNION ALL SELECT 'SHARED', 'load_dim_date', count(*) FROM calendar_days
 UNION ALL SELECT 'SHARED', 'load_dim_product', count(*) FROM load_dim_product
 UNION ALL SELECT 'SHARED', 'load_dim_supplier', count(*) FROM load_dim_supplier

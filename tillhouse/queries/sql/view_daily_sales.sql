@@ -4,7 +4,7 @@ WITH totals AS (
         sum(quantity)::BIGINT AS quantity, sum(gross) AS gross, sum(net) AS net, sum(cost) AS cost,
         sum(profit) AS profit, sum(discount) AS discount, sum(quantity * is_return::INT)::BIGINT AS returned_qty,
         sum(net * is_return::INT) AS returned_amount
-    FROM load_fact_sales JOIN load_dim_date USING (date_key)
+    FROM load_fact_sales JOIN calendar_days USING (date_key)
     GROUP BY ALL
 )
 SELECT

@@ -4,5 +4,5 @@ SELECT
     city AS store_city, region
 FROM refresh_inventory_alerts
 JOIN load_fact_inventory AS f USING (tenant_id, store_code, product_code, snapshot_date)
-JOIN load_dim_date USING (date_key)
+JOIN calendar_days USING (date_key)
 JOIN load_dim_store USING (tenant_id, store_code)

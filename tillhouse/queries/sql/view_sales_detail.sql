@@ -4,7 +4,7 @@ SELECT
     st.city AS store_city, region, c.full_name AS customer_name, customer_type, loyalty_tier,
     e.full_name AS employee_name, job_title, shift
 FROM load_fact_sales
-JOIN load_dim_date USING (date_key)
+JOIN calendar_days USING (date_key)
 JOIN (FROM load_dim_product WHERE is_current) USING (product_code)
 JOIN load_dim_store AS st USING (tenant_id, store_code)
 LEFT JOIN (FROM load_dim_customer WHERE is_current) AS c USING (tenant_id, customer_code)

@@ -71,7 +71,7 @@ def stream_stock_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a live list of shortages from the stream of stock counts, clearing an alert when stock recovers."""
     warehouse, stream = _prepare(spark, data_dir, INVENTORY, facts.INVENTORY.dimensions)
     stock_alerts.stream_stock_alerts(warehouse, stream)
-    return warehouse["live_stock_alerts"]
+    return warehouse.business_rows("live_stock_alerts")
 
 
 def stream_sales_files(spark: SparkSession, data_dir: str) -> DataFrame:

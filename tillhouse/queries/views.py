@@ -5,11 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse import layouts
 from tillhouse.plans.dimensions import DIMENSIONS
 from tillhouse.queries.workspace import derived
-from tillhouse.warehouse.access import audit_visibility, register_views
+from tillhouse.warehouse.access import ADMINISTRATOR, register_views
+from tillhouse.warehouse.isolation import audit_visibility
 
 
-def _view(spark: SparkSession, data_dir: str, name: str, columns: str) -> DataFrame:
-    return register_views(spark, derived(spark, data_dir), [name])[name].select(columns.split())
+def _view(spark: SparkSession, data_dir: str, name: str, columns: str, *read_repeatedly: str) -> DataFrame:
+    tables = derived(spark, data_dir).compute_once(*read_repeatedly)
+    return register_views(spark, tables, [name]).read(name, ADMINISTRATOR).select(columns.split())
 
 
 def view_sales_detail(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,14 +77,14 @@ def view_customers_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tenant's call list of customers likely to be lost, most urgent first, with their contact data."""
     columns = """tenant_id customer_code list_rank full_name city loyalty_tier phone email last_purchase_date
         recency_days frequency monetary grade segment churn_risk"""
-    return _view(spark, data_dir, "v_customers_at_risk", columns)
+    return _view(spark, data_dir, "v_customers_at_risk", columns, "customer_rfm")
 
 
 def view_employee_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Employees' daily results, ranked by revenue within each tenant's month and year."""
     columns = """tenant_id date_key employee_code full_name revenue orders top_product_name year_key month_key
         monthly_rank yearly_rank"""
-    return _view(spark, data_dir, "v_employee_ranking", columns)
+    return _view(spark, data_dir, "v_employee_ranking", columns, "employee_performance")
 
 
 def view_sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:

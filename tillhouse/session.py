@@ -19,6 +19,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot product or customer in a join even where the next step then has to shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Creating a small load's many files costs more than its bytes, so do not leave them all to one task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # One increment of a stream generates more classes than the default cache holds, so each would compile them anew.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a call site for every column operation makes plans several times slower to build.

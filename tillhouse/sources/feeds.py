@@ -1,24 +1,22 @@
 """Reading feeds and the other input tables from a folder of Parquet tables."""
 
-from itertools import islice
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.filesystem import Folder
 from tillhouse.sources.specs import Source
 
-# Below this many bytes per core, a scan has too few splits to keep most of the cores busy.
-_BYTES_PER_BUSY_CORE = 2 * 1024 * 1024
-_BYTES_WORTH_A_TASK = 96 * 1024
-
 
 class InputFolder:
-    """A folder that holds each input as ``<name>.parquet``: a single file or a folder of them."""
+    """A folder that holds each input as ``<name>.parquet``: a single file or a folder of them.
+
+    Cleaning and parsing cost far more than reading, and Spark cannot split a row group. With ``rebalance``, their input
+    is first dealt evenly over the tasks, whatever its size. Inputs written in many row groups do not need that shuffle.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, rebalance: bool = True):
         self.spark = spark
         self.path = path
+        self._rebalance = rebalance
 
     def path_of(self, name: str) -> str:
         return f"{self.path}/{name}.parquet"
@@ -30,20 +28,15 @@ class InputFolder:
         """The source's raw feed, ready for staging. Listings are cleaned after a shuffle, so need no spreading."""
         return self.spread(source.feed_table, by="row_id") if source.event_date else self[source.feed_table]
 
-    def deliveries(self) -> DataFrame:
+    def deliveries(self, name: str = "drop_files") -> DataFrame:
         """The delivered files, ready for parsing."""
-        return self.spread("drop_files", by="file_path")
+        return self.spread(name, by="XXHASH64(file_path, delivered_at)")
 
     def spread(self, name: str, by: str) -> DataFrame:
-        """The input, dealt out over the cores if it is so small that its scan would use only a few of them.
-
-        Cleaning and parsing cost far more than reading. Inputs large enough to fill the cluster are not shuffled.
-        """
-        rows, cores = self[name], self.spark.sparkContext.defaultParallelism
-        sizes = list(islice(Folder(self.spark, self.path_of(name)).file_sizes(), cores))
-        fills_cluster = len(sizes) == cores or sum(sizes) >= cores * _BYTES_PER_BUSY_CORE
-        tasks = min(cores, sum(sizes) // _BYTES_WORTH_A_TASK)
-        return rows if fills_cluster or tasks < 2 else rows.repartition(tasks, by)
+        """The input, ready for costly work on each row. Filters and column pruning still reach the scan."""
+        if not self._rebalance:
+            return self[name]
+        return self[name].repartition(int(self.spark.conf.get("spark.sql.shuffle.partitions")), F.expr(by))
 
 
 def with_declared_columns(feed: DataFrame, source: Source) -> DataFrame:

@@ -1,6 +1,5 @@
 """The eight sources: their columns, the headers that name them in files, and defaults for absent columns."""
 
-import unicodedata
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
@@ -9,9 +8,6 @@ SHARED = "SHARED"
 
 DEFAULT_STORE_TYPE = "Cửa hàng truyền thống"
 
-# The names of a workbook's data sheet, in order of preference.
-DATA_SHEETS = ("DanhSachHoaDon", "Sheet1", "Sales", "DoanhThu")
-
 
 @dataclass(frozen=True)
 class Field:
@@ -25,14 +21,17 @@ class Field:
 
 @dataclass(frozen=True)
 class Source:
-    """A kind of delivery. Shared sources serve all tenants; those with an ``event_date`` are transactions."""
+    """A kind of delivery. Shared sources serve all tenants; those with an ``event_date`` are transactions.
+
+    A workbook's data sheet is the first of ``sheets`` that it has, or else its first tab.
+    """
 
     name: str
     fields: tuple[Field, ...]
     shared: bool = False
     event_date: str | None = None
     other_dates: tuple[str, ...] = ()
-    sheets: tuple[str, ...] = DATA_SHEETS
+    sheets: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -79,31 +78,16 @@ class Source:
         fields = (replace(field, headers=(*field.headers, *headers.get(field.name, ()))) for field in self.fields)
         return replace(self, fields=tuple(fields))
 
-
-def _or_compact(*headers: str) -> tuple[str, ...]:
-    """The headers as given and as export tools write them, without accents and spaces: Ngày Chốt and NgayChot."""
-    decomposed = (unicodedata.normalize("NFD", header.replace("Đ", "D").replace(" ", "")) for header in headers)
-    return tuple(dict.fromkeys([*headers, *(header.encode("ascii", "ignore").decode() for header in decomposed)]))
+    def with_sheets(self, *names: str) -> "Source":
+        """This source with other sheet names tried before its own."""
+        return replace(self, sheets=(*names, *self.sheets))
 
 
-# Columns that several sources have in common.
-_PRODUCT_CODE = _or_compact("Mã SP", "Product Code", "Product")
-_STORE_CODE = _or_compact("Mã CH", "Store Code")
-_SUPPLIER_CODE = _or_compact("Mã NCC", "Supplier Code", "NCC")
-_FULL_NAME = _or_compact("Họ Tên", "Full Name", "Name")
-_GENDER = Field("gender", _or_compact("Giới Tính", "Gender", "Sex"))
-_BIRTH_DATE = Field("birth_date", _or_compact("Ngày Sinh", "DateOfBirth", "BirthDate", "DOB"))
-_PHONE = Field("phone", _or_compact("Điện Thoại", "Phone", "PhoneNumber", "Mobile", "SDT"))
-_EMAIL = Field("email", _or_compact("Email", "Email Address"))
-_ADDRESS = Field("address", _or_compact("Địa Chỉ", "Address"))
-_CITY = Field("city", _or_compact("Thành Phố", "City", "Province"))
-_PAYMENT_METHOD = Field(
-    "payment_method", ("PhuongThucTT", "Phương Thức TT", "Payment Method", "Payment", "PTTT"), default="Tiền mặt"
-)
-
+# Each source's sheet names and header spellings, as the tenants' tills and spreadsheets write them.
 SALES = Source(
     "sales",
     event_date="sale_date",
+    sheets=("DanhSachHoaDon", "Sheet1", "Sales", "DoanhThu"),
     fields=(
         Field(
             "invoice_number",
@@ -114,14 +98,18 @@ SALES = Source(
         Field(
             "sale_date", ("NgayBan", "Ngày Bán", "Ngày", "Date", "Sale Date", "SaleDate", "DateOfSale"), required=True
         ),
-        Field("product_code", (*_PRODUCT_CODE, "San Pham"), required=True),
-        Field("store_code", (*_STORE_CODE, "CuaHang"), required=True),
-        Field("customer_code", _or_compact("Mã KH", "Customer Code", "KhachHang")),
-        Field("employee_code", _or_compact("Mã NV", "Employee Code", "NhanVien")),
+        Field("product_code", ("MaSP", "Mã SP", "Product Code", "Product", "ProductCode", "San Pham"), required=True),
+        Field("store_code", ("MaCH", "Mã CH", "Store Code", "StoreCode", "CuaHang"), required=True),
+        Field("customer_code", ("MaKH", "Mã KH", "Customer Code", "KhachHang", "CustomerCode")),
+        Field("employee_code", ("MaNV", "Mã NV", "Employee Code", "NhanVien", "EmployeeCode")),
         Field("quantity", ("SoLuong", "Số Lượng", "Quantity", "Qty"), required=True),
-        Field("unit_price", _or_compact("DonGiaBan", "Đơn Giá", "Unit Price", "Price"), required=True),
+        Field("unit_price", ("DonGiaBan", "Đơn Giá", "Unit Price", "Price", "DonGia", "UnitPrice"), required=True),
         Field("discount", ("ChietKhau", "Chiết Khấu", "Discount")),
-        _PAYMENT_METHOD,
+        Field(
+            "payment_method",
+            ("PhuongThucTT", "Phương Thức TT", "Payment Method", "Payment", "PTTT"),
+            default="Tiền mặt",
+        ),
         Field("channel", ("KenhBan", "Kênh Bán", "Sales Channel", "Channel"), default="InStore"),
         Field("sales_group", ("NhomBanHang", "Nhóm Bán Hàng", "Sales Group"), default="Bán lẻ"),
         Field("return_flag", ("IsHoanTra", "Is Hoan Tra", "HoanTra", "IsReturn", "Return")),
@@ -132,18 +120,31 @@ SALES = Source(
 INVENTORY = Source(
     "inventory",
     event_date="snapshot_date",
+    sheets=("QuanLyKho", "Sheet1", "Inventory", "TonKho"),
     fields=(
-        Field("store_code", (*_STORE_CODE, "Mã Cửa Hàng", "CuaHang"), required=True),
-        Field("product_code", _PRODUCT_CODE, required=True),
-        Field("snapshot_date", _or_compact("Ngày Chốt", "Snapshot Date", "Date", "Ngay"), required=True),
-        Field("opening_qty", _or_compact("Tồn Đầu Ngày", "Opening Qty", "TonDau"), required=True),
-        Field("received_qty", _or_compact("Nhập Trong Ngày", "Received Qty", "Nhap", "SoLuongNhap"), required=True),
-        Field("sold_qty", _or_compact("Bán Trong Ngày", "Sold Qty", "Ban", "SoLuongBan"), required=True),
-        Field("returned_qty", _or_compact("Trả Lại Nhập", "Return To Supplier", "TraLai"), default="0"),
-        Field("adjusted_qty", _or_compact("Điều Chỉnh", "Adjustment", "SoLuongDieuChinh"), default="0"),
-        Field("unit_cost", _or_compact("Đơn Giá Vốn", "Unit Cost", "GiaVon", "CostPrice"), required=True),
-        Field("reorder_level", _or_compact("Mức Tồn Tối Thiểu", "Reorder Level"), default="0"),
-        Field("movement_type", _or_compact("Loại Chuyển", "TransType", "TransactionType"), default="Daily Count"),
+        Field("store_code", ("Store Code", "MaCH", "StoreCode", "Mã Cửa Hàng", "CuaHang"), required=True),
+        Field("product_code", ("MaSP", "Mã SP", "Product Code", "Product", "ProductCode"), required=True),
+        Field(
+            "snapshot_date", ("NgayChot", "Ngày Chốt", "Snapshot Date", "Date", "Ngay", "SnapshotDate"), required=True
+        ),
+        Field("opening_qty", ("TonDauNgay", "Tồn Đầu Ngày", "Opening Qty", "TonDau", "OpeningQty"), required=True),
+        Field(
+            "received_qty",
+            ("NhapTrongNgay", "Nhập Trong Ngày", "Received Qty", "Nhap", "SoLuongNhap", "ReceivedQty"),
+            required=True,
+        ),
+        Field(
+            "sold_qty", ("BanTrongNgay", "Bán Trong Ngày", "Sold Qty", "Ban", "SoLuongBan", "SoldQty"), required=True
+        ),
+        Field(
+            "returned_qty",
+            ("TraLaiNhap", "Trả Lại Nhập", "Return To Supplier", "TraLai", "ReturnToSupplier"),
+            default="0",
+        ),
+        Field("adjusted_qty", ("DieuChinh", "Điều Chỉnh", "Adjustment", "SoLuongDieuChinh"), default="0"),
+        Field("unit_cost", ("DonGiaVon", "Đơn Giá Vốn", "Unit Cost", "GiaVon", "CostPrice", "UnitCost"), required=True),
+        Field("reorder_level", ("MucTonToiThieu", "Mức Tồn Tối Thiểu", "Reorder Level", "ReorderLevel"), default="0"),
+        Field("movement_type", ("LoaiChuyen", "Loại Chuyển", "TransType", "TransactionType"), default="Daily Count"),
     ),
 )
 
@@ -151,32 +152,45 @@ PURCHASE = Source(
     "purchase",
     event_date="order_date",
     other_dates=("grn_date", "received_date", "due_date"),
+    sheets=("PhieuNhapKho", "Purchase", "NhapKho", "Sheet1"),
     fields=(
         Field(
             "order_number",
-            _or_compact("Số Phiếu Nhập", "Purchase Order", "PONumber", "PhieuNhap", "SoPhieu"),
+            ("SoPhieuNhap", "Số Phiếu Nhập", "Purchase Order", "PONumber", "PhieuNhap", "SoPhieu", "PurchaseOrder"),
             required=True,
         ),
-        Field("line_number", _or_compact("Số Dòng", "Line Number"), required=True),
-        Field("order_date", _or_compact("Ngày Nhập", "Purchase Date", "Date"), required=True),
-        Field("store_code", (*_STORE_CODE, "CuaHang"), required=True),
-        Field("supplier_code", (*_SUPPLIER_CODE, "NhaCungCap"), required=True),
-        Field("product_code", _PRODUCT_CODE, required=True),
-        Field("quantity", _or_compact("Số Lượng", "Quantity", "Qty"), required=True),
-        Field("unit_cost", _or_compact("Đơn Giá Nhập", "Unit Cost", "Cost", "GiaNhap"), required=True),
-        Field("discount", _or_compact("Chiết Khấu", "Discount"), default="0"),
-        Field("tax", _or_compact("Thuế GTGT", "VAT", "Tax"), default="0"),
-        Field("grn_number", _or_compact("Số GRN", "GRN Number", "GRN")),
-        Field("grn_date", _or_compact("Ngày GRN", "GRN Date")),
-        Field("received_qty", _or_compact("Số Lượng Thực Nhận", "Actual Received", "ReceivedQty")),
-        Field("received_date", _or_compact("Ngày Nhận Hàng", "Received Date")),
-        Field("quality_status", _or_compact("Tình Trạng Chất Lượng", "Quality Status", "ChatLuong"), default="Passed"),
+        Field("line_number", ("SoDong", "Số Dòng", "Line Number", "LineNumber"), required=True),
+        Field("order_date", ("NgayNhap", "Ngày Nhập", "Purchase Date", "Date", "PurchaseDate"), required=True),
+        Field("store_code", ("MaCH", "Mã CH", "Store Code", "StoreCode", "CuaHang"), required=True),
+        Field(
+            "supplier_code", ("MaNCC", "Mã NCC", "Supplier Code", "NCC", "SupplierCode", "NhaCungCap"), required=True
+        ),
+        Field("product_code", ("MaSP", "Mã SP", "Product Code", "Product", "ProductCode"), required=True),
+        Field("quantity", ("SoLuong", "Số Lượng", "Quantity", "Qty"), required=True),
+        Field("unit_cost", ("DonGiaNhap", "Đơn Giá Nhập", "Unit Cost", "Cost", "GiaNhap", "UnitCost"), required=True),
+        Field("discount", ("ChietKhau", "Chiết Khấu", "Discount"), default="0"),
+        Field("tax", ("ThueGTGT", "Thuế GTGT", "VAT", "Tax"), default="0"),
+        Field("grn_number", ("SoGRN", "Số GRN", "GRN Number", "GRN", "GRNNumber")),
+        Field("grn_date", ("NgayGRN", "Ngày GRN", "GRN Date", "GRNDate")),
+        Field("received_qty", ("SoLuongThucNhan", "Số Lượng Thực Nhận", "Actual Received", "ReceivedQty")),
+        Field("received_date", ("NgayNhanHang", "Ngày Nhận Hàng", "Received Date", "ReceivedDate")),
+        Field(
+            "quality_status",
+            ("TinhTrangChatLuong", "Tình Trạng Chất Lượng", "Quality Status", "ChatLuong", "QualityStatus"),
+            default="Passed",
+        ),
+        Field(
+            "payment_status",
+            ("TinhTrangThanhToan", "Tình Trạng Thanh Toán", "Payment Status", "TinhTrangTT", "PaymentStatus"),
+            default="Pending",
+        ),
         Field(
-            "payment_status", _or_compact("Tình Trạng Thanh Toán", "Payment Status", "TinhTrangTT"), default="Pending"
+            "payment_method",
+            ("PhuongThucTT", "Phương Thức TT", "Payment Method", "Payment", "PTTT"),
+            default="Tiền mặt",
         ),
-        _PAYMENT_METHOD,
-        Field("due_date", _or_compact("Hạn Thanh Toán", "Payment Due Date", "DueDate")),
-        Field("notes", _or_compact("Ghi Chú", "Notes", "Comment")),
+        Field("due_date", ("HanThanhToan", "Hạn Thanh Toán", "Payment Due Date", "DueDate", "PaymentDueDate")),
+        Field("notes", ("GhiChu", "Ghi Chú", "Notes", "Comment")),
     ),
 )
 
@@ -184,21 +198,21 @@ PRODUCT = Source(
     "product",
     shared=True,
     fields=(
-        Field("product_code", (*_PRODUCT_CODE, "MaSanPham"), required=True),
+        Field("product_code", ("MaSP", "Mã SP", "Product Code", "Product", "ProductCode", "MaSanPham"), required=True),
         Field(
             "product_name",
-            _or_compact("Tên SP", "Product Name", "SanPham", "TenSanPham", "Name", "Name_Vi"),
+            ("TenSP", "Tên SP", "Product Name", "SanPham", "TenSanPham", "Name", "Name_Vi", "ProductName"),
             required=True,
         ),
-        Field("brand", _or_compact("Thương Hiệu", "Brand", "BrandName", "HangSX", "NhaSanXuat")),
+        Field("brand", ("ThuongHieu", "Thương Hiệu", "Brand", "BrandName", "HangSX", "NhaSanXuat")),
         Field(
-            "category", _or_compact("Danh Mục", "Category", "CategoryName", "NhomSanPham", "LoaiSanPham"), required=True
+            "category", ("DanhMuc", "Danh Mục", "Category", "CategoryName", "NhomSanPham", "LoaiSanPham"), required=True
         ),
-        Field("subcategory", _or_compact("Phân Loại", "Sub Category", "PhanLoaiSanPham")),
-        Field("cost_price", _or_compact("Giá Vốn", "CostPrice", "UnitCost", "GiaCost", "DonGiaVon")),
-        Field("list_price", _or_compact("Giá Niêm Yết", "ListPrice", "UnitPrice", "GiaBan", "DonGiaBan")),
-        Field("sku", _or_compact("SKU", "Product SKU", "SKUCode")),
-        Field("barcode", _or_compact("Bar Code", "EAN", "EAN13")),
+        Field("subcategory", ("PhanLoai", "Phân Loại", "Sub Category", "PhanLoaiSanPham", "SubCategory")),
+        Field("cost_price", ("GiaVon", "Giá Vốn", "CostPrice", "UnitCost", "GiaCost", "DonGiaVon")),
+        Field("list_price", ("GiaNiemYet", "Giá Niêm Yết", "ListPrice", "UnitPrice", "GiaBan", "DonGiaBan")),
+        Field("sku", ("SKU", "Product SKU", "SKUCode", "ProductSKU")),
+        Field("barcode", ("Bar Code", "EAN", "EAN13", "BarCode")),
     ),
 )
 
@@ -206,76 +220,110 @@ SUPPLIER = Source(
     "supplier",
     shared=True,
     fields=(
-        Field("supplier_code", (*_SUPPLIER_CODE, "Code"), required=True),
-        Field("supplier_name", _or_compact("Tên NCC", "Supplier Name", "NhaCungCap", "Name"), required=True),
-        Field("contact_name", _or_compact("Người Liên Hệ", "Nguoi Lien He", "Contact Person", "Contact", "LienHe")),
-        Field("contact_title", _or_compact("Chức Vụ", "Contact Title", "Title")),
-        _PHONE,
-        _EMAIL,
-        _ADDRESS,
-        _CITY,
-        Field("country", _or_compact("Quốc Gia", "Country")),
-        Field("tax_code", _or_compact("Mã Số Thuế", "Tax ID", "TaxCode", "MST")),
-        Field("payment_terms", _or_compact("Điều Khoản TT", "Payment Terms", "DieuKhoan", "Terms")),
+        Field("supplier_code", ("MaNCC", "Mã NCC", "Supplier Code", "NCC", "SupplierCode", "Code"), required=True),
+        Field(
+            "supplier_name", ("TenNCC", "Tên NCC", "Supplier Name", "NhaCungCap", "Name", "SupplierName"), required=True
+        ),
+        Field(
+            "contact_name",
+            ("NguoiLienHe", "Người Liên Hệ", "Nguoi Lien He", "Contact Person", "Contact", "LienHe", "ContactPerson"),
+        ),
+        Field("contact_title", ("ChucVu", "Chức Vụ", "Contact Title", "Title", "ContactTitle")),
+        Field("phone", ("DienThoai", "Điện Thoại", "Phone", "PhoneNumber", "Mobile", "SDT")),
+        Field("email", ("Email", "Email Address", "EmailAddress")),
+        Field("address", ("DiaChi", "Địa Chỉ", "Address")),
+        Field("city", ("ThanhPho", "Thành Phố", "City", "Province")),
+        Field("country", ("QuocGia", "Quốc Gia", "Country")),
+        Field("tax_code", ("MaSoThue", "Mã Số Thuế", "Tax ID", "TaxCode", "MST", "TaxID")),
+        Field("payment_terms", ("DieuKhoanTT", "Điều Khoản TT", "Payment Terms", "DieuKhoan", "Terms", "PaymentTerms")),
     ),
 )
 
 CUSTOMER = Source(
     "customer",
     other_dates=("birth_date", "member_since"),
+    sheets=("DanhSachKhachHang", "KhachHang", "Customer", "Sheet1"),
     fields=(
-        Field("customer_code", _or_compact("Mã KH", "Customer Code", "Customer", "MaKhachHang"), required=True),
-        Field("full_name", (*_FULL_NAME, "TenKhachHang", "KhachHang"), required=True),
-        _GENDER,
-        _BIRTH_DATE,
-        _PHONE,
-        _EMAIL,
-        _ADDRESS,
-        _CITY,
-        Field("customer_type", _or_compact("Loại KH", "Customer Type", "Type"), default="Khách lẻ"),
-        Field("member_tier", _or_compact("Hạng TV", "Loyalty Tier", "Rank", "Hang"), default="Bronze"),
-        Field("points", _or_compact("Điểm Tích Lũy", "Loyalty Points", "Points", "Diem"), default="0"),
-        Field("member_since", _or_compact("Ngày Đăng Ký", "Member Since", "RegistrationDate", "JoinDate")),
+        Field(
+            "customer_code",
+            ("MaKH", "Mã KH", "Customer Code", "Customer", "MaKhachHang", "CustomerCode"),
+            required=True,
+        ),
+        Field(
+            "full_name",
+            ("HoTen", "Họ Tên", "Full Name", "Name", "FullName", "TenKhachHang", "KhachHang"),
+            required=True,
+        ),
+        Field("gender", ("GioiTinh", "Giới Tính", "Gender", "Sex")),
+        Field("birth_date", ("NgaySinh", "Ngày Sinh", "DateOfBirth", "BirthDate", "DOB")),
+        Field("phone", ("DienThoai", "Điện Thoại", "Phone", "PhoneNumber", "Mobile", "SDT")),
+        Field("email", ("Email", "Email Address", "EmailAddress")),
+        Field("address", ("DiaChi", "Địa Chỉ", "Address")),
+        Field("city", ("ThanhPho", "Thành Phố", "City", "Province")),
+        Field("customer_type", ("LoaiKH", "Loại KH", "Customer Type", "Type", "CustomerType"), default="Khách lẻ"),
+        Field("member_tier", ("HangTV", "Hạng TV", "Loyalty Tier", "Rank", "Hang", "LoyaltyTier"), default="Bronze"),
+        Field(
+            "points", ("DiemTichLuy", "Điểm Tích Lũy", "Loyalty Points", "Points", "Diem", "LoyaltyPoints"), default="0"
+        ),
+        Field(
+            "member_since",
+            ("NgayDangKy", "Ngày Đăng Ký", "Member Since", "RegistrationDate", "JoinDate", "MemberSince"),
+        ),
     ),
 )
 
 EMPLOYEE = Source(
     "employee",
     other_dates=("birth_date", "hire_date", "leave_date"),
+    sheets=("DanhSachNhanVien", "NhanVien", "Employee", "Sheet1"),
     fields=(
         Field(
-            "employee_code", _or_compact("Mã NV", "Employee Code", "Employee", "MaNhanVien", "NhanVien"), required=True
+            "employee_code",
+            ("MaNV", "Mã NV", "Employee Code", "Employee", "MaNhanVien", "NhanVien", "EmployeeCode"),
+            required=True,
+        ),
+        Field("full_name", ("HoTen", "Họ Tên", "Full Name", "Name", "FullName", "TenNhanVien"), required=True),
+        Field("gender", ("GioiTinh", "Giới Tính", "Gender", "Sex")),
+        Field("birth_date", ("NgaySinh", "Ngày Sinh", "DateOfBirth", "BirthDate", "DOB")),
+        Field("phone", ("DienThoai", "Điện Thoại", "Phone", "PhoneNumber", "Mobile", "SDT")),
+        Field("email", ("Email", "Email Address", "EmailAddress")),
+        Field("job_title", ("ChucVu", "Chức Vụ", "Position", "JobTitle")),
+        Field("department", ("PhongBan", "Phòng Ban", "Department", "Dept")),
+        Field("shift", ("CaLamViec", "Ca Làm Việc", "Shift", "WorkShift", "Ca"), default="Sáng"),
+        Field("hire_date", ("NgayVaoLam", "Ngày Vào Làm", "Hire Date", "StartDate", "JoinDate", "HireDate")),
+        Field(
+            "leave_date",
+            ("NgayNghiViec", "Ngày Nghỉ Việc", "Termination Date", "EndDate", "ResignDate", "TerminationDate"),
         ),
-        Field("full_name", (*_FULL_NAME, "TenNhanVien"), required=True),
-        _GENDER,
-        _BIRTH_DATE,
-        _PHONE,
-        _EMAIL,
-        Field("job_title", _or_compact("Chức Vụ", "Position", "JobTitle")),
-        Field("department", _or_compact("Phòng Ban", "Department", "Dept")),
-        Field("shift", _or_compact("Ca Làm Việc", "Shift", "WorkShift", "Ca"), default="Sáng"),
-        Field("hire_date", _or_compact("Ngày Vào Làm", "Hire Date", "StartDate", "JoinDate")),
-        Field("leave_date", _or_compact("Ngày Nghỉ Việc", "Termination Date", "EndDate", "ResignDate")),
     ),
 )
 
 STORE = Source(
     "store",
     other_dates=("open_date", "close_date"),
+    sheets=("DanhSachCuaHang", "CuaHang", "Store", "Shop", "Sheet1"),
     fields=(
-        Field("store_code", (*_STORE_CODE, "ShopCode"), required=True),
-        Field("store_name", _or_compact("Tên CH", "Store Name", "CuaHang", "Name", "TenCuaHang"), required=True),
-        Field("store_type", _or_compact("Loại CH", "Store Type", "Type", "LoaiCuaHang"), default=DEFAULT_STORE_TYPE),
-        Field("address", (*_ADDRESS.headers, "AddressLine")),
-        Field("ward", _or_compact("Phường", "Ward")),
-        Field("district", _or_compact("Quận", "District")),
-        Field("city", (*_CITY.headers, "TinhThanh"), required=True),
-        Field("region", _or_compact("Vùng", "Region", "Zone")),
-        _PHONE,
-        _EMAIL,
-        Field("manager_name", _or_compact("Người Quản Lý", "Store Manager", "Manager", "QuanLy")),
-        Field("open_date", _or_compact("Ngày Khai Trương", "Open Date", "KhaiTruong", "OpeningDate")),
-        Field("close_date", _or_compact("Ngày Đóng Cửa", "Close Date", "DongCua", "EndDate")),
+        Field("store_code", ("MaCH", "Mã CH", "Store Code", "StoreCode", "ShopCode"), required=True),
+        Field(
+            "store_name", ("TenCH", "Tên CH", "Store Name", "CuaHang", "Name", "TenCuaHang", "StoreName"), required=True
+        ),
+        Field(
+            "store_type",
+            ("LoaiCH", "Loại CH", "Store Type", "Type", "LoaiCuaHang", "StoreType"),
+            default=DEFAULT_STORE_TYPE,
+        ),
+        Field("address", ("DiaChi", "Địa Chỉ", "Address", "AddressLine")),
+        Field("ward", ("Phuong", "Phường", "Ward")),
+        Field("district", ("Quan", "Quận", "District")),
+        Field("city", ("ThanhPho", "Thành Phố", "City", "Province", "TinhThanh"), required=True),
+        Field("region", ("Vung", "Vùng", "Region", "Zone")),
+        Field("phone", ("DienThoai", "Điện Thoại", "Phone", "PhoneNumber", "Mobile", "SDT")),
+        Field("email", ("Email", "Email Address", "EmailAddress")),
+        Field("manager_name", ("NguoiQuanLy", "Người Quản Lý", "Store Manager", "Manager", "QuanLy", "StoreManager")),
+        Field(
+            "open_date", ("NgayKhaiTruong", "Ngày Khai Trương", "Open Date", "KhaiTruong", "OpeningDate", "OpenDate")
+        ),
+        Field("close_date", ("NgayDongCua", "Ngày Đóng Cửa", "Close Date", "DongCua", "EndDate", "CloseDate")),
     ),
 )
 

@@ -3,26 +3,28 @@
 from contextlib import ExitStack
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from tillhouse.functions.dates import month_key
 from tillhouse.layouts import LAYOUTS
 from tillhouse.operators.rows import lookup, summarize, with_sql
-from tillhouse.plans import Tables, facts
-from tillhouse.plans.facts import Fact
+from tillhouse.plans import facts
+from tillhouse.plans.facts import Fact, Vicinity
 from tillhouse.plans.staging import ADMISSION, stage
-from tillhouse.plans.tenants import TenantTables
 from tillhouse.session import materialized, side_by_side
-from tillhouse.streaming.increments import consume, senders_of
+from tillhouse.streaming.increments import consume
 from tillhouse.warehouse.tables import Warehouse
 
 _ROW = ["tenant_id", "batch_date", "row_id"]
 
-# What an increment can do to a row: put it into staging or take it out, and the same for the facts.
+# What an increment can do to a row: put it into staging or take it out, the same for the facts, or refuse it.
 _MOVES = {
     "new": "is_staged AND NOT was_staged",
     "displaced": "was_staged AND NOT is_staged",
     "entering": "stands AND NOT was_loaded",
     "leaving": "was_loaded AND NOT stands",
+    "refused": "is_staged AND NOT is_loadable",
 }
 
 
@@ -38,44 +40,54 @@ def apply_increment(warehouse: Warehouse, fact: Fact, increment: DataFrame) -> N
     last, so that an increment repeated after a stop still knows what to take out of the other tables.
     """
     staging = warehouse.table(fact.source.staging_table)
-    tables = TenantTables(warehouse, senders_of(increment)) if staging.is_written else warehouse
     with ExitStack() as scratch:
-        contenders = _contenders(tables, fact, increment)
+        rivals, loaded = staging.read(), warehouse[fact.table]
+        if staging.is_written or warehouse.table(fact.table).is_written:
+            keys = scratch.enter_context(materialized(facts.mentioned_keys(increment, fact)))
+            vicinity = Vicinity.of(keys, fact)
+            rivals = lookup(rivals.where(vicinity.keys), keys, fact.key, how="left_semi")
+            loaded = lookup(loaded.where(vicinity.facts), keys, fact.key, how="left_semi")
+        contenders = _contenders(warehouse, fact, increment, rivals, loaded)
         if fact.has_lines:
             contenders = scratch.enter_context(materialized(contenders))
         contest = scratch.enter_context(materialized(_with_standing(contenders, fact)))
-        counts = summarize(contest, [], **{name: f"COUNT_IF({rule})" for name, rule in _MOVES.items()}).first()
+        counts = {name: f"COUNT_IF({rule})" for name, rule in _MOVES.items()}
+        extent = {"tenants": "COLLECT_SET(tenant_id)", "batches": "ARRAY(MIN(batch_date), MAX(batch_date))"}
+        found = summarize(contest, [], **counts, **extent).first()
+        in_batches = F.col("tenant_id").isin(found.tenants) & F.col("batch_date").between(*found.batches)
         moves = {name: contest.where(rule) for name, rule in _MOVES.items()}
 
-        def update_facts() -> None:
-            table, entering = warehouse.table(fact.table), facts.fact_rows(moves["entering"], fact, warehouse)
-            if counts.leaving:
-                table.replace_matching(moves["leaving"].select(*fact.grain), entering)
-            elif counts.entering:
-                table.append(entering, at_most=counts.entering)
-
-        add_errors = partial(_add_errors, warehouse, fact, contest.where("is_staged"))
-        side_by_side(warehouse.spark, [update_facts, add_errors, partial(staging.append, moves["new"], counts.new)])
-        if counts.displaced:
+        table, entering = warehouse.table(fact.table), facts.fact_rows(moves["entering"], fact, warehouse)
+        entering, writes = with_sql(entering, loaded_at="NOW()"), []
+        if found.leaving:
+            leaving = moves["leaving"].select(month_key(fact.source.event_date).alias("month_key"), *fact.grain)
+            writes.append(partial(table.replace_matching, leaving, entering, span="month_key", within=in_batches))
+        elif found.entering:
+            writes.append(partial(table.append, entering))
+        if found.refused and fact.logged_misses:
+            writes.append(partial(_add_errors, warehouse, fact, moves["refused"], in_batches))
+        if found.new:
+            writes.append(partial(staging.append, moves["new"]))
+        side_by_side(warehouse.spark, writes)
+        if found.displaced:
             displaced = moves["displaced"].select(*_ROW)
-            warehouse.table("error_log").replace_matching(with_sql(displaced, source_table=f"'{fact.name}'"))
-            staging.replace_matching(displaced)
+            entries = with_sql(displaced, source_table=f"'{fact.name}'")
+            warehouse.table("error_log").replace_matching(entries, within=in_batches)
+            staging.replace_matching(displaced, within=in_batches)
 
 
-def _contenders(tables: Tables, fact: Fact, increment: DataFrame) -> DataFrame:
+def _contenders(
+    warehouse: Warehouse, fact: Fact, increment: DataFrame, rivals: DataFrame, loaded: DataFrame
+) -> DataFrame:
     """The increment's staged rows and their stored rivals, resolved.
 
     Each ``was_staged`` and ``was_loaded`` before or not, and ``is_staged`` now or not. Both sides hold at most one row
     per line and batch, so the windows over a line stay small.
     """
     source, line = fact.source, ", ".join(fact.grain)
-    keys = facts.mentioned_keys(increment, fact)
-    rivals, loaded = (
-        lookup(tables[name], keys, fact.key, how="left_semi") for name in (source.staging_table, fact.table)
-    )
     arrived = LAYOUTS[source.staging_table].conform(with_sql(stage(increment, source), loaded_at="NOW()"))
     rows = with_sql(rivals, was_staged="TRUE").union(with_sql(arrived, was_staged="FALSE"))
-    rows = lookup(facts.resolve(rows, fact, tables), loaded, fact.grain, ["row_id AS loaded_row"])
+    rows = lookup(facts.resolve(rows, fact, warehouse), loaded, fact.grain, ["row_id AS loaded_row"])
 
     preference = ", ".join(ADMISSION[source.name].preference)
     in_order = f"PARTITION BY {line} ORDER BY batch_date, {preference}, was_staged DESC"
@@ -102,8 +114,8 @@ def _with_standing(rows: DataFrame, fact: Fact) -> DataFrame:
     return with_sql(rows, stands="is_open AND is_staged AND is_loadable AND batch_date = winning_batch")
 
 
-def _add_errors(warehouse: Warehouse, fact: Fact, staged: DataFrame) -> None:
-    if fact.logged_misses:
-        log, errors = warehouse.table("error_log"), facts.lookup_errors(staged, fact)
-        entry = ["source_table", "missing", *_ROW]
-        log.append(lookup(errors, lookup(log.read(), errors, entry, how="left_semi"), entry, how="left_anti"))
+def _add_errors(warehouse: Warehouse, fact: Fact, refused: DataFrame, in_batches: Column) -> None:
+    log, errors = warehouse.table("error_log"), facts.lookup_errors(refused, fact)
+    entry = ["source_table", "missing", *_ROW]
+    logged = lookup(log.read().where(in_batches), errors, entry, how="left_semi")
+    log.append(lookup(errors, logged, entry, how="left_anti"))

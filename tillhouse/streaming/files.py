@@ -1,13 +1,15 @@
 """Delivered files, ingested as they land."""
 
-from datetime import date
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame
 
-from tillhouse.jobs.files import extract_files, land_files
+from tillhouse.jobs.files import extract_files
 from tillhouse.operators.rows import summarize
 from tillhouse.plans import Tables
-from tillhouse.sources.specs import SALES
+from tillhouse.session import materialized
+from tillhouse.sources.drop_folder import list_drop_folder, read_listed
+from tillhouse.sources.specs import SALES, Source
 from tillhouse.streaming.increments import consume
 from tillhouse.warehouse.tables import Warehouse
 
@@ -17,9 +19,25 @@ def stream_sales_files(warehouse: Warehouse, deliveries: DataFrame, every: str |
     consume(warehouse, "sales_files", deliveries, lambda files, _: extract_files(warehouse, files, [SALES]), every)
 
 
-def land_new_files(warehouse: Warehouse, deliveries: DataFrame, batch_date: date) -> None:
-    """Add all files that came since the last call to the warehouse's raw feeds. Older files are not even opened."""
-    consume(warehouse, "landing", deliveries, lambda files, _: land_files(warehouse, files, batch_date))
+def follow_sales_folder(warehouse: Warehouse, root: str, every: str | None = None, source: Source = SALES) -> None:
+    """Ingest a drop folder's new and changed sales files, once or ``every`` interval. A change replaces the records.
+
+    Spark's file stream knows a file by its path alone and would miss a correction, so a clock drives the listings.
+    """
+    spark, seen = warehouse.spark, warehouse.table("ingested_deliveries")
+
+    def look(*_) -> None:
+        with ExitStack() as scratch:
+            listed = list_drop_folder(spark, root, lambda rows: scratch.enter_context(materialized(rows)))
+            unseen = listed.where(f"source = '{source.name}'").join(seen.read(), "delivery_id", "left_anti")
+            new = scratch.enter_context(materialized(unseen))
+            if not new.isEmpty():
+                extract_files(warehouse, read_listed(new, root), [source])
+                seen.append(new)
+
+    if every is None:
+        return look()
+    consume(warehouse, "sales_folder", spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1), look, every)
 
 
 def ingested_files(tables: Tables) -> DataFrame:

@@ -8,21 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.filesystem import Folder
 from tillhouse.session import scratch_folder
-from tillhouse.sources.files import as_deliveries
 from tillhouse.warehouse.tables import Warehouse
 
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+# Spark's default would skip any file dated over a week before the newest, and copying a file often keeps its date.
+_NEVER_TOO_OLD = "100000d"
 
 
 def watch_parquet(spark: SparkSession, folder: str, schema: str, files_per_increment: int) -> DataFrame:
-    """The stream of rows in the Parquet files that land in a folder, oldest files first."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_increment).parquet(folder)
-
-
-def watch_drop_folder(spark: SparkSession, root: str, files_per_increment: int = 1_000_000) -> DataFrame:
-    """The stream of files that land below a drop folder, as deliveries."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    return as_deliveries(reader.load(root, recursiveFileLookup=True, maxFilesPerTrigger=files_per_increment), root)
+    """The stream of rows in the Parquet files that land in a folder, oldest files first, whatever their age."""
+    reader = spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_increment, maxFileAge=_NEVER_TOO_OLD)
+    return reader.parquet(folder)
 
 
 def replay(recorded: DataFrame, schema: str, order: Sequence[str], increments: int = 3) -> DataFrame:
@@ -39,11 +34,6 @@ def replay(recorded: DataFrame, schema: str, order: Sequence[str], increments: i
     return watch_parquet(spark, landing.path, schema, math.ceil(len(names) / increments))
 
 
-def senders_of(increment: DataFrame) -> list[str]:
-    """The tenants that have rows in the increment. Other tenants' stored rows need not be read."""
-    return [tenant for (tenant,) in increment.select("tenant_id").distinct().collect()]
-
-
 def consume(
     warehouse: Warehouse,
     name: str,
@@ -55,6 +45,11 @@ def consume(
 
     Returns when all that has arrived is done, or looks for more ``every`` interval, such as ``"5 minutes"``.
     """
-    writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", f"{warehouse.root}/streams/{name}")
+
+    def step(increment: DataFrame, number: int) -> None:
+        apply(increment, number)
+        warehouse.merge_small_loads()
+
+    writer = stream.writeStream.foreachBatch(step).option("checkpointLocation", f"{warehouse.root}/streams/{name}")
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     writer.start().awaitTermination()

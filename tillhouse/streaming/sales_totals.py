@@ -15,7 +15,7 @@ from tillhouse.functions.money import amount
 from tillhouse.operators.rows import keep_first, lookup, summarize, with_sql
 from tillhouse.plans import facts
 from tillhouse.plans.staging import screen, stage
-from tillhouse.session import side_by_side
+from tillhouse.session import materialized, side_by_side
 from tillhouse.sources.specs import SALES
 from tillhouse.streaming.increments import consume
 from tillhouse.warehouse.tables import Table, Warehouse
@@ -71,10 +71,15 @@ def stream_sales_totals(
 def apply_increment(warehouse: Warehouse, totals: Sequence[Totals], increment: DataFrame, number: int) -> None:
     """Add one increment. Rows carry its number, so a table that took it before a stop does not take it again."""
     ledger = warehouse.table("sales_ledger")
+    if increment.isEmpty():
+        return
     if _has_taken(ledger, number):
         entries = ledger.read().where(f"increment = {number}")
     else:
-        entries = ledger.append(with_sql(_ledger_entries(ledger.read(), increment), increment=str(number))).added
+        with materialized(facts.mentioned_keys(increment, facts.SALES)) as keys:
+            nearby = ledger.read().where(facts.Vicinity.of(keys, facts.SALES).keys)
+            new = _ledger_entries(lookup(nearby, keys, _KEY, how="left_semi"), increment)
+            entries = ledger.append(with_sql(new, increment=str(number))).added
 
     def add_to(target: Totals) -> None:
         table = warehouse.table(target.table)
@@ -92,10 +97,9 @@ def _has_taken(table: Table, number: int) -> bool:
     return not table.read().where(f"increment >= {number}").isEmpty()
 
 
-def _ledger_entries(ledger: DataFrame, increment: DataFrame) -> DataFrame:
+def _ledger_entries(rivals: DataFrame, increment: DataFrame) -> DataFrame:
     """A line that was taken back has an earlier twin in the ledger, so a key's first entry is the one that counts."""
     arrived = keep_first(stage(increment, SALES), _KEY, _FIRST).selectExpr(*_KEY, f"{_LINE} AS arrived")
-    rivals = lookup(ledger, facts.mentioned_keys(increment, facts.SALES), _KEY, how="left_semi")
     counted = keep_first(rivals, _KEY, _FIRST).selectExpr(*_KEY, f"{_LINE} AS counted")
     earlier = counted.join(arrived, _KEY, "right").where("counted IS NULL OR arrived < counted")
     signed = "ARRAY(STRUCT(1 AS weight, arrived AS line), STRUCT(-1 AS weight, counted AS line))"

@@ -1,15 +1,20 @@
 """A live list of shortages from the stream of raw stock counts."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tillhouse.operators.rows import keep_first, with_sql
+from tillhouse.operators.rows import any_of, keep_first, lookup, summarize, with_sql
 from tillhouse.plans import facts
 from tillhouse.plans.marts import IS_SHORTAGE, STOCK_ITEM, SUGGESTED_ORDER
 from tillhouse.plans.staging import stage
-from tillhouse.plans.tenants import of_tenants
-from tillhouse.streaming.increments import consume, senders_of
+from tillhouse.session import materialized
+from tillhouse.streaming.increments import consume
 from tillhouse.warehouse.tables import Warehouse
 
+# A tenant's state lies in so many folders, by store, so that one store's counts rewrite only a part of it.
+_STORE_GROUPS = 16
+_RECENCY = ["snapshot_date", "batch_date", "row_id"]
+
 
 def stream_stock_alerts(warehouse: Warehouse, stream: DataFrame, every: str | None = None) -> None:
     """Keep ``live_stock_alerts`` up to date: an alert appears with a shortage and goes when stock recovers."""
@@ -17,17 +22,24 @@ def stream_stock_alerts(warehouse: Warehouse, stream: DataFrame, every: str | No
 
 
 def apply_increment(warehouse: Warehouse, increment: DataFrame) -> None:
-    """Update the standing counts and the alerts of the tenants that sent something.
+    """Replace the standing count and the alert of each item for which the increment has a later count.
 
-    Healthy counts are kept as well, so that a late count of an earlier day cannot raise an alert. Taking the latest
-    of the stored and the new counts gives the same however often it is done.
+    Healthy counts are kept as well, so that a late count of an earlier day cannot raise an alert. They are written
+    last, so an increment that is repeated after a stop finds the same items to change.
     """
     fact, standing = facts.INVENTORY, warehouse.table("standing_counts")
-    senders = senders_of(increment)
     loadable = facts.resolve(stage(increment, fact.source), fact, warehouse).where("is_loadable")
-    arrived = standing.layout.conform(with_sql(fact.measures(loadable), alert_level="stock_status"))
-    counts = of_tenants(standing.read(), senders).union(arrived)
-    latest = keep_first(counts, STOCK_ITEM, ["snapshot_date DESC", "batch_date DESC", "row_id DESC"])
-    shortages = standing.replace_tenants(senders, latest).added.where(IS_SHORTAGE)
-    alerts = with_sql(shortages, suggested_order_qty=SUGGESTED_ORDER)
-    warehouse.table("live_stock_alerts").replace_tenants(senders, alerts)
+    counts = with_sql(
+        fact.measures(loadable), alert_level="stock_status", store_group=f"PMOD(XXHASH64(store_code), {_STORE_GROUPS})"
+    )
+    latest = keep_first(standing.layout.conform(counts), STOCK_ITEM, [f"{name} DESC" for name in _RECENCY])
+    with materialized(latest) as arrived:
+        senders = summarize(arrived, ["tenant_id"], groups="COLLECT_SET(store_group)").collect()
+        folders = any_of((F.col("tenant_id") == owner) & F.col("store_group").isin(groups) for owner, groups in senders)
+        recency = f"STRUCT({', '.join(_RECENCY)})"
+        stored, outdated = standing.read().where(folders), f"{recency} <= stood"
+        later = lookup(arrived, stored, STOCK_ITEM, [f"{recency} AS stood"], how="left_anti", where=outdated)
+        with materialized(later) as changed:
+            alerts = with_sql(changed.where(IS_SHORTAGE), suggested_order_qty=SUGGESTED_ORDER)
+            warehouse.table("live_stock_alerts").replace_matching(changed.select(*STOCK_ITEM), alerts, within=folders)
+            standing.replace_matching(changed.select(*STOCK_ITEM), changed, within=folders)

@@ -1,18 +1,24 @@
 """SQL views that show a reader only their own tenant.
 
-The scope lives in two session variables, so setting it changes what the same views show. Spark folds the variables
-into constants and skips other tenants' folders. Whoever can run statements in the session can also set the scope:
-an application that serves tenants gives each its own session and sets the scope itself.
+A view is its rows behind one filter, :func:`scoped`, which Spark pushes down to the tenant's folders. The session has
+no view without that filter. Views are registered anew whenever the scope is set and whenever this process publishes a
+table that they read. Whoever can run Python in the session can also set the scope: an application that serves
+tenants gives each its own session and sets the scope itself.
 """
 
+import threading
 from collections.abc import Callable, Iterable
+from dataclasses import dataclass
 from operator import itemgetter
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse import layouts
-from tillhouse.operators.rows import summarize, union_all
 from tillhouse.plans import Tables, dashboards, logs, views
+from tillhouse.plans.tenants import tenant_list
+from tillhouse.warehouse.tables import Warehouse
 
 ADMIN, VIEWER, NO_ROLE = "admin", "viewer", "none"
 
@@ -38,6 +44,7 @@ VIEWS: dict[str, Callable[[Tables], DataFrame]] = {
     "v_purchase_summary": views.purchase_summary,
     "v_run_log": logs.run_history,
     "v_error_log": logs.error_history,
+    "v_tenants": tenant_list,
     "dashboard_sales": dashboards.sales,
     "dashboard_inventory": dashboards.inventory,
     "dashboard_customers": dashboards.customers,
@@ -46,46 +53,97 @@ VIEWS: dict[str, Callable[[Tables], DataFrame]] = {
 }
 
 
-def register_views(spark: SparkSession, tables: Tables, names: Iterable[str] = VIEWS) -> dict[str, DataFrame]:
-    """Create the named views over the tables as they stand now, and leave the session without a scope.
+class Reader(NamedTuple):
+    """Who is reading. Only a viewer has a tenant."""
 
-    Returns each view's rows for all tenants. The four views with a rank column compute it here.
-    """
-    spark.sql(f"DECLARE OR REPLACE VARIABLE reader_role STRING DEFAULT '{NO_ROLE}'")
-    spark.sql("DECLARE OR REPLACE VARIABLE reader_tenant STRING")
-    unscoped = {name: VIEWS[name](tables) for name in names}
-    for name, rows in unscoped.items():
-        if name in SHARED_TABLES:
-            rows.createOrReplaceTempView(name)
-            continue
-        owner = "viewer_id" if "viewer_id" in rows.columns else "tenant_id"
-        rows.createOrReplaceTempView(f"unscoped_{name}")
-        spark.sql(
-            f"""CREATE OR REPLACE TEMPORARY VIEW {name} AS SELECT * FROM unscoped_{name}
-            WHERE reader_role = '{ADMIN}' OR reader_role = '{VIEWER}' AND {owner} = reader_tenant"""
-        )
-    return unscoped
+    role: str
+    tenant_id: str = ""
 
 
-def set_scope(spark: SparkSession, tenant_id: str | None = None, *, admin: bool = False) -> None:
-    """Let the session's views show one tenant, all tenants for an ``admin``, or nothing if neither is given."""
-    role = ADMIN if admin else NO_ROLE if tenant_id is None else VIEWER
-    spark.sql("SET VARIABLE reader_role = :role, reader_tenant = :tenant", args={"role": role, "tenant": tenant_id})
+ADMINISTRATOR, NOBODY = Reader(ADMIN), Reader(NO_ROLE)
+
+
+def audience_of(rows: DataFrame) -> str:
+    """The column that names the tenant for whom a row is meant."""
+    return "viewer_id" if "viewer_id" in rows.columns else "tenant_id"
+
+
+def scoped(rows: DataFrame, reader: Reader) -> DataFrame:
+    """The rows that a reader may see: all for the admin, their own tenant's for a viewer, and otherwise none."""
+    if reader.role == VIEWER:
+        return rows.where(F.col(audience_of(rows)) == reader.tenant_id)
+    return rows.where(F.lit(reader.role == ADMIN))
+
+
+class SessionViews:
+    """The views of one session, and the reader whom they are shown to."""
+
+    def __init__(self, tables: Tables, names: Iterable[str]):
+        self._tables = tables
+        self._tables_read: dict[str, set[str]] = {name: set() for name in names}
+        self._reader = NOBODY
+        self._registering = threading.Lock()
+
+    def read(self, name: str, reader: Reader) -> DataFrame:
+        """What a view shows a reader, from the tables as they stand now."""
+        rows = VIEWS[name](_Noting(self._tables, self._tables_read[name]))
+        return rows if name in SHARED_TABLES else scoped(rows, reader)
+
+    def show_to(self, reader: Reader) -> None:
+        with self._registering:
+            self._reader = reader
+            self._register(self._tables_read)
+
+    def withdraw(self) -> None:
+        """Leave the views without a scope, and keep them up to date no longer."""
+        if self._reader != NOBODY:
+            self.show_to(NOBODY)
+        self._reader = None
 
+    def __call__(self, published_table: str) -> None:
+        """Let the views of a table show its new version."""
+        with self._registering:
+            if self._reader is not None:
+                self._register(name for name, read in self._tables_read.items() if published_table in read)
 
-def audit_visibility(tables: Tables, tenants: DataFrame) -> DataFrame:
-    """How many rows and tenants of each protected table are seen by every viewer, the admin, and nobody in scope.
+    def _register(self, names: Iterable[str]) -> None:
+        for name in names:
+            self.read(name, self._reader).createOrReplaceTempView(name)
+
+
+@dataclass(frozen=True)
+class _Noting:
+    """Tables that note which of them are asked for."""
+
+    tables: Tables
+    asked: set[str]
+
+    def __getitem__(self, name: str) -> DataFrame:
+        self.asked.add(name)
+        return self.tables[name]
+
+
+_VIEWS_OF_SESSION: dict[SparkSession, SessionViews] = {}
+_REPLACING = threading.Lock()
+
+
+def register_views(spark: SparkSession, tables: Tables, names: Iterable[str] = VIEWS) -> SessionViews:
+    """Create the named views over tables of this session, and leave it without a scope, for earlier views too."""
+    offered = SessionViews(tables, names)
+    with _REPLACING:
+        if spark in _VIEWS_OF_SESSION:
+            _VIEWS_OF_SESSION[spark].withdraw()
+        _VIEWS_OF_SESSION[spark] = offered
+    offered.show_to(NOBODY)
+    if isinstance(tables, Warehouse):
+        tables.watch(offered)
+    return offered
+
+
+def set_scope(spark: SparkSession, tenant_id: str | None = None, *, admin: bool = False) -> None:
+    """Let the session's views show one tenant, all tenants for an ``admin``, or nothing if neither is given.
 
-    Each table is counted once per tenant, and the counts are then handed to the readers who may see that tenant.
+    They then also show what other processes have loaded in the meantime.
     """
-    jobs = {name: layouts.LAYOUTS[name].job for name in PROTECTED_TABLES}
-    owners = union_all([tables[name].selectExpr(f"'{job}' AS job", "tenant_id AS owner") for name, job in jobs.items()])
-    grants = summarize(owners, ["job", "owner"], row_count="COUNT(*)").selectExpr(
-        "job", "row_count", f"STACK(2, '{VIEWER}', owner, '{ADMIN}', '') AS (role, tenant_id)"
-    )
-    seen = summarize(grants, ["role", "tenant_id", "job"], visible_rows="SUM(row_count)", visible_tenants="COUNT(*)")
-    readers = tenants.selectExpr(f"'{VIEWER}' AS role", "tenant_id").union(
-        tenants.sparkSession.sql(f"VALUES ('{ADMIN}', ''), ('{NO_ROLE}', '')")
-    )
-    asked = readers.selectExpr("*", f"EXPLODE(ARRAY{tuple(jobs.values())}) AS job")
-    return asked.join(seen, ["role", "tenant_id", "job"], "left").fillna(0)
+    reader = ADMINISTRATOR if admin else NOBODY if tenant_id is None else Reader(VIEWER, tenant_id)
+    _VIEWS_OF_SESSION[spark].show_to(reader)

@@ -11,15 +11,17 @@ DataFrame that was read earlier keeps showing the version that it started from.
 """
 
 import json
+import math
 import threading
 import time
 import uuid
-from collections import ChainMap
-from collections.abc import Callable, Collection, Iterable
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import asdict, dataclass
 from datetime import UTC, datetime
-from functools import cached_property, lru_cache
+from functools import cached_property, lru_cache, partial
 from urllib.parse import unquote
+from weakref import WeakSet
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,17 +29,20 @@ from pyspark.sql import functions as F
 from tillhouse.filesystem import Folder
 from tillhouse.layouts import LAYOUTS, Layout
 from tillhouse.operators.rows import lookup, union_all, with_sql
-from tillhouse.plans import Tables
-from tillhouse.session import scratch_folder
+from tillhouse.session import scratch_folder, side_by_side
 from tillhouse.sources.specs import Source
 
-# So few rows fit one task even if they all belong to one partition.
-_SMALL_LOAD_ROWS = 500_000
+# So many loads of like size are merged, unless their files are large already. Up to a megabyte, all sizes are alike.
+_LOADS_PER_MERGE = 4
+_LARGE_FILE_BYTES = 32 * 2**20
+
+# What to call with a table's name when this process publishes it, by the warehouse's root.
+_WATCHERS: dict[str, WeakSet] = defaultdict(WeakSet)
 
 
 @dataclass(frozen=True)
 class Version:
-    """A table's folders, relative to its data folder, a floor for new serial numbers, and a Unix time."""
+    """A table's folders below its data folder, the highest serial number outside the last of them, and a Unix time."""
 
     number: int = 0
     folders: Collection[str] = ()
@@ -68,9 +73,10 @@ class Change:
 class Table:
     """A stored table. Changes from one process queue up; one from another process at the same time fails."""
 
-    def __init__(self, spark: SparkSession, path: str, layout: Layout):
+    def __init__(self, spark: SparkSession, path: str, layout: Layout, announce: Callable[[], None] = lambda: None):
         self.spark = spark
         self.layout = layout
+        self._announce = announce
         self._data = f"{path}/data"
         self._versions = Folder(spark, f"{path}/versions")
         self._changing = threading.Lock()
@@ -90,11 +96,11 @@ class Table:
         """The rows in some of the table's folders, whether or not those are still in force."""
         return self._scan(frozenset(folders)).drop("_file")
 
-    def append(self, rows: DataFrame, at_most: int | None = None) -> Change:
-        """Add rows without touching the stored ones. A bound on their number, if known, speeds up a small write."""
+    def append(self, rows: DataFrame) -> Change:
+        """Add rows without touching the stored ones."""
         with self._changing:
             version = self._version()
-            return Change(self, self._publish(version, version.folders, [rows], at_most))
+            return Change(self, self._publish(version, version.folders, [rows]))
 
     def overwrite(self, rows: DataFrame | None) -> Change:
         """Replace all rows, with nothing if ``rows`` is ``None``."""
@@ -110,17 +116,19 @@ class Table:
             rows=rows,
         )
 
-    def replace_matching(self, keys: DataFrame, rows: DataFrame | None = None, *, span: str | None = None) -> Change:
+    def replace_matching(
+        self, keys: DataFrame, rows: DataFrame | None = None, *, span: str | None = None, within: Column | None = None
+    ) -> Change:
         """Delete the stored rows that equal a row of ``keys`` in all its columns and add ``rows``, in one step.
 
-        ``span`` names a key column that grows from load to load. Only the keys' range of it is then searched, which
-        lets the scan skip the files of other loads.
+        Two hints let the search skip folders and files. ``span`` names a key column that grows from load to load, of
+        which only the keys' range is searched. ``within`` is a condition that all the rows to delete are known to meet.
         """
 
         def doomed(stored: DataFrame) -> DataFrame:
             if span:
                 stored = stored.where(F.col(span).between(*keys.agg(F.min(span), F.max(span)).first()))
-            return lookup(stored, keys, keys.columns, how="left_semi")
+            return lookup(stored if within is None else stored.where(within), keys, keys.columns, how="left_semi")
 
         return self._replace(
             doomed=doomed,
@@ -134,6 +142,24 @@ class Table:
             return self.overwrite(rows)
         return self.replace_where(F.col("tenant_id").isin(*tenants), rows)
 
+    def merge_small_loads(self) -> None:
+        """Rewrite loads of like size as one wherever enough have gathered. No row changes.
+
+        The number of loads, and how often a row is rewritten, thus grow only with the logarithm of the table.
+        """
+        with self._changing:
+            version, data, by_size = self._version(), Folder(self.spark, self._data), defaultdict(list)
+            loads = set(map(_load_of, version.folders))
+            for load in loads if len(loads) >= _LOADS_PER_MERGE else ():
+                size, files = data.extent(load)
+                if size < files * _LARGE_FILE_BYTES:
+                    by_size[int(math.log(max(size / 2**20, 1), _LOADS_PER_MERGE))].append(load)
+            due = {load for alike in by_size.values() if len(alike) >= _LOADS_PER_MERGE for load in alike}
+            if merged := {folder for folder in version.folders if _load_of(folder) in due}:
+                rows = self.rows_in(merged)
+                packed = rows if self.layout.partition_by else rows.hint("rebalance")
+                self._publish(version, set(version.folders) - merged, [packed])
+
     def changes_since(self, moment: datetime) -> Change:
         """All writes that were published from a moment on, taken together."""
         now = then = self._version()
@@ -150,7 +176,7 @@ class Table:
 
     def unused_loads(self) -> list[str]:
         """Paths that the current version does not read. They can be removed once no job or reader is running."""
-        used = {folder.split("/")[0] for folder in self._version().folders}
+        used = set(map(_load_of, self._version().folders))
         return [f"{self._data}/{load}" for load in Folder(self.spark, self._data).names() if load not in used]
 
     def _replace(
@@ -164,47 +190,47 @@ class Table:
             version = self._version()
             kept, touched, carried_over = set(version.folders), set(), None
             if kept:
-                stored = self._scan(frozenset(kept))
-                touched = {_folder_of(file) for (file,) in doomed(stored).select("_file").distinct().collect()}
+                files = doomed(self._scan(frozenset(kept))).select("_file").distinct()
+                folders = files.selectExpr("REGEXP_EXTRACT(_file, '.*/(load=.*)/', 1)").distinct()
+                touched = {unquote(folder) for (folder,) in folders.collect()}
             if touched:
-                loads = {folder.split("/")[0] for folder in touched}
-                parts = {folder for folder in map(_folder_of, stored.inputFiles()) if folder.split("/")[0] in loads}
-                kept = (kept - loads | parts) - touched
+                # A load that is in force as a whole is from now on listed by its partition folders.
+                whole, data = kept & set(map(_load_of, touched)), Folder(self.spark, self._data)
+                parts = {part for load in whole for part in data.folders_at(load, len(self.layout.partition_by))}
+                kept = (kept - whole | parts) - touched
                 carried_over = spared(self.rows_in(touched))
             elif rows is None:
                 return Change(self)
             return Change(self, self._publish(version, kept, [carried_over, rows]), touched)
 
-    def _publish(
-        self, previous: Version, kept: Iterable[str], frames: list[DataFrame | None], at_most: int | None = None
-    ) -> list[str]:
-        """Write the frames that are given and publish them with the kept folders. Returns the new folders."""
+    def _publish(self, previous: Version, kept: Iterable[str], frames: list[DataFrame | None]) -> list[str]:
+        """Write the frames that are given and publish them with the kept folders. Returns the new folders.
+
+        A load without rows is left out, and a change that then changes nothing is not published.
+        """
         floor = self._highest_serial(previous)
         new_rows = [self.layout.conform(rows) for rows in frames if rows is not None]
-        written = [self._write(self._distribute(union_all(new_rows), at_most), floor)] if new_rows else []
+        written = list(filter(self._has_rows, [self._write(union_all(new_rows), floor)] if new_rows else []))
         version = Version(previous.number + 1, [*sorted(kept), *written], floor, time.time())
-        self._versions.create_text(_version_file(version.number), json.dumps(asdict(version), indent=1))
+        if set(version.folders) != set(previous.folders):
+            self._versions.create_text(_version_file(version.number), json.dumps(asdict(version), indent=1))
+            self._announce()
         return written
 
-    def _distribute(self, rows: DataFrame, at_most: int | None) -> DataFrame:
-        """Give a small partition one file, and spread a large one over many tasks.
-
-        Rebalancing goes by bytes, so it would leave all the files of a small load for a single task to create.
-        """
-        partition_by = self.layout.partition_by
-        if not partition_by:
-            return rows
-        if at_most is not None and at_most <= _SMALL_LOAD_ROWS:
-            return rows.repartition(self.spark.sparkContext.defaultParallelism, *partition_by)
-        return rows.hint("rebalance", *partition_by)
+    def _has_rows(self, load: str) -> bool:
+        """Without rows, Spark writes no partition folder, or else a single file that holds only the schema."""
+        names = Folder(self.spark, f"{self._data}/{load}").names()
+        return bool(names) and (bool(self.layout.partition_by) or len(names) > 1 or not self.rows_in([load]).isEmpty())
 
     def _write(self, rows: DataFrame, serial_floor: int) -> str:
-        """Write a new load, and return its folder.
+        """Write a new load, and return its folder. A small partition gets one file, and a large one many tasks.
 
         Serial numbers are drawn in the writing task itself. Only one attempt of a task is committed, so they stay
         unique when executors are lost.
         """
         layout, load = self.layout, f"load={datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+        if layout.partition_by:
+            rows = rows.hint("rebalance", *layout.partition_by)
         if layout.sort_by:
             rows = rows.sortWithinPartitions(*layout.partition_by, *layout.sort_by)
         if layout.serial:
@@ -216,7 +242,8 @@ class Table:
     def _highest_serial(self, version: Version) -> int:
         if not (self.layout.serial and version.folders):
             return version.serial_floor
-        return max(version.serial_floor, self.read().agg(F.max(self.layout.serial)).first()[0] or 0)
+        newest = self.rows_in(list(version.folders)[-1:])
+        return max(version.serial_floor, newest.agg(F.max(self.layout.serial)).first()[0] or 0)
 
     def _version(self) -> Version:
         """The current version. Only the first call lists the versions; later ones look for a successor."""
@@ -248,17 +275,17 @@ def _version_file(number: int) -> str:
     return f"{number:08}.json"
 
 
-def _folder_of(file_uri: str) -> str:
-    path = unquote(file_uri)
-    return path[path.rindex("/load=") + 1 : path.rindex("/")]
+def _load_of(folder: str) -> str:
+    return folder.partition("/")[0]
 
 
 class Warehouse:
-    """All stored tables under one root folder. ``warehouse[name]`` reads one."""
+    """All stored tables under one root folder. ``warehouse[name]`` reads one, or one of the ``inputs`` beside them."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, inputs: Mapping[str, DataFrame] | None = None):
         self.spark = spark
         self.root = str(root).rstrip("/")
+        self._inputs = inputs or {}
         self._tables: dict[str, Table] = {}
 
     @classmethod
@@ -268,19 +295,34 @@ class Warehouse:
 
     def table(self, name: str) -> Table:
         if name not in self._tables:
-            self._tables.setdefault(name, Table(self.spark, f"{self.root}/{name}", LAYOUTS[name]))
+            table = Table(self.spark, f"{self.root}/{name}", LAYOUTS[name], partial(self._announce, name))
+            self._tables.setdefault(name, table)
         return self._tables[name]
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.table(name).read()
+        return self._inputs[name] if name in self._inputs else self.table(name).read()
 
-    def with_inputs(self, **tables: DataFrame) -> Tables:
-        """The stored tables with others beside or in place of them, such as the register of ``tenants``."""
-        return ChainMap(tables, self)
+    def with_inputs(self, **tables: DataFrame) -> "Warehouse":
+        """The stored tables with others to read beside or in place of them, such as the register of ``tenants``."""
+        extended = Warehouse(self.spark, self.root, {**self._inputs, **tables})
+        extended._tables = self._tables
+        return extended
+
+    def watch(self, watcher: Callable[[str], None]) -> None:
+        """For as long as the watcher lives, call it with the name of each table that this process publishes here."""
+        _WATCHERS[self.root].add(watcher)
+
+    def merge_small_loads(self) -> None:
+        """Keep the tables that were used from gathering ever more small files."""
+        side_by_side(self.spark, [table.merge_small_loads for table in list(self._tables.values())])
 
     def feed(self, source: Source) -> DataFrame:
         """The raw feed that was landed from the source's delivered files."""
-        return self[source.feed_table]
+        return self.business_rows(source.feed_table)
+
+    def _announce(self, name: str) -> None:
+        for watcher in list(_WATCHERS.get(self.root, ())):
+            watcher(name)
 
     def business_rows(self, name: str) -> DataFrame:
         """A table without its technical keys and lineage."""
