@@ -33,6 +33,11 @@ def build_session(app_name: str = "tillhouse") -> SparkSession:
     return SparkSession.builder.appName(app_name).config(map=SETTINGS).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """For dealing out rows that are few in bytes but costly, which Spark would otherwise leave to very few tasks."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def scratch_folder(spark: SparkSession) -> TemporaryFolder:
     """A new folder under ``spark.checkpoint.dir`` that all executors reach, removed when the application ends."""
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()

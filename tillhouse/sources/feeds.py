@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.session import shuffle_partitions
 from tillhouse.sources.specs import Source
 
 
@@ -36,7 +37,7 @@ class InputFolder:
         """The input, ready for costly work on each row. Filters and column pruning still reach the scan."""
         if not self._rebalance:
             return self[name]
-        return self[name].repartition(int(self.spark.conf.get("spark.sql.shuffle.partitions")), F.expr(by))
+        return self[name].repartition(shuffle_partitions(self.spark), F.expr(by))
 
 
 def with_declared_columns(feed: DataFrame, source: Source) -> DataFrame:
