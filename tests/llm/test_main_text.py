@@ -50,13 +50,14 @@ def test_the_article_is_found_whole_and_alone(layout):
     [
         ("<p> a\n\t&amp;lt; <b>b</b>c &#233;&eacute; <a href=x>link</a>.<p><i>open", "a &lt; bc éé link.\nopen"),
         ("<article><p>Words.<ul><li>one<li>two</ul><p><a href=x>source</a></article>", "Words.\none\ntwo\nsource"),
+        (f"<div>{NOISE}</div>{MENU}<article><h1>A very short one</h1><p>Hi.</article>{MENU}", "A very short one\nHi."),
         ("plain text, 1 < 2", "plain text, 1 < 2"),
         ("<p>cut off <a href='x", "cut off"),
         ("<![if x]><p>kept<![unknown]></p></div></p>", "kept"),
         (f"<nav>{NOISE}</nav>{MENU}", ""),
         (f"<p>&#{'9' * 5000};&#00000000065;", "�A"),
     ],
-    ids=range(7),
+    ids=range(8),
 )
 def test_blocks_references_and_broken_markup(page, expected):
     assert main_text(page) == expected

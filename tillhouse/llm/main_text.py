@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm.page_lines import CONTAINERS, HEADINGS, Element, Line, parse_page
 from tillhouse.llm.texts import scan_texts
 
-# Dense text counts so many times over in an element that is marked as the article or holds its title.
+# Text counts so many times over in an element that is marked as an article, and again if that holds a title.
 _MARKED_WEIGHT = 4
 _PROSE = HEADINGS | {"p", "blockquote", "pre", "td", "th", "figcaption"}
 
@@ -59,7 +59,8 @@ def main_text(html: str, smoothing: float = 1.0) -> str:
         return ""
     ratios = np.array(plain) / [max(line.tags, 1) for line in lines]
     dense = [number for number in _dense_lines(ratios, smoothing) if plain[number]] or [int(ratios.argmax())]
-    region = _region(lines, places, {number: plain[number] for number in dense})
+    titles = [number for number, line in enumerate(lines) if line.block.tag == "h1" and plain[number]]
+    region = _region(lines, places, {number: plain[number] for number in dense + titles})
     shown = (_shown(lines[number], places) for number in region if plain[number] or lines[number].block.tag in _PROSE)
     return "\n".join(filter(None, shown))
 
@@ -80,11 +81,12 @@ def _dense_lines(ratios: np.ndarray, smoothing: float) -> list[int]:
 
 def _region(lines: list[Line], places: dict[Element, _Place], dense: dict[int, int]) -> range:
     """The lines of the container with the most dense text, or of its article, or of it and its like neighbours."""
-    titled = {places[line.block].box for line in lines if line.block.tag == "h1"}
+    homes = [places[line.block].article or places[line.block].box for line in lines]
+    titled = {home for home, line in zip(homes, lines) if line.block.tag == "h1"}
     votes = Counter()
     for number, characters in dense.items():
-        box, article, _ = places[lines[number].block]
-        votes[article or box] += characters * (_MARKED_WEIGHT if article or box in titled else 1)
+        home = homes[number]
+        votes[home] += characters * _MARKED_WEIGHT ** ((home.tag == "article") + (home in titled))
     best = max(votes, key=votes.get)
 
     if best.tag in ("html", "body"):
