@@ -12,6 +12,8 @@ from tillhouse.functions.text import clean_text
 from tillhouse.operators.ranking import with_banded_row_numbers, with_row_numbers, with_running_totals
 from tillhouse.operators.rows import covering_ranges, keep_first, lookup, near, summarize, with_columns_once
 from tillhouse.operators.scd import Versioned
+from tillhouse.sources.feeds import InputFolder
+from tillhouse.sources.specs import SALES
 
 
 @contextmanager
@@ -63,6 +65,12 @@ def test_a_table_is_narrowed_to_the_blocks_of_some_rows_only_while_they_are_few(
     assert near(table, rows, "id DIV 10", most_blocks=1) is table
 
 
+def test_feeds_are_shuffled_before_cleaning_only_on_request(spark, odd_dir, capsys):
+    assert "Exchange" not in final_plan(InputFolder(spark, odd_dir).feed(SALES), capsys)
+    with settings(spark, {"spark.tillhouse.spreadInputs": "true"}):
+        assert "Exchange" in final_plan(InputFolder(spark, odd_dir).feed(SALES), capsys)
+
+
 def test_ranges_cover_all_values_and_leave_out_the_gaps_between_few_blocks(spark):
     rows = spark.sql("VALUES (3), (57), (51), (9000), (NULL) AS rows(id)")
     assert covering_ranges(rows, "id", "id DIV 10") == [(3, 3), (51, 57), (9000, 9000)]

@@ -8,16 +8,11 @@ from tillhouse.sources.specs import Source
 
 
 class InputFolder:
-    """A folder that holds each input as ``<name>.parquet``: a single file or a folder of them.
+    """A folder that holds each input as ``<name>.parquet``: a single file or a folder of them."""
 
-    Cleaning and parsing cost far more than reading, and Spark cannot split a row group. With ``rebalance``, their input
-    is first dealt evenly over the tasks, whatever its size. Inputs written in many row groups do not need that shuffle.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, rebalance: bool = True):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self._rebalance = rebalance
 
     def path_of(self, name: str) -> str:
         return f"{self.path}/{name}.parquet"
@@ -34,8 +29,12 @@ class InputFolder:
         return self.spread(name, by="XXHASH64(file_path, delivered_at)")
 
     def spread(self, name: str, by: str) -> DataFrame:
-        """The input, ready for costly work on each row. Filters and column pruning still reach the scan."""
-        if not self._rebalance:
+        """The input, ready for costly work on each row.
+
+        Spark cannot split a row group, so inputs written in too few of them leave cores idle. For those, the session
+        setting ``spark.tillhouse.spreadInputs`` deals the rows out first, at the price of a shuffle.
+        """
+        if self.spark.conf.get("spark.tillhouse.spreadInputs", "false") != "true":
             return self[name]
         return self[name].repartition(shuffle_partitions(self.spark), F.expr(by))
 
