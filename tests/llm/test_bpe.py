@@ -11,7 +11,6 @@ from hypothesis import strategies as st
 from made_up import rows_of
 
 from tillhouse.llm import bpe
-from tillhouse.llm.blocks import BlockSizes
 from tillhouse.llm.queries import token_round_trip
 
 
@@ -42,7 +41,7 @@ def test_odd_texts_in_many_blocks_and_buckets(spark, name):
     texts += ["a" * 20_000, prose(chance, 100_000), *(prose(chance, 30) for _ in range(200))]
     texts += ["".join(chr(chance.randrange(0x800)) for _ in range(50)) for _ in range(100)]
     docs = with_clashing_columns(documents(spark, texts)).repartition(3)
-    found = by_key(bpe.decode(bpe.encode(docs, vocabulary, sizes=BlockSizes(5_000, 50_000)), vocabulary))
+    found = by_key(bpe.decode(bpe.encode(docs, vocabulary, block_bytes=5_000), vocabulary))
     expected = library_encoding(vocabulary).encode_ordinary_batch([text or "" for text in texts])
     assert [(row["token_ids"], row["n_tokens"]) for _, row in sorted(found.items())] == [(i, len(i)) for i in expected]
     assert [row["decoded"].decode() for _, row in sorted(found.items())] == [text or "" for text in texts]
@@ -59,7 +58,7 @@ def test_the_sample_documents(spark, sample_dir, vocabulary):
 
 def test_repeated_rows_missing_ids_and_equal_blocks(spark, vocabulary):
     docs = documents(spark, ["a", "a", None], [1, 1, None]).coalesce(1)
-    found = bpe.encode(docs.union(docs), vocabulary, sizes=BlockSizes(block_bytes=1))
+    found = bpe.encode(docs.union(docs), vocabulary, block_bytes=1)
     assert rows_of(found, "doc_id", "token_ids") == [(None, [])] * 2 + [(1, [64])] * 4
 
 

@@ -9,7 +9,6 @@ from corpora import by_key, documents, prose, smallest_reachable, table_of, with
 from made_up import rows_of
 
 from tillhouse.llm import jaccard
-from tillhouse.llm.blocks import BlockSizes
 from tillhouse.llm.components import connected_components
 from tillhouse.llm.jaccard import drop_near_copies, jaccard_components
 from tillhouse.llm.queries import near_copy_groups
@@ -48,7 +47,7 @@ def test_edits_of_edits_in_many_blocks_and_buckets(spark, width, threshold, frag
         width=width,
         threshold=float(threshold),
         fragments=fragments,
-        sizes=BlockSizes(block_bytes=10_000, bucket_bytes=15_000),
+        block_bytes=7_500,
     )
     assert rows_of(found) == brute_force(dict(zip(ids, texts)), width, threshold)
 

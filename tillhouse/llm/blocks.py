@@ -10,10 +10,10 @@ documents are first gathered into blocks, and occurrences are aggregated within
 A key occurs at most once per block, so the most frequent one weighs no more than any other.
 """
 
-import math
 import pickle
+from collections import deque
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
+from itertools import islice
 from typing import Any
 
 import numpy as np
@@ -30,29 +30,17 @@ from pyspark.sql.types import StructType
 _PARCELS = "recipient long, sender long, content binary"
 _ARROW_PARCELS = pa.schema({"recipient": pa.int64(), "sender": pa.int64(), "content": pa.binary()})
 _BYTES_PER_ROW = 64
+_REPLIES_AT_A_TIME = 1024
 
-
-@dataclass(frozen=True)
-class BlockSizes:
-    """Bytes of text per block and per bucket. A task needs some twenty times as much memory.
-
-    There are as many parcels as blocks times buckets, so raise both as far as memory allows for a large corpus.
-    They never change a result. A block holds whole documents, and so at least one.
-    """
-
-    block_bytes: int = 8 * 2**20
-    bucket_bytes: int = 16 * 2**20
-
-    def buckets_for(self, rows: DataFrame) -> int:
-        total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-        return max(1, math.ceil(total / self.bucket_bytes))
+# Bytes of text in a block, which holds whole documents and so at least one. A task needs some 40 times as much memory.
+BLOCK_BYTES = 4 * 2**20
 
 
 def join_through_buckets(
     rows: DataFrame,
     block_bytes: int,
     ask: Callable[[pa.RecordBatch], tuple[tuple, dict[int, tuple]]],
-    reply: Callable[[list[tuple]], Iterable[tuple]],
+    reply: Callable[[Iterator[tuple]], Iterable[tuple]],
     finish: Callable[[tuple, list[tuple]], pa.Table],
     schema: StructType,
 ) -> DataFrame:
@@ -73,18 +61,22 @@ def join_through_buckets(
             contents = [own, *map(_pack, questions.values())]
             yield pa.record_batch([[address, *questions], [address] * len(contents), contents], _ARROW_PARCELS)
 
-    def answer(key, parcels):
-        bucket = key[0].as_py()
-        if bucket < 0:
-            return _ARROW_PARCELS.empty_table()
-        replies = [_pack(values) for values in reply(_unpack_all(parcels))]
-        return pa.table([parcels["sender"], [bucket] * len(replies), replies], _ARROW_PARCELS)
+    def answer(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def parcels() -> Iterator[tuple]:
+            for batch in batches:
+                senders.extend(batch["sender"].to_pylist())
+                yield from map(_unpack, batch["content"])
+
+        bucket, senders = key[0].as_py(), deque()
+        replies = map(_pack, reply(parcels()) if bucket >= 0 else ())
+        while some := list(islice(replies, _REPLIES_AT_A_TIME)):
+            yield pa.record_batch([[senders.popleft() for _ in some], [bucket] * len(some), some], _ARROW_PARCELS)
 
     def receive(key, own, replies):
         if key[0].as_py() >= 0:
             return pa.table({})
-        (kept,) = _unpack_all(own)
-        return finish(kept, _unpack_all(replies.sort_by("sender")))
+        (kept,) = map(_unpack, own["content"])
+        return finish(kept, list(map(_unpack, replies.sort_by("sender")["content"])))
 
     # Both uses of the parcels read the same shuffle, as long as neither filters them beforehand.
     ordered = rows.sortWithinPartitions(F.xxhash64(*rows.columns))
@@ -143,11 +135,10 @@ def _pack(values: tuple) -> bytes:
     return zstandard.compress(pickle.dumps([stored(value) for value in values]))
 
 
-def _unpack_all(parcels: pa.Table) -> list[tuple]:
+def _unpack(content: pa.BinaryScalar) -> tuple:
     def restored(dtype: str | None, value: Any) -> Any:
         if dtype is None:
             return value
         return np.frombuffer(value, np.uint8).reshape(np.dtype(dtype).itemsize, -1).T.flatten().view(dtype)
 
-    contents = (pickle.loads(zstandard.decompress(content.as_py())) for content in parcels["content"])
-    return [tuple(restored(*value) for value in content) for content in contents]
+    return tuple(restored(*value) for value in pickle.loads(zstandard.decompress(content.as_py())))

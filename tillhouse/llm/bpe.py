@@ -25,8 +25,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructType
 
-from tillhouse.llm.blocks import BlockSizes, as_lists, join_through_buckets, offsets_of, runs
+from tillhouse.llm.blocks import BLOCK_BYTES, as_lists, join_through_buckets, offsets_of, runs
 from tillhouse.llm.texts import whole_text
+from tillhouse.session import shuffle_partitions
 
 # The split pattern that the public 50k byte-level vocabularies were trained with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -60,19 +61,21 @@ def encode(
     vocabulary: Vocabulary,
     *,
     keep: Sequence[str] = ("doc_id",),
-    sizes: BlockSizes = BlockSizes(),
+    block_bytes: int = BLOCK_BYTES,
     text_column: str = "text",
 ) -> DataFrame:
     """Per row: the columns named in ``keep``, ``token_ids`` of the whole text, and their number ``n_tokens``.
 
+    A task holds one block of ``block_bytes`` of text, or the distinct words of one shuffle partition.
+
     There are no special tokens. A null or empty text has no ids. Every row is encoded for itself, so repeated rows
     come back repeated and kept columns may be null. Other columns are ignored, and no rows give no rows.
     """
     rows = docs.select(F.struct(*keep).alias("kept"), whole_text(text_column).alias("text"))
     encoded = join_through_buckets(
         rows,
-        sizes.block_bytes,
-        ask=partial(_split_words, pattern=vocabulary.pattern, buckets=sizes.buckets_for(rows)),
+        block_bytes,
+        ask=partial(_split_words, pattern=vocabulary.pattern, buckets=shuffle_partitions(docs.sparkSession)),
         reply=partial(_encode_distinct, ranks=dict(vocabulary.ranks)),
         finish=_reassemble,
         schema=StructType([rows.schema["kept"]]).add("token_ids", ArrayType(IntegerType())),
@@ -149,7 +152,7 @@ def _flat(words: list[bytes]) -> tuple[bytes, np.ndarray]:
     return b"".join(words), np.fromiter(map(len, words), np.int32)
 
 
-def _encode_distinct(parcels: list[tuple], ranks: Mapping[bytes, int]) -> Iterator[tuple]:
+def _encode_distinct(parcels: Iterator[tuple], ranks: Mapping[bytes, int]) -> Iterator[tuple]:
     encoded: dict[bytes, list[int]] = {}
     for letters, lengths in parcels:
         words = [letters[start:end] for start, end in itertools.pairwise(offsets_of(lengths).tolist())]

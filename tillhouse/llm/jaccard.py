@@ -14,7 +14,6 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.blocks import BlockSizes
 from tillhouse.llm.components import connected_components
 from tillhouse.llm.scratch import scratch_tables
 from tillhouse.llm.shingles import shingle_sets
@@ -29,7 +28,7 @@ def jaccard_components(
     width: int = 5,
     threshold: float = 0.8,
     fragments: int = 8,
-    sizes: BlockSizes = BlockSizes(),
+    block_bytes: int | None = None,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
@@ -49,7 +48,7 @@ def jaccard_components(
     texts = docs.select(F.col(id_column).cast("long").alias("id"), whole_text(text_column).alias("text"))
 
     with scratch_tables() as store:
-        described = shingle_sets(texts.where("id IS NOT NULL"), width, least, fragments, sizes)
+        described = shingle_sets(texts.where("id IS NOT NULL"), width, least, fragments, block_bytes)
         sets = store(described.withColumn("row", F.monotonically_increasing_id()))
         linkable = sets.where("SIZE(prefix) > 0")
         originals = store(keep_first(linkable.drop("segments"), ["fingerprint"], ["id", "row"]))

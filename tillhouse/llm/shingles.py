@@ -1,5 +1,7 @@
 """The word n-grams of each document, ordered by how rare they are in the whole corpus."""
 
+import math
+from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
 
@@ -8,15 +10,19 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.llm.blocks import BlockSizes, as_lists, first_of_each, join_through_buckets, offsets_of, runs
+from tillhouse.llm.blocks import BLOCK_BYTES, as_lists, first_of_each, join_through_buckets, offsets_of, runs
 
 _SETS = """id long, size long, fingerprint binary, rarest_count long, shared long, prefix array<long>,
     segments array<array<long>>"""
+_TEXT_BYTES_PER_PARCEL = 400
 
 
-def shingle_sets(texts: DataFrame, width: int, threshold: Fraction, fragments: int, sizes: BlockSizes) -> DataFrame:
+def shingle_sets(
+    texts: DataFrame, width: int, threshold: Fraction, fragments: int, block_bytes: int | None = None
+) -> DataFrame:
     """Describe the set of 64-bit shingle hashes of each row of ``id`` and ``text``.
 
     - ``size`` and ``fingerprint``: the number of shingles, and a 128-bit digest of them all.
@@ -27,10 +33,15 @@ def shingle_sets(texts: DataFrame, width: int, threshold: Fraction, fragments: i
     - ``segments``: all its shared shingles, cut into ``fragments`` equal ranges of the order of hashes.
 
     A set that shares too little to reach the threshold with any other has no prefix and no segments.
+
+    Shingles are counted in one bucket for every two blocks. So that parcels do not shrink to single shingles, blocks
+    grow with the square root of the corpus unless ``block_bytes`` is given: 14 MB at a terabyte, 140 MB at a hundred.
     """
-    ask = partial(_count_in_block, width=width, buckets=sizes.buckets_for(texts))
+    total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
+    block_bytes = block_bytes or max(BLOCK_BYTES, math.isqrt(total * _TEXT_BYTES_PER_PARCEL // 2))
+    ask = partial(_count_in_block, width=width, buckets=math.ceil(total / (2 * block_bytes)))
     finish = partial(_describe_sets, width=width, threshold=threshold, fragments=fragments)
-    return join_through_buckets(texts, sizes.block_bytes, ask, _sum_counts, finish, StructType.fromDDL(_SETS))
+    return join_through_buckets(texts, block_bytes, ask, _sum_counts, finish, StructType.fromDDL(_SETS))
 
 
 def _count_in_block(block: pa.RecordBatch, width: int, buckets: int) -> tuple[tuple, dict[int, tuple]]:
@@ -46,10 +57,11 @@ def _count_in_block(block: pa.RecordBatch, width: int, buckets: int) -> tuple[tu
     return (block,), {bucket: (np.diff(keys[part], prepend=0), counts[part]) for bucket, part in parts}
 
 
-def _sum_counts(parcels: list[tuple]) -> list[tuple]:
-    _, codes = np.unique(np.concatenate([np.cumsum(gaps) for gaps, _ in parcels]), return_inverse=True)
-    totals = np.bincount(codes, np.concatenate([counts for _, counts in parcels])).astype(np.int64)
-    return [(totals[part],) for part in np.split(codes, offsets_of([len(gaps) for gaps, _ in parcels])[1:-1])]
+def _sum_counts(parcels: Iterator[tuple]) -> list[tuple]:
+    gaps, counts = zip(*parcels)
+    _, codes = np.unique(np.concatenate(list(map(np.cumsum, gaps))), return_inverse=True)
+    totals = np.bincount(codes, np.concatenate(counts)).astype(np.int64)
+    return [(totals[part],) for part in np.split(codes, offsets_of(list(map(len, gaps)))[1:-1])]
 
 
 def _describe_sets(kept: tuple, replies: list[tuple], width: int, threshold: Fraction, fragments: int) -> pa.Table:
