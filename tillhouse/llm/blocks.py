@@ -56,6 +56,7 @@ def join_through_buckets(
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, block in enumerate(_blocks(batches, block_bytes)):
             kept, questions = ask(block)
+            pa.default_memory_pool().release_unused()
             own = _pack(kept)
             address = -1 - (xxhash.xxh3_64_intdigest(own, TaskContext.get().partitionId() << 32 | number) >> 1)
             contents = [own, *map(_pack, questions.values())]
@@ -75,6 +76,7 @@ def join_through_buckets(
     def receive(key, own, replies):
         if key[0].as_py() >= 0:
             return pa.table({})
+        pa.default_memory_pool().release_unused()
         (kept,) = map(_unpack, own["content"])
         return finish(kept, list(map(_unpack, replies.sort_by("sender")["content"])))
 

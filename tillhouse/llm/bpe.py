@@ -32,7 +32,7 @@ from tillhouse.session import shuffle_partitions
 # The split pattern that the public 50k byte-level vocabularies were trained with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_TOKENS_AT_A_TIME = 2**20
+_TOKENS_AT_A_TIME = 2**19
 
 
 @dataclass(frozen=True)
@@ -55,32 +55,39 @@ class Vocabulary:
         entries = (line.split() for line in lines if line)
         return cls({base64.b64decode(token): int(rank) for token, rank in entries}, pattern)
 
+    def token_bytes(self) -> pa.RecordBatch:
+        """The table of each token's ``id`` and ``bytes``."""
+        return pa.record_batch({"id": list(self.ranks.values()), "bytes": list(self.ranks)})
+
 
 def encode(
     docs: DataFrame,
     vocabulary: Vocabulary,
     *,
     keep: Sequence[str] = ("doc_id",),
+    and_decode: bool = False,
     block_bytes: int = BLOCK_BYTES,
     text_column: str = "text",
 ) -> DataFrame:
     """Per row: the columns named in ``keep``, ``token_ids`` of the whole text, and their number ``n_tokens``.
 
-    A task holds one block of ``block_bytes`` of text, or the distinct words of one shuffle partition.
+    ``and_decode`` adds what :func:`decode` would, without a second Python process for every task. A task holds one
+    block of ``block_bytes`` of text, or the distinct words of one shuffle partition.
 
     There are no special tokens. A null or empty text has no ids. Every row is encoded for itself, so repeated rows
     come back repeated and kept columns may be null. Other columns are ignored, and no rows give no rows.
     """
     rows = docs.select(F.struct(*keep).alias("kept"), whole_text(text_column).alias("text"))
+    schema = StructType([rows.schema["kept"]]).add("token_ids", ArrayType(IntegerType()))
     encoded = join_through_buckets(
         rows,
         block_bytes,
         ask=partial(_split_words, pattern=vocabulary.pattern, buckets=shuffle_partitions(docs.sparkSession)),
         reply=partial(_encode_distinct, ranks=dict(vocabulary.ranks)),
-        finish=_reassemble,
-        schema=StructType([rows.schema["kept"]]).add("token_ids", ArrayType(IntegerType())),
+        finish=partial(_reassemble, decode_with=vocabulary.token_bytes() if and_decode else None),
+        schema=schema.add("decoded", "binary") if and_decode else schema,
     )
-    return encoded.selectExpr("kept.*", "token_ids", "BIGINT(SIZE(token_ids)) AS n_tokens")
+    return encoded.selectExpr("kept.*", *encoded.columns[1:], "BIGINT(SIZE(token_ids)) AS n_tokens")
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary, *, ids_column: str = "token_ids") -> DataFrame:
@@ -88,20 +95,13 @@ def decode(rows: DataFrame, vocabulary: Vocabulary, *, ids_column: str = "token_
 
     No ids or a null list give no bytes. A list that holds a null or an id outside the vocabulary gives null.
     """
-    known_ids = pa.array(vocabulary.ranks.values(), pa.int64())
-    known_bytes = pa.array(vocabulary.ranks.keys(), pa.binary())
-
-    def joined(lists: pa.Array, lengths: np.ndarray) -> pa.Array:
-        pieces = known_bytes.take(pc.index_in(lists.flatten().cast(pa.int64()), known_ids))
-        return pc.binary_join(as_lists(pieces, lengths), b"")
+    token_bytes = vocabulary.token_bytes()
 
     @F.arrow_udf("binary")
-    def join_bytes(lists: pa.Array) -> pa.Array:
-        lengths = pc.list_value_length(lists).fill_null(0).to_numpy()
-        parts = runs(np.cumsum(lengths, dtype=np.int64) // _TOKENS_AT_A_TIME)
-        return pa.concat_arrays([known_bytes[:0], *(joined(lists[part], lengths[part]) for _, part in parts)])
+    def decoded(lists: pa.Array) -> pa.Array:
+        return _join_bytes(lists, token_bytes)
 
-    return rows.withColumn("decoded", join_bytes(ids_column))
+    return rows.withColumn("decoded", decoded(ids_column))
 
 
 def merge_word(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
@@ -161,10 +161,20 @@ def _encode_distinct(parcels: Iterator[tuple], ranks: Mapping[bytes, int]) -> It
         yield np.fromiter(itertools.chain.from_iterable(ids), np.int32), np.fromiter(map(len, ids), np.int32)
 
 
-def _reassemble(kept: tuple, replies: list[tuple]) -> pa.Table:
+def _reassemble(kept: tuple, replies: list[tuple], decode_with: pa.RecordBatch | None) -> pa.Table:
     columns, text_offsets, at_position = kept
     nothing = np.empty(0, np.int32)
     ids, lengths = map(np.concatenate, zip((nothing, nothing), *replies))
     in_place = as_lists(ids, lengths).take(at_position)
     token_ids = pa.ListArray.from_arrays(in_place.offsets.take(text_offsets), in_place.values)
-    return pa.table({"kept": columns, "token_ids": token_ids})
+    encoded = pa.table({"kept": columns, "token_ids": token_ids})
+    return encoded if decode_with is None else encoded.append_column("decoded", _join_bytes(token_ids, decode_with))
+
+
+def _join_bytes(lists: pa.Array, token_bytes: pa.RecordBatch) -> pa.Array:
+    """Explode the lists of ids, join them with the table in order, and put each list's bytes together."""
+    lengths, decoded = pc.list_value_length(lists).fill_null(0).to_numpy(), [token_bytes["bytes"][:0]]
+    for _, part in runs(np.cumsum(lengths, dtype=np.int64) // _TOKENS_AT_A_TIME):
+        pieces = token_bytes["bytes"].take(pc.index_in(lists[part].flatten().cast(pa.int64()), token_bytes["id"]))
+        decoded.append(pc.binary_join(as_lists(pieces, lengths[part]), b""))
+    return pa.concat_arrays(decoded)

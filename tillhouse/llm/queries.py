@@ -59,8 +59,7 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the bytes that those decode to."""
-    vocabulary = bpe.Vocabulary.load()
-    decoded = bpe.decode(bpe.encode(InputFolder(spark, sf_dir)["documents"], vocabulary), vocabulary)
+    decoded = bpe.encode(InputFolder(spark, sf_dir)["documents"], bpe.Vocabulary.load(), and_decode=True)
     return decoded.select(
         "doc_id",
         "n_tokens",
