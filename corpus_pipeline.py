@@ -47,9 +47,8 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null text counts as empty, and a repeated row comes back repeated.
     """
-    vocabulary = bpe.Vocabulary.load()
     signed = docs.withColumn("digest", F.xxhash64(F.coalesce("text", F.lit("")).cast("binary")))
-    decoded = bpe.decode(bpe.encode(signed, vocabulary, keep=("doc_id", "source", "digest")), vocabulary)
+    decoded = bpe.encode(signed, bpe.Vocabulary.load(), keep=("doc_id", "source", "digest"), and_decode=True)
     return decoded.selectExpr("doc_id", "source", "token_ids", "n_tokens", "XXHASH64(decoded) = digest AS round_trips")
 
 
