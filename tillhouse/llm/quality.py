@@ -1,7 +1,7 @@
-"""A quality classifier made of two compressors.
+"""A quality classifier made of compressors.
 
-One zstandard dictionary is trained on good text and one on bad. A text shrinks more under the dictionary of its own
-kind, and a logistic curve turns the normalised difference of the two sizes into the probability that it is good.
+Zstandard dictionaries are trained on good text and on bad. A text shrinks more under a dictionary of its own kind, and
+a logistic curve turns the normalised difference of the two sizes into the probability that it is good.
 
 Texts are compressed in short pieces. Over a long stretch the compressor would learn from the text itself, and the
 dictionary would no longer matter.
@@ -23,20 +23,21 @@ from tillhouse.operators.rows import keep_first
 
 _LEVEL = 3
 _PIECE_BYTES = 512
+_DAMPING_BYTES = 128
 _FOLDS = 4
 _RIDGE = 0.1
 
 
 @dataclass(frozen=True)
 class QualityModel:
-    """The two dictionaries, and the calibration's weight for each of the measures."""
+    """The dictionaries, and the calibration's weight for each of the measures."""
 
     good_dictionary: bytes
-    bad_dictionary: bytes
+    bad_dictionaries: tuple[bytes, ...]
     weights: tuple[float, ...]
 
     def scorer(self) -> Callable[[str], float]:
-        measure, weights = _measurer(self.good_dictionary, self.bad_dictionary), np.array(self.weights)
+        measure, weights = _measurer(self.good_dictionary, self.bad_dictionaries), np.array(self.weights)
         return lambda text: float(_logistic(weights @ measure(text.encode()))) if text.strip() else 0.0
 
 
@@ -61,9 +62,9 @@ def fit_quality_model(
     marked = labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("int").alias("label"))
     texts = docs.select(F.col(id_column).alias("id"), whole_text(text_column).alias("text"))
     sample = _sample(texts, marked, sample_rows, sample_bytes)
-    good, bad = ([text.encode() for label, text in sample if label == wanted and text.strip()] for wanted in (1, 0))
+    good, bad = ([text for label, text in sample if label == wanted and text.strip()] for wanted in (1, 0))
     if len(good) < 2 or len(bad) < 2:
-        return QualityModel(b"", b"", (math.log((len(good) + 1) / (len(bad) + 1)), 0.0, 0.0, 0.0))
+        return QualityModel(b"", (b"",), (math.log((len(good) + 1) / (len(bad) + 1)), 0.0, 0.0, 0.0))
 
     measures, is_good = [], []
     for fold in range(_FOLDS):
@@ -92,7 +93,7 @@ def drop_poor_quality(
     return docs.where(scan_texts(text_column, model.scorer, pa.float64()) >= threshold)
 
 
-def _sample(texts: DataFrame, marked: DataFrame, most_rows: int, most_bytes: int) -> list[tuple[int, str]]:
+def _sample(texts: DataFrame, marked: DataFrame, most_rows: int, most_bytes: int) -> list[tuple[int, bytes]]:
     """Ids are drawn first, so that the texts are only scanned and never shuffled."""
     agreed = marked.where("label IN (0, 1)").groupBy("id").agg(F.avg("label").alias("label")).where("label IN (0, 1)")
     with scratch_tables() as store:
@@ -101,28 +102,40 @@ def _sample(texts: DataFrame, marked: DataFrame, most_rows: int, most_bytes: int
         examples = store(keep_first(texts.join(drawn, "id"), ["id"], ["text"]).withColumn("turn", F.xxhash64("id")))
         # No single text may use up more than a sixteenth of the room.
         fitting = examples.withColumn("bytes", F.octet_length("text")).where(F.col("bytes") <= most_bytes // 16)
-        turns = fitting.select("turn", "bytes").toArrow().sort_by("turn")
-        within = np.searchsorted(np.cumsum(turns["bytes"].to_numpy()), most_bytes, side="right")
+        turns = sorted(fitting.select("turn", "bytes").collect())
+        within = np.searchsorted(np.cumsum([size for _, size in turns]), most_bytes, side="right")
         if not within:
             return []
-        chosen = fitting.where(F.col("turn") <= turns["turn"][within - 1].as_py()).toArrow().sort_by("turn")
-    return list(zip(chosen["label"].to_pylist(), chosen["text"].to_pylist()))
+        chosen = fitting.where(F.col("turn") <= turns[within - 1].turn).selectExpr("turn", "label", "BINARY(text)")
+        return [(label, bytes(text)) for _, label, text in sorted(chosen.toLocalIterator())]
 
 
-def _dictionaries(good: Sequence[bytes], bad: Sequence[bytes], most_bytes: int) -> list[bytes]:
-    """Two dictionaries of one size. Texts that are too few to choose from serve as their dictionary themselves.
+def _dictionaries(good: Sequence[bytes], bad: Sequence[bytes], most_bytes: int) -> tuple[bytes, tuple[bytes, bytes]]:
+    """The good dictionary, and two bad ones: for all bad texts, and for the third of them that looks most like prose.
 
-    Bad texts are the rarer ones and may lack a whole language, whose junk would then pass for good. So their dictionary
-    is shown as many bytes again from the good texts, and differs from the other mainly in what marks bad text.
+    Bad texts are the rarer ones and may lack a whole language, whose junk would then pass for good. So the first of
+    theirs is shown as many bytes again from the good texts, and differs from the good one in what marks bad text.
     """
     share = sum(map(len, bad)) // len(good)
-    contents = [b"\n".join(good), b"\n".join([*bad, *(text[:share] for text in good)])]
-    size = max(min(most_bytes, *(len(content) // 8 for content in contents)), 2 * _PIECE_BYTES)
+    contents = b"\n".join(good), b"\n".join([*bad, *(text[:share] for text in good)])
+    size = min(most_bytes, *(len(content) // 8 for content in contents))
+    for_good, for_bad = (_trained(content, size) for content in contents)
+    sizes_of = _sizer(for_good, for_bad, b"")
 
-    def trained(content: bytes) -> bytes:
-        return zstandard.train_dictionary(size, _pieces(content), k=50, d=6, level=_LEVEL).as_bytes()
+    def likeness(text: bytes) -> float:
+        as_good, as_bad, plain = sizes_of(text)
+        return (as_bad - as_good + plain / 4) / (len(text) + _DAMPING_BYTES)
 
-    return [trained(content) if len(content) >= 8 * size else content for content in contents]
+    subtle = b"\n".join(sorted(bad, key=likeness, reverse=True)[: len(bad) // 3 + 1])
+    return for_good, (for_bad, _trained(subtle, min(size, len(subtle) // 8)))
+
+
+def _trained(content: bytes, size: int) -> bytes:
+    """Content that is too little to choose from serves as its dictionary itself."""
+    size = max(size, 2 * _PIECE_BYTES)
+    if len(content) < 8 * size:
+        return content
+    return zstandard.train_dictionary(size, _pieces(content), k=50, d=6, level=_LEVEL).as_bytes()
 
 
 def _pieces(text: bytes) -> list[bytes]:
@@ -130,25 +143,35 @@ def _pieces(text: bytes) -> list[bytes]:
     return [text[start : start + step] for start in range(0, len(text), step)]
 
 
-def _measurer(good_dictionary: bytes, bad_dictionary: bytes) -> Callable[[bytes], tuple[float, ...]]:
-    """Measures a text: a constant, what the good dictionary saves over the bad one per byte, and two controls.
+def _sizer(*dictionaries: bytes) -> Callable[[bytes], list[int]]:
+    """Gives a text's compressed size under each of the dictionaries."""
+    compressors = [
+        zstandard.ZstdCompressor(_LEVEL, zstandard.ZstdCompressionDict(content), write_dict_id=False)
+        for content in dictionaries
+    ]
+
+    def sizes_of(text: bytes) -> list[int]:
+        pieces = _pieces(text)
+        return [sum(map(len, map(compressor.compress, pieces))) for compressor in compressors]
+
+    return sizes_of
+
+
+def _measurer(good_dictionary: bytes, bad_dictionaries: Sequence[bytes]) -> Callable[[bytes], tuple[float, ...]]:
+    """Measures a text: a constant, what the good dictionary saves per byte over the best bad one, and two controls.
 
     A difference near 0 has several causes: a text too short to tell, one foreign to both dictionaries, and one so
     repetitive that it needs neither. The controls let the calibration tell these apart. They are what the good
     dictionary saves over none, and how far the text shrinks without any.
     """
-    compressors = [
-        zstandard.ZstdCompressor(_LEVEL, zstandard.ZstdCompressionDict(content), write_dict_id=False)
-        for content in (good_dictionary, bad_dictionary, b"")
-    ]
+    sizes_of = _sizer(good_dictionary, *bad_dictionaries, b"")
 
     def measure(text: bytes) -> tuple[float, ...]:
-        pieces = _pieces(text)
-        good, bad, plain = (sum(map(len, map(compressor.compress, pieces))) for compressor in compressors)
-        # All are damped: a huge saving only means that a dictionary holds one of the text's sentences, and a text that
-        # hardly shrinks is only short.
-        difference, gain = (bad - good) / (len(text) + _PIECE_BYTES / 4), (plain - good) / len(text)
-        return 1.0, math.tanh(10 * difference), math.tanh(10 * gain), min(plain / len(text), 0.7)
+        good, *bad, plain = sizes_of(text)
+        # All are damped. A few bytes prove little, a huge saving only means that a dictionary holds one of the text's
+        # sentences, and a text that hardly shrinks is only short.
+        difference, gain = (math.tanh(10 * (size - good) / (len(text) + _DAMPING_BYTES)) for size in (min(bad), plain))
+        return 1.0, difference, gain, min(plain / len(text), 0.7)
 
     return measure
 
