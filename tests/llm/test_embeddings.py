@@ -8,6 +8,7 @@ import pytest
 from corpora import embeddings, smallest_reachable, table_of, with_clashing_columns
 from made_up import rows_of
 
+from tillhouse.llm import vector_copies
 from tillhouse.llm.forest import Forest
 from tillhouse.llm.neighbours import nearest_neighbours
 from tillhouse.llm.queries import embedding_copy_groups, nearest_embeddings
@@ -105,11 +106,28 @@ def test_chains_crowds_and_equal_vectors_across_cells_and_tiles(spark):
     for _ in range(300):
         vectors.append(vectors[random.integers(len(vectors))] + random.normal(size=32) * random.choice([0, 0.1, 0.32]))
     vectors += [(vectors[0] + random.normal(size=32) / 20) * random.uniform(0.1, 9) for _ in range(250)]
+    vectors += [vectors[1] + random.normal(size=32) / 4 for _ in range(250)]
     matrix = single(random.permutation(vectors))
     found = link_near_vectors(embeddings(spark, matrix), tile_rows=100, recall=0.99999)
     assert rows_of(found) == links_by_brute_force(matrix)
 
 
+def test_a_crowd_of_near_copies_is_not_compared_with_itself(spark, monkeypatch):
+    tiled, tiles = [], vector_copies._tiles
+
+    def counting(*arguments):
+        tiled.append((rows := tiles(*arguments)).where("cut = 0").count())
+        return rows
+
+    monkeypatch.setattr(vector_copies, "_tiles", counting)
+    random = np.random.default_rng(5)
+    matrix = single(random.normal(size=(3000, 32)))
+    matrix[:1500] = single(matrix[0] + matrix[:1500] / 20)
+    found = link_near_vectors(embeddings(spark, matrix), tile_rows=100, recall=0.9)
+    assert rows_of(found.groupBy("n_links", "kept").count()) == [(0, True, 1500), (1499, False, 1499), (1499, True, 1)]
+    assert tiled[0] < 2 * len(matrix)
+
+
 def test_the_calibration_gives_the_recall_asked_for_and_lets_few_strangers_through():
     random, found, strangers = np.random.default_rng(4), [], []
     for seed in range(20):

@@ -8,6 +8,9 @@ A window holds a fixed share of all vectors, so counting across a whole table wo
 within cells instead: vectors that lie on the same side of a few more random lines. The table is cut into cells several
 times over, and a pair is judged in the first cut that leaves it together. The number of cuts and the least count are
 both calibrated from the recall that is asked for.
+
+No cut separates a large crowd of near copies. But vectors within half the threshold's angle of one centre are all
+linked with each other, so a crowd too large for a tile is compared only with what lies outside it.
 """
 
 import math
@@ -20,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.blocks import as_lists
 from tillhouse.llm.components import connected_components
-from tillhouse.llm.scratch import Store, scratch_tables
+from tillhouse.llm.scratch import Store, bounded_sample, scratch_tables
 from tillhouse.llm.vectors import as_matrix, one_vector_per_id, row_products, unit_rows, usual_length
 from tillhouse.operators.rows import summarize, with_sql
 from tillhouse.session import materialize
@@ -28,6 +31,8 @@ from tillhouse.session import materialize
 # Half a window, in standard deviations of the projected distance of a pair that just reaches the threshold.
 _WINDOW_DEVIATIONS = 2.0
 _PAIRS_AT_A_TIME = 2**14
+_CROWD_SAMPLE_ROWS = 2048
+_NO_CROWD = -1
 _LINKED = "id long, links long, root long"
 
 
@@ -107,15 +112,25 @@ def link_near_vectors(
         length, count = usual_length(vectors)
         projections = Projections.calibrated(length, 2 * count / tile_rows, threshold, recall, lines, seed)
 
-        @F.arrow_udf("array<long>")
-        def cells_of(batch: pa.Array) -> pa.Array:
-            cells = projections.cells(unit_rows(as_matrix(batch, length)))
-            return as_lists(cells.ravel(), np.full(len(cells), cells.shape[1]))
-
-        equal = summarize(vectors.where(F.size("vector") == length), ["vector"], id="MIN(id)", copies="COUNT(*)")
-        originals = store(equal.withColumn("cells", cells_of("vector")))
+        usable = vectors.where(F.size("vector") == length)
+        sample = as_matrix(bounded_sample(usable, "id", _CROWD_SAMPLE_ROWS, count).toArrow()["vector"], length)
+        tight = math.cos(math.acos(threshold) / 2) + 1e-9
+        centres = _crowd_centres(sample, tight, least_members=max(8, len(sample) * tile_rows // max(count, 1)))
+
+        @F.arrow_udf("struct<cells array<long>, crowd long>")
+        def place(batch: pa.Array) -> pa.Array:
+            units = unit_rows(as_matrix(batch, length))
+            cells, crowds = projections.cells(units), np.full(len(units), _NO_CROWD)
+            for number, centre in enumerate(centres):
+                crowds[(crowds == _NO_CROWD) & (units @ centre >= tight)] = number
+            cell_lists = as_lists(cells.ravel(), np.full(len(cells), cells.shape[1]))
+            return pa.StructArray.from_arrays([cell_lists, crowds], ["cells", "crowd"])
+
+        equal = summarize(usable, ["vector"], id="MIN(id)", copies="COUNT(*)")
+        originals = store(equal.withColumn("place", place("vector")).select(*equal.columns, "place.*"))
         tiles = _tiles(originals, tile_rows, store).groupBy("cut", "cell", "low_part", "high_part")
-        linked = store(tiles.applyInArrow(lambda tile: _link_tile(tile, projections, threshold), _LINKED))
+        counted = tiles.applyInArrow(lambda tile: _link_tile(tile, projections, threshold), _LINKED)
+        linked = store(counted.union(_linked_in_crowds(originals)))
 
         links = summarize(linked, ["id"], links="SUM(links)")
         components = connected_components(linked.select("id", "root").distinct(), store)
@@ -128,15 +143,48 @@ def link_near_vectors(
         return materialize(with_sql(result, kept="id = component_id").withColumnRenamed("id", id_column))
 
 
+def _crowd_centres(sample: np.ndarray, tight: float, least_members: int) -> list[np.ndarray]:
+    """Directions that so many of the sample have a cosine of ``tight`` with, the most crowded first."""
+    if len(sample) < least_members:
+        return []
+    units, centres = unit_rows(sample), []
+    near = units @ units.T >= tight
+    while (members := near[near.sum(axis=1).argmax()].copy()).sum() >= least_members:
+        centres.append(unit_rows(units[members].mean(axis=0, keepdims=True))[0])
+        near[members] = near[:, members] = False
+    return centres
+
+
+def _linked_in_crowds(originals: DataFrame) -> DataFrame:
+    """Each member's links within its crowd. There are fewer crowds than rows in the sample."""
+    members = originals.where(F.col("crowd") != _NO_CROWD)
+    crowds = F.broadcast(summarize(members, ["crowd"], size="SUM(copies)", root="MIN(id)"))
+    return members.join(crowds, "crowd").selectExpr("id", "size - copies AS links", "root")
+
+
 def _tiles(originals: DataFrame, tile_rows: int, store: Store) -> DataFrame:
-    """Each vector in each of its cells. A crowded cell is dealt into parts, and every two parts make a tile."""
-    placed = originals.selectExpr("*", "POSEXPLODE(cells) AS (cut, cell)")
-    crowded = store(summarize(placed, ["cut", "cell"], parts=f"CEIL(COUNT(*) / {tile_rows})").where("parts > 1"))
-    dealt = placed.join(crowded, ["cut", "cell"], "left").selectExpr(
-        "*", "PMOD(XXHASH64(id), COALESCE(parts, 1)) AS part", "EXPLODE(SEQUENCE(0, COALESCE(parts, 1) - 1)) AS meets"
+    """Each vector in each of its tiles.
+
+    A full cell is dealt into parts, every crowd into its own, and any two parts make a tile unless they share a crowd.
+    """
+    placed, group = originals.selectExpr("*", "POSEXPLODE(cells) AS (cut, cell)"), ["cut", "cell", "crowd"]
+    layout = with_sql(
+        summarize(placed, group, parts=f"CEIL(COUNT(*) / {tile_rows})"),
+        first_part="SUM(parts) OVER (PARTITION BY cut, cell ORDER BY crowd) - parts",
+        cell_parts="SUM(parts) OVER (PARTITION BY cut, cell)",
+    )
+    divided = placed.join(store(layout.where("cell_parts > 1")), group, "left")
+    dealt = with_sql(
+        divided.fillna({"parts": 1, "first_part": 0, "cell_parts": 1}),
+        part="first_part + PMOD(XXHASH64(id), parts)",
+        skipped=f"IF(crowd = {_NO_CROWD}, 0, parts)",
+    )
+    turns = with_sql(dealt.where("cell_parts > skipped"), turn="EXPLODE(SEQUENCE(0, cell_parts - skipped - 1))")
+    meets = "IF(turn < first_part, turn, turn + skipped)"
+    return turns.selectExpr(
+        *("cut", "cell", f"LEAST(part, {meets}) AS low_part", f"GREATEST(part, {meets}) AS high_part"),
+        *("part", "id", "copies", "vector", "SLICE(cells, 1, cut) AS earlier_cells"),
     )
-    tiled = with_sql(dealt, low_part="LEAST(part, meets)", high_part="GREATEST(part, meets)")
-    return with_sql(tiled, earlier_cells="SLICE(cells, 1, cut)").drop("cells", "parts", "meets")
 
 
 def _link_tile(tile: pa.Table, projections: Projections, threshold: float) -> pa.Table:
