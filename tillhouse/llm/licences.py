@@ -7,15 +7,17 @@ A term weighs by how few licences use it. Weights from the corpus would instead
 commonest licence from the others, and make a file's result depend on what is scanned with it.
 """
 
+import json
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.licence_templates import RIGHTS_RESERVED, TEMPLATES
+from tillhouse.llm.scratch import scratch_tables
 from tillhouse.llm.texts import whole_text
-from tillhouse.operators.rows import keep_first, lookup, summarize, with_sql
-from tillhouse.session import materialize
+from tillhouse.operators.rows import any_of, keep_first, lookup, summarize, with_sql
+from tillhouse.session import materialize, shuffle_partitions
 
 # Words without which no passage is a notice, and the usual names of licence files.
 _CUES = ("licen", "copyright", "rights reserved", "permission", "redistribut", "warrant", "public domain", "cc by")
@@ -25,6 +27,9 @@ _LICENCE_FILE = r"(?i)(^|/)(un)?(licen[cs]e|copying)([-_][^/.]*)?(\.(txt|md|rst|
 _PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*\n"
 _WORD = r"[0-9]+\.[0-9]+|[\p{L}\p{N}]+"
 
+_CONTENT = ["content", "is_licence_file"]
+_PREFERENCE = [f"licence = '{RIGHTS_RESERVED}'", "cosine DESC"]
+
 
 def scan_licences(
     files: DataFrame,
@@ -41,8 +46,8 @@ def scan_licences(
     ``inherited`` for that of the nearest directory with a recognised licence file, or ``none`` with nulls beside it.
     Paths are separated by slashes and must begin with the repository's name if there are several.
 
-    A match needs a cosine of ``threshold``. Any licence beats a bare reservation of rights. Then the higher cosine wins,
-    the longer template, and the first name and path. ``templates`` go to every task, so keep them to some megabytes.
+    A match needs a cosine of ``threshold``. Any licence beats a bare reservation of rights. Then the higher cosine
+    wins, the longer template, and the first name and path. ``templates`` go to every task, so keep them to megabytes.
 
     A null text states nothing, and a null path neither inherits nor passes on. Ids are only carried along, and repeated
     rows come back repeated. Other columns are ignored, and no rows give no rows.
@@ -57,13 +62,15 @@ def scan_licences(
         F.unhex(F.md5(text)).alias("content"),
         text.alias("text"),
     )
-    content = ["content", "is_licence_file"]
-    matches = _best_matches(_passages(rows), _template_vectors(files.sparkSession, templates), threshold)
-    own = materialize(lookup(rows.drop("text"), materialize(matches), content, ["licence", "cosine"]))
+    with scratch_tables() as store:
+        vectors = store(_template_vectors(files.sparkSession, templates))
+        matches = store(_best_matches(_passages(rows), vectors, threshold))
+        own = materialize(lookup(rows.drop("text"), matches, _CONTENT, ["licence", "cosine"]))
 
     stating = own.where("is_licence_file AND licence IS NOT NULL AND directory IS NOT NULL")
-    stated = keep_first(stating, ["directory"], [f"licence = '{RIGHTS_RESERVED}'", "cosine DESC", "licence", "path"])
-    above = lookup(_ancestors(own), stated.withColumnRenamed("directory", "ancestor"), ["ancestor"], [_ABOVE], how="inner")
+    stated = keep_first(stating, ["directory"], [*_PREFERENCE, "licence", "path"])
+    offered = stated.selectExpr("directory AS ancestor", "STRUCT(licence, cosine, path) AS above")
+    above = lookup(_ancestors(own), offered, ["ancestor"], ["above"], how="inner")
     nearest = keep_first(above, ["directory"], ["depth DESC"])
     return lookup(own, nearest, ["directory"], ["above"]).selectExpr(
         f"id AS `{id_column}`",
@@ -76,18 +83,12 @@ def scan_licences(
     )
 
 
-_ABOVE = "STRUCT(licence, cosine, path) AS above"
-
-
 def _has_cue(text: Column) -> Column:
-    first, *others = (text.contains(cue) for cue in _CUES)
-    for other in others:
-        first |= other
-    return first
+    return any_of(text.contains(cue) for cue in _CUES)
 
 
 def _passages(rows: DataFrame) -> DataFrame:
-    """Of each distinct content: its lines and paragraphs with a cue, those paragraphs together, and a licence file whole."""
+    """Of each distinct content: the lines and paragraphs with a cue, and these together or a licence file whole."""
     lowered = rows.select("content", "is_licence_file", F.explode(F.array(F.lower("text"))).alias("text"))
     cut = lowered.where(_has_cue(F.col("text"))).select(
         "content",
@@ -110,16 +111,15 @@ def _term_counts(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def _template_vectors(spark: SparkSession, templates: Mapping[str, Sequence[str]]) -> DataFrame:
-    """Per term: its ``idf``, and in ``uses`` its weight in the unit vector of each template that has it."""
+    """Per template and term: the term's ``idf``, and its ``share`` of the template's unit vector."""
     texts = [(name, text) for name, own in templates.items() for text in (*own, f"SPDX-License-Identifier: {name}")]
-    listed = F.array(*(F.struct(F.lit(name).alias("licence"), F.lit(text).alias("text")) for name, text in texts))
-    numbered = spark.range(1, numPartitions=1).select(F.posexplode(listed).alias("template", "entry"))
-    passages = numbered.selectExpr("template", "entry.licence", "LOWER(entry.text) AS passage").coalesce(1)
+    listed = spark.range(1).select(F.posexplode(F.from_json(F.lit(json.dumps(texts)), "array<array<string>>")))
+    passages = listed.selectExpr("pos AS template", "col[0] AS licence", "LOWER(col[1]) AS passage")
 
     users = F.size(F.collect_set("licence").over(Window.partitionBy("term")))
     terms = _term_counts(passages, ["template", "licence"]).withColumn("idf", 1 + F.ln(len(templates) / users))
     normed = with_sql(terms, norm="SQRT(SUM(POW(tf * idf, 2)) OVER (PARTITION BY template))")
-    return summarize(normed, ["term", "idf"], uses="COLLECT_LIST(STRUCT(template, licence, norm, tf * idf / norm AS weight))")
+    return normed.selectExpr("term", "idf", "template", "licence", "norm", "tf * idf / norm AS share")
 
 
 def _best_matches(passages: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
@@ -128,17 +128,16 @@ def _best_matches(passages: DataFrame, vectors: DataFrame, threshold: float) ->
     Passages are partitioned once, as texts, and all sums over their terms happen in place. A term that no template
     has lengthens the passage's vector with the least weight, 1.
     """
-    content = ["content", "is_licence_file"]
-    key = [*content, "passage_id"]
-    placed = passages.withColumn("passage_id", F.xxhash64("passage")).repartition(*key)
-    terms = _term_counts(placed, key).join(F.broadcast(vectors), "term", "left")
-    weighted = with_sql(terms, weight="tf * COALESCE(idf, 1)")
-    known = "COLLECT_LIST(IF(uses IS NULL, NULL, STRUCT(weight, uses)))"
-    vector = summarize(weighted, key, length="SQRT(SUM(weight * weight))", known=known)
-    products = vector.selectExpr(*key, "length", "INLINE(known)").selectExpr(*key, "weight / length AS share", "INLINE(uses)")
-    cosines = summarize(products, [*key, "template", "licence", "norm"], cosine="ROUND(SUM(share * weight), 6)")
-    order = [f"licence = '{RIGHTS_RESERVED}'", "cosine DESC", "norm DESC", "licence"]
-    return keep_first(cosines.where(F.col("cosine") >= threshold), content, order).select(*content, "licence", "cosine")
+    key = [*_CONTENT, "passage_id"]
+    numbered = passages.withColumn("passage_id", F.xxhash64("passage"))
+    placed = numbered.repartition(shuffle_partitions(passages.sparkSession), *key)
+    terms = _term_counts(placed, key).join(F.broadcast(vectors.select("term", "idf").distinct()), "term", "left")
+    length = f"SQRT(SUM(weight * weight) OVER (PARTITION BY {', '.join(key)}))"
+    units = with_sql(terms, weight="tf * COALESCE(idf, 1)").selectExpr(*key, "term", f"weight / {length} AS own_share")
+    products = units.join(F.broadcast(vectors), "term")
+    cosines = summarize(products, [*key, "template", "licence", "norm"], cosine="ROUND(SUM(own_share * share), 6)")
+    best = keep_first(cosines.where(F.col("cosine") >= threshold), _CONTENT, [*_PREFERENCE, "norm DESC", "licence"])
+    return best.select(*_CONTENT, "licence", "cosine")
 
 
 def _ancestors(files: DataFrame) -> DataFrame:
