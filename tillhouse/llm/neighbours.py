@@ -23,7 +23,7 @@ from tillhouse.llm.forest import Forest
 from tillhouse.llm.scratch import Store, bounded_sample, scratch_tables
 from tillhouse.llm.vectors import as_matrix, one_vector_per_id, usual_length
 from tillhouse.operators.rows import summarize
-from tillhouse.session import materialize
+from tillhouse.session import materialize, shuffle_partitions
 
 _BEST = "query_id long, ids array<long>, scores array<double>"
 _SCORES_AT_A_TIME = 2**19
@@ -78,7 +78,8 @@ def nearest_neighbours(
         shard_leaves = max(1, forest.leaves_per_tree >> (count // tile_rows).bit_length())
         filed = _routed(vectors, length, shard_leaves, partial(_filing_routes, forest), store)
         search = partial(_search_routes, forest, leaves=leaves, least_rows=k + 1, shard_leaves=shard_leaves)
-        sent = _routed(asked.repartition("id"), length, shard_leaves, search, store)
+        dealt = asked.repartition(shuffle_partitions(rows.sparkSession), "id")
+        sent = _routed(dealt, length, shard_leaves, search, store)
         found = _tiles(filed, sent, tile_rows).applyInArrow(lambda held, here: _rerank(held, here, length, k), _BEST)
         return materialize(_ranked(_merged(found, k), id_column))
 
