@@ -18,6 +18,15 @@ ARTICLE = ["The title", prose(CHANCE, 70), "Short.", prose(CHANCE, 90), prose(CH
 TITLE, PARAGRAPHS = f"<h1>{ARTICLE[0]}</h1>", [f"<p>{text}</p>" for text in ARTICLE[1:]]
 BODY, NOISE, LONG_NOISE = TITLE + "".join(PARAGRAPHS), prose(CHANCE, 25), prose(CHANCE, 400)
 MENU = "<ul>" + "".join(f'<li><a href="/{n}">{prose(CHANCE, 2)}</a>' for n in range(8)) + "</ul>"
+TEXT, FIRST_HALF, SECOND_HALF = "".join(PARAGRAPHS), TITLE + "".join(PARAGRAPHS[:2]), "".join(PARAGRAPHS[2:])
+UNDER_H2 = f"<h2>{ARTICLE[0]}</h2>{TEXT}"
+POSTS = f"<div><b>kim</b> <span>2 days ago</span><p>{LONG_NOISE}</p><a href=#>Reply</a></div>" * 3
+LINKS = "<a href=1>Home</a> | <a href=2>News</a>"
+
+
+def each_in(start: str, end: str) -> str:
+    return "".join(start + paragraph + end for paragraph in PARAGRAPHS)
+
 
 LAYOUTS = {
     "semantic": f"""<header><h1>Site</h1>{NOISE}</header><nav>{MENU}</nav><main><article>{BODY}<aside>{NOISE}</aside>
@@ -36,6 +45,28 @@ LAYOUTS = {
     "own header": f"<article><header>{TITLE}<div>Posted today</div></header><div>{''.join(PARAGRAPHS)}</div></article>",
     "all in a form": f"<form><div>{MENU}</div><div>{BODY}<button>Send</button></div><select><option>{NOISE}</select>",
     "flat": f"{MENU}{BODY}{MENU}<p hidden>{NOISE}</p><noscript><p>{NOISE}</p></noscript>",
+    "longer comments": f"<div>{UNDER_H2}</div><div><h3>1 comment</h3><div><p>{LONG_NOISE}</p></div></div>",
+    "captioned comments inside": f"<article>{BODY}<section><h2>Comments (1)</h2><p>{NOISE}</section></article>",
+    "signed comments inside": f"<div>{MENU}</div><div>{BODY}<div>{POSTS}</div></div>",
+    "flat comments": f"{MENU}{BODY}<h3>Reader comments</h3><p>{NOISE}</p><p>{NOISE}</p>{MENU}",
+    "related links inside": f"<div>{BODY}<div><h3>Read more</h3>{MENU}</div></div>",
+    "captioned advert": f"<div>{FIRST_HALF}<div><small>Advertisement</small><p>{NOISE}</div>{SECOND_HALF}</div>",
+    "split by an advert": f"<div><div>{FIRST_HALF}</div><div class=ad>{NOISE}</div><div>{SECOND_HALF}</div></div>",
+    "split under two names": f"<div><div class=a>{FIRST_HALF}</div><div class=b>{SECOND_HALF}</div></div>{NOISE}",
+    "two columns": f"<div><div>{BODY}</div><div><h3>About</h3><p>{NOISE}<p>{NOISE}</div></div>",
+    "note beside it": f"<div><div>{BODY}</div><div><p>{NOISE}</div></div>",
+    "page wrapper": f"<div><nav>{MENU}</nav><div>{BODY}</div><div><p>{NOISE}<p>{NOISE}</div></div>",
+    "rows of a grid": f"<div class=row><p>{NOISE}</div><div class=row>{BODY}</div><div class=row>{NOISE}{MENU}</div>",
+    "wrapped paragraphs": f"<div>{TITLE}{each_in('<div>', '</div>')}</div><div>{NOISE}</div>",
+    "wrapped twice": f"<main>{TITLE}{each_in('<div class=a><div class=b>', '</div></div>')}</main><div>{NOISE}</div>",
+    "teasers": f"<main><article>{BODY}</article><article><h2><a href=x>Next</a></h2><p>{NOISE}</article></main>",
+    "named header": f"<div><div class=post-header>{TITLE}<p>By kim</div><div class=post-body>{TEXT}</div></div>",
+    "header in main": f"<header><h1>Site</h1></header><main><header>{TITLE}</header>{TEXT}</main>",
+    "site name before it": f"<div>{MENU}</div><div><h1>Site</h1></div><div>{UNDER_H2}</div>",
+    "cue on the wrapper": f"<div class='layout sidebar-left'><div>{MENU}</div><div>{UNDER_H2}</div></div>",
+    "cue on the article": f"<article class=comments-open>{BODY}</article><div class=comments>{POSTS}</div>",
+    "role": f"<div class=nav-open><div role=main>{UNDER_H2}</div></div><div>{LONG_NOISE}</div>",
+    "rows of links": f"<div><p>{LINKS}</p>{BODY}<div>Share: {LINKS}</div><p aria-hidden=true>{NOISE}</div>",
 }
 
 
@@ -56,18 +87,22 @@ def test_the_article_is_found_whole_and_alone(layout):
         ("<![if x]><p>kept<![unknown]></p></div></p>", "kept"),
         (f"<nav>{NOISE}</nav>{MENU}", ""),
         (f"<p>&#{'9' * 5000};&#00000000065;", "�A"),
+        ("<article><h1>Comments</h1><p>Advertisement<p>Read more</article>", "Comments\nAdvertisement\nRead more"),
+        ("<div><p>See <a href=1>this</a> and <a href=2>that</a>.</div>", "See this and that."),
+        ("<div><h1>A</h1><h2>Comments</h2><p>Wow.<h2>More</h2><p>Text.</div>", "A\nMore\nText."),
     ],
-    ids=range(8),
+    ids=range(11),
 )
 def test_blocks_references_and_broken_markup(page, expected):
     assert main_text(page) == expected
 
 
 PIECES = "< > </ <p> </p> <div> </div> <a <b> </b> <li> <td> <h1> <nav> <main> <article> <section> <!-- <![ & ' word"
+MORE_PIECES = "<script> <header> </html> <body> <h2> </h2> Comments Advertisement ago href=x>"
 
 
 @settings(max_examples=2000, deadline=None, database=None)
-@given(st.lists(st.sampled_from([*PIECES.split(), " ", "<script>", "<header>", "</html>"]), max_size=40).map("".join))
+@given(st.lists(st.sampled_from([*PIECES.split(), " ", *MORE_PIECES.split()]), max_size=40).map("".join))
 def test_no_markup_raises_or_leaves_a_blank_line(page):
     assert all(line and line == line.strip() for line in main_text(page).splitlines())
 

@@ -3,34 +3,25 @@
 Each line gets the ratio of its characters to its tags. Links, and whatever the page itself marks as a menu, advert or
 the like, count as markup. The ratios are smoothed with a Gaussian, so that a short line between long ones counts as
 dense too, and split into a dense and a sparse cluster. The content region is the element that most of the dense text
-stands in. It is taken whole, so headings and short closing lines are not lost.
+stands in, with the neighbours that carry its text on. It is taken whole, so headings and short lines are not lost.
 """
 
 import math
 from collections import Counter
 from functools import partial
-from itertools import accumulate
-from typing import NamedTuple
+from itertools import takewhile
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.page_lines import CONTAINERS, HEADINGS, Element, Line, parse_page
+from tillhouse.llm.page_furniture import Place, is_row_of_links, places_of
+from tillhouse.llm.page_lines import CONTAINERS, HEADINGS, PAGE, PROSE, Element, Line, parse_page
 from tillhouse.llm.texts import scan_texts
 
-# Text counts so many times over in an element that is marked as an article, and again if that holds a title.
+# Text counts so many times over for each of three marks: being in ``main``, in an article, and beside a title.
 _MARKED_WEIGHT = 4
-_PROSE = HEADINGS | {"p", "blockquote", "pre", "td", "th", "figcaption"}
-
-
-class _Place(NamedTuple):
-    """Where an element stands: the container that its text belongs to, its article, and its furniture, if any."""
-
-    box: Element
-    article: Element | None
-    furniture: Element | None
 
 
 def extract_main_text(pages: DataFrame, *, smoothing: float = 1.0, html_column: str = "html") -> DataFrame:
@@ -50,19 +41,22 @@ def extract_main_text(pages: DataFrame, *, smoothing: float = 1.0, html_column:
 def main_text(html: str, smoothing: float = 1.0) -> str:
     """The main text of one page."""
     elements, lines = parse_page(html)
-    places = _places(elements, lines)
-    plain = [
-        sum(len(text.strip()) for text, element in line.pieces if not (element.in_link or places[element].furniture))
-        for line in lines
-    ]
+    places = places_of(elements, lines)
+    shown = ["" if is_row_of_links(line) else _shown(line, places) for line in lines]
+    plain = [_plain_characters(line, places) if text else 0 for line, text in zip(lines, shown)]
     if not any(plain):
         return ""
     ratios = np.array(plain) / [max(line.tags, 1) for line in lines]
     dense = [number for number in _dense_lines(ratios, smoothing) if plain[number]] or [int(ratios.argmax())]
     titles = [number for number, line in enumerate(lines) if line.block.tag == "h1" and plain[number]]
-    region = _region(lines, places, {number: plain[number] for number in dense + titles})
-    shown = (_shown(lines[number], places) for number in region if plain[number] or lines[number].block.tag in _PROSE)
-    return "\n".join(filter(None, shown))
+    best = _best_container(lines, places, {number: plain[number] for number in dense + titles})
+    if best.tag in PAGE:
+        own = [number for number, line in enumerate(lines) if line.block.parent is best and line.block.tag in PROSE]
+        region = range(min(dense + titles + own), max(dense + titles + own) + 1)
+    else:
+        region = _with_continuations(best, elements, lines, shown, plain)
+    region = _with_title(region, lines, shown)
+    return "\n".join(shown[n] for n in region if shown[n] and (plain[n] or lines[n].block.tag in PROSE))
 
 
 def _dense_lines(ratios: np.ndarray, smoothing: float) -> list[int]:
@@ -79,59 +73,75 @@ def _dense_lines(ratios: np.ndarray, smoothing: float) -> list[int]:
     return np.flatnonzero(smooth >= threshold).tolist()
 
 
-def _region(lines: list[Line], places: dict[Element, _Place], dense: dict[int, int]) -> range:
-    """The lines of the container with the most dense text, or of its article, or of it and its like neighbours."""
+def _best_container(lines: list[Line], places: dict[Element, Place], dense: dict[int, int]) -> Element:
+    """The article, or else the innermost container, that has the most characters in dense lines."""
     homes = [places[line.block].article or places[line.block].box for line in lines]
     titled = {home for home, line in zip(homes, lines) if line.block.tag == "h1"}
     votes = Counter()
     for number, characters in dense.items():
         home = homes[number]
-        votes[home] += characters * _MARKED_WEIGHT ** ((home.tag == "article") + (home in titled))
-    best = max(votes, key=votes.get)
-
-    if best.tag in ("html", "body"):
-        own = [number for number, line in enumerate(lines) if line.block.parent is best and line.block.tag in _PROSE]
-        first, end = min([*dense, *own]), max([*dense, *own]) + 1
-    elif best.tag == "section" and best.parent.tag not in ("html", "body"):
-        first, end = best.parent.first, best.parent.end
-    else:
-        look = (best.parent, best.tag, best.classes)
-        continues = best.classes or best.tag in ("article", "section")
-        parts = [box for box in votes if (box.parent, box.tag, box.classes) == look] if continues else [best]
-        first, end = min(box.first for box in parts), max(box.end for box in parts)
-    has_title = any(line.block.tag == "h1" for line in lines[first:end])
-    return range(first - 1 if first and not has_title and lines[first - 1].block.tag == "h1" else first, end)
-
-
-def _places(elements: list[Element], lines: list[Line]) -> dict[Element, _Place]:
-    """A cue is not believed of a wrapper: an element around ``main``, or around a title and most of the text."""
-    characters = [0, *accumulate(sum(len(text) for text, _ in line.pieces) for line in lines)]
-    titles = [0, *accumulate(line.block.tag == "h1" for line in lines)]
-    around_main = set()
-    for element in reversed(elements):
-        if element.tag == "main" or element in around_main:
-            around_main.add(element.parent)
-
-    def is_wrapper(element: Element) -> bool:
-        most_text = 2 * (characters[element.end] - characters[element.first]) > characters[-1]
-        has_title = titles[element.end] > titles[element.first]
-        return element in around_main or most_text and has_title and element.cue != "header"
-
-    page, *others = elements
-    places = {page: _Place(page, None, None)}
-    for element in others:
-        box, article, furniture = places[element.parent]
-        is_paragraph = element.end - element.first == 1 and lines[element.first].block is element
-        if element.tag in CONTAINERS and not is_paragraph:
-            box = element
-        if element.cue and not is_wrapper(element):
-            furniture = element
-        elif element.tag in HEADINGS and article and furniture and furniture.cue == "header":
-            # An article's own header holds its title.
-            furniture = places[furniture.parent].furniture
-        places[element] = _Place(box, element if element.tag == "article" else article, furniture)
-    return places
-
-
-def _shown(line: Line, places: dict[Element, _Place]) -> str:
+        marks = (home.role == "article") + (home in titled) + bool(places[home].main)
+        votes[home] += characters * _MARKED_WEIGHT**marks
+    return max(votes, key=votes.get)
+
+
+def _with_continuations(
+    best: Element, elements: list[Element], lines: list[Line], shown: list[str], plain: list[int]
+) -> range:
+    """The lines of a container, and of the neighbours before and after it that belong to the same text.
+
+    A neighbour with a menu in it never does. One with the same classes does. Others do only if they read like running
+    text, inside a parent that holds nothing else from its opening heading on.
+    """
+    is_titled = any(line.block.tag == "h1" for line in lines[best.first : best.end])
+    if best.role == "article" and is_titled:
+        return range(best.first, best.end)
+    if best.tag == "section" and best.parent.tag not in PAGE:
+        return range(best.parent.first, best.parent.end)
+    while best.parent.tag not in PAGE and best.parent.end - best.parent.first == best.end - best.first:
+        best = best.parent
+
+    def visible(element: Element) -> list[int]:
+        return [number for number in range(element.first, element.end) if shown[number]]
+
+    def has_no_menu(element: Element) -> bool:
+        return all(plain[number] or lines[number].block.tag in PROSE for number in visible(element))
+
+    def continues(element: Element) -> bool:
+        if not has_no_menu(element):
+            return False
+        alike = (element.tag, element.classes) == (best.tag, best.classes)
+        if alike and (best.classes or best.tag in ("article", "section")):
+            return True
+        tags = [lines[number].block.tag for number in visible(element)]
+        one_by_one = alike and len(tags) == 1 == best.end - best.first
+        runs_on = element.tag not in CONTAINERS or one_by_one or tags[:2] in (["h1", "p"], ["p", "p"])
+        return in_own_wrapper and runs_on
+
+    siblings = [element for element in elements if element.parent is best.parent and visible(element)]
+    before = [element for element in reversed(siblings) if element.end <= best.first]
+    after = [element for element in siblings if element.first >= best.end]
+    opening = best.parent.first
+    opens_with_heading = best.parent.tag not in PAGE and plain[opening] and lines[opening].block.tag in HEADINGS
+    in_own_wrapper = bool(opens_with_heading) and all(map(has_no_menu, before))
+    parts = [best, *takewhile(continues, [] if is_titled else before), *takewhile(continues, after)]
+    return range(min(part.first for part in parts), max(part.end for part in parts))
+
+
+def _with_title(region: range, lines: list[Line], shown: list[str]) -> range:
+    """A title just before an untitled region is its own, unless it stands apart and the region has another heading."""
+    before = next((number for number in reversed(range(region.start)) if shown[number]), None)
+    if before is None or lines[before].block.tag != "h1" or any(lines[number].block.tag == "h1" for number in region):
+        return region
+    stands_apart = lines[before].block.parent.end < region.stop
+    if stands_apart and (lines[region.start].block.tag in HEADINGS or lines[before].block.parent.end < region.start):
+        return region
+    return range(before, region.stop)
+
+
+def _plain_characters(line: Line, places: dict[Element, Place]) -> int:
+    return sum(len(text.strip()) for text, element in line.pieces if not (element.link or places[element].furniture))
+
+
+def _shown(line: Line, places: dict[Element, Place]) -> str:
     return " ".join("".join(text for text, element in line.pieces if not places[element].furniture).split())

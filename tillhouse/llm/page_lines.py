@@ -6,6 +6,8 @@ from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+PROSE = HEADINGS | frozenset("p blockquote pre td th figcaption".split())
+PAGE = frozenset({"html", "body"})
 CONTAINERS = frozenset("html body main article section div td center form header footer nav aside".split())
 _BLOCKS = (
     CONTAINERS
@@ -37,6 +39,9 @@ _FURNITURE_WORDS = frozenset(
 )
 # Classes such as "has-sidebar" or "tag-social" tell of something other than their element.
 _DESCRIBES_OTHERS = ("has-", "with-", "no-", "tag-", "category-")
+# The cue of a class such as "post-header", which marks the head of the article and not that of the site.
+ARTICLE_HEADER = "article header"
+_ARTICLE_HEADER_NAME = re.compile(r"(article|entry|post|story)[-_]*header", re.IGNORECASE)
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _OVERLONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
@@ -44,7 +49,10 @@ _OVERLONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 @dataclass(eq=False)
 class Element:
-    """An element, which covers the lines from ``first`` up to ``end``. ``cue`` is why it looks like page furniture."""
+    """An element, which covers the lines from ``first`` up to ``end``.
+
+    ``cue`` is why it looks like page furniture, and ``role`` is ``main`` or ``article`` if the page marks it as such.
+    """
 
     tag: str
     parent: "Element | None" = None
@@ -54,7 +62,8 @@ class Element:
     end: int = 0
     block: "Element | None" = None
     unseen: bool = False
-    in_link: bool = False
+    link: "Element | None" = None
+    role: str | None = None
 
 
 @dataclass
@@ -126,7 +135,8 @@ class _LineParser(HTMLParser):
         element = Element(tag, parent, attributes.get("class", ""), _furniture_cue(tag, attributes), len(self.lines))
         element.block = element if tag in _BLOCKS else parent.block
         element.unseen = parent.unseen or tag in _UNSEEN or bool(attributes) and _is_hidden(attributes)
-        element.in_link = parent.in_link or tag == "a" and "href" in attributes
+        element.link = element if tag == "a" and "href" in attributes else parent.link
+        element.role = next((role for role in (tag, attributes.get("role")) if role in ("main", "article")), None)
         self.elements.append(element)
         self._open.append(element)
         self._open_tags[tag] += 1
@@ -156,6 +166,10 @@ def _furniture_cue(tag: str, attributes: dict[str, str]) -> str | None:
         return None
     if attributes.get("role") in _FURNITURE_ROLES:
         return attributes["role"]
+    if attributes.get("aria-hidden") == "true":
+        return "aria-hidden"
+    if _ARTICLE_HEADER_NAME.search(attributes.get("class", "")):
+        return None if tag in HEADINGS else ARTICLE_HEADER
     # A heading's id is made from its words, and highlighted source code has spans of class "comment".
     names = f"{attributes.get('class', '')} {'' if tag in HEADINGS else attributes.get('id', '')}".split()
     own = (name for name in names if not name.startswith(_DESCRIBES_OTHERS))
