@@ -57,6 +57,19 @@ def test_a_file_has_its_own_licence_or_that_of_the_nearest_directory(scanned, pa
     assert (scanned[path]["licence"], scanned[path]["origin"], scanned[path]["licence_path"]) == TREE[path][1:]
 
 
+def test_older_versions_are_told_apart_and_a_file_has_the_first_of_its_licences(spark):
+    stated = {
+        "Apache-2.0": f"{TEMPLATES['Apache-2.0'][2]}\n\nThis product bundles a parser:\n\n{TEMPLATES['MIT'][-1]}",
+        "CC0-1.0": "Creative Commons Legal Code\n\nCC0 1.0 Universal\n\nStatement of Purpose",
+        "GFDL-1.3": "GNU Free Documentation License\nVersion 1.3, 3 November 2008",
+        "GPL-1.0": GPL_HEADER.replace("version 2", "version 1"),
+        "LGPL-2.0": GPL_HEADER.replace("GNU General", "GNU Library General"),
+        "MPL-1.1": "   MOZILLA PUBLIC LICENSE\n   Version 1.1\n\n1. Definitions.",
+    }
+    found = scan_licences(files(spark, {f"{name}/LICENSE": text for name, text in stated.items()}))
+    assert rows_of(found, "path", "licence") == [(f"{name}/LICENSE", name) for name in stated]
+
+
 def test_cosines_equal_those_of_plain_vectors(spark):
     templates = {"free": ["licence to use and to share"], "paid": ["licence to use for a fee", "a fee a day"]}
     texts = ["a licence to share and to share again", "licence for a fee", "no licence here at all"]

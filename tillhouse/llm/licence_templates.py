@@ -42,6 +42,8 @@ Unless required by applicable law or agreed to in writing, software distributed
 "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the
 specific language governing permissions and limitations under the License."""
 
+_APACHE_TITLE = "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/"
+
 _ISC_GRANT = """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
 hereby granted, provided that the above copyright notice and this permission notice appear in all copies."""
 
@@ -59,6 +61,15 @@ def _gnu(family: str, version: str) -> tuple[str, ...]:
     )
 
 
+def _free_documentation(version: str) -> tuple[str, ...]:
+    return (
+        f"GNU Free Documentation License, version {version}",
+        f"""Permission is granted to copy, distribute and/or modify this document under the terms of the GNU Free
+        Documentation License, Version {version} or any later version published by the Free Software Foundation; with
+        no Invariant Sections, no Front-Cover Texts, and no Back-Cover Texts.""",
+    )
+
+
 def _creative_commons(letters: str, name: str) -> tuple[str, ...]:
     return (
         f"Licensed under CC {letters} 4.0.",
@@ -68,7 +79,14 @@ def _creative_commons(letters: str, name: str) -> tuple[str, ...]:
 
 TEMPLATES: dict[str, tuple[str, ...]] = {
     "AGPL-3.0": _gnu("Affero General", "3"),
-    "Apache-2.0": ("Apache License, Version 2.0", "Licensed under the Apache License, Version 2.0.", _APACHE_HEADER),
+    "Apache-2.0": (
+        "Apache License, Version 2.0",
+        "Licensed under the Apache License, Version 2.0.",
+        _APACHE_TITLE,
+        _APACHE_HEADER,
+    ),
+    "Artistic-1.0": ('The "Artistic License"',),
+    "Artistic-2.0": ("The Artistic License 2.0",),
     "BSD-2-Clause": ("BSD 2-Clause License", f"{_BSD_TWO_CLAUSES}\n\n{_BSD_DISCLAIMER}"),
     "BSD-3-Clause": ("BSD 3-Clause License", f"{_BSD_TWO_CLAUSES}\n\n{_BSD_THIRD_CLAUSE}\n\n{_BSD_DISCLAIMER}"),
     "CC-BY-4.0": _creative_commons("BY", "Attribution"),
@@ -77,14 +95,22 @@ TEMPLATES: dict[str, tuple[str, ...]] = {
     "CC-BY-NC-SA-4.0": _creative_commons("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
     "CC-BY-ND-4.0": _creative_commons("BY-ND", "Attribution-NoDerivatives"),
     "CC-BY-SA-4.0": _creative_commons("BY-SA", "Attribution-ShareAlike"),
-    "CC0-1.0": ("CC0 1.0 Universal Public Domain Dedication",),
+    "CC0-1.0": ("CC0 1.0 Universal", "CC0 1.0 Universal Public Domain Dedication"),
+    "EPL-1.0": ("Eclipse Public License - v 1.0",),
+    "EPL-2.0": ("Eclipse Public License - v 2.0",),
+    "GFDL-1.2": _free_documentation("1.2"),
+    "GFDL-1.3": _free_documentation("1.3"),
+    "GPL-1.0": _gnu("General", "1"),
     "GPL-2.0": _gnu("General", "2"),
     "GPL-3.0": _gnu("General", "3"),
     "ISC": ("ISC License", _ISC_GRANT),
+    "LGPL-2.0": _gnu("Library General", "2"),
     "LGPL-2.1": _gnu("Lesser General", "2.1"),
     "LGPL-3.0": _gnu("Lesser General", "3"),
     "MIT": ("MIT License", "Released under the MIT License.", _MIT_GRANT, f"{_MIT_GRANT}\n\n{_MIT_TERMS}"),
+    "MPL-1.1": ("Mozilla Public License Version 1.1",),
     "MPL-2.0": ("Mozilla Public License Version 2.0", _MPL_HEADER),
+    "PSF-2.0": ("Python Software Foundation License Version 2",),
     "Unlicense": ("This is free and unencumbered software released into the public domain.",),
     RIGHTS_RESERVED: ("All rights reserved.",),
 }

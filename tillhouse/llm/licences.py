@@ -20,7 +20,7 @@ from tillhouse.operators.rows import any_of, keep_first, lookup, summarize, with
 from tillhouse.session import materialize, shuffle_partitions
 
 # Words without which no passage is a notice, and the usual names of licence files.
-_CUES = ("licen", "copyright", "rights reserved", "permission", "redistribut", "warrant", "public domain", "cc by")
+_CUES = "licen|copyright|rights reserved|permission|redistribut|warrant|public domain|cc by|cc0 1".split("|")
 _LICENCE_FILE = r"(?i)(^|/)(un)?(licen[cs]e|copying)([-_][^/.]*)?(\.(txt|md|rst|lesser|[0-9.]+(txt)?))?$"
 
 # A line that is blank but for comment marks.
@@ -47,7 +47,8 @@ def scan_licences(
     Paths are separated by slashes and must begin with the repository's name if there are several.
 
     A match needs a cosine of ``threshold``. Any licence beats a bare reservation of rights. Then the higher cosine
-    wins, the longer template, and the first name and path. ``templates`` go to every task, so keep them to megabytes.
+    wins, the earlier paragraph (a project states its own licence before those of what it bundles), the longer template,
+    and the first name and path. ``templates`` go to every task, so keep them to megabytes.
 
     A null text states nothing, and a null path neither inherits nor passes on. Ids are only carried along, and repeated
     rows come back repeated. Other columns are ignored, and no rows give no rows.
@@ -98,7 +99,7 @@ def _passages(rows: DataFrame) -> DataFrame:
         F.when(F.col("is_licence_file"), F.col("text")).alias("whole"),
     )
     together = "ARRAY(COALESCE(whole, ARRAY_JOIN(paragraphs, ' ')))"
-    passages = f"EXPLODE(ARRAY_DISTINCT(CONCAT(lines, paragraphs, {together}))) AS passage"
+    passages = f"POSEXPLODE(ARRAY_DISTINCT(CONCAT(paragraphs, lines, {together}))) AS (place, passage)"
     return cut.selectExpr("content", "is_licence_file", passages).distinct()
 
 
@@ -112,9 +113,10 @@ def _term_counts(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 def _template_vectors(spark: SparkSession, templates: Mapping[str, Sequence[str]]) -> DataFrame:
     """Per template and term: the term's ``idf``, and its ``share`` of the template's unit vector."""
-    texts = [(name, text) for name, own in templates.items() for text in (*own, f"SPDX-License-Identifier: {name}")]
+    tagged = {name: (*own, f"SPDX-License-Identifier: {name}") for name, own in templates.items()}
+    texts = [(name, text.lower()) for name, own in tagged.items() for text in own]
     listed = spark.range(1).select(F.posexplode(F.from_json(F.lit(json.dumps(texts)), "array<array<string>>")))
-    passages = listed.selectExpr("pos AS template", "col[0] AS licence", "LOWER(col[1]) AS passage")
+    passages = listed.selectExpr("pos AS template", "col[0] AS licence", "col[1] AS passage")
 
     users = F.size(F.collect_set("licence").over(Window.partitionBy("term")))
     terms = _term_counts(passages, ["template", "licence"]).withColumn("idf", 1 + F.ln(len(templates) / users))
@@ -128,15 +130,15 @@ def _best_matches(passages: DataFrame, vectors: DataFrame, threshold: float) ->
     Passages are partitioned once, as texts, and all sums over their terms happen in place. A term that no template
     has lengthens the passage's vector with the least weight, 1.
     """
-    key = [*_CONTENT, "passage_id"]
-    numbered = passages.withColumn("passage_id", F.xxhash64("passage"))
-    placed = numbered.repartition(shuffle_partitions(passages.sparkSession), *key)
+    key = [*_CONTENT, "place"]
+    placed = passages.repartition(shuffle_partitions(passages.sparkSession), *key)
     terms = _term_counts(placed, key).join(F.broadcast(vectors.select("term", "idf").distinct()), "term", "left")
     length = f"SQRT(SUM(weight * weight) OVER (PARTITION BY {', '.join(key)}))"
     units = with_sql(terms, weight="tf * COALESCE(idf, 1)").selectExpr(*key, "term", f"weight / {length} AS own_share")
     products = units.join(F.broadcast(vectors), "term")
     cosines = summarize(products, [*key, "template", "licence", "norm"], cosine="ROUND(SUM(own_share * share), 6)")
-    best = keep_first(cosines.where(F.col("cosine") >= threshold), _CONTENT, [*_PREFERENCE, "norm DESC", "licence"])
+    matching = cosines.where(F.col("cosine") >= threshold)
+    best = keep_first(matching, _CONTENT, [*_PREFERENCE, "place", "norm DESC", "licence"])
     return best.select(*_CONTENT, "licence", "cosine")
 
 
