@@ -6,6 +6,7 @@ from functools import partial
 
 import pytest
 from made_up import day, feed, rows_of
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tillhouse.jobs.dimensions import load_calendar, load_dimension
@@ -17,6 +18,8 @@ from tillhouse.jobs.runlog import COUNTS, now, run_logged, succeeded
 from tillhouse.jobs.staging import quarantine, stage_feed
 from tillhouse.plans import dimensions, facts
 from tillhouse.plans.staging import stage
+from tillhouse.queries.marts import dashboard_purchases
+from tillhouse.queries.views import view_daily_purchases, view_purchase_detail
 from tillhouse.session import side_by_side
 from tillhouse.sources.files import DELIVERY_SCHEMA
 from tillhouse.sources.specs import INVENTORY, SALES
@@ -185,6 +188,27 @@ def test_a_load_reads_only_near_its_own_keys_and_still_finds_an_old_repeat(spark
     assert totals(load(stocked, fact, *batch)) == {"inserted": 1, "updated" if fact.later_replaces else "skipped": 1}
 
 
+def test_a_load_and_a_backfill_each_look_their_stores_up_once(stocked, monkeypatch):
+    write, lookups = DataFrameWriter.parquet, []
+
+    def watched(writer, path):
+        lookups.append(any("/dim_store/" in file for file in writer._df.inputFiles()))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    for job in (lambda: load(stocked, facts.SALES, {}, {"product_code": "new"}), lambda: backfill_sales(stocked)):
+        lookups.clear()
+        counts = job()
+        assert sum(lookups) == 1 and totals(counts) == {"inserted": 1, "failed": 1}
+        assert not any("/dim_store/" in file for rows in counts for file in rows.inputFiles())
+
+
+@pytest.mark.parametrize("query", [view_purchase_detail, view_daily_purchases, dashboard_purchases])
+def test_purchase_reports_scan_their_feed_once(spark, odd_dir, capsys, query):
+    query(spark, odd_dir).explain("formatted")
+    assert capsys.readouterr().out.count("purchase_feed.parquet") == 1
+
+
 def test_a_refresh_replaces_only_the_given_tenants_even_with_nothing(stocked):
     load(stocked, facts.SALES, {}, {"tenant_id": "B"})
     refresh_mart(stocked, "sales_summary", day(16))

@@ -121,17 +121,21 @@ def backfill_sales(warehouse: Warehouse, first: date = date.min, last: date = da
     fact, table = facts.SALES, warehouse.table(facts.SALES.table)
     in_range = f"batch_date BETWEEN DATE '{first}' AND DATE '{last}'"
     staging = warehouse[fact.source.staging_table]
-    staged, stored = staging.where(in_range), table.read()
-    outdated = lookup(stored.where(in_range), staged, fact.grain, how="left_semi").select(*fact.grain)
+    staged = staging.where(in_range)
+    outdated = lookup(table.read().where(in_range), staged, fact.grain, how="left_semi").select(*fact.grain)
     heirs = lookup(staging.where(f"batch_date > DATE '{last}'"), outdated, fact.grain, how="left_semi")
-    contenders = facts.resolve(staged.union(heirs), fact, warehouse, on_day="batch_date")
-    resolved = contenders.where(in_range)
-    unclaimed = facts.not_yet_loaded(contenders, fact, stored.where(f"batch_date < DATE '{first}'"))
-    standing = facts.standing(unclaimed, fact)
-    rows = facts.fact_rows(standing, fact, warehouse, on_day="batch_date").withColumn("loaded_at", F.lit(now()))
-    rebuild = partial(table.replace_matching, outdated.union(standing.select(*fact.grain)), rows)
-    side_by_side(warehouse.spark, [rebuild, partial(log_errors, warehouse, fact, staged, resolved)])
-    return [counting(resolved, rows_failed=fact.error_count), counting(table.read().where(in_range), rows_inserted="1")]
+    with materialized(facts.resolve(staged.union(heirs), fact, warehouse, on_day="batch_date")) as contenders:
+        resolved = contenders.where(in_range)
+        earlier = stored_rivals(warehouse, fact, contenders).where(f"batch_date < DATE '{first}'")
+        standing = facts.standing(facts.not_yet_loaded(contenders, fact, earlier), fact)
+        rows = facts.fact_rows(standing, fact, warehouse, on_day="batch_date").withColumn("loaded_at", F.lit(now()))
+        steps = [
+            partial(counted, resolved, rows_failed=fact.error_count),
+            partial(table.replace_matching, outdated.union(standing.select(*fact.grain)), rows),
+            partial(log_errors, warehouse, fact, staged, resolved),
+        ]
+        failed, *_ = side_by_side(warehouse.spark, steps)
+    return [failed, counting(table.read().where(in_range), rows_inserted="1")]
 
 
 def clear_days(warehouse: Warehouse, fact: Fact, days: Mapping[str, date]) -> Change:

@@ -169,7 +169,7 @@ class Table:
 
     def stored_columns(self) -> list[str]:
         """The columns that the stored files really have, whatever the layout declares."""
-        if not self.read().inputFiles():
+        if not self.is_written:
             return list(self.layout.types)
         paths = [f"{self._data}/{folder}" for folder in self._version().folders]
         return self.spark.read.option("basePath", self._data).parquet(*paths).drop("load").columns
