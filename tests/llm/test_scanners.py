@@ -123,7 +123,22 @@ def test_a_token_counts_only_while_it_checks_out(kind, secret):
     assert SECRETS(f"{secret[:16]}z{secret[17:]}") == []
 
 
-@pytest.mark.parametrize("piece", ["1", "1.", "1 ", "a@", "+1", "a:", "f", "token=", "eyJ", "iban ", "tel ", "http://"])
+# These credentials are made up for the test.
+@pytest.mark.parametrize(
+    ("text", "expected"),
+    [
+        (f"use glpat-{'MadeUp' * 4}.", [("service_token", f"glpat-{'MadeUp' * 4}")]),
+        (f"AIza{'x' * 35} AIza{'x' * 36} task_live_{'x' * 24} xoxb-short", [("service_token", f"AIza{'x' * 35}")]),
+        ("postgres://kim:made-up@db.example.com/shop", [("url_password", "://kim:made-up@")]),
+        ("postgres://kim:${PASSWORD}@db http://example.com:123456/a@b", []),
+    ],
+    ids=range(4),
+)
+def test_service_tokens_and_passwords_in_urls(text, expected):
+    assert [(kind, text[start:end]) for kind, start, end in SECRETS(text)] == expected
+
+
+@pytest.mark.parametrize("piece", "1|1.|1 |a@|+1|a:|f|token=|eyJ|iban |tel |http://|://a:|xoxb-|AIza".split("|"))
 def test_hostile_repetition_takes_linear_time(piece):
     started = time.process_time()
     for scan in (PERSONAL, SECRETS):

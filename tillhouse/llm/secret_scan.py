@@ -92,6 +92,13 @@ RULES = (
         ("-----begin ",),
         r"-----BEGIN ([A-Z0-9 ]{0,24}PRIVATE KEY(?: BLOCK)?)-----(?:[^-]|-(?!----))*+-----END \1-----",
     ),
+    Rule(
+        "service_token",
+        ("xoxb-", "xoxp-", "sk_live_", "rk_live_", "glpat-", "github_pat_", "aiza"),
+        r"\b(?:(?:xox[bp]-|[sr]k_live_|glpat-|github_pat_)[\w-]{20,}|AIza[\w-]{35}(?![\w-]))",
+    ),
+    # A password in a URL, unless a variable or a placeholder stands there.
+    Rule("url_password", ("://",), r"://[\w.%+-]*:[\w.%+~!=-]{6,}@"),
 )
 
 
