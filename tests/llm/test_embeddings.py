@@ -8,7 +8,7 @@ import pytest
 from corpora import embeddings, smallest_reachable, table_of, with_clashing_columns
 from made_up import rows_of
 
-from tillhouse.llm import vector_copies
+from tillhouse.llm import neighbours, vector_copies
 from tillhouse.llm.forest import Forest
 from tillhouse.llm.neighbours import nearest_neighbours
 from tillhouse.llm.queries import embedding_copy_groups, nearest_embeddings
@@ -72,6 +72,23 @@ def test_ties_go_to_the_smaller_id_among_many_equal_vectors(spark):
     ]
 
 
+def test_a_vector_that_many_rows_have_crowds_no_leaf_and_loses_no_neighbour(spark, monkeypatch):
+    filed_ids, tiles = [], neighbours._tiles
+
+    def counting(filed, *arguments):
+        filed_ids.append(filed.select("id").distinct().count())
+        return tiles(filed, *arguments)
+
+    monkeypatch.setattr(neighbours, "_tiles", counting)
+    matrix = np.array([[9.0, 9.0] if n % 3 == 0 else [n % 20 + 1, -(n // 20)] for n in range(600)])
+    rows = embeddings(spark, matrix)
+    found = nearest_neighbours(rows, rows.where("vec_id % 7 = 0"), k=5, trees=1, leaf_rows=600)
+    ranked = {query: np.argsort(-matrix @ matrix[query], kind="stable") for query in range(0, 600, 7)}
+    expected = [(query, *each) for query, ids in ranked.items() for each in enumerate(ids[ids != query][:5], 1)]
+    assert rows_of(found, "query_id", "rank", "vec_id") == expected
+    assert filed_ids == [400 + 6]
+
+
 def test_unusable_vectors_are_neither_asked_nor_found(spark):
     vectors = [[1.0, 0.0], [1.0, 0.0], [-2.0, 1.0], [3.0, 0.0], [9.0, 9.0], *UNUSABLE]
     rows = with_clashing_columns(embeddings(spark, vectors, [1, 1, 2, 3, None, *range(10, 17)]))

@@ -49,10 +49,11 @@ def nearest_neighbours(
     Scores are exact, in double precision, and ties go to the smaller id. A row with the query's own id is never its
     neighbour. A query gets ``k`` rows whenever there are that many others.
 
-    Every row is indexed. The planes are fitted on at most ``sample_rows`` vectors, ``leaf_rows`` or more to a leaf; a
-    larger sample gives deeper trees and a cheaper search. The search is made as wide as it takes to find the share
-    ``recall`` of the true neighbours of at most ``probe_queries`` queries. A task holds about ``tile_rows`` vectors
-    and as many queries, however crowded a leaf is.
+    Every vector is indexed. One that many rows have is filed under their ``k + 1`` smallest ids, since no other can win
+    a tie. The planes are fitted on at most ``sample_rows`` vectors, ``leaf_rows`` or more to a leaf; a larger sample
+    gives deeper trees and a cheaper search. The search is made as wide as it takes to find the share ``recall`` of the
+    true neighbours of at most ``probe_queries`` queries. A task holds about ``tile_rows`` vectors and as many queries,
+    however crowded a leaf is.
 
     A vector takes no part, on either side, if it is null or zero, holds a null or a number that is not finite, has
     another length than most rows, or has no id. Rows that repeat an id count once, with the usable vector that sorts
@@ -62,12 +63,13 @@ def nearest_neighbours(
         raise ValueError("all sizes must be positive, and recall above 0 and at most 1")
     with scratch_tables() as store:
         vectors = store(one_vector_per_id(rows, id_column, vector_column))
-        length, count = usual_length(vectors)
-        vectors = vectors.where(F.size("vector") == length)
+        length, _ = usual_length(vectors)
         asked = store(one_vector_per_id(queries, id_column, vector_column).where(F.size("vector") == length))
         if not (asked_count := asked.count()):
             return _ranked(rows.sparkSession.createDataFrame([], _BEST), id_column)
 
+        vectors = store(_first_copies(vectors.where(F.size("vector") == length), k + 1))
+        count = vectors.count()
         longest = vectors.agg(F.max(F.aggregate("vector", F.lit(0.0), lambda norm, x: F.hypot(norm, x)))).first()[0]
         sample = bounded_sample(vectors, "id", sample_rows, count).toArrow()
         forest = Forest.grow(as_matrix(sample["vector"], length), longest, trees, leaf_rows, seed)
@@ -84,6 +86,12 @@ def nearest_neighbours(
         return materialize(_ranked(_merged(found, k), id_column))
 
 
+def _first_copies(vectors: DataFrame, most: int) -> DataFrame:
+    """Spark applies this limit before the shuffle too, so a vector that a third of all rows have fills no task."""
+    place = F.expr("ROW_NUMBER() OVER (PARTITION BY vector ORDER BY id)")
+    return vectors.withColumn("place", place).where(F.col("place") <= most).drop("place")
+
+
 class _Best:
     """The ``k`` best candidates so far of each of some queries."""
 
@@ -94,13 +102,14 @@ class _Best:
 
     def offer(self, askers: np.ndarray, ids: np.ndarray, vectors: np.ndarray) -> None:
         """Score the vectors for the queries at the places ``askers``."""
-        k = self._ids.shape[1]
+        k, by_id = self._ids.shape[1], np.argsort(ids)
+        ids, vectors = ids[by_id], vectors[by_id]
         for some in np.array_split(askers, math.ceil(len(askers) * len(ids) / _SCORES_AT_A_TIME) or 1):
             # Unlike a matrix product, this sums every pair in the same order, so equal vectors tie exactly.
             new = np.einsum("qd,vd->qv", self._queries[some], vectors)
-            new[self._query_ids[some, None] == ids] = np.nan
-            scores = np.hstack([self._scores[some], new])
-            names = np.hstack([self._ids[some], np.broadcast_to(ids, new.shape)])
+            new, new_ids = _largest(new, ids, k + 1)
+            new[self._query_ids[some, None] == new_ids] = np.nan
+            scores, names = np.hstack([self._scores[some], new]), np.hstack([self._ids[some], new_ids])
             best = np.arange(len(some))[:, None], np.lexsort((names, -scores))[:, :k]
             self._scores[some], self._ids[some] = scores[best], names[best]
 
@@ -110,6 +119,18 @@ class _Best:
         return pa.table({"query_id": self._query_ids, "ids": ids, "scores": scores})
 
 
+def _largest(scores: np.ndarray, ids: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's ``most`` largest scores, the leftmost on a tie, and their columns' ids. No row is sorted for it."""
+    ids = np.broadcast_to(ids, scores.shape)
+    if scores.shape[1] <= most:
+        return scores, ids
+    ordered = np.fmax(scores, -np.inf)
+    last = np.partition(ordered, -most, axis=1)[:, -most, None]
+    above, tied = ordered > last, ordered == last
+    kept = above | tied & (tied.cumsum(axis=1, dtype=np.int32) <= most - above.sum(axis=1, keepdims=True))
+    return scores[kept].reshape(-1, most), ids[kept].reshape(-1, most)
+
+
 def _leaves_for_recall(forest: Forest, vectors: DataFrame, probes: pa.Table, k: int, recall: float) -> int:
     """After how many leaves the probes' searches have met the share ``recall`` of their true neighbours."""
     length = forest.length
