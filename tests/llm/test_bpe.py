@@ -9,10 +9,13 @@ from corpora import by_key, documents, prose, table_of, with_clashing_columns
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from made_up import rows_of
+from pyspark.sql import functions as F
 
 from tillhouse.llm import bpe
 from tillhouse.llm.queries import token_round_trip
 
+ANY_ORDER = "XXHASH64(REFLECT('java.lang.System', 'nanoTime'))"
+
 
 def library_encoding(vocabulary: bpe.Vocabulary, pattern: str = bpe.SPLIT_PATTERN) -> tiktoken.Encoding:
     return tiktoken.Encoding("test", pat_str=pattern, mergeable_ranks=dict(vocabulary.ranks), special_tokens={})
@@ -80,6 +83,20 @@ def test_the_texts_are_split_and_shuffled_once(spark, sample_dir, vocabulary, ca
     assert capsys.readouterr().out.partition("Initial Plan")[0].count("MapInArrow") == 1
 
 
+def test_blocks_made_again_after_a_loss_still_meet_the_replies_to_their_first_parcels(spark, vocabulary):
+    chance, shuffles = random.Random(2), spark.sparkContext._jsc.sc().env().mapOutputTracker()
+    texts = [prose(chance, 30) for _ in range(300)]
+    # Rows reach a task in no fixed order after a shuffle, which the clock stands in for here.
+    jumbled = documents(spark, texts).repartition(3, "doc_id").sortWithinPartitions(F.expr(ANY_ORDER))
+    encoded = bpe.encode(jumbled.mapInArrow(lambda batches: batches, jumbled.schema), vocabulary, block_bytes=3_000)
+    first = rows_of(encoded)
+
+    *_, parcels, _replies = sorted(map(int, shuffles.shuffleStatuses().keys().mkString(" ").split()))
+    shuffles.unregisterAllMapAndMergeOutput(parcels)
+    assert rows_of(encoded) == first and shuffles.getNumAvailableOutputs(parcels) == 3
+    assert [ids for _, ids, _ in first] == library_encoding(vocabulary).encode_ordinary_batch(texts)
+
+
 def test_a_vocabulary_must_cover_all_bytes():
     with pytest.raises(ValueError, match="256 bytes"):
         bpe.Vocabulary({b"a": 0})
