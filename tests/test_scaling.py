@@ -94,3 +94,14 @@ def test_a_table_is_broadcast_only_if_the_heaps_have_room(spark, tmp_path, monke
     assert sizing.rows_in_files(table) == 10 and sizing.is_small(table)
     monkeypatch.setattr(sizing, "_HEAP_PER_BROADCAST_ROW", 2**40)
     assert sizing.broadcast_if_small(table) is table
+
+
+def test_a_daily_mart_catches_up_with_one_shuffle_of_the_facts(odd_dir, prepared, stocked, written, monkeypatch):
+    refreshed_at = now()
+    merge_rows(stocked, facts.SALES, prepared["stg_sales"])
+    tenants = [tenant for (tenant,) in rows_of(stocked["fact_sales"].select("tenant_id").distinct())]
+    # Few of the made-up lines name an active employee, and they must fill several tasks.
+    monkeypatch.setattr(sizing, "MOST_ROWS_PER_TASK", 10)
+    catch_up_mart(stocked, "employee_performance", AS_OF, tenants, refreshed_at)
+    assert shuffles(written["employee_performance"][0]) == ["range"]
+    assert_rows_of("refresh_employee_performance", odd_dir, stocked["employee_performance"])
