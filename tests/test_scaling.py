@@ -105,3 +105,16 @@ def test_a_daily_mart_catches_up_with_one_shuffle_of_the_facts(odd_dir, prepared
     catch_up_mart(stocked, "employee_performance", AS_OF, tenants, refreshed_at)
     assert shuffles(written["employee_performance"][0]) == ["range"]
     assert_rows_of("refresh_employee_performance", odd_dir, stocked["employee_performance"])
+
+
+def test_a_stream_shuffles_new_lines_once(spark, odd_dir, stocked, written):
+    stream = replay(InputFolder(spark, odd_dir).feed(SALES), SALES.feed_schema, ["batch_date", "row_id"], increments=2)
+    stream_fact(stocked, facts.SALES, stream)
+    assert not any(shuffles(written[table][0]) for table in ("fact_sales", "stg_sales"))
+    assert_rows_of("load_fact_sales", odd_dir, stocked["fact_sales"])
+
+
+def test_a_large_replay_brings_every_row_once_and_in_order(spark, warehouse, written):
+    recorded, seen = spark.range(0, 900, 1, 4).selectExpr("NULLIF(id * 7 % 900, 0) AS id"), []
+    consume(warehouse, "test", replay(recorded, "id bigint", ["id"]), lambda rows, _: seen.append(rows_of(rows)))
+    assert len(seen) == 3 and sum(seen, []) == rows_of(recorded)

@@ -75,8 +75,19 @@ def mentioned_keys(feed: DataFrame, fact: Fact) -> DataFrame:
 
     A semi join with these narrows a large table to the rows that matter. If they are few, it needs no shuffle.
     """
-    rules = {name: parse_date if name == fact.source.event_date else clean_text for name in fact.key[1:]}
-    return with_columns_once(feed.select(*fact.key), {name: rule(name) for name, rule in rules.items()}).distinct()
+    return with_columns_once(feed.select(*fact.key), _key_cells(fact)).distinct()
+
+
+def mentioning(feed: DataFrame, fact: Fact, keys: DataFrame) -> DataFrame:
+    """The raw rows that name one of the fact keys."""
+    aliases = {name: f"_read_{name}" for name in fact.key[1:]}
+    rows = with_columns_once(feed, {aliases[name]: cell for name, cell in _key_cells(fact).items()})
+    named = lookup(rows, keys.withColumnsRenamed(aliases), ["tenant_id", *aliases.values()], how="left_semi")
+    return named.drop(*aliases.values())
+
+
+def _key_cells(fact: Fact) -> dict[str, Column]:
+    return {name: parse_date(name) if name == fact.source.event_date else clean_text(name) for name in fact.key[1:]}
 
 
 @dataclass(frozen=True)

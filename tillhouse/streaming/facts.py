@@ -7,14 +7,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_key
-from tillhouse.layouts import LAYOUTS
-from tillhouse.operators.rows import lookup, summarize, with_sql
+from tillhouse.operators.rows import lookup, near, summarize, union_all, with_sql
+from tillhouse.operators.sizing import broadcast_if_small, materialized_in_pieces
 from tillhouse.plans import facts
+from tillhouse.plans.dimensions import attach_in_place
 from tillhouse.plans.facts import Fact, Vicinity
-from tillhouse.plans.staging import ADMISSION, stage
+from tillhouse.plans.staging import ADMISSION, stage, stage_in_ranges
 from tillhouse.session import materialized, side_by_side
 from tillhouse.streaming.increments import consume
-from tillhouse.warehouse.tables import Warehouse
+from tillhouse.warehouse.tables import Packed, Rows, Warehouse
 
 _ROW = ["tenant_id", "batch_date", "row_id"]
 
@@ -40,17 +41,20 @@ def apply_increment(warehouse: Warehouse, fact: Fact, increment: DataFrame) -> N
     last, so that an increment repeated after a stop still knows what to take out of the other tables.
     """
     staging = warehouse.table(fact.source.staging_table)
+    ranged = stage_in_ranges(increment, fact.source, fact.source.owner)
+    stays_in_ranges = ranged is not None and not fact.has_lines and attach_in_place(fact.dimensions, warehouse)
+
+    def to_write(rows: DataFrame) -> Rows:
+        return Packed(rows) if stays_in_ranges else rows
+
     with ExitStack() as scratch:
-        rivals, loaded = staging.read(), warehouse[fact.table]
-        if staging.is_written or warehouse.table(fact.table).is_written:
-            keys = scratch.enter_context(materialized(facts.mentioned_keys(increment, fact)))
-            vicinity = Vicinity.of(keys, fact)
-            rivals = lookup(rivals.where(vicinity.keys), keys, fact.key, how="left_semi")
-            loaded = lookup(loaded.where(vicinity.facts), keys, fact.key, how="left_semi")
-        contenders = _contenders(warehouse, fact, increment, rivals, loaded)
+        parts = _with_rivals(warehouse, fact, increment, ranged, scratch)
+        parts = [_contenders(warehouse, fact, rows) for rows in parts]
         if fact.has_lines:
-            contenders = scratch.enter_context(materialized(contenders))
-        contest = scratch.enter_context(materialized(_with_standing(contenders, fact)))
+            parts = [scratch.enter_context(materialized(union_all(parts)))]
+        most, *others = (_with_standing(rows, fact) for rows in parts)
+        contest = union_all([most, *(rows.hint("rebalance", "tenant_id") for rows in others)])
+        contest = scratch.enter_context(materialized_in_pieces(contest))
         counts = {name: f"COUNT_IF({rule})" for name, rule in _MOVES.items()}
         extent = {"tenants": "COLLECT_SET(tenant_id)", "batches": "ARRAY(MIN(batch_date), MAX(batch_date))"}
         found = summarize(contest, [], **counts, **extent).first()
@@ -58,7 +62,7 @@ def apply_increment(warehouse: Warehouse, fact: Fact, increment: DataFrame) -> N
         moves = {name: contest.where(rule) for name, rule in _MOVES.items()}
 
         table, entering = warehouse.table(fact.table), facts.fact_rows(moves["entering"], fact, warehouse)
-        entering, writes = with_sql(entering, loaded_at="NOW()"), []
+        entering, writes = to_write(with_sql(entering, loaded_at="NOW()")), []
         if found.leaving:
             leaving = moves["leaving"].select(month_key(fact.source.event_date).alias("month_key"), *fact.grain)
             writes.append(partial(table.replace_matching, leaving, entering, span="month_key", within=in_batches))
@@ -67,7 +71,7 @@ def apply_increment(warehouse: Warehouse, fact: Fact, increment: DataFrame) -> N
         if found.refused and fact.logged_misses:
             writes.append(partial(_add_errors, warehouse, fact, moves["refused"], in_batches))
         if found.new:
-            writes.append(partial(staging.append, moves["new"]))
+            writes.append(partial(staging.append, to_write(moves["new"])))
         side_by_side(warehouse.spark, writes)
         if found.displaced:
             displaced = moves["displaced"].select(*_ROW)
@@ -76,24 +80,52 @@ def apply_increment(warehouse: Warehouse, fact: Fact, increment: DataFrame) -> N
             staging.replace_matching(displaced, within=in_batches)
 
 
-def _contenders(
-    warehouse: Warehouse, fact: Fact, increment: DataFrame, rivals: DataFrame, loaded: DataFrame
-) -> DataFrame:
-    """The increment's staged rows and their stored rivals, resolved.
+def _with_rivals(
+    warehouse: Warehouse, fact: Fact, increment: DataFrame, ranged: DataFrame | None, scratch: ExitStack
+) -> list[DataFrame]:
+    """The increment's staged rows and those that ``was_staged`` with their keys, each with its line's ``loaded_row``.
+
+    Keys that the warehouse knows come as a second part. The others are taken from the ``ranged`` staged rows, if there
+    are such, and then need no further shuffle.
+    """
+    source, staging, table = fact.source, warehouse.table(fact.source.staging_table), warehouse.table(fact.table)
+
+    def as_arrived(staged: DataFrame) -> DataFrame:
+        return with_sql(staging.layout.conform(with_sql(staged, loaded_at="NOW()")), was_staged="FALSE")
+
+    arrived = as_arrived(stage(increment, source) if ranged is None else ranged)
+    if not (staging.is_written or table.is_written):
+        return [with_sql(arrived, loaded_row="BIGINT(NULL)")]
+
+    keys = scratch.enter_context(materialized(facts.mentioned_keys(increment, fact)))
+    vicinity = Vicinity.of(keys, fact)
+    rivals, loaded = staging.read().where(vicinity.keys), table.read().where(vicinity.facts)
+    stored = near(rivals.select(*fact.key).union(loaded.select(*fact.key)), keys, fact.block)
+    known = broadcast_if_small(scratch.enter_context(materialized(keys.intersect(stored))))
+
+    def of_known(rows: DataFrame) -> DataFrame:
+        return lookup(rows, known, fact.key, how="left_semi")
+
+    repeats = as_arrived(stage(facts.mentioning(increment, fact, known), source))
+    contested = with_sql(of_known(rivals), was_staged="TRUE").union(repeats)
+    return [
+        with_sql(lookup(arrived, known, fact.key, how="left_anti"), loaded_row="BIGINT(NULL)"),
+        lookup(contested, of_known(loaded), fact.grain, ["row_id AS loaded_row"]),
+    ]
+
+
+def _contenders(warehouse: Warehouse, fact: Fact, rows: DataFrame) -> DataFrame:
+    """Staged rows of an increment and their stored rivals, resolved.
 
     Each ``was_staged`` and ``was_loaded`` before or not, and ``is_staged`` now or not. Both sides hold at most one row
     per line and batch, so the windows over a line stay small.
     """
     source, line = fact.source, ", ".join(fact.grain)
-    arrived = LAYOUTS[source.staging_table].conform(with_sql(stage(increment, source), loaded_at="NOW()"))
-    rows = with_sql(rivals, was_staged="TRUE").union(with_sql(arrived, was_staged="FALSE"))
-    rows = lookup(facts.resolve(rows, fact, warehouse), loaded, fact.grain, ["row_id AS loaded_row"])
-
     preference = ", ".join(ADMISSION[source.name].preference)
     in_order = f"PARTITION BY {line} ORDER BY batch_date, {preference}, was_staged DESC"
     whole_line = f"{in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
     rows = with_sql(
-        rows,
+        facts.resolve(rows, fact, warehouse),
         was_loaded="row_id <=> loaded_row",
         is_staged=f"batch_date IS DISTINCT FROM LAG(batch_date) OVER ({in_order})",
         # A repeated increment brings rows that it has staged already.

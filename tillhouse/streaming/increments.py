@@ -5,13 +5,16 @@ import time
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.filesystem import Folder
-from tillhouse.session import scratch_folder
+from tillhouse.operators.sizing import exceeds_a_task, tasks_for
+from tillhouse.session import PARQUET_CODEC, scratch_folder
 from tillhouse.warehouse.tables import Warehouse
 
 # Spark's default would skip any file dated over a week before the newest, and copying a file often keeps its date.
 _NEVER_TOO_OLD = "100000d"
+_SAMPLED_PER_INCREMENT = 300
 
 
 def watch_parquet(spark: SparkSession, folder: str, schema: str, files_per_increment: int) -> DataFrame:
@@ -27,13 +30,43 @@ def replay(recorded: DataFrame, schema: str, order: Sequence[str], increments: i
     """
     spark = recorded.sparkSession
     landing = Folder(spark, f"{scratch_folder(spark).path}/landing")
-    recorded.repartitionByRange(increments * spark.sparkContext.defaultParallelism, *order).write.parquet(landing.path)
-    names, start = landing.names(), int(time.time() * 1000)
+    if exceeds_a_task(rows_each := recorded.count() // increments):
+        names = _land_in_turn(recorded, landing, order, increments, rows_each)
+    else:
+        ordered = recorded.repartitionByRange(increments * spark.sparkContext.defaultParallelism, *order)
+        names = _land(ordered, landing)
+    start = int(time.time() * 1000)
     for position, name in enumerate(names):
         landing.set_modified(name, start + position)
     return watch_parquet(spark, landing.path, schema, math.ceil(len(names) / increments))
 
 
+def _land_in_turn(
+    recorded: DataFrame, landing: Folder, order: Sequence[str], increments: int, rows_each: int
+) -> list[str]:
+    """Copy the increments one by one, without a shuffle. Empty files give each the same number of them."""
+    keys = recorded.select(*order)
+    sample = keys.sample(min(_SAMPLED_PER_INCREMENT / rows_each, 1.0), seed=0).orderBy(*order).collect()
+    turn = F.lit(0)
+    for number in range(1, increments):
+        last = sample[len(sample) * number // increments]
+        bound = F.struct(*(F.lit(last[name]).cast(data_type).alias(name) for name, data_type in keys.dtypes))
+        turn += (F.struct(*order) > bound).cast("int")
+    per_file = math.ceil(rows_each / tasks_for(recorded.sparkSession, rows_each))
+    turns = [_land(recorded.where(turn == number), landing, per_file) for number in range(increments)]
+    for names in turns:
+        while len(names) < max(map(len, turns)):
+            names += _land(recorded.limit(0), landing)
+    return sum(turns, [])
+
+
+def _land(rows: DataFrame, landing: Folder, rows_per_file: int = 0) -> list[str]:
+    """Add the rows to the folder, and name their files."""
+    before = set(landing.names())
+    rows.write.mode("append").options(compression=PARQUET_CODEC, maxRecordsPerFile=rows_per_file).parquet(landing.path)
+    return [name for name in landing.names() if name not in before]
+
+
 def consume(
     warehouse: Warehouse,
     name: str,
