@@ -118,3 +118,8 @@ def test_a_large_replay_brings_every_row_once_and_in_order(spark, warehouse, wri
     recorded, seen = spark.range(0, 900, 1, 4).selectExpr("NULLIF(id * 7 % 900, 0) AS id"), []
     consume(warehouse, "test", replay(recorded, "id bigint", ["id"]), lambda rows, _: seen.append(rows_of(rows)))
     assert len(seen) == 3 and sum(seen, []) == rows_of(recorded)
+
+
+def test_a_detail_view_leaves_the_stored_facts_where_they_are(prepared, stocked, written):
+    merge_rows(stocked, facts.SALES, prepared["stg_sales"].where("tenant_id = 'A'"))
+    assert stocked.table("fact_sales").is_written and not shuffles(plan_of(views.sales_detail(stocked)))
