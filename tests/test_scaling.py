@@ -123,3 +123,10 @@ def test_a_large_replay_brings_every_row_once_and_in_order(spark, warehouse, wri
 def test_a_detail_view_leaves_the_stored_facts_where_they_are(prepared, stocked, written):
     merge_rows(stocked, facts.SALES, prepared["stg_sales"].where("tenant_id = 'A'"))
     assert stocked.table("fact_sales").is_written and not shuffles(plan_of(views.sales_detail(stocked)))
+
+
+def test_a_daily_mart_is_summed_and_written_in_one_shuffle(odd_dir, prepared, stocked, written):
+    merge_rows(stocked, facts.PURCHASES, prepared["stg_purchase"])
+    refresh_mart(stocked, "purchase_summary", AS_OF)
+    assert len(shuffles(written["purchase_summary"][0])) == 1
+    assert_rows_of("refresh_purchase_summary", odd_dir, stocked["purchase_summary"])
