@@ -130,3 +130,9 @@ def test_a_daily_mart_is_summed_and_written_in_one_shuffle(odd_dir, prepared, st
     refresh_mart(stocked, "purchase_summary", AS_OF)
     assert len(shuffles(written["purchase_summary"][0])) == 1
     assert_rows_of("refresh_purchase_summary", odd_dir, stocked["purchase_summary"])
+
+
+def test_a_listing_is_staged_in_one_shuffle(spark, odd_dir, warehouse, written):
+    stage_feed(warehouse, CUSTOMER, InputFolder(spark, odd_dir).feed(CUSTOMER))
+    assert len(shuffles(written["stg_customer"][0])) == 1
+    assert_rows_of("stage_customers", odd_dir, warehouse["stg_customer"])
