@@ -136,3 +136,14 @@ def test_a_listing_is_staged_in_one_shuffle(spark, odd_dir, warehouse, written):
     stage_feed(warehouse, CUSTOMER, InputFolder(spark, odd_dir).feed(CUSTOMER))
     assert len(shuffles(written["stg_customer"][0])) == 1
     assert_rows_of("stage_customers", odd_dir, warehouse["stg_customer"])
+
+
+def test_rows_that_join_stored_facts_are_not_shuffled_to_meet_them(spark, odd_dir, prepared, stocked, written):
+    def load_in_halves(fact):
+        for half in (0, 1):
+            merge_rows(stocked, fact, prepared[fact.source.staging_table].where(f"INT(tenant_id = 'A') <= {half}"))
+
+    side_by_side(spark, [partial(load_in_halves, fact) for fact in (facts.INVENTORY, facts.PURCHASES)])
+    for table in ("fact_inventory", "fact_purchases"):
+        assert "SortMergeJoin" not in written[table][-1]
+        assert_rows_of(f"load_{table}", odd_dir, stocked[table])
