@@ -147,3 +147,17 @@ def test_rows_that_join_stored_facts_are_not_shuffled_to_meet_them(spark, odd_di
     for table in ("fact_inventory", "fact_purchases"):
         assert "SortMergeJoin" not in written[table][-1]
         assert_rows_of(f"load_{table}", odd_dir, stocked[table])
+
+
+def test_a_large_load_shuffles_only_its_contested_lines(odd_dir, prepared, stocked, written):
+    load_fact(stocked, facts.SALES, prepared["stg_sales"])
+    (plan,) = written["fact_sales"]
+    assert len(shuffles(plan)) == 1 and "LeftSemi" in re.split(r"\bExchange ", plan)[1]
+    assert_rows_of("load_fact_sales", odd_dir, stocked["fact_sales"])
+
+
+def test_a_load_with_no_room_for_broadcasts_gives_the_same_facts(odd_dir, prepared, stocked, written, monkeypatch):
+    monkeypatch.setattr(sizing, "_HEAP_PER_BROADCAST_ROW", 2**40)
+    load_fact(stocked, facts.SALES, prepared["stg_sales"])
+    assert "Broadcast" not in written["fact_sales"][0]
+    assert_rows_of("load_fact_sales", odd_dir, stocked["fact_sales"])
