@@ -161,3 +161,9 @@ def test_a_load_with_no_room_for_broadcasts_gives_the_same_facts(odd_dir, prepar
     load_fact(stocked, facts.SALES, prepared["stg_sales"])
     assert "Broadcast" not in written["fact_sales"][0]
     assert_rows_of("load_fact_sales", odd_dir, stocked["fact_sales"])
+
+
+def test_the_sales_detail_comes_from_one_shuffle_of_the_feed(spark, odd_dir, written):
+    detail = all_queries()["view_sales_detail"](spark, odd_dir)
+    assert shuffles(plan_of(detail)) == ["range"]
+    assert_rows_of("view_sales_detail", odd_dir, detail)

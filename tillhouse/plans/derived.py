@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame
 
 from tillhouse.layouts import LAYOUTS
 from tillhouse.operators.rows import with_sql
+from tillhouse.operators.sizing import exceeds_a_task, rows_in_files
 from tillhouse.plans import Tables, customers, facts, marts
 from tillhouse.plans.calendar import calendar
 from tillhouse.plans.dimensions import CUSTOMER, DIMENSIONS, Dimension
-from tillhouse.plans.staging import stage
+from tillhouse.plans.staging import stage, stage_in_ranges
 from tillhouse.session import materialize, side_by_side
 from tillhouse.sources.feeds import InputFolder
 from tillhouse.sources.specs import SOURCES, Source
@@ -106,8 +107,13 @@ class DerivedTables:
         return dimension.merge(self[dimension.source.staging_table])
 
     def _fact(self, fact: facts.Fact) -> DataFrame:
-        tables = self.inputs_of(fact.table)
-        return facts.build(tables[fact.source.staging_table], fact, tables)
+        """A large feed is staged in ranges of the fact's key, where repeats within and across batches both meet."""
+        tables, source, ranged = self.inputs_of(fact.table), fact.source, None
+        if source.staging_table not in self._computed:
+            feed = self._inputs.feed(source)
+            if exceeds_a_task(rows_in_files(feed)):
+                ranged = stage_in_ranges(feed, source, source.owner)
+        return facts.build(tables[source.staging_table] if ranged is None else ranged, fact, tables)
 
     def _mart(self, name: str) -> DataFrame:
         return MARTS[name](self.inputs_of(name), self._as_of)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse import layouts
 from tillhouse.plans.dimensions import DIMENSIONS
+from tillhouse.plans.facts import SALES
 from tillhouse.queries.workspace import derived
 from tillhouse.warehouse.access import ADMINISTRATOR, register_views
 from tillhouse.warehouse.isolation import audit_visibility
@@ -19,7 +20,7 @@ def view_sales_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     columns = """tenant_id invoice_number product_code sale_date store_code customer_code employee_code quantity net
         profit is_return day_name year_month is_weekend is_holiday product_name brand category store_name store_type
         store_city region customer_name customer_type loyalty_tier employee_name job_title shift"""
-    return _view(spark, data_dir, "v_sales_detail", columns)
+    return _view(spark, data_dir, "v_sales_detail", columns, *(dimension.table for dimension in SALES.dimensions))
 
 
 def view_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
