@@ -167,3 +167,15 @@ def test_the_sales_detail_comes_from_one_shuffle_of_the_feed(spark, odd_dir, wri
     detail = all_queries()["view_sales_detail"](spark, odd_dir)
     assert shuffles(plan_of(detail)) == ["range"]
     assert_rows_of("view_sales_detail", odd_dir, detail)
+
+
+def assert_summed_in_bounded_tasks(plan: str) -> None:
+    """Nothing is summed before the lines are dealt out, to more tasks than there are shuffle partitions."""
+    tasks, earlier = re.search(r"Exchange hashpartitioning\([^\n]*brand[^\n]*, (\d+)\)(.*)", plan, re.DOTALL).groups()
+    assert int(tasks) > 8 and "sum(" not in earlier
+
+
+def test_the_sales_mart_is_summed_in_as_many_tasks_as_its_lines_need(spark, odd_dir, written):
+    mart = all_queries()["refresh_sales_summary"](spark, odd_dir)
+    assert_summed_in_bounded_tasks(written["sales_summary"][0])
+    assert_rows_of("refresh_sales_summary", odd_dir, mart)

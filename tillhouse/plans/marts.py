@@ -38,8 +38,14 @@ def are_stored(lines: DataFrame) -> bool:
 
 
 def _dealt_out(rows: DataFrame, group: list[str], lines: DataFrame) -> DataFrame:
-    """Rows made from fact lines. If those are stored, each group is in one task and each task of bounded size."""
-    return in_ranges(rows, group, lines.count()) if are_stored(lines) else rows
+    """Rows made from fact lines, with each group in one task and a bounded number of rows in each.
+
+    Finding ranges takes a pass of its own, so lines that would have to be cleaned twice for it go by hash.
+    """
+    if are_stored(lines):
+        return in_ranges(rows, group, lines.count())
+    row_count = rows_in_files(lines)
+    return rows if row_count is None else rows.repartition(tasks_for(rows.sparkSession, row_count), *group)
 
 
 def sales_summary(tables: Tables) -> DataFrame:
