@@ -179,3 +179,11 @@ def test_the_sales_mart_is_summed_in_as_many_tasks_as_its_lines_need(spark, odd_
     mart = all_queries()["refresh_sales_summary"](spark, odd_dir)
     assert_summed_in_bounded_tasks(written["sales_summary"][0])
     assert_rows_of("refresh_sales_summary", odd_dir, mart)
+
+
+def test_a_backfill_shuffles_only_its_contested_lines(odd_dir, prepared, stocked, written):
+    backfill_sales(stocked.with_inputs(stg_sales=prepared["stg_sales"]))
+    (plan,) = written["fact_sales"]
+    assert len(shuffles(plan)) == 1 and "LeftSemi" in re.split(r"\bExchange ", plan)[1]
+    expected = f"SELECT tenant_id, row_id, net, cost FROM ({STATEMENTS['backfill_sales_history']})"
+    assert_same_rows(open_tables(odd_dir), stocked["fact_sales"].toArrow(), expected)

@@ -179,14 +179,18 @@ def backfill_sales(warehouse: Warehouse, first: date = date.min, last: date = da
     staged = staging.where(in_range)
     outdated = lookup(table.read().where(in_range), staged, fact.grain, how="left_semi").select(*fact.grain)
     heirs = lookup(staging.where(f"batch_date > DATE '{last}'"), outdated, fact.grain, how="left_semi")
-    with materialized(facts.resolve(staged.union(heirs), fact, warehouse, on_day="batch_date")) as contenders:
+    with ExitStack() as scratch:
+        contenders = facts.resolve(staged.union(heirs), fact, warehouse, on_day="batch_date")
+        contenders = scratch.enter_context(materialized_in_pieces(contenders))
         resolved = contenders.where(in_range)
         earlier = stored_rivals(warehouse, fact, contenders).where(f"batch_date < DATE '{first}'")
-        standing = facts.standing(facts.not_yet_loaded(contenders, fact, earlier), fact)
-        rows = facts.fact_rows(standing, fact, warehouse, on_day="batch_date").withColumn("loaded_at", F.lit(now()))
+        if table.is_written:
+            earlier = _with_keys_of(earlier, contenders, fact, scratch)
+        admissible = facts.not_yet_loaded(contenders.where("is_loadable"), fact, earlier)
+        rows = _entering(warehouse, fact, admissible, rows_in_files(contenders), now(), scratch, on_day="batch_date")
         steps = [
             partial(counted, resolved, rows_failed=fact.error_count),
-            partial(table.replace_matching, outdated.union(standing.select(*fact.grain)), rows),
+            partial(table.replace_matching, outdated.union(admissible.select(*fact.grain)), rows),
             partial(log_errors, warehouse, fact, staged, resolved),
         ]
         failed, *_ = side_by_side(warehouse.spark, steps)
