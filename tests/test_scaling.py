@@ -187,3 +187,12 @@ def test_a_backfill_shuffles_only_its_contested_lines(odd_dir, prepared, stocked
     assert len(shuffles(plan)) == 1 and "LeftSemi" in re.split(r"\bExchange ", plan)[1]
     expected = f"SELECT tenant_id, row_id, net, cost FROM ({STATEMENTS['backfill_sales_history']})"
     assert_same_rows(open_tables(odd_dir), stocked["fact_sales"].toArrow(), expected)
+
+
+@pytest.mark.parametrize("fact", facts.FACTS, ids=lambda fact: fact.name)
+def test_facts_are_derived_from_one_shuffle_of_their_feed(spark, odd_dir, prepared, written, fact):
+    tables = derived(spark, odd_dir)
+    for dimension in DIMENSIONS:
+        tables[dimension.table] = prepared[dimension.table]
+    assert shuffles(plan_of(tables[fact.table])) == ["range"]
+    assert_rows_of(f"load_{fact.table}", odd_dir, tables[fact.table])
