@@ -196,3 +196,7 @@ def test_facts_are_derived_from_one_shuffle_of_their_feed(spark, odd_dir, prepar
         tables[dimension.table] = prepared[dimension.table]
     assert shuffles(plan_of(tables[fact.table])) == ["range"]
     assert_rows_of(f"load_{fact.table}", odd_dir, tables[fact.table])
+
+
+def test_the_sales_marts_view_is_summed_in_bounded_tasks(spark, odd_dir, written):
+    assert_summed_in_bounded_tasks(plan_of(all_queries()["view_sales_summary"](spark, odd_dir)))
