@@ -200,3 +200,7 @@ def test_facts_are_derived_from_one_shuffle_of_their_feed(spark, odd_dir, prepar
 
 def test_the_sales_marts_view_is_summed_in_bounded_tasks(spark, odd_dir, written):
     assert_summed_in_bounded_tasks(plan_of(all_queries()["view_sales_summary"](spark, odd_dir)))
+
+
+def test_the_sales_dashboard_is_summed_in_bounded_tasks(spark, odd_dir, written):
+    assert_summed_in_bounded_tasks(plan_of(all_queries()["dashboard_sales"](spark, odd_dir)))
