@@ -8,15 +8,17 @@ import pytest
 from comparison import assert_same_rows, open_tables
 from made_up import day, feed, rows_of
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from tillhouse.jobs.facts import backfill_sales, load_fact, merge_rows
 from tillhouse.jobs.marts import catch_up_mart, refresh_mart
 from tillhouse.jobs.runlog import now
 from tillhouse.jobs.staging import stage_feed
+from tillhouse.layouts import LAYOUTS
 from tillhouse.operators import sizing
 from tillhouse.plans import facts, views
 from tillhouse.plans.dimensions import DIMENSIONS
-from tillhouse.plans.staging import stage_in_ranges
+from tillhouse.plans.staging import stage_apart, stage_in_ranges
 from tillhouse.queries.catalog import all_queries
 from tillhouse.queries.statements import statements
 from tillhouse.queries.workspace import AS_OF, derived, warehouse_with
@@ -204,3 +206,30 @@ def test_the_sales_marts_view_is_summed_in_bounded_tasks(spark, odd_dir, written
 
 def test_the_sales_dashboard_is_summed_in_bounded_tasks(spark, odd_dir, written):
     assert_summed_in_bounded_tasks(plan_of(all_queries()["dashboard_sales"](spark, odd_dir)))
+
+
+@pytest.mark.parametrize("source", [*TRANSACTIONS, CUSTOMER], ids=lambda source: source.name)
+def test_a_large_feed_shuffles_only_rows_with_repeated_keys(spark, odd_dir, warehouse, written, source):
+    stage_feed(warehouse, source, InputFolder(spark, odd_dir).feed(source))
+    in_place, _ = re.split(r"\bExchange ", written[source.staging_table][0])
+    assert "LeftAnti" in in_place and "FileScan" in in_place
+    assert_rows_of(LAYOUTS[source.staging_table].job, odd_dir, warehouse[source.staging_table])
+
+
+def test_keys_that_share_a_hash_are_all_staged(spark, odd_dir, warehouse, written, monkeypatch):
+    monkeypatch.setattr(F, "xxhash64", lambda *columns: F.hash(*columns) % 200)
+    stage_feed(warehouse, SALES, InputFolder(spark, odd_dir).feed(SALES))
+    assert_rows_of("stage_sales", odd_dir, warehouse["stg_sales"])
+
+
+def test_a_feed_with_too_many_repeated_keys_is_not_taken_apart(spark, odd_dir, written, monkeypatch):
+    monkeypatch.setattr(sizing, "_HEAP_PER_BROADCAST_ROW", 2**40)
+    assert stage_apart(InputFolder(spark, odd_dir).feed(SALES), SALES, SALES.batch) is None
+
+
+def test_a_large_feed_is_read_by_more_tasks_in_the_callers_session(spark, tmp_path, written):
+    inputs = InputFolder(spark, str(tmp_path))
+    spark.range(0, 40_000, 1, 4).selectExpr("XXHASH64(id) AS row_id").write.parquet(inputs.path_of("sales_feed"))
+    settings, whole, pieces = spark.conf.getAll, inputs["sales_feed"], inputs.feed(SALES)
+    assert pieces.rdd.getNumPartitions() > 2 * whole.rdd.getNumPartitions()
+    assert pieces.sparkSession is spark and spark.conf.getAll == settings and rows_of(pieces) == rows_of(whole)

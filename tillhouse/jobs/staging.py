@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.jobs.runlog import counting, now
 from tillhouse.operators.rows import union_all
-from tillhouse.plans.staging import rejected_rows, rejections, screened_keys, stage, stage_in_ranges
+from tillhouse.plans.staging import rejected_rows, rejections, screened_keys, stage, stage_apart, stage_in_ranges
 from tillhouse.plans.watermarks import since_watermark
 from tillhouse.session import materialize, materialized, side_by_side
 from tillhouse.sources.specs import Source
@@ -23,7 +23,9 @@ def stage_feed(
     With ``clear_tenants``, all that those tenants had staged goes too, as does all of a shared table.
     """
     table, loaded_at = warehouse.table(source.staging_table), F.lit(now())
-    if (ranged := stage_in_ranges(feed, source, source.batch)) is None:
+    if parts := stage_apart(feed, source, source.batch):
+        staged = Packed(union_all(parts).withColumn("loaded_at", loaded_at))
+    elif (ranged := stage_in_ranges(feed, source, source.batch)) is None:
         staged = stage(feed, source).withColumn("loaded_at", loaded_at)
     else:
         staged = Packed(ranged.withColumn("loaded_at", loaded_at))

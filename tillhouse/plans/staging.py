@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.functions import labels
 from tillhouse.functions.contacts import email_address, person_name, phone_number
@@ -17,7 +18,8 @@ from tillhouse.functions.money import amount, ratio_half_even
 from tillhouse.functions.numbers import parse_flag, parse_money, parse_whole
 from tillhouse.functions.text import clean_text
 from tillhouse.operators.rows import keep_first, lookup, near, summarize, union_all, with_columns_once, with_sql
-from tillhouse.operators.sizing import has_hot_key, in_ranges
+from tillhouse.operators.sizing import exceeds_a_task, has_hot_key, in_ranges, is_small
+from tillhouse.session import materialize
 from tillhouse.sources.feeds import with_declared_columns
 from tillhouse.sources.specs import CUSTOMER, EMPLOYEE, INVENTORY, PRODUCT, PURCHASE, SALES, STORE, SUPPLIER, Source
 
@@ -123,6 +125,31 @@ def stage_in_ranges(feed: DataFrame, source: Source, by: Sequence[str]) -> DataF
     return _FINISH[source.name](keep_first(rows, [*source.batch, *codes], ["row_id DESC"]))
 
 
+def stage_apart(feed: DataFrame, source: Source, by: Sequence[str]) -> tuple[DataFrame, DataFrame] | None:
+    """The rows of :func:`stage` in two parts: those whose key comes once within the columns ``by``, and the others.
+
+    Only hashes of the keys and the second part are shuffled. Keys that merely share a hash go to the second part,
+    where they are told apart. This measures the feed. It gives ``None`` if the feed fits one task anyway, or if too
+    many keys are repeated to broadcast their hashes.
+    """
+    feed = with_declared_columns(feed, source)
+    if not exceeds_a_task(feed.count()):
+        return None
+    codes, day = _each(clean_text, *_key_codes(source)), source.event_date
+    days = [_applied(parse_time, day).cast("date")] if day and day in ADMISSION[source.name].key else []
+    coded, key_hash = _having(feed, **codes), F.xxhash64(*by, *codes, *days)
+    repeated = materialize(coded.groupBy(key_hash.alias("_key_hash")).count().where("count > 1").drop("count"))
+    if not is_small(repeated):
+        return None
+    sole = coded.join(F.broadcast(repeated), key_hash == F.col("_key_hash"), "left_anti")
+    if day:
+        sole = _valid(sole, source, cleaned=list(codes))
+    is_repeated = F.xxhash64(*by, *codes.values(), *days) == F.col("_key_hash")
+    rivals = materialize(feed.join(F.broadcast(repeated), is_repeated, "left_semi"))
+    ranged = stage_in_ranges(rivals, source, by)
+    return _FINISH[source.name](sole), stage(rivals, source) if ranged is None else ranged
+
+
 def _key_codes(source: Source) -> list[str]:
     if not source.event_date:
         return [f"{source.name}_code"]
@@ -150,8 +177,11 @@ def screen(feed: DataFrame, source: Source, cleaned: Sequence[str] = ()) -> Data
 def _admitted(feed: DataFrame, source: Source, batch: Sequence[str], cleaned: Sequence[str] = ()) -> DataFrame:
     """The valid rows of a transaction feed, one per key and batch."""
     rules = ADMISSION[source.name]
-    valid = screen(feed, source, cleaned).where("fault IS NULL").drop("fault")
-    return keep_first(valid, [*batch, *rules.key], rules.preference)
+    return keep_first(_valid(feed, source, cleaned), [*batch, *rules.key], rules.preference)
+
+
+def _valid(feed: DataFrame, source: Source, cleaned: Sequence[str]) -> DataFrame:
+    return screen(feed, source, cleaned).where("fault IS NULL").drop("fault")
 
 
 def screened_keys(feed: DataFrame, source: Source) -> DataFrame:
