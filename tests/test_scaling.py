@@ -1,7 +1,7 @@
 """How often jobs move their rows, and their results, when the made-up tables are treated as large ones."""
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from functools import partial
 
 import pytest
@@ -233,3 +233,17 @@ def test_a_large_feed_is_read_by_more_tasks_in_the_callers_session(spark, tmp_pa
     settings, whole, pieces = spark.conf.getAll, inputs["sales_feed"], inputs.feed(SALES)
     assert pieces.rdd.getNumPartitions() > 2 * whole.rdd.getNumPartitions()
     assert pieces.sparkSession is spark and spark.conf.getAll == settings and rows_of(pieces) == rows_of(whole)
+
+
+def assert_dimension_as_derived(spark, folder: str, warehouse, dimension) -> None:
+    key, stored = dimension.changes.surrogate_key, warehouse[dimension.table]
+    expected = LAYOUTS[dimension.table].conform(derived(spark, folder)[dimension.table])
+    assert Counter(stored.drop(key).collect()) == Counter(expected.drop(key).collect())
+    assert stored.select(key).dropna().distinct().count() == stored.count()
+
+
+@pytest.mark.parametrize("dimension", DIMENSIONS, ids=lambda dimension: dimension.name)
+def test_a_dimension_is_built_from_one_shuffle_of_its_feed(spark, odd_dir, written, dimension):
+    warehouse = warehouse_with(spark, odd_dir, dimensions=[dimension])
+    assert len(shuffles(written[dimension.table][0])) == 1
+    assert_dimension_as_derived(spark, odd_dir, warehouse, dimension)

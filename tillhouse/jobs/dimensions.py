@@ -9,8 +9,9 @@ from tillhouse.operators.rows import lookup, union_all
 from tillhouse.plans import Tables
 from tillhouse.plans.calendar import calendar
 from tillhouse.plans.dimensions import DIMENSIONS, VERSIONED, Dimension, change_counts
+from tillhouse.plans.staging import stage, stage_in_ranges
 from tillhouse.plans.tenants import of_tenants
-from tillhouse.warehouse.tables import Change, Warehouse
+from tillhouse.warehouse.tables import Change, Packed, Warehouse
 
 
 def load_calendar(warehouse: Warehouse) -> list[DataFrame]:
@@ -34,6 +35,14 @@ def load_dimension(
     return _counts(table.replace_tenants(tenants, merged), dimension)
 
 
+def load_listings(warehouse: Warehouse, dimension: Dimension, feed: DataFrame) -> list[DataFrame]:
+    """Like :func:`load_dimension`, from raw listings. One shuffle serves a first load's cleaning, merge and write."""
+    table, source = warehouse.table(dimension.table), dimension.source
+    if table.is_written or (ranged := stage_in_ranges(feed, source, source.owner)) is None:
+        return load_dimension(warehouse, dimension, stage(feed, source))
+    return _counts(table.overwrite(Packed(dimension.merge(ranged))), dimension)
+
+
 def _counts(change: Change, dimension: Dimension) -> list[DataFrame]:
     state, initial = ("is_current", "TRUE") if dimension in VERSIONED else ("updated_date", "created_date")
     active = "is_active" if "is_active" in dimension.changes.attributes else "TRUE"

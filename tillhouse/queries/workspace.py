@@ -6,11 +6,10 @@ from functools import partial
 
 from pyspark.sql import SparkSession
 
-from tillhouse.jobs.dimensions import load_dimension
+from tillhouse.jobs.dimensions import load_listings
 from tillhouse.jobs.staging import stage_feed
 from tillhouse.plans.derived import DerivedTables
 from tillhouse.plans.dimensions import Dimension
-from tillhouse.plans.staging import stage
 from tillhouse.session import side_by_side
 from tillhouse.sources.feeds import InputFolder
 from tillhouse.sources.specs import Source
@@ -40,7 +39,7 @@ def warehouse_with(
         return lambda: stage_feed(warehouse, source, inputs.feed(source))
 
     def loading(dimension: Dimension) -> Callable:
-        return lambda: load_dimension(warehouse, dimension, stage(inputs.feed(dimension.source), dimension.source))
+        return lambda: load_listings(warehouse, dimension, inputs.feed(dimension.source))
 
     side_by_side(spark, [*map(staging, staged), *map(loading, dimensions), *(partial(job, warehouse) for job in jobs)])
     return warehouse
