@@ -247,3 +247,13 @@ def test_a_dimension_is_built_from_one_shuffle_of_its_feed(spark, odd_dir, writt
     warehouse = warehouse_with(spark, odd_dir, dimensions=[dimension])
     assert len(shuffles(written[dimension.table][0])) == 1
     assert_dimension_as_derived(spark, odd_dir, warehouse, dimension)
+
+
+@pytest.mark.parametrize("fact", facts.FACTS, ids=lambda fact: fact.name)
+def test_a_large_load_reads_staging_without_copying_it(odd_dir, prepared, stocked, written, monkeypatch, fact):
+    monkeypatch.setattr("tillhouse.jobs.facts.materialized_in_pieces", lambda _: pytest.fail("the rows were copied"))
+    staged = prepared.in_pieces(fact.source.staging_table)
+    (last,) = staged.agg(F.max("batch_date")).first()
+    for rows in (staged.where(F.col("batch_date") < last), staged):
+        load_fact(stocked, fact, rows)
+    assert_rows_of(f"load_{fact.table}", odd_dir, stocked[fact.table])

@@ -17,7 +17,7 @@ from tillhouse.warehouse.tables import Warehouse
 
 def _load(spark: SparkSession, data_dir: str, fact: facts.Fact) -> DataFrame:
     warehouse = warehouse_with(spark, data_dir, staged=[fact.source], dimensions=fact.dimensions)
-    staged = warehouse[fact.source.staging_table]
+    staged = warehouse.in_pieces(fact.source.staging_table)
     run_logged(warehouse, LAYOUTS[fact.table].job, lambda: load_fact(warehouse, fact, staged))
     return warehouse.business_rows(fact.table)
 
