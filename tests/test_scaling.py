@@ -10,13 +10,14 @@ from made_up import day, feed, rows_of
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from tillhouse.jobs.dimensions import load_dimension
 from tillhouse.jobs.facts import backfill_sales, load_fact, merge_rows
 from tillhouse.jobs.marts import catch_up_mart, refresh_mart
 from tillhouse.jobs.runlog import now
 from tillhouse.jobs.staging import stage_feed
 from tillhouse.layouts import LAYOUTS
 from tillhouse.operators import sizing
-from tillhouse.plans import facts, views
+from tillhouse.plans import dimensions, facts, views
 from tillhouse.plans.dimensions import DIMENSIONS
 from tillhouse.plans.staging import stage_apart, stage_in_ranges
 from tillhouse.queries.catalog import all_queries
@@ -257,3 +258,11 @@ def test_a_large_load_reads_staging_without_copying_it(odd_dir, prepared, stocke
     for rows in (staged.where(F.col("batch_date") < last), staged):
         load_fact(stocked, fact, rows)
     assert_rows_of(f"load_{fact.table}", odd_dir, stocked[fact.table])
+
+
+@pytest.mark.parametrize("dimension", [dimensions.CUSTOMER, dimensions.EMPLOYEE], ids=lambda dimension: dimension.name)
+def test_first_staged_listings_are_merged_and_written_in_one_shuffle(spark, odd_dir, warehouse, written, dimension):
+    stage_feed(warehouse, dimension.source, InputFolder(spark, odd_dir).feed(dimension.source))
+    load_dimension(warehouse, dimension, warehouse[dimension.source.staging_table])
+    assert len(shuffles(written[dimension.table][0])) == 1
+    assert_dimension_as_derived(spark, odd_dir, warehouse, dimension)

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame
 
 from tillhouse.jobs.runlog import counting
 from tillhouse.operators.rows import lookup, union_all
+from tillhouse.operators.sizing import in_ranges
 from tillhouse.plans import Tables
 from tillhouse.plans.calendar import calendar
 from tillhouse.plans.dimensions import DIMENSIONS, VERSIONED, Dimension, change_counts
+from tillhouse.plans.marts import are_stored
 from tillhouse.plans.staging import stage, stage_in_ranges
 from tillhouse.plans.tenants import of_tenants
 from tillhouse.warehouse.tables import Change, Packed, Warehouse
@@ -30,8 +32,11 @@ def load_dimension(
     Given ``tenants``, only their listings are merged and only their part of the table is rewritten. Counts rows or
     versions inserted, rows overwritten or versions closed (both as updated), and entries that became inactive.
     """
-    table = warehouse.table(dimension.table)
-    merged = dimension.merge(of_tenants(staged, tenants), of_tenants(table.read(), tenants))
+    table, staged = warehouse.table(dimension.table), of_tenants(staged, tenants)
+    if table.layout.partition_by and are_stored(staged) and not table.is_written:
+        merged = Packed(dimension.merge(in_ranges(staged, dimension.changes.key, staged.count())))
+    else:
+        merged = dimension.merge(staged, of_tenants(table.read(), tenants))
     return _counts(table.replace_tenants(tenants, merged), dimension)
 
 
