@@ -11,7 +11,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tillhouse.jobs.dimensions import load_dimension
-from tillhouse.jobs.facts import backfill_sales, load_fact, merge_rows
+from tillhouse.jobs.facts import backfill_sales, clear_days, load_fact, merge_rows
 from tillhouse.jobs.marts import catch_up_mart, refresh_mart
 from tillhouse.jobs.runlog import now
 from tillhouse.jobs.staging import stage_feed
@@ -266,3 +266,16 @@ def test_first_staged_listings_are_merged_and_written_in_one_shuffle(spark, odd_
     load_dimension(warehouse, dimension, warehouse[dimension.source.staging_table])
     assert len(shuffles(written[dimension.table][0])) == 1
     assert_dimension_as_derived(spark, odd_dir, warehouse, dimension)
+
+
+def test_many_rows_that_outlast_a_cleared_day_are_not_shuffled(prepared, stocked, written, monkeypatch):
+    merge_rows(stocked, facts.SALES, prepared["stg_sales"])
+    before = stocked["fact_sales"].collect()
+    lines = Counter((row.tenant_id, row.sale_date) for row in before)
+    days = dict(sorted(lines, key=lambda sales_day: (lines[sales_day], sales_day)))
+    monkeypatch.setattr(sizing, "MOST_ROWS_PER_TASK", 1)
+    clear_days(stocked, facts.SALES, days)
+    _, carrying = written["fact_sales"]
+    assert not shuffles(carrying)
+    kept = (row for row in before if row.sale_date != days[row.tenant_id])
+    assert Counter(stocked["fact_sales"].collect()) == Counter(kept)
