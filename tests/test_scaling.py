@@ -279,3 +279,15 @@ def test_many_rows_that_outlast_a_cleared_day_are_not_shuffled(prepared, stocked
     assert not shuffles(carrying)
     kept = (row for row in before if row.sale_date != days[row.tenant_id])
     assert Counter(stocked["fact_sales"].collect()) == Counter(kept)
+
+
+def leave_room_for(monkeypatch, row_count: int) -> None:
+    monkeypatch.setattr(sizing, "_smallest_heap", lambda _: row_count * sizing._HEAP_PER_BROADCAST_ROW)
+
+
+def test_closed_versions_do_not_keep_a_dimension_from_being_broadcast(prepared, written, monkeypatch):
+    leave_room_for(monkeypatch, dimensions.PRODUCT.current(prepared).count())
+    attach = partial(dimensions.PRODUCT.attach, prepared["stg_sales"], prepared, "cost_price")
+    assert not shuffles(plan_of(attach())) and dimensions.attach_in_place([dimensions.PRODUCT], prepared)
+    assert "Broadcast" not in plan_of(attach(on_day="batch_date"))
+    assert not dimensions.attach_in_place([dimensions.PRODUCT], prepared, on_day="batch_date")

@@ -153,7 +153,7 @@ def _entering(
     """The fact rows that about ``row_count`` admissible rows give."""
     standing = _standing(admissible, fact, row_count, scratch)
     rows = facts.fact_rows(standing, fact, warehouse, on_day).withColumn("loaded_at", F.lit(load_time))
-    return Packed(rows) if attach_in_place(fact.dimensions, warehouse) else rows
+    return Packed(rows) if attach_in_place(fact.dimensions, warehouse, on_day) else rows
 
 
 def _standing(rows: DataFrame, fact: Fact, row_count: int | None, scratch: ExitStack) -> DataFrame:

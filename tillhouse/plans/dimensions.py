@@ -4,10 +4,11 @@ from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.operators.rows import lookup, summarize
 from tillhouse.operators.scd import Overwriting, Versioned
-from tillhouse.operators.sizing import broadcast_if_small, is_small
+from tillhouse.operators.sizing import is_small
 from tillhouse.plans import Tables
 from tillhouse.sources import specs
 
@@ -44,12 +45,17 @@ class Dimension:
         """One row per code, as it stands now."""
         return self.changes.current(tables[self.table])
 
+    def fits_a_broadcast(self, tables: Tables, on_day: str | None = None) -> bool:
+        """Whether there is room for the entries that :meth:`attach` needs. Closed versions count only ``on_day``."""
+        entries = tables[self.table]
+        return is_small(entries) or (on_day is None and is_small(entries, "is_current"))
+
     def attach(self, rows: DataFrame, tables: Tables, *columns: str, on_day: str | None = None) -> DataFrame:
         """Add columns of the entry that each row's code names within its own tenant; null without one.
 
         It is the current entry, or the one in effect on the date in the column ``on_day``.
         """
-        entries = broadcast_if_small(tables[self.table])
+        entries = F.broadcast(tables[self.table]) if self.fits_a_broadcast(tables, on_day) else tables[self.table]
         if on_day is None:
             return lookup(rows, self.changes.current(entries), self.changes.key, columns)
         in_effect = f"{on_day} BETWEEN valid_from AND COALESCE(valid_through, {on_day})"
@@ -57,10 +63,9 @@ class Dimension:
         return dated.drop("valid_from", "valid_through")
 
 
-def attach_in_place(dimensions: Iterable[Dimension], tables: Tables) -> bool:
+def attach_in_place(dimensions: Iterable[Dimension], tables: Tables, on_day: str | None = None) -> bool:
     """Whether attaching these dimensions leaves all rows in their tasks, as each is broadcast or was never loaded."""
-    entries = (tables[dimension.table] for dimension in dimensions)
-    return all(is_small(table) or not table.inputFiles() for table in entries)
+    return all(each.fits_a_broadcast(tables, on_day) or not tables[each.table].inputFiles() for each in dimensions)
 
 
 def _any_of(comparison: str, names: list[str]) -> str:

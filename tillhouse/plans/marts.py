@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 
 from tillhouse.functions.money import percentage, ratio, total_where
-from tillhouse.operators.rows import keep_first, lookup, summarize, with_sql
-from tillhouse.operators.sizing import broadcast_if_small, in_ranges, rows_in_files, tasks_for
+from tillhouse.operators.rows import keep_first, summarize, with_sql
+from tillhouse.operators.sizing import in_ranges, rows_in_files, tasks_for
 from tillhouse.plans import Tables
 from tillhouse.plans.dimensions import EMPLOYEE, PRODUCT, SUPPLIER
 
@@ -127,9 +127,8 @@ def employee_performance(tables: Tables) -> DataFrame:
         top_product_qty="-best.negated_qty",
         month_key="INT(date_key DIV 100)",
     )
-    products = PRODUCT.current(tables).selectExpr("product_code AS top_product_code", "product_name")
-    rows = lookup(rows, broadcast_if_small(products), ["top_product_code"], ["product_name AS top_product_name"])
-    return EMPLOYEE.attach(rows, tables, "full_name", "job_title", "department", "shift")
+    rows = PRODUCT.attach(with_sql(rows, product_code="top_product_code"), tables, "product_name AS top_product_name")
+    return EMPLOYEE.attach(rows.drop("product_code"), tables, "full_name", "job_title", "department", "shift")
 
 
 def purchase_summary(tables: Tables) -> DataFrame:
