@@ -291,3 +291,12 @@ def test_closed_versions_do_not_keep_a_dimension_from_being_broadcast(prepared,
     assert not shuffles(plan_of(attach())) and dimensions.attach_in_place([dimensions.PRODUCT], prepared)
     assert "Broadcast" not in plan_of(attach(on_day="batch_date"))
     assert not dimensions.attach_in_place([dimensions.PRODUCT], prepared, on_day="batch_date")
+
+
+@pytest.mark.parametrize("fact", facts.FACTS, ids=lambda fact: fact.name)
+def test_derived_facts_shuffle_only_lines_with_repeated_keys(spark, odd_dir, prepared, written, fact):
+    tables = derived(spark, odd_dir)
+    for dimension in DIMENSIONS:
+        tables[dimension.table] = prepared[dimension.table]
+    in_place, _ = re.split(r"\bExchange ", plan_of(tables[fact.table]))
+    assert "LeftAnti" in in_place and "FileScan" in in_place
