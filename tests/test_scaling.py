@@ -300,3 +300,10 @@ def test_derived_facts_shuffle_only_lines_with_repeated_keys(spark, odd_dir, pre
         tables[dimension.table] = prepared[dimension.table]
     in_place, _ = re.split(r"\bExchange ", plan_of(tables[fact.table]))
     assert "LeftAnti" in in_place and "FileScan" in in_place
+
+
+def test_sales_lines_are_not_sorted_to_meet_dimensions_with_large_feeds(spark, odd_dir, prepared, written, monkeypatch):
+    leave_room_for(monkeypatch, max(dimension.current(prepared).count() for dimension in facts.SALES.dimensions))
+    summary = all_queries()["view_sales_summary"](spark, odd_dir)
+    assert "SortMergeJoin" not in plan_of(summary)
+    assert_rows_of("view_sales_summary", odd_dir, summary)

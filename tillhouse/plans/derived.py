@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from tillhouse.layouts import LAYOUTS
 from tillhouse.operators.rows import with_sql
-from tillhouse.operators.sizing import exceeds_a_task, rows_in_files
+from tillhouse.operators.sizing import exceeds_a_task, measured_unless_small, rows_in_files
 from tillhouse.plans import Tables, customers, facts, marts
 from tillhouse.plans.calendar import calendar
 from tillhouse.plans.dimensions import CUSTOMER, DIMENSIONS, Dimension
@@ -41,7 +41,8 @@ _READS = {
 class DerivedTables:
     """What each table would hold after loading all batches, as one lazy plan over the feeds.
 
-    Nothing is stored, so a question reads and cleans only the columns that it needs. Surrogate keys are null.
+    A question reads and cleans only the columns that it needs. Only of large feeds are the repeated rows and the
+    dimensions written to the scratch folder. Surrogate keys are null.
     Names that are not warehouse tables, such as ``tenants``, are read from the input folder.
     """
 
@@ -96,7 +97,7 @@ class DerivedTables:
         self.prepare(*_READS.get(name, ()))
         if name not in ("fact_sales", "customer_rfm"):
             return self
-        codes = self["stg_customer"].select(*CUSTOMER.changes.key).distinct()
+        codes = measured_unless_small(self["stg_customer"].select(*CUSTOMER.changes.key).distinct())
         known = with_sql(codes, customer_key="BIGINT(NULL)", is_current="TRUE")
         return ChainMap(self._computed, {CUSTOMER.table: known}, self)
 
@@ -104,7 +105,8 @@ class DerivedTables:
         return stage(self._inputs.feed(source), source)
 
     def _dimension(self, dimension: Dimension) -> DataFrame:
-        return dimension.merge(self[dimension.source.staging_table])
+        """Listings repeat their codes, so a dimension may fit a broadcast although its feed does not."""
+        return measured_unless_small(dimension.merge(self[dimension.source.staging_table]))
 
     def _fact(self, fact: facts.Fact) -> DataFrame:
         """A large feed's repeats are staged in ranges of the fact's key, where they meet within and across batches."""
