@@ -307,3 +307,9 @@ def test_sales_lines_are_not_sorted_to_meet_dimensions_with_large_feeds(spark, o
     summary = all_queries()["view_sales_summary"](spark, odd_dir)
     assert "SortMergeJoin" not in plan_of(summary)
     assert_rows_of("view_sales_summary", odd_dir, summary)
+
+
+def test_the_sales_dashboard_keeps_no_sums_per_invoice(spark, odd_dir, written):
+    dashboard = all_queries()["dashboard_sales"](spark, odd_dir)
+    assert not re.search(r"Aggregate\(keys?=\[[^\]]*invoice_number", plan_of(dashboard))
+    assert_rows_of("dashboard_sales", odd_dir, dashboard)

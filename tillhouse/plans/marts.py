@@ -52,16 +52,19 @@ def sales_summary(tables: Tables) -> DataFrame:
     """Daily sales by store, category and brand. Return lines are included and not negated.
 
     Few lines share an invoice and a brand, so summing them before the shuffle would only fill each task's memory.
+    So would a distinct count, which keeps every sum per invoice. An order's first line is marked and counted instead.
     """
     lines, group = tables["fact_sales"], ["tenant_id", "date_key", "sale_date", "store_code", "category", "brand"]
+    dealt = _dealt_out(PRODUCT.attach(lines, tables, "category", "brand"), group, lines)
+    place = f"ROW_NUMBER() OVER (PARTITION BY invoice_number, {', '.join(group)} ORDER BY invoice_number)"
     totals = summarize(
-        _dealt_out(PRODUCT.attach(lines, tables, "category", "brand"), group, lines),
+        with_sql(dealt, opens_order=f"invoice_number IS NOT NULL AND {place} = 1"),
         group,
         revenue="SUM(net)",
         profit="SUM(profit)",
         cost="SUM(cost)",
         discount="SUM(discount)",
-        orders="COUNT(DISTINCT invoice_number)",
+        orders="COUNT_IF(opens_order)",
         quantity="SUM(quantity)",
         returned_qty=total_where("is_return", "quantity"),
     )
